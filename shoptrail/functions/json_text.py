@@ -26,8 +26,10 @@ def _seal_is_intact(document: Column, text: Column) -> Column:
 
 
 def _member_as(document: Column, key: str, data_type: str) -> Column:
-    quote = "'" if '"' in key else '"'
-    return F.try_variant_get(document, f"$[0][{quote}{key}{quote}]", data_type)
+    if key.isidentifier():
+        return F.try_variant_get(document, f"$[0].{key}", data_type)
+    # Paths have no way to escape every character, so other keys take the slower way.
+    return F.try_element_at(all_members(document), F.lit(key)).try_cast(data_type)
 
 
 def is_valid_json(text: Column) -> Column:
@@ -47,15 +49,27 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 
 def with_members(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``name`` with the ``scalar_member`` of the text for each key.
+    """Add the struct ``name`` with the ``member`` of each key, but null for objects and arrays.
 
     Most events carry none of the keys, so text is parsed only if it spells one out or holds an
-    escape that could.
+    escape that could. Each step is a column of its own so that Spark evaluates it only once.
     """
     candidate = F.when(contains_any(text, [*keys, "\\u"]), text)
-    members = [scalar_member(F.col(name), key).alias(key) for key in keys]
-    parsed = with_document(rows.withColumn("_candidate", candidate), name, F.col("_candidate"))
-    return parsed.withColumn(name, F.struct(*members)).drop("_candidate")
+    document = F.col("_document")
+    texts = {key: f"_member_{index}" for index, key in enumerate(keys)}
+
+    def scalar(key: str) -> Column:
+        value = F.col(texts[key])
+        looks_nested = value.startswith("{") | value.startswith("[")
+        is_string = F.schema_of_variant(_member_as(document, key, "variant")) == "STRING"
+        return F.when(~looks_nested | is_string, value).alias(key)
+
+    return (
+        with_document(rows.withColumn("_candidate", candidate), "_document", F.col("_candidate"))
+        .withColumns({column: member(document, key) for key, column in texts.items()})
+        .withColumn(name, F.struct(*map(scalar, keys)))
+        .drop("_candidate", "_document", *texts.values())
+    )
 
 
 def member(document: Column, key: str) -> Column:
@@ -63,13 +77,6 @@ def member(document: Column, key: str) -> Column:
     return _member_as(document, key, "string")
 
 
-def scalar_member(document: Column, key: str) -> Column:
-    """Like ``member``, but null for an object or an array."""
-    text = member(document, key)
-    is_string = F.schema_of_variant(_member_as(document, key, "variant")) == "STRING"
-    return F.when(~text.substr(1, 1).isin("{", "[") | is_string, text)
-
-
 def has_member(document: Column, key: str) -> Column:
     """Whether the object has the top-level key, even with a JSON null under it."""
     return _member_as(document, key, "variant").isNotNull()

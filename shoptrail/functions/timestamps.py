@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 READABLE_TIME = r"\A *\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(Z|[+-]\d\d:?\d\d)?)? *\z"
 
 
+def _parse(text: Column, data_type: str) -> Column:
+    # The session's zone is UTC already, and dropping a "Z" saves a zone lookup per row.
+    return F.when(text.rlike(READABLE_TIME), F.substring_index(text, "Z", 1).try_cast(data_type))
+
+
 def parse_instant(text: Column) -> Column:
     """The instant that the text names, taking no zone as UTC; null if it is unreadable."""
-    return F.when(text.rlike(READABLE_TIME), text.try_cast("timestamp"))
+    return _parse(text, "timestamp")
 
 
 def parse_wall_clock(text: Column) -> Column:
     """The date and clock as written, with any offset dropped; null if the text is unreadable."""
-    return F.when(text.rlike(READABLE_TIME), text.try_cast("timestamp_ntz"))
+    return _parse(text, "timestamp_ntz")
 
 
 def written_offset(text: Column) -> Column:

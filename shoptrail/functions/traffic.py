@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import blank_as_null, contains_any
 
 DIRECT = "direct"
+CAMPAIGN_PARAMETER = r"(?s)\A[^?]*+\?(?:.*?&)??((?i:utm[^&]source)=[^&]*+)"
 
 # Fragments that mark a referrer as a search engine or a social network, wherever they occur.
 SEARCH_REFERRERS = ("google", "bing", "yahoo", "duckduckgo")
@@ -24,10 +25,8 @@ def campaign_parameter(page_url: Column) -> Column:
     The name may be in any case, with any one character for its underscore. The piece is not
     decoded and keeps a trailing fragment, which is why this does not use ``parse_url``.
     """
-    mark = F.instr(page_url, "?")
-    query = F.substr(page_url, mark + 1)
-    pieces = F.regexp_extract_all(query, F.lit(r"(?i)(?:\A|&)(utm[^&]source=[^&]*)"), 1)
-    return F.when(mark > 0, F.get(pieces, 0))
+    found = F.get(F.regexp_extract_all(page_url, F.lit(CAMPAIGN_PARAMETER), 1), 0)
+    return F.when(page_url.contains("="), found)
 
 
 def parameter_value(parameter: Column) -> Column:

@@ -8,32 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.event_names import is_purchase
+from shoptrail.functions.text import contains_any
 from shoptrail.functions.timestamps import time_bucket
 from shoptrail.session import materialize
 
 # Words by which a user agent declares itself a program.
-DECLARED_AGENT = r"bot\b|crawler|spider|headless|automated|\bcurl\b|\bwget\b|python-requests"
+DECLARED_AGENTS = ("bot/", "crawler", "spider", "headless", "automated", "curl/", "python-requests")
 
-# A robot is this many deviations above the typical visitor in every one of these habits.
 HABITS = ("event_count", "events_per_day", "hours_per_day")
-ROBOT_SCORE = 4.0
 
-# The accepted chance of calling any honest buyer, out of all of them, a test account.
+# The accepted chance that a test flags any ordinary visitor at all. Limits follow from it, and so
+# rise with the number of visitors.
 FALSE_ALARM_RATE = 0.01
 
 
 def client_behaviour(events: DataFrame) -> DataFrame:
     """One row per known visitor: volume, pace, hours awake and purchases without payment."""
-    time, is_buying = F.col("event_ts"), is_purchase(F.col("event_name"))
+    time, is_buying = F.col("event_ts"), F.col("is_buying")
     tallies = {
         "event_count": F.count("*"),
-        "declared_events": F.count_if(F.lower("user_agent").rlike(DECLARED_AGENT)),
+        "declared_events": F.count_if(contains_any(F.col("agent"), DECLARED_AGENTS)),
         "purchase_events": F.count_if(is_buying),
         "unpaid_purchases": F.count_if(is_buying & (F.coalesce("revenue", F.lit(0.0)) == 0)),
     }
     hours_awake = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(time))))
     return (
         events.where(F.col("client_id").isNotNull())
+        .withColumns({"agent": F.lower("user_agent"), "is_buying": is_purchase(F.col("event_name"))})
         .groupBy("client_id", time_bucket(time, 86_400).alias("day"))
         .agg(hours_awake.alias("hours"), *(tally.alias(name) for name, tally in tallies.items()))
         .groupBy("client_id")
@@ -65,9 +66,9 @@ def _surprise(unpaid: Column, purchases: Column, usual_rate: float) -> Column:
 def detect_automated_clients(events: DataFrame) -> DataFrame:
     """Every visitor's behaviour, with an ``automation_score`` and the ``reasons`` to flag them.
 
-    * ``inhuman_activity``: far above the learned norm in volume, daily pace and hours awake all
-      at once. The score is the least of these three standard scores, on a log scale, so a loyal
-      customer or one long evening of shopping is not enough.
+    * ``inhuman_activity``: far above the learned norm in volume, and also in daily pace or hours
+      awake. The score is the lesser of the two standard scores, on a log scale, so neither a
+      loyal customer nor one long evening of shopping is enough.
     * ``declared_agent``: most events come from a user agent that calls itself a program.
     * ``test_purchases``: more purchases without revenue than the shop's usual rate can explain.
 
@@ -79,6 +80,7 @@ def detect_automated_clients(events: DataFrame) -> DataFrame:
         *(F.round(F.avg(F.log1p(habit)), 6).alias(f"{habit}_mean") for habit in HABITS),
         *(F.round(F.stddev(F.log1p(habit)), 6).alias(f"{habit}_std") for habit in HABITS),
         F.try_divide(F.sum(unpaid), F.sum(purchases)).alias("unpaid_rate"),
+        F.count("*").alias("visitors"),
         F.count_if(purchases > 0).alias("buyers"),
     ).first()
 
@@ -86,10 +88,12 @@ def detect_automated_clients(events: DataFrame) -> DataFrame:
         mean, std = norm[f"{habit}_mean"], norm[f"{habit}_std"]
         return F.coalesce((F.log1p(habit) - mean) / std, F.lit(0.0)) if std else F.lit(0.0)
 
-    score = F.least(*map(standard_score, HABITS))
+    volume, pace, hours = map(standard_score, HABITS)
+    score = F.least(volume, F.greatest(pace, hours))
+    score_limit = math.sqrt(2 * math.log(max(norm.visitors, 1) / FALSE_ALARM_RATE))
     surprise_limit = math.log(max(norm.buyers, 1) / FALSE_ALARM_RATE)
     tests = {
-        "inhuman_activity": score > ROBOT_SCORE,
+        "inhuman_activity": score > score_limit,
         "declared_agent": F.col("declared_events") * 2 > F.col("event_count"),
         "test_purchases": _surprise(unpaid, purchases, norm.unpaid_rate or 0) > surprise_limit,
     }

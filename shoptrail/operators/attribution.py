@@ -163,13 +163,15 @@ def linear_attribution(
     counted = materialize(counted.select("client_id", "transaction_time", "revenue", "n"))
     n, side, revenue = F.col("n"), F.col("side"), F.coalesce("revenue", F.lit(0.0))
 
-    # The two counts tell a touch without credit from one where rounding left a residue.
+    # Decimals come off again without a residue that would blur the visitor's later credit. Absurd
+    # amounts that don't fit one are carried apart, and count only while their windows are open.
     sign = F.when(side == timeline.OPENS, 1).otherwise(-1)
+    exact_share = (sign * revenue / n).try_cast("decimal(32,20)")
     steps = {
-        "open_windows": sign,
-        "open_with_revenue": F.when(revenue != 0, sign),
-        "transaction_share": sign / n,
-        "revenue_share": sign * revenue / n,
+        "transaction_share": (sign / n).cast("decimal(27,26)"),
+        "revenue_share": exact_share,
+        "outsized_share": F.when(exact_share.isNull(), sign * revenue / n),
+        "outsized_windows": F.when(exact_share.isNull(), sign),
     }
     edges = (
         counted.where(n > 0)
@@ -183,11 +185,11 @@ def linear_attribution(
         ["client_id"],
         forward={name: Measure(F.sum, F.col(name)) for name in steps},
     )
-    revenue_share = F.when(F.col("open_with_revenue") > 0, F.col("revenue_share")).otherwise(0.0)
-    credits = swept.where((side == timeline.POINT) & (F.col("open_windows") > 0)).select(
+    outsized = F.when(F.col("outsized_windows") > 0, F.col("outsized_share")).otherwise(0.0)
+    credits = swept.where((side == timeline.POINT) & (F.col("transaction_share") > 0)).select(
         "channel",
-        (F.col("touches") * F.col("transaction_share")).alias("transactions"),
-        (F.col("touches") * revenue_share).alias("revenue"),
+        (F.col("touches") * F.col("transaction_share").cast("double")).alias("transactions"),
+        (F.col("touches") * (F.coalesce("revenue_share", F.lit(0.0)) + outsized)).alias("revenue"),
     )
     untouched = counted.where(n.isNull() | (n == 0)).select(
         F.lit(1.0).alias("transactions"), revenue.alias("revenue")

@@ -29,22 +29,10 @@ def audited_fields(time_field: str = TIME_FIELD) -> list[str]:
     return ["event_name", time_field, *NULL_CHECKED_FIELDS, "event_properties"]
 
 
-def audit_facts(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
-    """Reduce events with a ``source`` and a ``row_id`` to what the report needs to know of them.
-
-    All text is parsed here, so store the result before ``build_report`` reads it several times.
-    """
-    texts = ("event_name", *NULL_CHECKED_FIELDS)
-    return row_checks.with_row_checks(events, time_field).select(
-        *SOURCE,
-        "row_id",
-        *(row_checks.field(events, name).alias(name) for name in texts),
-        "parsed_ts",
-        "bad_timestamp",
-        "bad_number",
-        "malformed_json",
-        "value_issue",
-    )
+def _facts(checked: DataFrame) -> DataFrame:
+    """The columns that the report reads, with null standing in for those an export lacks."""
+    texts = (row_checks.field(checked, n).alias(n) for n in ("event_name", *NULL_CHECKED_FIELDS))
+    return checked.select(*SOURCE, "row_id", *texts, *row_checks.CHECK_COLUMNS)
 
 
 def _totals(facts: DataFrame) -> DataFrame:
@@ -59,17 +47,13 @@ def _first_bad_number(facts: DataFrame) -> DataFrame:
     return facts.where("bad_number").groupBy(*SOURCE).agg(first)
 
 
-def _findings(facts: DataFrame, sources: DataFrame) -> DataFrame:
+def _findings(facts: DataFrame, by_shopper: DataFrame) -> DataFrame:
     """The ``row_id`` of every row that fails a ``check``, once for each check."""
     own = F.array(
         F.when(F.col("bad_timestamp"), "bad_timestamp"),
         F.when(F.col("malformed_json"), "malformed_json"),
         "value_issue",
     )
-    has_users = F.array_contains("present_fields", "user_id")
-    by_actor = facts.join(sources, list(SOURCE)).withColumn(
-        "user_id", F.when(has_users, F.col("user_id")).otherwise(F.col("client_id"))
-    )
 
     def listed(rows: DataFrame, check: Column) -> DataFrame:
         return rows.select(*SOURCE, "row_id", check.alias("check"))
@@ -78,7 +62,7 @@ def _findings(facts: DataFrame, sources: DataFrame) -> DataFrame:
         listed(facts, F.explode(own))
         .where(F.col("check").isNotNull())
         .union(listed(rows_sharing_id(facts, by=SOURCE), F.lit("duplicate")))
-        .union(listed(purchases_without_cart(by_actor, "parsed_ts", SOURCE), F.lit("sequence")))
+        .union(listed(purchases_without_cart(by_shopper, "parsed_ts", SOURCE), F.lit("sequence")))
     )
 
 
@@ -200,19 +184,27 @@ def fail_reasons(details: Column) -> Column:
 
 
 def build_report(
-    facts: DataFrame, sources: DataFrame, time_field: str = TIME_FIELD, sample_size: int = SAMPLE_SIZE
+    checked: DataFrame,
+    sources: DataFrame,
+    time_field: str = TIME_FIELD,
+    sample_size: int = SAMPLE_SIZE,
+    by_shopper: DataFrame | None = None,
 ) -> DataFrame:
     """One row with a ``summary`` and ``details`` for each source, judged on its own rows alone.
 
-    ``sources`` gives every ``source``, also an empty one, with the ``present_fields`` that it has
-    and the ``rejected_lines`` that could not be read from it.
+    ``checked`` holds the rows of ``with_row_checks`` with their ``source``. It is read once per
+    kind of check, so it should be a stored table. ``sources`` gives every ``source``, also an
+    empty one, with its ``present_fields`` and the ``rejected_lines`` that could not be read.
+    ``by_shopper`` replaces ``checked`` in the check for purchases without a cart.
     """
+    facts = _facts(checked)
+    findings = _findings(facts, checked if by_shopper is None else by_shopper)
     figures = _side_by_side(
         [
             sources,
             _totals(facts),
             _first_bad_number(facts),
-            _counts_and_samples(_findings(facts, sources), sample_size),
+            _counts_and_samples(findings, sample_size),
             _daily_figures(facts),
             *_currencies(facts),
         ]

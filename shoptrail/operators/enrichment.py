@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import traffic
 from shoptrail.functions.amounts import parse_number
+from shoptrail.functions.event_names import is_purchase
 from shoptrail.functions.json_text import with_members
 from shoptrail.functions.timestamps import parse_instant
 
@@ -42,6 +43,11 @@ def extract_payload(raw: DataFrame) -> DataFrame:
     )
 
 
+def purchase_payloads_only(raw: DataFrame) -> DataFrame:
+    """Blank the payloads of other events, for work that reads all events but only their revenue."""
+    return raw.withColumn("event_data", F.when(is_purchase(F.col("event_name")), F.col("event_data")))
+
+
 def extract_utm(raw: DataFrame) -> DataFrame:
     """Add the page's ``utm_source=...`` parameter and its value."""
     tagged = raw.withColumn("utm_source_param", traffic.campaign_parameter(F.col("page_url")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import event_names
 from shoptrail.functions.json_text import member, opens_object, with_document
 from shoptrail.functions.text import empty_as_null
-from shoptrail.operators.enrichment import classify_device, extract_payload
+from shoptrail.operators.enrichment import classify_device, extract_payload, purchase_payloads_only
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.operators.transactions import TRANSACTION_KEY, purchase_events
 from shoptrail.sources.schemas import TRACKER_COLUMNS
@@ -19,14 +19,11 @@ SUMMED_MONEY = "decimal(28,4)"
 def reconcile_revenue_definitions(raw: DataFrame) -> DataFrame:
     """Per event name: who takes it for a purchase, and the revenue each definition draws from it."""
     name = F.col("event_name")
-    in_transactions = event_names.is_purchase(name)
-    # The transaction model ignores other events, so their payloads are parsed only once.
-    staged = parse_staging_fields(raw)
-    priced = extract_payload(staged.withColumn("event_data", F.when(in_transactions, F.col("event_data"))))
+    priced = extract_payload(purchase_payloads_only(parse_staging_fields(raw)))
     return priced.groupBy(name).agg(
         F.count("*").alias("event_count"),
         event_names.is_audit_purchase(name).alias("in_audit"),
-        in_transactions.alias("in_transactions"),
+        event_names.is_purchase(name).alias("in_transactions"),
         event_names.is_monitored_purchase(name).alias("in_monitoring"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("transaction_revenue"),
         F.coalesce(F.sum("revenue_val"), F.lit(0)).cast(SUMMED_MONEY).alias("monitored_revenue"),

@@ -22,6 +22,15 @@ TIME_FIELD = "event_timestamp"
 # The identity, order and money columns whose missing values the audit counts.
 NULL_CHECKED_FIELDS = ("user_id", "client_id", "transaction_id", "value", "currency", "product_id")
 VALUE_ISSUES = ("nan", "zero", "negative")
+CHECK_COLUMNS = (
+    "parsed_ts",
+    "parsed_value",
+    "bad_timestamp",
+    "bad_number",
+    "malformed_json",
+    "value_issue",
+    "fails_row_check",
+)
 
 
 def field(events: DataFrame, name: str) -> Column:
@@ -94,30 +103,37 @@ def normalize_timestamps(events: DataFrame, time_field: str = TIME_FIELD) -> Dat
 
 
 def with_row_checks(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
-    """Add ``parsed_ts``, ``amount`` and the outcome of every row check. Works on streams too.
+    """Turn empty text into null and add the ``CHECK_COLUMNS``. Works on streams too.
 
     ``bad_timestamp``, ``bad_number`` and ``malformed_json`` mean present but unreadable.
     ``value_issue`` is null for a positive amount, and for all rows if there is no value column.
     ``fails_row_check`` says whether the row should be set aside for inspection.
     """
-    amount, properties = F.col("amount"), field(events, "event_properties")
-    value_issue = F.when(amount.isNull(), "nan").when(amount == 0, "zero").when(amount < 0, "negative")
+    amount, properties = F.col("parsed_value"), field(events, "event_properties")
+    lacks_amount = F.lit("value" in events.columns) & (F.coalesce(amount, F.lit(0.0)) <= 0)
+    issue = F.when(amount == 0, "zero").when(amount < 0, "negative").otherwise("nan")
     checks = {
         "bad_timestamp": field(events, time_field).isNotNull() & F.col("parsed_ts").isNull(),
         "bad_number": field(events, "value").isNotNull() & amount.isNull(),
         "malformed_json": properties.isNotNull() & ~is_valid_json(properties),
-        "value_issue": F.when(F.lit("value" in events.columns), value_issue),
+        "value_issue": F.when(lacks_amount, issue),
     }
-    # The cheapest and most telling test comes first: most rows never have their JSON parsed.
-    fails = F.col("value_issue").isNotNull() | F.col("bad_timestamp") | F.col("malformed_json")
+    texts = {name: field(events, name) for name, kind in events.dtypes if kind == "string"}
+    # In a filter the tests run in this order, so JSON is parsed only where nothing else failed.
+    fails = lacks_amount | F.col("bad_timestamp") | F.col("malformed_json")
     return (
         normalize_timestamps(events, time_field)
-        .withColumn("amount", parse_number(field(events, "value")))
-        .withColumns(checks)
+        .withColumn("parsed_value", parse_number(field(events, "value")))
+        .withColumns({**checks, **texts})
         .withColumn("fails_row_check", fails)
     )
 
 
+def export_columns(checked: DataFrame) -> list[str]:
+    """The columns that the export had before ``with_row_checks``."""
+    return [name for name in checked.columns if name not in CHECK_COLUMNS]
+
+
 def bad_timestamps(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
     """The rows whose time text is present but unreadable."""
     flagged = with_row_checks(events, time_field).where("bad_timestamp")
@@ -157,10 +173,8 @@ def revenue_value_issues(events: DataFrame) -> DataFrame:
     if "value" not in events.columns:
         schema = "row_id bigint, issue string, amount double"
         return events.sparkSession.createDataFrame([(None, "missing_value_field", None)], schema)
-    checked = with_row_checks(events)
-    return checked.where(F.coalesce(F.col("amount"), F.lit(0.0)) <= 0).select(
-        "row_id", F.col("value_issue").alias("issue"), "amount"
-    )
+    issues = with_row_checks(events).where(F.coalesce("parsed_value", F.lit(0.0)) <= 0)
+    return issues.select("row_id", "value_issue", "parsed_value").toDF("row_id", "issue", "amount")
 
 
 def product_reference_issues(events: DataFrame, catalog: DataFrame) -> DataFrame:

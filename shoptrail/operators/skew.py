@@ -116,31 +116,38 @@ def with_running(
     )
 
 
+def number_across_parts(
+    rows: DataFrame, part: Sequence[str], index: str, name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Continue an ``index`` that counts within each part into a number from 1 for each key.
+
+    The rows are stored first, which fixes an index that Spark handed out. Every part is then
+    shifted by the length of those before it, so no row has to meet those of other parts.
+    """
+    stored, index_of = materialize(rows), F.col(index)
+    through_part = F.sum("length").over(Window.partitionBy(*keys).orderBy(*part))
+    shifts = (
+        stored.groupBy(*keys, *part)
+        .agg((F.max(index_of) - F.min(index_of) + 1).alias("length"), F.max(index_of).alias("last"))
+        .select(*keys, *part, (through_part - F.col("last")).alias("_shift"))
+    )
+    # Stored too, so that Spark broadcasts the shifts if, and only if, they are small.
+    shifted = join_null_safe(stored, materialize(shifts), [*keys, *part], "left")
+    return shifted.withColumn(name, index_of + F.col("_shift")).drop("_shift")
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Put a ``position`` from 1 within each key, or within all rows, in front of the columns.
 
-    Spark's range-partitioned sort balances the work whatever the keys. Its output is stored so
-    that the numbering within each range is fixed, and every range is then shifted by the size of
-    those before it.
+    Spark's range-partitioned sort balances the work whatever the keys.
     """
-    ranged = materialize(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
-        )
-    )
-    through_range = F.sum("size").over(Window.partitionBy(*keys).orderBy("_range"))
-    shifts = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.count("*").alias("size"), F.max("_index").alias("last_index"))
-        .select(*keys, "_range", (through_range - F.col("last_index")).alias("_shift"))
+    ranged = rows.orderBy(*keys, *order).withColumns(
+        {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
     )
-    if not keys:
-        # One pair of numbers per shuffle partition, however many rows there are.
-        shifts = F.broadcast(shifts)
-    position = (F.col("_index") + F.col("_shift")).alias("position")
-    return join_null_safe(ranged, shifts, [*keys, "_range"]).select(position, *rows.columns)
+    numbered = number_across_parts(ranged, ["_range"], "_index", "position", keys)
+    return numbered.select("position", *rows.columns)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

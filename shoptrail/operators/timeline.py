@@ -96,13 +96,15 @@ def look_back(
         F.lit(POINT).alias("side"),
         *(value.alias(name) for name, value in values.items()),
     )
-    # Merging the marks of one instant first bounds a block by the clock, not by resent copies.
+    # Merging equal marks first bounds a block by the clock, however often an event was resent.
+    # Untimed marks are dropped after that: a filter before it would parse every time twice.
     marks = (
         anchors.select(*keys, window_ends(F.col(anchor_time), span))
         .unionByName(point_marks, allowMissingColumns=True)
-        .dropna(subset=[*keys, "time"])
-        .groupBy(*keys, "time", "side")
-        .agg(*(m.merge(F.col(name)).alias(name) for name, m in {**forward, **backward}.items()))
+        .dropna(subset=[*keys, "side"])
+        .groupBy(*keys, "time", "side", *earliest, *latest)
+        .agg(F.count(time).alias("timed"), *(F.sum(n).alias(n) for n in {**totals, **balances}))
+        .where(F.col("timed") > 0)
     )
 
     start, end = time - duration(span), time + duration(span)

@@ -21,9 +21,10 @@ from shoptrail.operators.audit_report import SAMPLE_SIZE, SOURCE
 from shoptrail.operators.distributions import distinct_currencies
 from shoptrail.operators.duplicates import rows_sharing_id
 from shoptrail.operators.row_checks import TIME_FIELD
+from shoptrail.operators.skew import number_across_parts
 from shoptrail.session import materialize, run_together
 from shoptrail.sources import csv_files, jsonl_files
-from shoptrail.sources.lines import read_lines
+from shoptrail.sources.lines import read_lines, with_row_id
 
 FORMATS = ("csv", "jsonl")
 
@@ -52,85 +53,86 @@ def gate_files(
     return gate.select(F.lit(file_format).alias("file_format"), "*")
 
 
-def load_export(spark: SparkSession, path: str, file_format: str = "csv", **csv_options) -> DataFrame:
-    """Parse an export once into a stored table of text columns with a ``row_id``.
+def load_export(
+    spark: SparkSession, path: str, file_format: str = "csv", **csv_options
+) -> tuple[DataFrame, int | None]:
+    """An export as text columns with a ``row_id``, and how many JSON lines were no object.
 
-    A ``row_id`` column in the export must hold unique whole numbers. Without one, ids are given
-    that follow the order within each file split. JSON lines that are no object are left out.
+    A ``row_id`` column in the export must hold unique whole numbers. Without one, the rows are
+    numbered from 1 in input order.
     """
     _check_format(file_format)
     if file_format == "csv":
-        events = csv_files.read_export(spark, path, **csv_options)
+        events, rejected_lines = csv_files.read_export(spark, path, **csv_options), None
+        if "row_id" not in events.columns:
+            events = with_row_id(events)
     else:
-        records = jsonl_files.read_events_jsonl(spark, path, fields=None)
-        events = records.where(~F.col("is_malformed")).drop("file_name", "is_malformed")
-    has_ids = "row_id" in events.columns
-    row_id = F.col("row_id").cast("bigint") if has_ids else F.monotonically_increasing_id()
+        lines = read_lines(spark, path)
+        records = jsonl_files.parse_records(lines, jsonl_files.discover_members(lines))
+        if "row_id" not in records.columns:
+            records = number_across_parts(records, ["file_name"], "line_no", "row_id")
+        rejected_lines = records.where("is_malformed").count()
+        events = records.where(~F.col("is_malformed")).drop(*jsonl_files.RECORD_COLUMNS)
     texts = [literal_column(name) for name in events.columns if name != "row_id"]
-    return materialize(events.select(row_id.alias("row_id"), *texts))
+    return events.select(F.col("row_id").cast("bigint"), *texts), rejected_lines
 
 
-def _failing_parts(events: DataFrame, time_field: str) -> tuple[DataFrame, DataFrame]:
+def _failing_rows(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that fail by themselves, and those whose only fault is a shared transaction id.
 
     Only the second and far smaller part has to be shuffled.
     """
-    checked = row_checks.with_row_checks(row_checks.without_empty_text(events), time_field)
-    shown = [*map(literal_column, events.columns), "parsed_ts"]
+    shown = [*map(literal_column, row_checks.export_columns(checked)), "parsed_ts"]
     fails = F.col("fails_row_check")
     return checked.where(fails).select(shown), rows_sharing_id(checked).where(~fails).select(shown)
 
 
-def failing_rows(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
-    """Each row with a bad time, amount or JSON text or a shared transaction id, with its time."""
-    alone, shared = _failing_parts(events, time_field)
-    return alone.union(shared)
-
-
 def write_issue_sample(
-    events: DataFrame, output_dir: str, sample_size: int = SAMPLE_SIZE, time_field: str = TIME_FIELD
+    checked: DataFrame, output_dir: str, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """Write the first failing rows as one CSV file in input order, and return them as written."""
-    sample = failing_rows(events, time_field).orderBy("row_id").limit(sample_size)
+    """Write the first failing rows of ``with_row_checks`` as one CSV file and read it back."""
+    alone, shared = _failing_rows(checked)
+    sample = alone.union(shared).orderBy("row_id").limit(sample_size)
     return csv_files.write_export(sample, f"{output_dir}/dq_issues_sample")
 
 
-def write_full_issues(events: DataFrame, output_dir: str, time_field: str = TIME_FIELD) -> DataFrame:
-    """Write all failing rows as CSV and return them as written. A clean export writes nothing."""
-    alone, shared = _failing_parts(events, time_field)
+def write_full_issues(checked: DataFrame, output_dir: str) -> DataFrame:
+    """Write all failing rows as CSV files and read them back. A clean export writes nothing."""
+    alone, shared = _failing_rows(checked)
     if alone.isEmpty() and shared.isEmpty():
         return alone.limit(0)
     return csv_files.write_export(alone.union(shared), f"{output_dir}/dq_full_issues")
 
 
-def _write_summaries(
-    facts: DataFrame, report: DataFrame, output_dir: str, partition_by: Sequence[str] = ()
+def _write_report(
+    checked: DataFrame, report: DataFrame, output_dir: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     path = f"{output_dir}/dq_summary"
     report.write.partitionBy(*partition_by).json(path, ignoreNullFields=False)
     written = report.sparkSession.read.schema(report.schema).json(path).select(*report.columns)
-    if not written.where(F.col("details.currency_count") > audit_report.LISTED_CURRENCIES).isEmpty():
-        csv_files.write_export(distinct_currencies(facts, SOURCE), f"{output_dir}/dq_currencies")
+    is_cut_short = F.col("details.currency_count") > F.size("details.unique_currencies")
+    if not written.where(is_cut_short).isEmpty():
+        csv_files.write_export(distinct_currencies(checked, SOURCE), f"{output_dir}/dq_currencies")
     return written
 
 
 def write_summary(
-    events: DataFrame,
+    checked: DataFrame,
     output_dir: str,
     time_field: str = TIME_FIELD,
     sample_size: int = SAMPLE_SIZE,
     source: str = "export",
+    rejected_lines: int | None = None,
 ) -> DataFrame:
-    """Run every check on one table of events, write the report and return it as written."""
-    named = events.withColumn("source", F.lit(source))
-    facts = materialize(audit_report.audit_facts(named, time_field))
-    description = events.sparkSession.range(1, numPartitions=1).select(
+    """Write the report on the rows of ``with_row_checks`` as one JSON document and read it back."""
+    description = checked.sparkSession.range(1, numPartitions=1).select(
         F.lit(source).alias("source"),
-        F.lit(events.columns).alias("present_fields"),
-        F.lit(None).cast("bigint").alias("rejected_lines"),
+        F.lit(row_checks.export_columns(checked)).alias("present_fields"),
+        F.lit(rejected_lines).cast("bigint").alias("rejected_lines"),
     )
-    report = audit_report.build_report(facts, description, time_field, sample_size)
-    return _write_summaries(facts, report.coalesce(1), output_dir)
+    named = checked.withColumn("source", F.lit(source))
+    report = audit_report.build_report(named, description, time_field, sample_size)
+    return _write_report(named, report.coalesce(1), output_dir)
 
 
 def audit_export(
@@ -145,15 +147,17 @@ def audit_export(
 ) -> DataFrame:
     """Audit the files at ``path`` as one export and return its report row.
 
-    ``csv_options`` go to ``csv_files.read_export``. A missing column never stops the run.
+    The files are parsed once. ``csv_options`` go to ``csv_files.read_export``. A missing column
+    never stops the run.
     """
-    events = load_export(spark, path, file_format, **csv_options)
+    events, rejected = load_export(spark, path, file_format, **csv_options)
+    checked = materialize(row_checks.with_row_checks(events, time_field))
     steps = [
-        lambda: write_summary(events, output_dir, time_field, sample_size, str(path)),
-        lambda: write_issue_sample(events, output_dir, sample_size, time_field),
+        lambda: write_summary(checked, output_dir, time_field, sample_size, str(path), rejected),
+        lambda: write_issue_sample(checked, output_dir, sample_size),
     ]
     if full_output:
-        steps.append(lambda: write_full_issues(events, output_dir, time_field))
+        steps.append(lambda: write_full_issues(checked, output_dir))
     return run_together(spark, *steps)[0]
 
 
@@ -171,14 +175,21 @@ def audit_each_file(
     """
     fields = audit_report.audited_fields(time_field)
     lines = read_lines(spark, path)
-    records = materialize(jsonl_files.parse_records(lines, fields))
+    records = materialize(
+        row_checks.with_row_checks(jsonl_files.parse_records(lines, fields), time_field).drop(
+            time_field, "event_properties"
+        )
+    )
+    files = materialize(jsonl_files.describe_files(lines, records, fields))
+
+    # Where a sender knows no accounts, the order of carts and purchases is followed per device.
+    has_accounts = F.array_contains("present_fields", "user_id").alias("has_accounts")
+    shopper = F.when(F.col("has_accounts"), F.col("user_id")).otherwise(F.col("client_id"))
     renames = {"file_name": "source", "line_no": "row_id"}
-    events = records.where(~F.col("is_malformed")).withColumnsRenamed(renames)
-    files = jsonl_files.describe_files(lines, records, fields).withColumnsRenamed(renames)
-    facts, sources = run_together(
-        spark,
-        lambda: materialize(audit_report.audit_facts(events, time_field)),
-        lambda: materialize(files),
+    checked = records.where(~F.col("is_malformed")).withColumnsRenamed(renames)
+    sources = files.withColumnsRenamed(renames)
+    by_shopper = checked.join(sources.select(*SOURCE, has_accounts), list(SOURCE)).withColumn(
+        "user_id", shopper
     )
-    report = audit_report.build_report(facts, sources, time_field, sample_size)
-    return _write_summaries(facts, report, output_dir, partition_by=SOURCE)
+    report = audit_report.build_report(checked, sources, time_field, sample_size, by_shopper)
+    return _write_report(checked, report, output_dir, partition_by=SOURCE)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.event_names import is_audit_purchase
 from shoptrail.functions.text import literal_column
-from shoptrail.operators.row_checks import TIME_FIELD, field, with_row_checks, without_empty_text
+from shoptrail.operators.row_checks import TIME_FIELD, field, with_row_checks
 from shoptrail.operators.skew import Measure, with_group_totals
 from shoptrail.sources.stored_table import StoredTable
 
@@ -27,21 +27,24 @@ def with_outcome(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
     Of the sound rows that share an event id, the first is clean and the others are repeats.
     """
     is_unpaid = is_audit_purchase(field(events, "event_name")) & (
-        F.coalesce("amount", F.lit(0.0)) <= 0
+        F.coalesce("parsed_value", F.lit(0.0)) <= 0
     )
     defect = (
         F.when(F.col("parsed_ts").isNull(), "bad_timestamp")
         .when(F.col("malformed_json"), "malformed_json")
         .when(is_unpaid, "bad_value")
     )
-    checked = with_row_checks(without_empty_text(events), time_field).withColumns(
+    checked = with_row_checks(events, time_field).withColumns(
         {"_defect": defect, "_id": field(events, "event_id")}
     )
     sound_row = F.when(F.col("_id").isNotNull() & F.col("_defect").isNull(), F.col("row_id"))
     is_repeat = F.col("row_id") > F.col("_first")
     outcome = F.coalesce("_defect", F.when(is_repeat, "repeat"), F.lit(CLEAN))
     return with_group_totals(checked, ["_id"], {"_first": Measure(F.min, sound_row)}).select(
-        *map(literal_column, events.columns), "parsed_ts", "amount", outcome.alias("outcome")
+        *map(literal_column, events.columns),
+        "parsed_ts",
+        F.col("parsed_value").alias("amount"),
+        outcome.alias("outcome"),
     )
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.monitoring import MonitoringStore
+from shoptrail.sources.stored_table import StoredTable
 
 EVENT_RETENTION_DAYS = 30
 ALERT_RETENTION_DAYS = 365
@@ -27,6 +29,18 @@ def _outcome(name: str, before: DataFrame, after: DataFrame, day: Column) -> Dat
     )
 
 
+def _purge_deliveries(table: StoredTable, oldest_kept: date) -> DataFrame:
+    before = table.read()
+    table.drop_partitions(lambda delivery_date: delivery_date < oldest_kept.isoformat())
+    return _outcome("raw_events", before, table.read(), F.col("delivery_date"))
+
+
+def _purge_alerts(table: StoredTable, oldest_kept: date) -> DataFrame:
+    before, day = table.read(), F.to_date("run_time")
+    table.replace(before.where(day.isNull() | (day >= oldest_kept)))
+    return _outcome("alert_history", before, table.read(), day)
+
+
 def purge_expired_rows(
     store: MonitoringStore,
     today: date,
@@ -41,15 +55,11 @@ def purge_expired_rows(
     """
     if min(event_days, alert_days) < 0:
         raise ValueError("Retention periods must not be negative")
-    events, alerts = store.staged.read(), store.alerts.read()
-
-    oldest_delivery = (today - timedelta(days=event_days)).isoformat()
-    store.staged.drop_partitions(lambda delivery_date: delivery_date < oldest_delivery)
-
-    alert_day = F.to_date("run_time")
-    is_kept = alert_day.isNull() | (alert_day >= today - timedelta(days=alert_days))
-    store.alerts.replace(alerts.where(is_kept))
-
-    return _outcome("raw_events", events, store.staged.read(), F.col("delivery_date")).union(
-        _outcome("alert_history", alerts, store.alerts.read(), alert_day)
-    )
+    outcomes = []
+    if store.staged.exists():
+        outcomes.append(_purge_deliveries(store.staged, today - timedelta(days=event_days)))
+    if store.alerts.exists():
+        outcomes.append(_purge_alerts(store.alerts, today - timedelta(days=alert_days)))
+    if not outcomes:
+        raise FileNotFoundError(f"There are no monitoring tables at {store.folder}")
+    return reduce(DataFrame.union, outcomes)

@@ -69,7 +69,8 @@ def sessions_approx_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, bounces, conversion and revenue per day, channel and device."""
-    return session_reports.conversion_by_channel(enrich_events(spark, data_dir))
+    events = enrichment.enrich_events(enrichment.purchase_payloads_only(_raw(spark, data_dir)))
+    return session_reports.conversion_by_channel(events)
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

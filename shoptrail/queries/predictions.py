@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models import automation, conversion, forecast, missing_revenue, null_revenue
-from shoptrail.queries.clickstream import enrich_events
+from shoptrail.operators.enrichment import enrich_events, purchase_payloads_only
 from shoptrail.queries.defaults import BEHAVIOUR_CUTOFF, FORECAST_START, RISK_CUTOFF, TRACKING_START
 from shoptrail.sources.tables import read_table
 
@@ -32,7 +32,8 @@ def session_conversion_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = BEHAVIOUR_CUTOFF
 ) -> DataFrame:
     """Each later session's chance of a purchase, judged by how it begins."""
-    return conversion.score_session_conversion(enrich_events(spark, data_dir), cutoff).predictions
+    events = enrich_events(read_table(spark, data_dir, "raw_events"))
+    return conversion.score_session_conversion(events, cutoff).predictions
 
 
 def forecast_hourly_volume(
@@ -48,4 +49,5 @@ def forecast_hourly_volume(
 
 def detect_automated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's behaviour, flagging robots and test accounts with the reasons."""
-    return automation.detect_automated_clients(enrich_events(spark, data_dir))
+    raw = purchase_payloads_only(read_table(spark, data_dir, "raw_events"))
+    return automation.detect_automated_clients(enrich_events(raw))

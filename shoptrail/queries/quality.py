@@ -153,12 +153,14 @@ def stitch_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_issue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred failing events, as read back from the CSV sample written for people."""
-    return audit.write_issue_sample(_export(spark, data_dir), work_folder(spark, "audit"))
+    checked = row_checks.with_row_checks(_export(spark, data_dir))
+    return audit.write_issue_sample(checked, work_folder(spark, "audit"))
 
 
 def export_full_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """All failing events, as read back from the CSV files written for them."""
-    return audit.write_full_issues(_export(spark, data_dir), work_folder(spark, "audit"))
+    checked = row_checks.with_row_checks(_export(spark, data_dir))
+    return audit.write_full_issues(checked, work_folder(spark, "audit"))
 
 
 def write_cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-DEFAULT_SETTINGS = {
+# The JVM never compiles a method of over 8,000 bytes. A stage that parses many columns can
+# exceed that, and then runs several times slower than it does when Spark splits it up.
+PREFERRED_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+STARTUP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
@@ -27,9 +31,14 @@ DEFAULT_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to an existing session. The readers do this by themselves."""
+    """Apply the required settings, and the preferred ones that are unset, to a session.
+
+    The library's readers do this by themselves.
+    """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
@@ -40,7 +49,7 @@ def build_session(
     builder = SparkSession.builder.appName("shoptrail")
     if master:
         builder = builder.master(master)
-    return configure(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:

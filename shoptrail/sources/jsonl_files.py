@@ -14,6 +14,9 @@ from shoptrail.sources.schemas import EXPORT_COLUMNS
 
 MAX_DISCOVERED_MEMBERS = 1000
 
+# What parse_records gives beside the members.
+RECORD_COLUMNS = ("file_name", "line_no", "present_fields", "is_malformed")
+
 
 def _with_record(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, with their ``record``: null unless it is a JSON object."""

@@ -6,17 +6,19 @@ import posixpath
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.session import configure, materialize
+from shoptrail.operators.skew import number_across_parts
+from shoptrail.session import configure
 from shoptrail.sources.schemas import FILE_LINES
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of the UTF-8 files at a path or glob.
 
-    A path that ends in ``.parquet`` is an archive that already holds files in this form.
+    Names are relative to the files' common folder. A path that ends in ``.parquet`` is an archive
+    that already holds files in this form.
     """
     configure(spark)
     path = str(path)
@@ -26,30 +28,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         raise FileNotFoundError(f"Cannot read delivered files at {path}: {error}") from error
-    return _number_lines(text)
 
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, while large files are still read in parallel splits.
-
-    A first pass counts the lines of every split, which tells where each one starts in its file.
-    """
     folders = [posixpath.dirname(urlparse(file).path) for file in text.inputFiles()]
     root = posixpath.commonpath(folders or ["/"]).rstrip("/") + "/"
-    location = F.col("_metadata.file_path")
-    split = ["file_name", "split_start"]
-    lines = text.select(
-        F.substr(location, F.instr(location, root) + len(root)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("index"),
-        F.col("value").alias("line_text"),
-    )
-    through_split = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize(
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("index").alias("last_index"))
-        .select(*split, (through_split - F.col("last_index")).alias("shift"))
-    )
-    return lines.join(shifts, split).select(
-        "file_name", (F.col("index") + F.col("shift")).alias("line_no"), "line_text"
+    relative = F.substr("_file", F.instr("_file", root) + len(root))
+    file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    numbered = number_across_parts(_with_split(text), ["_split"], "_index", "line_no", ["_file"])
+    return numbered.select(file_name, "line_no", "value").toDF(*FILE_LINES.names)
+
+
+def with_row_id(scan: DataFrame) -> DataFrame:
+    """Number the rows of a file scan from 1, in the order of the files and within them."""
+    numbered = number_across_parts(_with_split(scan), ["_file", "_split"], "_index", "row_id")
+    return numbered.drop("_file", "_split", "_index")
+
+
+def _with_split(scan: DataFrame) -> DataFrame:
+    """Note where each row was read, so that large files can be numbered in parallel splits."""
+    return scan.select(
+        "*",
+        scan.metadataColumn("_metadata")["file_path"].alias("_file"),
+        scan.metadataColumn("_metadata")["file_block_start"].alias("_split"),
+        F.monotonically_increasing_id().alias("_index"),
     )

@@ -26,6 +26,7 @@ MAX_CHANGE_FOLDERS = 32
 class _Version:
     number: int = 0
     schema: dict | None = None
+    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
@@ -71,9 +72,9 @@ class StoredTable:
             return rows
         logged = StructType.fromJson(version.schema).add(DELETED, "boolean").add("_order", "long")
         changes = self._scan(version.changes, logged)
-        untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+        untouched = join_null_safe(rows, changes.select(*version.key), version.key, "left_anti")
         if len(version.changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_order")))
+            age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_order")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
 
@@ -89,6 +90,7 @@ class StoredTable:
         if not version.number:
             self.replace(rows, batch)
         elif batch not in version.batches:
+            self._check_columns(version, rows)
             self._commit(version, batch, folders=version.folders + self._write(rows))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
@@ -105,15 +107,18 @@ class StoredTable:
         if not version.number:
             self.replace(rows.where(~F.col(DELETED)).drop(DELETED), batch)
         elif batch not in version.batches:
+            self._check_columns(version, rows.drop(DELETED))
             ordered = rows.withColumn("_order", F.lit(version.number).cast("long"))
             changes = version.changes + self._write(ordered)
-            self._commit(version, batch, changes=changes)
+            self._commit(version, batch, key=list(self.key), changes=changes)
             if len(changes) >= MAX_CHANGE_FOLDERS:
                 self.replace(self.read())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and keep the others."""
         version = self._current()
+        if version.folders:
+            self._check_columns(version, rows)
         written = self._write(rows)
         values = set(map(_partition_value, written))
         kept = [folder for folder in version.folders if _partition_value(folder) not in values]
@@ -141,6 +146,11 @@ class StoredTable:
         text = filesystem.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
         return _Version(**json.loads(text))
 
+    def _check_columns(self, version: _Version, rows: DataFrame) -> None:
+        stored = {c.name: c.dataType.simpleString() for c in StructType.fromJson(version.schema)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
+
     def _commit(self, previous: _Version, batch: str | None, **updates) -> None:
         batches = previous.batches if batch is None else [*previous.batches, batch]
         version = replace(previous, number=previous.number + 1, batches=batches, **updates)

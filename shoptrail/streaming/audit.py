@@ -56,4 +56,4 @@ def start_audit(
             lambda: quarantine_table(spark, target).append(failing, name),
         )
 
-    return start_batches(row_checks.without_empty_text(events), target, record, interval)
+    return start_batches(events, target, record, interval)
