@@ -32,7 +32,7 @@ from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.attribution import start_attribution
 from shoptrail.streaming.audit import start_audit
 from shoptrail.streaming.completeness import start_completeness_alerts
-from shoptrail.streaming.deliveries import start_delivery_monitor
+from shoptrail.streaming.deliveries import arriving_deliveries, start_delivery_monitor
 from shoptrail.streaming.events import start_dropping_repeats, start_enrichment
 from shoptrail.streaming.runner import arriving_files
 from shoptrail.streaming.sessions import start_sessions
@@ -40,20 +40,20 @@ from shoptrail.streaming.sessions import start_sessions
 NEEDS_ATTENTION = 3
 SHOWN_ROWS = 50
 
-# Each streaming job with the schema and format of the files that it reads.
+_raw_files = partial(arriving_files, schema=schemas.RAW_EVENTS)
+_export_files = partial(arriving_files, schema=schemas.FLAT_EVENTS)
+_feed_files = partial(arriving_files, schema=schemas.TRANSACTION_FEED)
+
+# Each streaming job with the reader of its folder.
 STREAMS = {
-    "enrich": (start_enrichment, schemas.RAW_EVENTS, "parquet"),
-    "sessions": (start_sessions, schemas.RAW_EVENTS, "parquet"),
-    "attribution": (start_attribution, schemas.RAW_EVENTS, "parquet"),
-    "drop-repeats": (start_dropping_repeats, schemas.FLAT_EVENTS, "parquet"),
-    "audit": (start_audit, schemas.FLAT_EVENTS, "parquet"),
-    "hourly-alerts": (start_completeness_alerts, schemas.TRANSACTION_FEED, "parquet"),
-    "rolling-alerts": (
-        partial(start_completeness_alerts, window_hours=24),
-        schemas.TRANSACTION_FEED,
-        "parquet",
-    ),
-    "deliveries": (start_delivery_monitor, schemas.DELIVERED_EVENTS, "csv"),
+    "enrich": (start_enrichment, _raw_files),
+    "sessions": (start_sessions, _raw_files),
+    "attribution": (start_attribution, _raw_files),
+    "drop-repeats": (start_dropping_repeats, _export_files),
+    "audit": (start_audit, _export_files),
+    "hourly-alerts": (start_completeness_alerts, _feed_files),
+    "rolling-alerts": (partial(start_completeness_alerts, window_hours=24), _feed_files),
+    "deliveries": (start_delivery_monitor, arriving_deliveries),
 }
 
 OPTIONS = {
@@ -186,9 +186,8 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    start, schema, file_format = STREAMS[args.job]
-    stream = arriving_files(spark, args.source, schema, file_format)
-    start(stream, args.target, interval=args.interval).awaitTermination()
+    start, read = STREAMS[args.job]
+    start(read(spark, args.source), args.target, interval=args.interval).awaitTermination()
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]] = {

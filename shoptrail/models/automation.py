@@ -34,7 +34,8 @@ def client_behaviour(events: DataFrame) -> DataFrame:
     hours_awake = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.hour(time))))
     return (
         events.where(F.col("client_id").isNotNull())
-        .withColumns({"agent": F.lower("user_agent"), "is_buying": is_purchase(F.col("event_name"))})
+        .withColumn("agent", F.lower("user_agent"))
+        .withColumn("is_buying", is_purchase(F.col("event_name")))
         .groupBy("client_id", time_bucket(time, 86_400).alias("day"))
         .agg(hours_awake.alias("hours"), *(tally.alias(name) for name, tally in tallies.items()))
         .groupBy("client_id")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import stacked
 from shoptrail.session import materialize
 
 # A weight is a hash and a double, so this many take 16 MB.
@@ -47,10 +48,10 @@ class LogOddsModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, label: Column, features: Mapping[str, Column]) -> LogOddsModel:
-        hashes = F.map_from_arrays(F.lit(list(features)), F.array(*map(F.xxhash64, features.values())))
+        hashes = {name: F.xxhash64(value) for name, value in features.items()}
         n, hits = F.col("n"), F.col("hits")
         counts = materialize(
-            rows.select(label.alias("label"), F.explode(hashes).alias("feature", "_value"))
+            rows.select(label.alias("label"), stacked(hashes, "feature", "_value"))
             .groupBy("feature", "_value")
             .agg(F.count("*").alias("n"), F.count_if("label").alias("hits"))
         )

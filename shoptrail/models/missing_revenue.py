@@ -106,4 +106,4 @@ def estimate_missing_revenue(raw: DataFrame, cutoff: datetime) -> Evaluation:
         typical.alias("median"),
     )
     actual = F.when(F.col("revenue") > 0, F.col("revenue"))
-    return evaluate_error("the revenue estimate", predictions, actual, "estimated_revenue", "median")
+    return evaluate_error("revenue estimates", predictions, actual, "estimated_revenue", "median")

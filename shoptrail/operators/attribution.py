@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import stacked
 from shoptrail.functions.timestamps import duration, seconds_between, time_bucket
 from shoptrail.functions.traffic import DIRECT
 from shoptrail.operators import timeline
@@ -73,11 +74,9 @@ def attribute_transactions(
 
 def channel_revenue(attribution: DataFrame) -> DataFrame:
     """Transactions and revenue per channel under both models. Unattributed ones count as null."""
-    credits = F.create_map(
-        F.lit("first_click"), "first_click_channel", F.lit("last_click"), "last_click_channel"
-    )
+    credits = {column.removesuffix("_channel"): F.col(column) for column in CLICK_COLUMNS}
     return (
-        attribution.select(F.explode(credits).alias("model", "channel"), "revenue")
+        attribution.select(stacked(credits, "model", "channel"), "revenue")
         .groupBy("model", "channel")
         .agg(
             F.count("*").alias("transaction_count"),

@@ -98,8 +98,10 @@ def _daily_figures(facts: DataFrame) -> DataFrame:
     daily = facts.groupBy(*SOURCE, F.to_date("parsed_ts").alias("event_date")).agg(
         F.count("*").alias("event_count"), F.count_distinct("user_id").alias("distinct_values")
     )
-    tested = with_spike_test(with_sigma_test(fill_gaps(daily, "event_date", by=SOURCE), SOURCE), SOURCE)
-    day, events, users = F.col("event_date").cast("string"), F.col("event_count"), F.col("distinct_values")
+    every_day = fill_gaps(daily, "event_date", by=SOURCE)
+    tested = with_spike_test(with_sigma_test(every_day, SOURCE), SOURCE)
+    day = F.col("event_date").cast("string")
+    events, users = F.col("event_count"), F.col("distinct_values")
     return tested.groupBy(*SOURCE).agg(
         _sorted_map(day, events).alias("volume_by_period"),
         _sorted_map(day, events, "is_anomaly").alias("volume_anomalies"),
@@ -166,13 +168,14 @@ def _details(time_field: str) -> dict[str, Column]:
         "malformed_event_properties_sample": sample("malformed_json"),
         "currency_count": F.coalesce("currency_count", F.lit(0)),
         "unique_currencies": F.coalesce("currencies", F.array()),
-        "identity_nulls": F.struct(*(nulls(n).alias(f"{n}_nulls") for n in ("user_id", "client_id"))),
+        "identity_nulls": F.struct(
+            nulls("user_id").alias("user_id_nulls"), nulls("client_id").alias("client_id_nulls")
+        ),
     }
 
 
 def fail_reasons(details: Column) -> Column:
-    """Why a source fails the audit. No other finding does, and even a page view's missing value
-    counts as missing revenue."""
+    """The findings that fail the audit. Even a page view without a value counts as one."""
     reasons = {
         "required_fields_missing": F.size(details["missing_fields"]),
         "duplicate_transactions": details["duplicate_transaction_count"],
@@ -217,8 +220,8 @@ def build_report(
         (F.size("details.missing_fields") == 0).alias("required_fields_present"),
         (F.size(reasons) > 0).alias("failed"),
         reasons.alias("fail_reasons"),
-    )
-    return figures.withColumn("details", details).select(*SOURCE, summary.alias("summary"), "details")
+    ).alias("summary")
+    return figures.withColumn("details", details).select(*SOURCE, summary, "details")
 
 
 def scorecard(report: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.amounts import PERCENT, percentage
+from shoptrail.functions.reshaping import stacked
 from shoptrail.functions.timestamps import as_utc, instant
 from shoptrail.operators.skew import with_position
 from shoptrail.operators.transactions import TRANSACTION_COLUMNS
@@ -154,7 +155,8 @@ def revenue_issues_by_age(
     if category == LAST_DAY:
         # Implied by the category, but in this form the scan can skip the older files.
         transactions = transactions.where(F.col("transaction_time") >= _last_day_start(as_of))
-    issues = revenue_issues(transactions, as_of).where(F.col("transaction_age_category") == category)
+    is_of_age = F.col("transaction_age_category") == category
+    issues = revenue_issues(transactions, as_of).where(is_of_age)
     ties = ["row_id"] if "row_id" in issues.columns else ["transaction_id", "client_id"]
     return with_position(issues, [F.desc("transaction_time"), *map(F.asc_nulls_last, ties)])
 
@@ -204,10 +206,9 @@ def completeness_by_dimension(transactions: DataFrame) -> DataFrame:
         "HOUR_OF_DAY": F.hour(time).cast("string"),
         "DAY_OF_WEEK": F.date_format(time, "EEEE"),
     }
-    values = F.map_from_arrays(F.lit(list(dimensions)), F.array(*dimensions.values()))
     status = _grade([(STRICT_PCT, "ACCEPTABLE"), (THRESHOLD_PCT, "WARNING")], "BELOW_THRESHOLD")
     return (
-        transactions.select(F.explode(values).alias("dimension_type", "dimension_value"), "revenue")
+        transactions.select(stacked(dimensions, "dimension_type", "dimension_value"), "revenue")
         .groupBy("dimension_type", "dimension_value")
         .agg(*_counts())
         .withColumn("dimension_status", status)

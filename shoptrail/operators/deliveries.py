@@ -35,7 +35,7 @@ def volume_vs_history(raw: DataFrame, baseline_days: int = BASELINE_DAYS) -> Dat
 def late_arrival_profile(raw: DataFrame) -> DataFrame:
     """How old the events of each delivery are. A lag of one day is on time."""
     lag = F.datediff("delivery_date", F.to_date("event_ts")).alias("lag_days")
-    count = F.col("event_count")
+    count, delivery = F.col("event_count"), Window.partitionBy("delivery_date")
     return (
         with_event_ts(raw)
         .groupBy("delivery_date", lag)
@@ -44,7 +44,7 @@ def late_arrival_profile(raw: DataFrame) -> DataFrame:
             F.count_distinct("client_id").alias("client_count"),
             F.count_if(is_purchase(F.col("event_name"))).alias("purchase_events"),
         )
-        .withColumn("delivery_share", count / F.sum(count).over(Window.partitionBy("delivery_date")))
+        .withColumn("delivery_share", count / F.sum(count).over(delivery))
     )
 
 
@@ -77,10 +77,11 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
     # An object with any member holds a colon, which spares parsing the many empty payloads.
     parsed = json_text.with_document(raw.where(text.contains(":")), "document", text)
     members = F.explode_outer(json_text.all_members(F.col("document")))
+    value_type = json_text.json_type(F.col("value")).alias("value_type")
     return (
         parsed.select("event_name", "delivery_date", members.alias("member_name", "value"))
         .where(F.col("member_name").isNotNull())
-        .groupBy("event_name", "member_name", json_text.json_type(F.col("value")).alias("value_type"))
+        .groupBy("event_name", "member_name", value_type)
         .agg(
             F.count("*").alias("event_count"),
             F.min("delivery_date").alias("first_delivery"),

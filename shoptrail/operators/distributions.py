@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.amounts import parse_number
 from shoptrail.functions.event_names import is_audit_purchase
+from shoptrail.functions.reshaping import stacked
 from shoptrail.functions.text import empty_as_null
 from shoptrail.functions.timestamps import parse_instant, written_offset
 from shoptrail.operators.row_checks import TIME_FIELD, event_time, field
@@ -58,22 +59,23 @@ def distribution_drift(
     That distance equals the sum of the shares a day has in excess of the baseline, so only the
     categories that occur on the day need to be looked up.
     """
-    values = F.map_from_arrays(F.lit(list(fields)), F.array(*(field(events, f) for f in fields)))
+    values = {name: field(events, name) for name in fields}
     day, rows = F.col("event_date"), F.col("rows")
     counts = materialize(
         events.withColumn("event_date", F.to_date(event_time(events, time_field)))
-        .select(day, F.explode(values).alias("field", "category"))
+        .select(day, stacked(values, "field", "category"))
         .groupBy("field", "category", day)
         .agg(F.count("*").alias("rows"))
     ).where(day.isNotNull())
 
     all_days = Window.partitionBy("field")
     in_baseline = F.col("in_baseline")
+    baseline_count = F.sum(F.when(in_baseline, F.col("event_count"))).over(all_days)
     days = (
         counts.groupBy("field", day)
         .agg(F.sum(rows).alias("event_count"))
         .withColumn("in_baseline", day < F.date_add(F.min(day).over(all_days), baseline_days))
-        .withColumn("baseline_count", F.sum(F.when(in_baseline, F.col("event_count"))).over(all_days))
+        .withColumn("baseline_count", baseline_count)
     )
     dated = join_null_safe(counts, days, ["field", "event_date"])
     baseline = dated.where(in_baseline).groupBy("field", "category").agg(F.sum(rows).alias("usual"))

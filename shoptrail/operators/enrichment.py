@@ -44,8 +44,9 @@ def extract_payload(raw: DataFrame) -> DataFrame:
 
 
 def purchase_payloads_only(raw: DataFrame) -> DataFrame:
-    """Blank the payloads of other events, for work that reads all events but only their revenue."""
-    return raw.withColumn("event_data", F.when(is_purchase(F.col("event_name")), F.col("event_data")))
+    """Blank the payloads of other events, so that work which only needs revenue skips them."""
+    payload = F.when(is_purchase(F.col("event_name")), F.col("event_data"))
+    return raw.withColumn("event_data", payload)
 
 
 def extract_utm(raw: DataFrame) -> DataFrame:

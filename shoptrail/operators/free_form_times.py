@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import parse_instant
+from shoptrail.functions.timestamps import parse_instant, seconds_between
 from shoptrail.operators.row_checks import TIME_FIELD, field
 from shoptrail.operators.skew import Measure, row_block, with_running
 
 NEIGHBOUR_BITS = 6
 SECONDS_PER_DAY = 86_400
 
-_CLOCK = r"(?:[ T]\d\d?:\d\d.*)?"
-_OPTIONAL_CLOCKS = ("[[ ]['T']H:mm[:ss[.SSSSSS]][[ ]XXX][[ ]XX][ z]]", " h:mm[:ss] a")
+LEADING_WEEKDAY = r"(?i)\A *(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
+
+# What may follow a date: its shape, and Spark's patterns for 24-hour and 12-hour clocks.
+ANY_CLOCK = r"(?:[ T]\d\d?:\d\d.*)?"
+CLOCKS = ("[[ ]['T']H:mm[:ss[.SSSSSS]][[ ]XXX][[ ]XX][ z]]", " h:mm[:ss] a")
 
 
 class Layout(NamedTuple):
@@ -39,48 +43,54 @@ LAYOUTS = (
 EPOCH_UNITS = {"epoch_seconds": (10, 10**6), "epoch_millis": (13, 10**3), "epoch_micros": (16, 1)}
 
 
-def _readings(text: Column, neighbour: Column) -> list[tuple[str, str, Column]]:
-    """Each way to read the text, as its name, the shape it requires and the resulting time."""
+def _readings(text: Column, neighbour: Column) -> Column:
+    """An array with the ``time`` and ``layout`` of every way in which the text can be read."""
+
+    def parsed(*patterns: str) -> Column:
+        return F.coalesce(*(F.try_to_timestamp(text, F.lit(pattern)) for pattern in patterns))
 
-    def parsed(pattern: str) -> Column:
-        return F.try_to_timestamp(text, F.lit(pattern))
+    def reading(layout: str, shape: str, time: Column) -> Column:
+        fitting = F.when(text.rlike(rf"\A{shape}\z"), time)
+        return F.struct(fitting.alias("time"), F.lit(layout).alias("layout"))
 
-    readings = [
-        (name, shape + _CLOCK, F.coalesce(*(parsed(d + c) for d in dates for c in _OPTIONAL_CLOCKS)))
+    dated = (
+        reading(name, shape + ANY_CLOCK, parsed(*map("".join, product(dates, CLOCKS))))
         for name, shape, dates in LAYOUTS
-    ]
-    readings += [
-        (name, rf"\d{{{digits}}}", F.timestamp_micros(text.try_cast("bigint") * micros))
+    )
+    epochs = (
+        reading(name, rf"\d{{{digits}}}", F.timestamp_micros(text.try_cast("bigint") * micros))
         for name, (digits, micros) in EPOCH_UNITS.items()
-    ]
+    )
     clock = F.unix_seconds(parsed("H:mm[:ss]"))
     nearest_day = F.round((F.unix_seconds(neighbour) - clock) / SECONDS_PER_DAY).cast("bigint")
-    return readings + [
-        ("compact", r"\d{8}(?:T?\d{6}Z?)?", parsed("yyyyMMdd[['T']HHmmss[X]]")),
-        ("clock_only", r"\d\d?:\d\d(?::\d\d)?", F.timestamp_seconds(nearest_day * SECONDS_PER_DAY + clock)),
-        ("year_only", r"(?:19|20)\d\d", parsed("yyyy")),
-    ]
+    on_nearest_day = F.timestamp_seconds(nearest_day * SECONDS_PER_DAY + clock)
+    tried = F.array(
+        *dated,
+        *epochs,
+        reading("compact", r"\d{8}(?:T?\d{6}Z?)?", parsed("yyyyMMdd[['T']HHmmss[X]]")),
+        reading("clock_only", r"\d\d?:\d\d(?::\d\d)?", on_nearest_day),
+        reading("year_only", r"(?:19|20)\d\d", parsed("yyyy")),
+    )
+    return F.filter(tried, lambda candidate: candidate["time"].isNotNull())
 
 
 def _with_neighbour_time(timed: DataFrame) -> DataFrame:
     """The unreadable rows, each with a typical time of the rows that arrived around it.
 
-    Readable rows are first reduced to the median of every few row ids, which shrinks what is
-    shuffled and keeps one wrong clock from misleading the guess.
+    Readable rows are first reduced to the median of every few row ids, which keeps one wrong
+    clock from misleading the guess. An unreadable row stays a group of its own.
     """
     time = F.col("time")
-    grouped = timed.withColumn("stretch", F.shiftright("row_id", NEIGHBOUR_BITS))
-    medians = (
-        grouped.groupBy("stretch")
-        .agg(F.timestamp_seconds(F.median(F.unix_seconds(time))).alias("time"))
-        .where(time.isNotNull())
-    )
-    unreadable = grouped.where(F.col("text").isNotNull() & time.isNull())
+    is_unreadable = F.col("text").isNotNull() & time.isNull()
+    reduced = timed.groupBy(
+        F.shiftright("row_id", NEIGHBOUR_BITS).alias("stretch"),
+        *(F.when(is_unreadable, F.col(name)).alias(name) for name in ("row_id", "text")),
+    ).agg(F.timestamp_seconds(F.median(F.unix_seconds(time))).alias("time"))
     known = F.when(time.isNotNull(), F.struct("stretch", time))
     swept = with_running(
-        unreadable.unionByName(medians, allowMissingColumns=True),
+        reduced,
         [],
-        block=row_block(F.col("stretch")),
+        block=row_block(F.shiftleft("stretch", NEIGHBOUR_BITS)),
         order=["stretch", "row_id"],
         forward={"before": Measure(F.max, known)},
         backward={"after": Measure(F.min, known)},
@@ -97,30 +107,22 @@ def guess_free_form_timestamps(events: DataFrame, time_field: str = TIME_FIELD)
     guesses, and a bare year taken as its first of January, are marked ``is_ambiguous``. Text
     that fits no layout has the layout ``unrecognized`` and no time.
     """
-    text = field(events, time_field)
+    text, neighbour, readings = field(events, time_field), F.col("neighbour"), F.col("readings")
     unreadable = _with_neighbour_time(
         events.select("row_id", text.alias("text"), parse_instant(text).alias("time"))
     )
-    without_weekday = F.regexp_replace(F.trim("text"), r"(?i)\A(?:mon|tue|wed|thu|fri|sat|sun)\w*", "")
-    tidy, neighbour = F.col("tidy"), F.col("neighbour")
-    candidates = F.array(
-        *(
-            F.struct(F.when(tidy.rlike(rf"\A{shape}\z"), time).alias("time"), F.lit(name).alias("layout"))
-            for name, shape, time in _readings(tidy, neighbour)
-        )
-    )
+    tidy = F.trim(F.regexp_replace(F.regexp_replace("text", LEADING_WEEKDAY, ""), r"[,\s]+", " "))
 
-    def rated(candidate: Column, preference: Column) -> Column:
-        distance = F.abs(F.unix_seconds(candidate["time"]) - F.unix_seconds(neighbour))
-        return F.struct(distance, preference, candidate.alias("candidate"))
+    def rated(reading: Column, preference: Column) -> Column:
+        distance = F.abs(seconds_between(neighbour, reading["time"]))
+        return F.struct(distance, preference, reading.alias("reading"))
 
-    fitting = F.col("fitting")
-    best = F.array_min(F.transform(fitting, rated))["candidate"]
+    best = F.array_min(F.transform(readings, rated))["reading"]
     is_partial = best["layout"].isin("clock_only", "year_only")
-    has_rivals = F.array_size(F.array_distinct(fitting["time"])) > 1
+    has_rivals = F.array_size(F.array_distinct(readings["time"])) > 1
     return (
-        unreadable.withColumn("tidy", F.trim(F.regexp_replace(without_weekday, r"[,\s]+", " ")))
-        .withColumn("fitting", F.filter(candidates, lambda candidate: candidate["time"].isNotNull()))
+        unreadable.withColumn("tidy", tidy)
+        .withColumn("readings", _readings(F.col("tidy"), neighbour))
         .select(
             "row_id",
             F.col("text").alias(time_field),

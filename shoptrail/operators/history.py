@@ -89,9 +89,8 @@ def metric_zscores(
         F.min(value).alias("least"),
         F.max(value).alias("greatest"),
     )
-    before = (
-        Window.partitionBy("metric").orderBy(F.unix_date("run_date")).rangeBetween(-baseline_days, -1)
-    )
+    by_day = Window.partitionBy("metric").orderBy(F.unix_date("run_date"))
+    before = by_day.rangeBetween(-baseline_days, -1)
     n, day_mean = F.col("day.n"), F.col("day.mean")
     pooled = (
         readings.groupBy("metric", "run_date")

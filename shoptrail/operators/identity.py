@@ -88,7 +88,7 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     user = F.concat(F.lit("user:"), field(events, "user_id"))
     client = F.concat(F.lit("client:"), field(events, "client_id"))
     # An id that appears alone is linked to itself, so that it is in the result.
-    pairs = events.select(F.coalesce(user, client).alias("one"), F.coalesce(client, user).alias("other"))
+    pairs = events.select(F.coalesce(user, client), F.coalesce(client, user)).toDF("one", "other")
 
     node, id_type = F.col("node"), F.substring_index("node", ":", 1)
     identity = {

@@ -179,15 +179,15 @@ def raise_alerts(runs: DataFrame) -> DataFrame:
     def shown(part: str, whole: str, if_none: str) -> Column:
         return F.coalesce(percentage(F.col(part), F.col(whole)).cast("string"), F.lit(if_none))
 
-    common = F.format_string(
-        "tx_with_rev_ratio=%s%%; dup_tx=%s",
-        shown("tx_with_revenue", "tx_count", "100.00"),
-        "duplicate_tx_count",
-    )
+    def detail(lead: str, figure: Column) -> Column:
+        coverage = shown("tx_with_revenue", "tx_count", "100.00")
+        template = f"{lead}; tx_with_rev_ratio=%s%%; dup_tx=%s"
+        return F.format_string(template, figure, coverage, "duplicate_tx_count")
+
     bad_times = shown("bad_timestamps", "total_events", "0.00")
     rules = {
-        "warning": (_needs_warning(), F.format_string("bad_ts_pct=%s%%; %s", bad_times, common)),
-        "critical": (_needs_critical(), F.format_string("total_events=%s; %s", "total_events", common)),
+        "warning": (_needs_warning(), detail("bad_ts_pct=%s%%", bad_times)),
+        "critical": (_needs_critical(), detail("total_events=%s", F.col("total_events"))),
     }
     run_number = F.unix_micros(F.col("run_time").cast("timestamp"))
     candidates = [
@@ -196,9 +196,9 @@ def raise_alerts(runs: DataFrame) -> DataFrame:
             (run_number * 10 + digit).alias("alert_id"),
             F.lit(severity).alias("severity"),
             F.lit(ALERT_NAMES[severity]).alias("alert_name"),
-            detail.alias("detail"),
+            text.alias("detail"),
         )
-        for digit, (severity, (is_raised, detail)) in enumerate(rules.items(), start=1)
+        for digit, (severity, (is_raised, text)) in enumerate(rules.items(), start=1)
     ]
     alerts = runs.select("run_time", F.inline(F.array(*candidates)))
     return alerts.where("is_raised").select(*ALERT_HISTORY.names)

@@ -36,10 +36,12 @@ def channel_transitions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> Da
     # Sessions lie half an hour apart, so even a robot's path is bounded by the calendar.
     path = Window.partitionBy("client_id", "block").orderBy("run")
     earlier = path.rowsBetween(Window.unboundedPreceding, -1)
-    following = F.when(F.col("converted"), CONVERSION).otherwise(F.lead("channel", 1, LOSS).over(path))
+    origin, channel = F.when(F.col("run") == 1, START), F.col("channel")
+    onward = F.lead(channel, 1, LOSS).over(path)
+    following = F.when(F.col("converted"), CONVERSION).otherwise(onward)
     steps = F.array(
-        F.struct(F.when(F.col("run") == 1, START).alias("source"), F.col("channel").alias("target")),
-        F.struct(F.col("channel").alias("source"), following.alias("target")),
+        F.struct(origin.alias("source"), channel.alias("target")),
+        F.struct(channel.alias("source"), following.alias("target")),
     )
     return (
         sessions.select(steps.alias("steps"), F.count_if("converted").over(earlier).alias("past"))
@@ -80,7 +82,8 @@ def _solve_core(steps: DataFrame, states: pd.Index) -> np.ndarray:
     """The matrix N of the core, whose first state is the start and whose last is conversion."""
     known = steps.toPandas()
     matrix = np.eye(len(states))
-    matrix[states.get_indexer(known["source"]), states.get_indexer(known["target"])] -= known["weight"]
+    cells = states.get_indexer(known["source"]), states.get_indexer(known["target"])
+    matrix[cells] -= known["weight"]
     return np.linalg.inv(matrix)
 
 
@@ -131,8 +134,8 @@ def removal_effects(transitions: DataFrame, core_states: int = CORE_STATES) -> D
     )
 
     channels = leaving.where(source != START)
-    busiest = [row["source"] for row in channels.orderBy(F.desc("leaving"), source).take(core_states + 1)]
-    states = pd.Index([START, *busiest[:core_states], CONVERSION])
+    busiest = channels.orderBy(F.desc("leaving"), source).take(core_states + 1)
+    states = pd.Index([START, *(row.source for row in busiest[:core_states]), CONVERSION])
     from_core, to_core = source.isin(*states), target.isin(*states)
 
     tail_losses = None

@@ -17,7 +17,7 @@ SUMMED_MONEY = "decimal(28,4)"
 
 
 def reconcile_revenue_definitions(raw: DataFrame) -> DataFrame:
-    """Per event name: who takes it for a purchase, and the revenue each definition draws from it."""
+    """Per event name: who takes it for a purchase, and the revenue that each one counts."""
     name = F.col("event_name")
     priced = extract_payload(purchase_payloads_only(parse_staging_fields(raw)))
     return priced.groupBy(name).agg(

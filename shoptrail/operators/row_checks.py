@@ -143,7 +143,8 @@ def bad_timestamps(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame
 def malformed_json(events: DataFrame, column: str = "event_properties") -> DataFrame:
     """The rows whose properties are present but not exactly one standard JSON value."""
     text = field(events, column)
-    return events.where(text.isNotNull() & ~is_valid_json(text)).select("row_id", text.alias(column))
+    is_malformed = text.isNotNull() & ~is_valid_json(text)
+    return events.where(is_malformed).select("row_id", text.alias(column))
 
 
 def number_error_message(value: Column) -> Column:

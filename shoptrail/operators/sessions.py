@@ -120,16 +120,24 @@ def linked_slots(
     return _link(slots, "slot", gap_minutes)
 
 
+def _with_numbered_slot(
+    events: DataFrame, aggregates: Mapping[str, Column], gap_minutes: int
+) -> DataFrame:
+    """Join every event to its slot's ``session_seq``, ``opens`` flag and aggregates."""
+    slots = _number(linked_slots(events, aggregates, gap_minutes), "slot", F.col("opens"))
+    slots = slots.select(*SLOT_KEY, "session_seq", "opens", *aggregates)
+    return join_null_safe(with_slot(events, gap_minutes), slots, SLOT_KEY)
+
+
 def assign_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Add ``new_session_flag``, ``session_seq`` and ``session_id`` to every event."""
     place = F.struct("event_ts", "row_id")
-    slots = linked_slots(events, {"first_place": F.min(place)}, gap_minutes)
-    numbered = _number(slots, "slot", F.col("opens")).select(
-        *SLOT_KEY, "session_seq", F.when(F.col("opens") == 1, F.col("first_place")).alias("opener")
-    )
-    return join_null_safe(with_slot(events, gap_minutes), numbered, SLOT_KEY).select(
+    # With the start taken from the same aggregate, all users of the slots share one shuffle.
+    first = {"first_place": F.min(place), "session_start": F.min(place)["event_ts"]}
+    flag = F.when(place == F.col("first_place"), F.col("opens")).otherwise(0)
+    return _with_numbered_slot(events, first, gap_minutes).select(
         *events.columns,
-        place.eqNullSafe(F.col("opener")).cast("int").alias("new_session_flag"),
+        flag.alias("new_session_flag"),
         "session_seq",
         _session_id().alias("session_id"),
     )
@@ -171,7 +179,7 @@ def build_sessions(
         counted = rolled.withColumn("unique_pages", F.hll_sketch_estimate("pages")).drop("pages")
         return number_sessions(counted).select(*SESSION_COLUMNS)
     return (
-        assign_sessions(events, gap_minutes)
+        _with_numbered_slot(events, {}, gap_minutes)
         .groupBy(*SESSION_KEY)
         .agg(
             *(rollup.per_slot.alias(name) for name, rollup in _summary().items()),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import stacked
 from shoptrail.operators.completeness import UNKNOWN
 from shoptrail.operators.periods import fill_gaps
 from shoptrail.operators.row_checks import TIME_FIELD, event_time, field
@@ -15,7 +16,7 @@ from shoptrail.operators.row_checks import TIME_FIELD, event_time, field
 # A relative standard error of about 0.8%.
 USER_SKETCH_BITS = 14
 # A rank error of at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1000
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 SKETCH_MERGE_GROUPS = 256
 
@@ -40,13 +41,11 @@ def approx_daily_users(
 
 def approx_revenue_quantiles(transactions: DataFrame) -> DataFrame:
     """Estimated quantiles of order value overall, per channel and per device."""
-    groups = F.map_from_arrays(
-        F.lit(["ALL", "CHANNEL", "DEVICE"]), F.array(F.lit("all"), "channel", "device")
-    )
+    groups = {"ALL": F.lit("all"), "CHANNEL": F.col("channel"), "DEVICE": F.col("device")}
     quantiles = F.percentile_approx("revenue", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         transactions.where(F.col("revenue").isNotNull())
-        .select(F.explode(groups).alias("dimension_type", "dimension_value"), "revenue")
+        .select(stacked(groups, "dimension_type", "dimension_value"), "revenue")
         .fillna(UNKNOWN, ["dimension_value"])
         .groupBy("dimension_type", "dimension_value")
         .agg(
@@ -69,19 +68,17 @@ def approx_heavy_hitters(
     """
     cutoff = 0.75 * share
     tracked, listed = F.lit(math.ceil(28 / share)), F.lit(math.ceil(2 / share))
-    sketches = events.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS).agg(
-        *(
-            F.struct(
-                F.lit(name).alias("field"),
-                F.call_function("approx_top_k_accumulate", field(events, name), tracked).alias("sketch"),
-                F.count(field(events, name)).alias("rows"),
-            ).alias(name)
-            for name in fields
-        )
-    )
+
+    def summary(name: str) -> Column:
+        value = field(events, name)
+        sketch = F.call_function("approx_top_k_accumulate", value, tracked).alias("sketch")
+        return F.struct(F.lit(name).alias("field"), sketch, F.count(value).alias("rows"))
+
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        sketches.select(F.inline(F.array(*fields)))
+        events.groupBy(F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+        .agg(F.array(*map(summary, fields)).alias("summaries"))
+        .select(F.inline("summaries"))
         .groupBy("field")
         .agg(
             F.call_function("approx_top_k_estimate", merged, listed).alias("top"),

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import stacked
 from shoptrail.operators.periods import fill_gaps, period_start
 from shoptrail.operators.row_checks import TIME_FIELD, event_time, field
 from shoptrail.session import materialize
@@ -77,10 +78,10 @@ def daily_cardinality(
     events: DataFrame, fields: Sequence[str] = ("user_id",), time_field: str = TIME_FIELD
 ) -> DataFrame:
     """The exact number of distinct values of each field per day, with empty days as 0."""
-    values = F.map_from_arrays(F.lit(list(fields)), F.array(*(field(events, f) for f in fields)))
+    values = {name: field(events, name) for name in fields}
     counts = (
         events.withColumn("event_date", F.to_date(event_time(events, time_field)))
-        .select("event_date", F.explode(values).alias("field", "field_value"))
+        .select("event_date", stacked(values, "field", "field_value"))
         .groupBy("field", "event_date")
         .agg(F.count_distinct("field_value").alias("distinct_values"))
     )

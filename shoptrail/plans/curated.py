@@ -15,6 +15,8 @@ from shoptrail.operators.transactions import TRANSACTION_KEY, build_transactions
 from shoptrail.session import run_together
 from shoptrail.sources.stored_table import StoredTable
 
+TIME_COLUMNS = ("event_ts", "session_start", "transaction_time")
+
 
 class ReconciliationError(RuntimeError):
     """Written tables do not add up to their source."""
@@ -46,7 +48,7 @@ def control_totals(model: Model) -> DataFrame:
     """One row per table with its size, visitors, time range and sums."""
 
     def totals(name: str, table: DataFrame) -> DataFrame:
-        time = next(c for c in ("event_ts", "session_start", "transaction_time") if c in table.columns)
+        time = next(column for column in TIME_COLUMNS if column in table.columns)
         events, revenue = (
             F.sum(column) if column in table.columns else F.lit(None)
             for column in ("events_count", "revenue")

@@ -25,10 +25,14 @@ def _own(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_adopted", F.lit(False))
 
 
+def _history(table: StoredTable, schema: StructType) -> DataFrame:
+    if table.exists():
+        return table.read()
+    return _own(table.spark.createDataFrame([], schema).limit(0))
+
+
 def _recorded(table: StoredTable, schema: StructType) -> DataFrame:
-    if not table.exists():
-        return table.spark.createDataFrame([], schema).limit(0)
-    return table.read().where(~F.col("is_adopted")).select(*schema.names)
+    return _history(table, schema).where(~F.col("is_adopted")).select(*schema.names)
 
 
 def _other_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -94,11 +98,8 @@ class MonitoringStore:
                 rows = rows.unionByName(others)
             table.replace(rows.hint("rebalance"))
 
-        run_together(
-            self.spark,
-            lambda: swap(self.alerts, _own(load_health.raise_alerts(runs))),
-            lambda: swap(self.metrics, runs),
-        )
+        swap(self.alerts, _own(load_health.raise_alerts(runs)))
+        swap(self.metrics, runs)
 
     def run_log(self) -> DataFrame:
         """The recorded runs with the alerts they raised and whether a notification was due."""
@@ -109,7 +110,8 @@ class MonitoringStore:
             F.bool_or(severity == "critical").alias("critical_alert"),
         )
         quiet = {"alerts_raised": 0, "warning_alert": False, "critical_alert": False}
-        runs = history.with_notifications(self.recorded_runs(), self.alerts.read())
+        all_alerts = _history(self.alerts, ALERT_HISTORY)
+        runs = history.with_notifications(self.recorded_runs(), all_alerts)
         return runs.join(raised, "run_time", "left").fillna(quiet)
 
 

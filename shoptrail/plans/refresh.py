@@ -49,10 +49,10 @@ class IncrementalModel:
         return _after_load(self.transactions, load_id, untouched="kept")
 
     def refresh_sessions(self, raw: DataFrame, load_id: str) -> DataFrame:
-        """Rebuild the sessions of a load's visitors. Rows are ``inserted``, ``updated`` or ``kept``.
+        """Rebuild the sessions of a load's visitors.
 
-        A late event can join two sessions and so renumber all later ones. The numbers that fall
-        away at the end are deleted.
+        Rows are ``inserted``, ``updated`` or ``kept``. A late event can join two sessions and so
+        renumber all later ones; the numbers that fall away at the end are deleted.
         """
         if not self.sessions.has_batch(load_id):
             _upsert(self.sessions, self._session_changes(self._keep_events(raw, load_id)), load_id)

@@ -78,10 +78,9 @@ class RevenueReport(NamedTuple):
         """All sections in one table, with null for what a section does not have."""
 
         def lines(section: str, *kept: str, **roles: Column | str) -> DataFrame:
-            named = {role: F.col(c) if isinstance(c, str) else c for role, c in roles.items()}
-            return getattr(self, section).select(
-                F.lit(section).alias("section"), *kept, *(c.alias(role) for role, c in named.items())
-            )
+            given = {role: F.col(c) if isinstance(c, str) else c for role, c in roles.items()}
+            named = (column.alias(role) for role, column in given.items())
+            return getattr(self, section).select(F.lit(section).alias("section"), *kept, *named)
 
         ranked_counts = ("position", *COUNT_COLUMNS)
         sections = [

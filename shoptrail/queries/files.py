@@ -24,8 +24,10 @@ def read_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has an event name and a time, before any other check is run."""
-    tracker = audit.gate_files(spark, table_path(data_dir, "csv_lines"), "csv", time_field="timestamp")
-    return tracker.union(audit.gate_files(spark, table_path(data_dir, "jsonl_lines"), "jsonl"))
+    tracker, exports = table_path(data_dir, "csv_lines"), table_path(data_dir, "jsonl_lines")
+    return audit.gate_files(spark, tracker, "csv", time_field="timestamp").union(
+        audit.gate_files(spark, exports, "jsonl")
+    )
 
 
 def audit_jsonl_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,5 +166,6 @@ def export_full_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's outcome, as read back from the clean table and the quarantine."""
     written = cleaning.write_cleaned_events(_export(spark, data_dir), work_folder(spark, "cleaned"))
-    both = written.clean.withColumn("outcome", F.lit(cleaning.CLEAN)).unionByName(written.quarantine)
+    clean = written.clean.withColumn("outcome", F.lit(cleaning.CLEAN))
+    both = clean.unionByName(written.quarantine)
     return both.select("row_id", "event_id", "parsed_ts", "amount", "outcome")

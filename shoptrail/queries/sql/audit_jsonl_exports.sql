@@ -20,7 +20,8 @@ days AS (
     FROM (
         SELECT
             file_name,
-            unnest(generate_series(min(parsed_ts)::DATE, max(parsed_ts)::DATE, INTERVAL 1 DAY)) AS day
+            unnest(generate_series(min(parsed_ts)::DATE, max(parsed_ts)::DATE, INTERVAL 1 DAY))
+                AS day
         FROM lines GROUP BY file_name
     )
     LEFT JOIN (SELECT *, date_trunc('day', parsed_ts) AS day FROM lines) USING (file_name, day)

@@ -6,7 +6,8 @@ WITH RECURSIVE tests AS (
         event_count,
         attempt + 1,
         coalesce(
-            abs(event_count - avg(event_count) OVER ()) > 3 * stddev_samp(event_count) OVER (), false
+            abs(event_count - avg(event_count) OVER ()) > 3 * stddev_samp(event_count) OVER (),
+            false
         )
     FROM (FROM tests QUALIFY bool_or(is_anomaly) OVER ())
     WHERE NOT is_anomaly

@@ -4,7 +4,8 @@ WITH readings AS MATERIALIZED (
         run_date,
         run_time,
         unnest(['total_events', 'bad_ts_pct', 'tx_with_revenue_ratio', 'total_revenue']) AS metric,
-        unnest([total_events::DOUBLE, bad_ts_pct, tx_with_revenue_ratio, total_revenue::DOUBLE]) AS x
+        unnest([total_events::DOUBLE, bad_ts_pct, tx_with_revenue_ratio, total_revenue::DOUBLE])
+            AS x
     FROM (SELECT *, row_number() OVER () AS run FROM metric_history)
 )
 SELECT

@@ -8,4 +8,5 @@ SELECT
     END AS refresh_action
 FROM ${build_sessions} fresh
 LEFT JOIN (WITH raw_events AS (FROM early) FROM ${build_sessions}) stale
-    ON stale.client_id IS NOT DISTINCT FROM fresh.client_id AND stale.session_seq = fresh.session_seq
+    ON stale.client_id IS NOT DISTINCT FROM fresh.client_id
+    AND stale.session_seq = fresh.session_seq

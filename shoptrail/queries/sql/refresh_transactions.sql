@@ -1,6 +1,7 @@
 SELECT
     t.*,
-    CASE WHEN is_new THEN 'inserted' WHEN is_settled THEN 'kept' ELSE 'updated' END AS refresh_action
+    CASE WHEN is_new THEN 'inserted' WHEN is_settled THEN 'kept' ELSE 'updated' END
+        AS refresh_action
 FROM ${build_transactions} t
 JOIN (
     SELECT

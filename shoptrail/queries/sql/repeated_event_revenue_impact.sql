@@ -9,7 +9,8 @@ FROM (
     SELECT
         *,
         row_number() OVER (
-            PARTITION BY client_id, page_url, referrer, timestamp_str, event_name, event_data, user_agent
+            PARTITION BY
+                client_id, page_url, referrer, timestamp_str, event_name, event_data, user_agent
         ) AS copy
     FROM raw_events JOIN ${extract_payload} USING (row_id)
     WHERE ${is_purchase}

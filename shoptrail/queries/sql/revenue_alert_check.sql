@@ -30,6 +30,9 @@ SELECT
     level AS threshold_pct,
     if(is_breach, level - pct, NULL)::DECIMAL(5, 2) AS gap_from_threshold,
     hours AS lookback_hours,
-    if(is_breach, 'Investigate revenue tracking implementation and data pipeline', 'No action required')
-        AS recommended_action
+    if(
+        is_breach,
+        'Investigate revenue tracking implementation and data pipeline',
+        'No action required'
+    ) AS recommended_action
 FROM measured

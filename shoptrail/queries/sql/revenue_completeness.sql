@@ -11,9 +11,15 @@ SELECT
     min(revenue) AS min_revenue,
     max(revenue) AS max_revenue,
     sum(coalesce(revenue, 0)) AS total_revenue,
-    if(revenue_completeness_pct >= 95, 'PASS', if(revenue_completeness_pct >= 90, 'WARNING', 'FAIL'))
-        AS validation_status_95pct,
-    if(revenue_completeness_pct >= 98, 'PASS', if(revenue_completeness_pct >= 95, 'WARNING', 'FAIL'))
-        AS validation_status_98pct,
+    CASE
+        WHEN revenue_completeness_pct >= 95 THEN 'PASS'
+        WHEN revenue_completeness_pct >= 90 THEN 'WARNING'
+        ELSE 'FAIL'
+    END AS validation_status_95pct,
+    CASE
+        WHEN revenue_completeness_pct >= 98 THEN 'PASS'
+        WHEN revenue_completeness_pct >= 95 THEN 'WARNING'
+        ELSE 'FAIL'
+    END AS validation_status_98pct,
     (95 - revenue_completeness_pct)::DECIMAL(5, 2) AS gap_from_95pct_threshold
 FROM ${graded}

@@ -2,7 +2,8 @@ SELECT
     COLUMNS(lambda name: name <> 'received_at'),
     CASE sign(revenue) WHEN 0 THEN 'ZERO' WHEN -1 THEN 'NEGATIVE' ELSE 'NULL' END || '_REVENUE'
         AS revenue_issue_type,
-    CASE sign(revenue) WHEN 0 THEN 'MEDIUM' WHEN -1 THEN 'CRITICAL' ELSE 'HIGH' END AS issue_severity,
+    CASE sign(revenue) WHEN 0 THEN 'MEDIUM' WHEN -1 THEN 'CRITICAL' ELSE 'HIGH' END
+        AS issue_severity,
     CASE
         WHEN revenue = 0 THEN 'Zero value transaction - possible test or refund'
         WHEN revenue < 0 THEN 'Negative revenue - likely refund or data error'

@@ -26,7 +26,8 @@ SELECT
 FROM ${top_issue_clients}
 UNION ALL
 SELECT
-    'issues', row_number() OVER (ORDER BY transaction_time DESC, transaction_id, client_id) AS place,
+    'issues',
+    row_number() OVER (ORDER BY transaction_time DESC, transaction_id, client_id) AS place,
     transaction_id, client_id, revenue_issue_type, NULL, NULL, NULL, NULL, NULL, transaction_time
 FROM ${revenue_issues}
 QUALIFY place <= 10

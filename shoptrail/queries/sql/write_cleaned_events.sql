@@ -3,10 +3,11 @@ SELECT
     event_id,
     parsed_ts,
     amount,
-    coalesce(
-        defect,
-        if(count(event_id) OVER (PARTITION BY event_id, defect ORDER BY row_id) > 1, 'repeat', 'clean')
-    ) AS outcome
+    CASE
+        WHEN defect IS NOT NULL THEN defect
+        WHEN count(event_id) OVER (PARTITION BY event_id, defect ORDER BY row_id) > 1 THEN 'repeat'
+        ELSE 'clean'
+    END AS outcome
 FROM (
     SELECT
         *,

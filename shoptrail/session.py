@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sources import filesystem
+
 # Days and hours are UTC everywhere, and a JSON object that repeats a key is still valid JSON.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -77,10 +79,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy survives the loss of any executor and cuts the lineage. Being Parquet, it also lets
     readers skip columns and tells Spark its true size, which decides whether it is broadcast.
+    It lasts until the application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "intermediate")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

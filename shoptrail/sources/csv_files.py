@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.text import empty_as_null, literal_column
+from shoptrail.functions.text import literal_column
 from shoptrail.session import configure, materialize
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.schemas import FILE_LINES, TRACKER_COLUMNS
@@ -53,8 +53,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
+    """A field's text, or null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     body = lines.join(materialize(layouts), "file_name").where("line_no > header_line")
     fits = F.array_size("fields") == F.col("width")
     values = [
-        F.when(fits, empty_as_null(_unquote(F.get("fields", F.col("indexes")[place])))).alias(name)
+        F.when(fits, _unquote(F.get("fields", F.col("indexes")[place]))).alias(name)
         for place, name in enumerate(TRACKER_COLUMNS)
     ]
     is_malformed = ~F.coalesce(fits, F.lit(False))

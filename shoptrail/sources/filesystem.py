@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have Hadoop remove a folder that this run created when the application ends."""
+    system, location = _locate(spark, folder)
+    system.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -53,8 +53,7 @@ def _text(names: Iterable[str]) -> dict[str, DataType]:
 
 RAW_EVENTS = _schema(row_id=LongType(), **_text(TRACKER_COLUMNS), delivery_date=DateType())
 
-# Tracker files that lie in folders named delivery_date=yyyy-MM-dd.
-DELIVERED_EVENTS = _schema(**_text(TRACKER_COLUMNS), delivery_date=DateType())
+TRACKER_FILE = _schema(**_text(TRACKER_COLUMNS))
 
 FLAT_EVENTS = _schema(row_id=LongType(), **_text(EXPORT_COLUMNS))
 

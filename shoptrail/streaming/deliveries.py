@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators import load_health
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans.monitoring import MonitoringStore, delivery_days
-from shoptrail.sources.schemas import DELIVERED_EVENTS
+from shoptrail.sources.schemas import TRACKER_FILE
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.runner import arriving_files, start_batches
 
@@ -19,8 +19,15 @@ from shoptrail.streaming.runner import arriving_files, start_batches
 def arriving_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the tracker's CSV files, which arrive in ``delivery_date=yyyy-MM-dd`` folders."""
-    return arriving_files(spark, folder, DELIVERED_EVENTS, "csv", files_per_batch)
+    """A stream of the rows of the tracker's CSV files anywhere under a folder.
+
+    A file's ``delivery_date`` is the last date in its path, as in ``events_2025-03-02.csv`` or
+    ``2025-03-02/part-1.csv``, and otherwise the day it was written.
+    """
+    rows = arriving_files(spark, folder, TRACKER_FILE, "csv", files_per_batch)
+    named = F.regexp_extract("_metadata.file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+    written = F.to_date("_metadata.file_modification_time")
+    return rows.withColumn("delivery_date", F.coalesce(named, written))
 
 
 def start_delivery_monitor(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.session import configure
@@ -25,18 +25,13 @@ def arriving_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of the files that appear in a folder."""
+    """A stream of the rows of the files that appear anywhere under a folder."""
     reader = configure(spark).readStream.format(file_format).schema(schema)
     if file_format == "csv":
         reader = reader.options(**EXPORT_OPTIONS, multiLine=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(folder))
-
-
-def stream_writer(stream: DataFrame, target: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{target}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return reader.load(str(folder), recursiveFileLookup=True)
 
 
 def start_batches(
@@ -51,8 +46,11 @@ def start_batches(
     After a failure Spark repeats a batch under the same name, and stored tables skip a name they
     have taken. Together that makes each batch count exactly once.
     """
-
-    def handle_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, f"batch-{number}")
-
-    return stream_writer(stream, target, interval).outputMode(output_mode).foreachBatch(handle_batch).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{target}/checkpoint")
+        .trigger(**trigger)
+        .foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
+        .start()
+    )

@@ -23,7 +23,8 @@ def session_table(spark: SparkSession, target: str) -> StoredTable:
 
 def _changes(stored: DataFrame, pieces: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that ``pieces`` create or extend, and deletions of the ones they swallow."""
-    stored = join_null_safe(stored, pieces.select("client_id").distinct(), ["client_id"], "left_semi")
+    visitors = pieces.select("client_id").distinct()
+    stored = join_null_safe(stored, visitors, ["client_id"], "left_semi")
     merged = merge_sessions(stored.unionByName(pieces), gap_minutes).select(*KEY, *FIGURES)
     # A session can only change by gaining events.
     size, size_before = F.col("events_count"), F.col("size_before")
@@ -52,5 +53,5 @@ def start_sessions(
             pieces = _changes(table.read(), materialize(pieces), gap_minutes)
         table.upsert(pieces, name)
 
-    events = enrich_events(raw).select("row_id", "client_id", "event_ts", "channel", "device_category")
-    return start_batches(events, target, merge, interval)
+    needed = ("row_id", "client_id", "event_ts", "channel", "device_category")
+    return start_batches(enrich_events(raw).select(*needed), target, merge, interval)

@@ -19,7 +19,7 @@ MOMENTS = [datetime(2025, 3, day, 2, 30) for day in (1, 8, 11, 15, 18, 25, 31)]
 STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 15, 30, 31, 60, 61, -30, -150, 1440)]
 NUDGES = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1, 900_000, 59_999_999)]
 
-UNREADABLE_TIMES = [None, "", " ", "2025", "10:00:00", "2025-02-30", "2025-03-01T24:00:00", "1/3/25"]
+BAD_TIMES = [None, "", " ", "2025", "10:00:00", "2025-02-30", "2025-03-01T24:00:00", "1/3/25"]
 IDS = ["robot"] * 6 + [None, "", " ", "a", "A", "a ", "é", "😴", "ｚ", "b", "c", "d", "e", "f"]
 NAMES = [
     *["page_viewed", "add_to_cart", "checkout_started", "purchase"] * 3,
@@ -57,7 +57,7 @@ def _time_text(random: Random) -> str | None:
         f"{india:%Y-%m-%dT%H:%M:%S.%f%z}",
         coast.isoformat(),
     ]
-    return random.choice([*layouts * 2, f"{time:%Y-%m-%d}", random.choice(UNREADABLE_TIMES)])
+    return random.choice([*layouts * 2, f"{time:%Y-%m-%d}", random.choice(BAD_TIMES)])
 
 
 def _payload(random: Random) -> str | None:
@@ -107,7 +107,7 @@ def _flat_event(random: Random) -> dict:
 
 
 def _transaction(random: Random) -> dict:
-    time = (_time(random) - timedelta(days=random.choice([0, 0, 0, 59]))).replace(tzinfo=timezone.utc)
+    time = _time(random).replace(tzinfo=timezone.utc) - timedelta(days=random.choice([0, 0, 0, 59]))
     return {
         "transaction_id": random.choice([f"T{random.randrange(300)}", "", None]),
         "client_id": random.choice([*IDS, *(f"b{random.randrange(90)}" for _ in range(20))]),
@@ -134,7 +134,8 @@ def _csv_files(random: Random) -> dict[str, list[str]]:
         text = ",".join(
             '"' + cell.replace('"', '""') + '"' if set(cell) & set('",') else cell for cell in cells
         )
-        return random.choice([text] * 12 + [text + "\r", text + ",", text[:60], '"' + text, "", "\r"])
+        variants = [text + "\r", text + ",", text[:60], '"' + text, "", "\r"]
+        return random.choice([text] * 12 + variants)
 
     headers = {
         "usual.csv": "\ufeff" + HEADER + "\r",
@@ -153,7 +154,7 @@ def _jsonl_files(random: Random) -> dict[str, list[str]]:
         return random.choice([text] * 15 + [text[:40], text + "x", "[1]", "{}", " ", ""])
 
     senders = {"all": (), "kiosk": ("user_id", "value"), "old": ("event_name", "event_timestamp")}
-    files = {f"{name}.jsonl": [line(absent) for _ in range(120)] for name, absent in senders.items()}
+    files = {f"{name}.jsonl": [line(senders[name]) for _ in range(120)] for name in senders}
     return {**files, "blank.jsonl": [" "], "odd name=1.jsonl": ['{"event_name":null}', "junk"]}
 
 

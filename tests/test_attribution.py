@@ -49,7 +49,8 @@ def test_window_includes_both_ends_to_the_microsecond(spark, lookback_days, firs
 
 
 def test_the_purchase_hides_the_last_real_channel(spark):
-    inputs = purchases_and_touches(spark, visit("2025-03-01", channel="ads"), purchase("2025-03-02"))
+    rows = [visit("2025-03-01", channel="ads"), purchase("2025-03-02")]
+    inputs = purchases_and_touches(spark, *rows)
     assert values(attribution.attribute_transactions(*inputs), "last_click_channel") == ["direct"]
     assert values(attribution.last_non_direct_attribution(*inputs), "credited_channel") == ["ads"]
 
@@ -83,8 +84,8 @@ def assert_removal_effects(result, transitions: Counter) -> None:
     del without[START]
     total = sum(base - chance for chance in without.values())
     assert {channel: figures for channel, *figures in values(result, "*")} == {
-        channel: pytest.approx([base, chance, 1 - chance / base, (base - chance) / total], abs=1e-10)
-        for channel, chance in without.items()
+        channel: pytest.approx([base, rest, 1 - rest / base, (base - rest) / total], abs=1e-10)
+        for channel, rest in without.items()
     }
 
 
@@ -111,7 +112,8 @@ def test_the_size_of_the_core_does_not_change_the_effects(spark, core_states):
         [START, *random.choices(channels, range(1, 13), k=random.randint(1, 4)), end]
         for end in [CONVERSION] * 20 + [LOSS] * 50
     ]
-    transitions = Counter(step for path in [*paths, [START, "dead", LOSS]] for step in pairwise(path))
+    paths.append([START, "dead", LOSS])
+    transitions = Counter(step for path in paths for step in pairwise(path))
     rows = [(*step, count) for step, count in transitions.items()]
     counted = spark.createDataFrame(rows, "source string, target string, transitions long")
     assert_removal_effects(markov.removal_effects(counted, core_states), transitions)

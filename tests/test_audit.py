@@ -41,8 +41,8 @@ def test_one_cart_covers_all_later_purchases(spark):
 
 
 def test_a_spike_is_more_than_a_doubling(spark):
-    seen = [(f"2025-03-0{day}", f"u{n}") for day, size in enumerate([2, 4, 9, 0, 1], 1) for n in range(size)]
-    times, users = zip(*seen)
+    sizes = enumerate([2, 4, 9, 0, 1], start=1)
+    times, users = zip(*((f"2025-03-0{day}", f"u{n}") for day, size in sizes for n in range(size)))
     spikes = volume.cardinality_spikes(export(spark, event_timestamp=times, user_id=users))
     assert values(spikes, "is_spike", by="event_date") == [False, False, True, False, True]
 
@@ -51,7 +51,8 @@ def test_clipping_uncovers_an_outage_behind_a_surge(spark):
     sizes = [20, 21] * 8 + [0, 20, 500]
     times = [f"2025-03-{day:02d}" for day, size in enumerate(sizes, 1) for _ in range(size)]
     days = volume.clipped_volume_anomalies(export(spark, event_timestamp=times))
-    assert dict(values(days.where("is_anomaly"), "event_count", "removed_in_round")) == {500: 1, 0: 2}
+    removed = values(days.where("is_anomaly"), "event_count", "removed_in_round")
+    assert dict(removed) == {500: 1, 0: 2}
 
 
 @pytest.mark.parametrize("period, counts", [("month", [1, 0, 2]), ("week", [1, 0, 0, 0, 1, 1])])
@@ -129,9 +130,9 @@ def test_the_report_agrees_with_the_single_checks(spark, awkward_dir, tmp_path):
     assert details["unique_currencies"] == values(currencies, "currency", by="currency")
 
     failing = values(quality.export_full_issues(spark, awkward_dir), "row_id", by="row_id")
-    written = {name: csv_rows(tmp_path / "out" / name) for name in ("dq_issues_sample", "dq_full_issues")}
-    assert [int(row["row_id"]) for row in written["dq_issues_sample"]] == failing[:7]
-    assert sorted(int(row["row_id"]) for row in written["dq_full_issues"]) == failing
+    sample, full = (csv_rows(tmp_path / "out" / n) for n in ("dq_issues_sample", "dq_full_issues"))
+    assert [int(row["row_id"]) for row in sample] == failing[:7]
+    assert sorted(int(row["row_id"]) for row in full) == failing
 
 
 @pytest.mark.parametrize("body", ["", "purchase,2025-03-01,5\n"])
@@ -142,7 +143,8 @@ def test_a_clean_export_passes_and_writes_no_issues(spark, tmp_path, body):
     assert (report["summary"]["failed"], report["summary"]["total_rows"]) == (False, bool(body))
     assert report["details"]["null_counts"]["value"] == 0
     assert report["details"]["null_counts"]["currency"] is None
-    assert csv_rows(tmp_path / "dq_issues_sample") == [] and (tmp_path / "dq_issues_sample").exists()
+    assert csv_rows(tmp_path / "dq_issues_sample") == []
+    assert (tmp_path / "dq_issues_sample").exists()
     assert not (tmp_path / "dq_full_issues").exists()
 
     with pytest.raises(AnalysisException, match="already exists"):
@@ -154,7 +156,8 @@ def test_absent_columns_fail_the_audit_but_not_the_run(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.jsonl": lines})
     card = only_row(audit_report.scorecard(audit.audit_export(spark, folder, tmp_path, "jsonl")))
     assert card["fail_reasons"] == "required_fields_missing,duplicate_transactions"
-    assert (card["rejected_lines"], card["bad_timestamp_rows"], card["nan_values"]) == (1, None, None)
+    assert card["rejected_lines"] == 1
+    assert card["bad_timestamp_rows"] is None and card["nan_values"] is None
     first = csv_rows(tmp_path / "dq_issues_sample")[0]
     assert (first["amount"], first["source"]) == ("own", "app")
 
@@ -163,7 +166,8 @@ def test_each_file_gets_its_own_document(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(audit_report, "LISTED_CURRENCIES", 1)
     event = {"event_name": "x", "event_timestamp": None, "transaction_id": "T", "currency": "USD"}
     other = {**event, "transaction_id": "U", "currency": "EUR", "value": -1}
-    contents = {"a.jsonl": json.dumps(event), "b.jsonl": f"{json.dumps(event)}\n\n{json.dumps(other)}"}
+    first, second = json.dumps(event), json.dumps(other)
+    contents = {"a.jsonl": first, "b.jsonl": f"{first}\n\n{second}"}
     audit.audit_each_file(spark, write_files(tmp_path / "in", contents), tmp_path)
     good, bad = (document(tmp_path / "dq_summary" / f"source={name}") for name in contents)
     assert good["summary"]["fail_reasons"] == []

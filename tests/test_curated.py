@@ -14,8 +14,8 @@ from tests.helpers import purchase, stopped_before_commit, table, values, visit
 
 
 def test_a_rerun_after_a_stop_replaces_every_table(spark, tmp_path):
-    rows = [visit("2025-03-01", channel="ads"), purchase("2025-03-03"), visit("2025-03-03 00:10:00")]
-    raw = table(spark, "raw_events", rows)
+    visits = [visit("2025-03-01", channel="ads"), visit("2025-03-03 00:10:00")]
+    raw = table(spark, "raw_events", [*visits, purchase("2025-03-03")])
     with stopped_before_commit("attribution"):
         curated.build_curated_tables(raw, tmp_path)
     totals = curated.build_curated_tables(raw, tmp_path, gap_minutes=5, lookback_days=1)
@@ -51,7 +51,8 @@ def test_late_events_join_renumber_and_recredit(spark, tmp_path):
     )
     model = IncrementalModel(spark, tmp_path)
     for load, rows in (("first", raw.where("row_id < 3")), ("late", raw.where("row_id >= 3"))):
-        sessions, credits = model.refresh_sessions(rows, load), model.refresh_attribution(rows, load)
+        sessions = model.refresh_sessions(rows, load)
+        credits = model.refresh_attribution(rows, load)
     assert values(sessions, "session_id", "events_count", ACTION, by="client_id") == [
         ("c_1", 4, "updated"),
         ("other_1", 1, "kept"),
@@ -81,7 +82,7 @@ def test_loads_with_stops_and_replays_equal_a_full_build(spark, awkward_dir, tmp
     stored, rebuilt = IncrementalModel(spark, tmp_path), curated.derive_model(raw)
 
     def comparison(name: str):
-        expected = getattr(rebuilt, name)
-        return lambda: assert_same_table(getattr(stored, name).read().select(expected.columns), expected)
+        actual, expected = getattr(stored, name).read(), getattr(rebuilt, name)
+        return lambda: assert_same_table(actual.select(expected.columns), expected)
 
     run_together(spark, *map(comparison, ("transactions", "sessions", "attribution")))

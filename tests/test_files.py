@@ -92,14 +92,15 @@ def test_json_lines_equal_parsing_each_line(spark, request, tables):
         is_malformed = not isinstance(record, dict)
         members = [None if is_malformed else record.get(column) for column in EXPORT_COLUMNS]
         texts = [m if m is None or isinstance(m, str) else json.dumps(m) for m in members]
-        expected[name, *(as_value(text or None) for text in texts), is_malformed] += bool(line.strip())
+        if line.strip():
+            expected[name, *(as_value(text or None) for text in texts), is_malformed] += 1
     rows = values(files.read_events_jsonl(spark, folder), "*")
-    assert Counter((name, *map(as_value, texts), bad) for name, *texts, bad in rows) == +expected
+    assert Counter((name, *map(as_value, texts), bad) for name, *texts, bad in rows) == expected
 
 
 def test_json_members_can_be_discovered(spark, tmp_path):
-    lines = ['{"a.b": 1, "ts": "x", "it\'s \\"?\\"": 2}', '{"ts": null, "n": {"k": [true]}}', "junk"]
-    folder = write_files(tmp_path, {"a.jsonl": "\n".join(lines)})
+    lines = ['{"a.b": 1, "ts": "x", "it\'s \\"?\\"": 2}', '{"ts": null, "n": {"k": [true]}}']
+    folder = write_files(tmp_path, {"a.jsonl": "\n".join([*lines, "junk"])})
     events = jsonl_files.read_events_jsonl(spark, folder, fields=None)
     assert events.columns == ["file_name", "a.b", 'it\'s "?"', "n", "ts", "is_malformed"]
     assert set(values(events.drop("file_name"), "*")) == {
@@ -117,10 +118,13 @@ def test_exports_read_back_unchanged(spark, tmp_path):
     assert_same_table(csv_files.write_export(original, tmp_path / "out"), original)
 
 
-def test_null_tokens_and_windows_line_ends(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'a.b,c\r\nNA,x\r\n"y",null\r\n'})
-    export = csv_files.read_export(spark, folder, null_tokens=["NA", "null"])
-    assert values(export, "*") == [(None, "x"), ("y", None)]
+def test_spreadsheet_exports_are_numbered_in_input_order(spark, tmp_path):
+    header = "\ufeffa.b,c\r\n"
+    contents = {"1.csv": header + "NA,x\r\n", "2.csv": header + '"y",null\r\nlast,row\r\n'}
+    folder = write_files(tmp_path, contents)
+    export, _ = audit.load_export(spark, folder, null_tokens=["NA", "null"])
+    assert export.columns == ["row_id", "a.b", "c"]
+    assert values(export, "*", by="row_id") == [(1, None, "x"), (2, "y", None), (3, "last", "row")]
 
 
 def test_required_fields_are_a_parameter(spark, tmp_path):

@@ -10,7 +10,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.functions import amounts, event_names, json_text, timestamps
+from shoptrail.functions import amounts, json_text, timestamps
+from shoptrail.functions.event_names import is_audit_purchase, is_monitored_purchase, is_purchase
 from shoptrail.operators.enrichment import enrich_events
 from shoptrail.operators.staging import parse_staging_fields
 from tests.helpers import table, utc, values
@@ -159,7 +160,7 @@ def test_devices(spark):
 
 
 def test_three_ideas_of_a_purchase(check):
-    tests = (event_names.is_audit_purchase, event_names.is_purchase, event_names.is_monitored_purchase)
+    tests = (is_audit_purchase, is_purchase, is_monitored_purchase)
     check(
         lambda name: F.array(*(test(name) for test in tests)),
         {

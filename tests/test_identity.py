@@ -45,7 +45,8 @@ def test_long_chains_and_a_shared_account_across_many_partitions(spark):
     pairs = [(f"{n // 2:04d}", f"{(n + 1) // 2:04d}") for n in range(1500)]
     pairs += [("guest", f"kiosk{n}") for n in range(1500)]
     pairs += [(f"u{random.randrange(900)}", f"d:{random.randrange(900)}") for _ in range(900)]
-    pairs += [("alone", None), ("", "alone"), (None, None), ("😴", "ｚ"), ("x\0a", "y"), ("x\0b", "z")]
+    pairs += [("alone", None), ("", "alone"), (None, None)]
+    pairs += [("😴", "ｚ"), ("x\0a", "y"), ("x\0b", "z")]
     events = table(spark, "flat_events", [{"user_id": u, "client_id": c} for u, c in pairs])
     with settings(spark, TINY_PARTITIONS):
         assert sorted(values(stitch_identities(events), "*")) == flooded_identities(events)

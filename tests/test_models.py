@@ -115,7 +115,8 @@ def test_volume_forecast(spark, data_root, scale, allowed):
     day = F.to_date(parse_instant(F.col("timestamp_str")))
     training = raw.where((day >= FIRST_DAY) & (day < FORECAST_START))
     forecast = forecast_hourly_volume(raw, FIRST_DAY, FORECAST_START).predictions
-    actual, expected = np.array(values(forecast, "actual_events", "expected_events", by="hour_start")).T
+    hours = values(forecast, "actual_events", "expected_events", by="hour_start")
+    actual, expected = np.array(hours).T
     assert len(actual) == 168
     assert actual.sum() == raw.where(day.between(FORECAST_START, date(2025, 3, 31))).count()
     mean_hour = training.count() / (38 * 24)
@@ -134,7 +135,8 @@ def test_planted_robots_and_test_accounts_are_found(spark, raw):
         purchase("2025-03-03", revenue=None, client="unlucky"),
         visit(None, "polite", user_agent="ExampleBot/2.1"),
     ]
-    clients = detect_automated_clients(enrich_events(raw.union(table(spark, "raw_events", planted))))
+    events = enrich_events(raw.union(table(spark, "raw_events", planted)))
+    clients = detect_automated_clients(events)
     flagged = dict(values(clients.where("is_automated"), "client_id", "reasons"))
     busiest = values(clients, "client_id", by="event_count")[-1]
     assert flagged == {

@@ -89,7 +89,8 @@ def test_the_daily_job_completes_the_missing_days(spark, store):
         monitoring.daily_load_and_monitor(raw, store)
     for _ in range(2):
         runs = monitoring.daily_load_and_monitor(raw, store)
-        assert values(runs, "overall_status", "alerts_raised", "notification_due", by="run_date") == [
+        outcome = ("overall_status", "alerts_raised", "notification_due")
+        assert values(runs, *outcome, by="run_date") == [
             ("ok", 0, False),
             ("critical", 1, True),
             ("warning", 1, False),
@@ -110,6 +111,7 @@ def test_purging_keeps_the_rest_and_survives_a_stop(spark, store, awkward_dir):
     retention.purge_expired_rows(store, **settings)
 
     assert_same_table(store.staged.read(), raw.where("delivery_date >= '2025-03-16'"))
-    assert_same_table(store.alerts.read(), alerts.where("run_time IS NULL OR run_time >= '2025-03-18'"))
+    kept_alerts = alerts.where("run_time IS NULL OR run_time >= '2025-03-18'")
+    assert_same_table(store.alerts.read(), kept_alerts)
     assert set(store.staged.read().inputFiles()) < files
     assert values(retention.purge_expired_rows(store, **settings), "rows_removed") == [0, 0]

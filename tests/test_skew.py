@@ -76,6 +76,18 @@ def test_null_keys_match_in_a_full_join(spark):
     assert values(joined, "*", by="key") == [(None, 1, 3), ("", None, 4), ("a", 2, None)]
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, rows):
+    limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    joined = skew.join_null_safe(rows.repartition(4), rows.groupBy("key").count(), ["key"])
+    with settings(spark, limits):
+        joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_look_back_equals_comparing_all_pairs(spark):
     random, span = Random(5), timedelta(minutes=40)
 

@@ -60,7 +60,7 @@ def test_partitions_are_replaced_and_dropped_whole(spark, tmp_path, rows):
     table.replace_partitions(rows(("x", 2), ("x", 3)))
     table.drop_partitions(lambda key: key == "a=b/c")
     assert content(table) == [("01", 1), ("x", 2), ("x", 3)]
-    assert len(table.read().where("key = 'x'").select(F.input_file_name()).distinct().collect()) == 1
+    assert table.read().where("key = 'x'").select(F.input_file_name()).distinct().count() == 1
     table.drop_partitions(lambda key: True)
     assert content(table) == []
 

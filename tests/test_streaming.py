@@ -56,7 +56,8 @@ def test_enrichment(spark, replay, target):
 
 
 def test_dropping_repeats(spark, replay, target):
-    flat = row_checks.without_empty_text(replay("flat_events", events.start_dropping_repeats, "events"))
+    sent = replay("flat_events", events.start_dropping_repeats, "events")
+    flat = row_checks.without_empty_text(sent)
     expected = duplicates.first_arrivals(flat).union(flat.where("event_id IS NULL"))
     assert_same_table(events.event_table(spark, target).read(), expected)
 
@@ -92,12 +93,13 @@ def test_completeness_alerts(spark, replay, target, window_hours):
     assert_same_table(completeness.alert_table(spark, target).read(), expected)
 
 
-def test_deliveries_are_revised_as_their_files_arrive(spark, tmp_path, target):
+@pytest.mark.parametrize("stopped_at", ["alert_history", "metric_history"])
+def test_deliveries_are_revised_as_their_files_arrive(spark, tmp_path, target, stopped_at):
     store = MonitoringStore(spark, target)
 
     def deliver(day: int, name: str, *payloads: str) -> None:
         lines = [f'c,,,2025-03-01,purchase,"{{{payload}}}",' for payload in payloads]
-        file = {f"delivery_date=2025-03-0{day}/{name}.csv": "\n".join([HEADER, *lines])}
+        file = {f"events_2025-03-0{day}_{name}.csv": "\n".join([HEADER, *lines])}
         stream = deliveries.arriving_deliveries(spark, write_files(tmp_path / "inbox", file))
         deliveries.start_delivery_monitor(stream, target).awaitTermination()
 
@@ -107,7 +109,7 @@ def test_deliveries_are_revised_as_their_files_arrive(spark, tmp_path, target):
 
     paid, order = '""total"":1', '""order_id"":7,""total"":1'
     deliver(1, "a", "")
-    with stopped_before_commit("metric_history"):
+    with stopped_before_commit(stopped_at):
         deliver(3, "a", order)
     deliver(3, "b", order)
     assert runs() == [(1, 0, True, True), (0, 0, False, True), (2, 1, True, False)]
