@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.event_names import is_purchase
 from shoptrail.functions.text import contains_any
 from shoptrail.functions.timestamps import time_bucket
+from shoptrail.operators.session_reports import holds_purchase
+from shoptrail.operators.sessions import roll_up_sessions
+from shoptrail.operators.transactions import build_transactions
 from shoptrail.session import materialize
 
 # Words by which a user agent declares itself a program.
@@ -102,3 +105,33 @@ def detect_automated_clients(events: DataFrame) -> DataFrame:
     return clients.withColumns(
         {"automation_score": score, "reasons": reasons, "is_automated": reasons != ""}
     )
+
+
+def automated_traffic_impact(events: DataFrame) -> DataFrame:
+    """Traffic, conversion and revenue of automated, other and unidentified visitors, apart.
+
+    Sessions and transactions are totalled per visitor before they meet the verdicts.
+    """
+    sessions = roll_up_sessions(events, {"converted": holds_purchase()})
+    activity = sessions.select("client_id", "events_count", "converted").unionByName(
+        build_transactions(events).select("client_id", "revenue", F.lit(1).alias("order")),
+        allowMissingColumns=True,
+    )
+    totals = {
+        "event_count": F.sum("events_count"),
+        "session_count": F.count("converted"),
+        "converting_sessions": F.count_if("converted"),
+        "total_transactions": F.count("order"),
+        "transactions_with_revenue": F.count("revenue"),
+        "total_revenue": F.sum(F.coalesce("revenue", F.lit(0.0))),
+    }
+    is_automated = F.col("is_automated")
+    verdicts = detect_automated_clients(events).select("client_id", is_automated)
+    kind = F.when(is_automated, "automated").when(~is_automated, "person").otherwise("unidentified")
+    return (
+        activity.groupBy("client_id")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .join(verdicts, "client_id", "left")
+        .groupBy(kind.alias("visitor_kind"))
+        .agg(F.count("client_id").alias("client_count"), *(F.sum(n).alias(n) for n in totals))
+    )

@@ -100,3 +100,22 @@ def stitch_identities(events: DataFrame) -> DataFrame:
     return with_group_totals(members, ["component"], identity, salt_by="node").select(
         id_type.alias("id_type"), F.substr(node, F.length(id_type) + 2).alias("id_value"), *identity
     )
+
+
+def infer_missing_users(events: DataFrame) -> DataFrame:
+    """The events without an account, with their device's identity and the account it implies.
+
+    ``inferred_user_id`` is null unless the identity holds exactly one account.
+    """
+    ids = materialize(stitch_identities(events))
+    is_account = F.col("id_type") == "user"
+    sole_accounts = ids.where(is_account & (F.col("user_count") == 1)).select(
+        "identity_id", F.col("id_value").alias("inferred_user_id")
+    )
+    devices = ids.where(~is_account).withColumnRenamed("id_value", "client_id")
+    return (
+        events.where(field(events, "user_id").isNull())
+        .select("row_id", field(events, "client_id").alias("client_id"))
+        .join(devices.join(sole_accounts, "identity_id", "left"), "client_id", "left")
+        .select("row_id", "client_id", "identity_id", "inferred_user_id")
+    )

@@ -34,11 +34,8 @@ def _store(staged: DataFrame, records: DataFrame, path: str) -> Load:
     """Replace the staging table at ``path`` and, beside it, the table of rejected lines."""
     spark = staged.sparkSession
     staging, rejects = StoredTable(spark, path), StoredTable(spark, f"{path}_rejected")
-    run_together(
-        spark,
-        lambda: staging.replace(staged),
-        lambda: rejects.replace(records.where("is_malformed").select(*FILE_LINES.names)),
-    )
+    malformed = records.where("is_malformed").select(*FILE_LINES.names, "defect")
+    run_together(spark, lambda: staging.replace(staged), lambda: rejects.replace(malformed))
     rejected = rejects.read()
     if rejected_count := rejected.count():
         log.warning("Left out %d malformed lines; they are in %s", rejected_count, rejects.path)

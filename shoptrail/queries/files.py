@@ -9,7 +9,7 @@ from shoptrail.operators.audit_report import scorecard
 from shoptrail.plans import audit, imports
 from shoptrail.session import work_folder
 from shoptrail.sources import csv_files, jsonl_files
-from shoptrail.sources.tables import table_path
+from shoptrail.sources.tables import read_table, table_path
 
 
 def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,12 @@ def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_events_csv(spark, table_path(data_dir, "csv_lines"))
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lines of each tracker file cannot be imported, and where to look for the first one."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return csv_files.summarize_defects(csv_files.parse_by_header(lines))
+
+
 def read_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON exports with every member as text, with broken lines marked."""
     return jsonl_files.read_events_jsonl(spark, table_path(data_dir, "jsonl_lines"))

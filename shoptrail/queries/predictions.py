@@ -1,4 +1,4 @@
-"""Queries that fit a model on the earlier part of a table and predict the later part."""
+"""Queries that learn from a table: to predict its later part, or to tell what is abnormal."""
 
 from __future__ import annotations
 
@@ -51,3 +51,9 @@ def detect_automated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's behaviour, flagging robots and test accounts with the reasons."""
     raw = purchase_payloads_only(read_table(spark, data_dir, "raw_events"))
     return automation.detect_automated_clients(enrich_events(raw))
+
+
+def automated_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the sessions, conversions and revenue is owed to robots and test accounts."""
+    raw = purchase_payloads_only(read_table(spark, data_dir, "raw_events"))
+    return automation.automated_traffic_impact(enrich_events(raw))

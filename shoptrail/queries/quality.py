@@ -151,6 +151,11 @@ def stitch_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.stitch_identities(_export(spark, data_dir))
 
 
+def infer_missing_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account behind each event that has none, where its device's identity has just one."""
+    return identity.infer_missing_users(_export(spark, data_dir))
+
+
 def export_issue_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred failing events, as read back from the CSV sample written for people."""
     checked = row_checks.with_row_checks(_export(spark, data_dir))

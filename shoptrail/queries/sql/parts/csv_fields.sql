@@ -1,6 +1,7 @@
 -- Every line with its unquoted fields, which are null if its quoting is broken.
 SELECT
     file_name,
+    line_no,
     line,
     line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
     CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN list_transform(

@@ -71,24 +71,31 @@ def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Cut lines into the tracker's columns by each file's ``width`` and field ``indexes``."""
     # Stored first, so that Spark broadcasts the layouts if, and only if, they are small.
     body = lines.join(materialize(layouts), "file_name").where("line_no > header_line")
-    fits = F.array_size("fields") == F.col("width")
+    found, width = F.array_size("fields"), F.col("width")
+    fits = found == width
+    defect = (
+        F.when(width.isNull(), "broken_header")
+        .when(found.isNull(), "broken_quoting")
+        .when(found < width, "too_few_fields")
+        .when(found > width, "too_many_fields")
+    )
     values = [
         F.when(fits, _unquote(F.get("fields", F.col("indexes")[place]))).alias(name)
         for place, name in enumerate(TRACKER_COLUMNS)
     ]
-    is_malformed = ~F.coalesce(fits, F.lit(False))
     return (
         _with_fields(body)
         .where(F.col("line") != "")
-        .select(*FILE_LINES.names, *values, is_malformed.alias("is_malformed"))
+        .select(*FILE_LINES.names, *values, defect.alias("defect"))
+        .withColumn("is_malformed", F.col("defect").isNotNull())
     )
 
 
 def parse_by_header(lines: DataFrame) -> DataFrame:
     """One row per non-empty line after a header, with columns found by their header names.
 
-    A line ``is_malformed`` if its quoting or its header's is broken, or their widths differ.
-    Columns that a header lacks are null, as are empty fields.
+    A line ``is_malformed`` if its quoting or its header's is broken, or their widths differ;
+    ``defect`` says which. Columns that a header lacks are null, as are empty fields.
     """
     indexes = [F.array_position("names", name).cast("int") - 1 for name in HEADER_NAMES.values()]
     layouts = read_headers(lines).select(
@@ -117,6 +124,15 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     return records.select("file_name", *TRACKER_COLUMNS, "is_malformed")
 
 
+def summarize_defects(records: DataFrame) -> DataFrame:
+    """How many lines of each file are malformed in each way, and where the first one is."""
+    return (
+        records.groupBy("file_name", "defect")
+        .agg(F.count("defect").alias("rejected_lines"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("rejected_lines") > 0)
+    )
+
+
 def read_export(
     spark: SparkSession,
     path: str,

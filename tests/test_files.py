@@ -139,7 +139,8 @@ def test_a_load_replaces_the_last_and_reports_rejected_lines(spark, tmp_path):
     imports.load_staging(spark, first, tmp_path / "target")
     load = imports.load_staging(spark, second, tmp_path / "target")
     assert values(load.staged, "client_id") == ["new"]
-    assert (load.rejected_count, values(load.rejected, "*")) == (1, [("b.csv", 4, "cut,short")])
+    assert load.rejected_count == 1
+    assert values(load.rejected, "*") == [("b.csv", 4, "cut,short", "too_few_fields")]
 
     with pytest.raises(FileNotFoundError, match="nowhere"):
         imports.load_staging(spark, tmp_path / "nowhere", tmp_path / "target")

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from shoptrail.operators.identity import stitch_identities
+from shoptrail.operators.identity import infer_missing_users, stitch_identities
 from shoptrail.sources.tables import read_table
 from tests.helpers import settings, table, values
 
@@ -50,3 +50,28 @@ def test_long_chains_and_a_shared_account_across_many_partitions(spark):
     events = table(spark, "flat_events", [{"user_id": u, "client_id": c} for u, c in pairs])
     with settings(spark, TINY_PARTITIONS):
         assert sorted(values(stitch_identities(events), "*")) == flooded_identities(events)
+
+
+def test_only_an_unshared_identity_implies_an_account(spark):
+    known = [("ann", "phone"), ("ann", "laptop"), ("bo", "own"), ("bo", "shared"), ("cy", "shared")]
+    anonymous = [(None, "laptop"), ("", "own"), (None, "new"), (None, "")]
+    rows = [{"user_id": user, "client_id": client} for user, client in known + anonymous]
+    inferred = infer_missing_users(table(spark, "flat_events", rows))
+    assert values(inferred, "*", by="row_id") == [
+        (5, "laptop", "client:laptop", "ann"),
+        (6, "own", "client:own", None),
+        (7, "new", "client:new", None),
+        (8, None, None, None),
+    ]
+
+
+def test_inferred_accounts_follow_from_a_flood_fill(spark, shop_dir):
+    events = read_table(spark, shop_dir, "flat_events")
+    ids = flooded_identities(events)
+    identity_of = {value: name for kind, value, name, _, _ in ids if kind == "client"}
+    sole_account = {name: value for kind, value, name, n, _ in ids if kind == "user" and n == 1}
+    assert values(infer_missing_users(events), "row_id", "inferred_user_id", by="row_id") == [
+        (row_id, sole_account.get(identity_of.get(client)))
+        for row_id, user, client in values(events, "row_id", "user_id", "client_id", by="row_id")
+        if not user
+    ]

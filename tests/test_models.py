@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from statistics import mean, median
 
@@ -17,7 +18,7 @@ from shoptrail.models.forecast import forecast_hourly_volume
 from shoptrail.models.missing_revenue import estimate_missing_revenue
 from shoptrail.models.null_revenue import score_null_revenue_risk
 from shoptrail.operators.enrichment import enrich_events
-from shoptrail.queries import clickstream
+from shoptrail.queries import clickstream, predictions
 from shoptrail.queries.defaults import BEHAVIOUR_CUTOFF, FORECAST_START, RISK_CUTOFF
 from shoptrail.sources.tables import read_table
 from tests.comparison import assert_same_table
@@ -147,3 +148,26 @@ def test_planted_robots_and_test_accounts_are_found(spark, raw):
         "polite": "declared_agent",
         "tester": "test_purchases",
     }
+
+
+@pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir"])
+def test_the_impact_of_automation_splits_the_sessions_and_transactions(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    verdicts = predictions.detect_automated_clients(spark, folder)
+    robots = set(values(verdicts.where("is_automated"), "client_id"))
+    sessions = clickstream.build_sessions(spark, folder)
+    transactions = clickstream.build_transactions(spark, folder)
+    expected = defaultdict(lambda: np.zeros(4))
+
+    def kind(client: str | None) -> str:
+        return "unidentified" if client is None else "automated" if client in robots else "person"
+
+    for client, size in values(sessions, "client_id", "events_count"):
+        expected[kind(client)] += (size, 1, 0, 0)
+    for client, paid in values(transactions, "client_id", "revenue"):
+        expected[kind(client)] += (0, 0, 1, paid or 0)
+    figures = ("event_count", "session_count", "total_transactions", "total_revenue")
+    impact = values(predictions.automated_traffic_impact(spark, folder), "visitor_kind", *figures)
+    assert {name: row for name, *row in impact} == {
+        name: pytest.approx(list(row)) for name, row in expected.items()
+    }
