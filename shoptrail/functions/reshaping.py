@@ -1,4 +1,4 @@
-"""Turning columns into rows, so that one scan and one aggregate serve several breakdowns."""
+"""Generator expressions that save scans and repeated parsing."""
 
 from __future__ import annotations
 
@@ -15,3 +15,12 @@ def stacked(values: Mapping[str, Column], name_column: str, value_column: str) -
         for name, value in values.items()
     )
     return F.inline(F.array(*entries))
+
+
+def computed_once(value: Column) -> Column:
+    """The value, as a column that filters cannot be pushed through.
+
+    Spark moves a filter below a projection by copying the projected expression into it, so each
+    mention of a parsed column in a filter parses the text again. A generator stops that.
+    """
+    return F.explode(F.array(value))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import json_text
 from shoptrail.functions.event_names import is_purchase
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.operators.enrichment import with_event_ts
 from shoptrail.operators.history import BASELINE_DAYS, MIN_BASELINE, Z_LIMIT
 from shoptrail.operators.periods import fill_gaps
@@ -51,16 +52,12 @@ def late_arrival_profile(raw: DataFrame) -> DataFrame:
 def duplicate_ids_across_deliveries(staged: DataFrame) -> DataFrame:
     """Order ids on several rows, and whether the check of a single delivery could see that."""
     rows, deliveries = F.col("event_rows"), F.col("deliveries")
-    # Rows without an id collapse in the first aggregate and are dropped after it. A filter before
-    # it would be pushed into the scan and parse every payload a second time.
-    buyer = F.when(F.col("transaction_id").isNotNull(), F.col("client_id")).alias("client_id")
     return (
-        staged.groupBy("transaction_id", "delivery_date", buyer)
-        .agg(F.count("transaction_id").alias("rows"))
-        .where(F.col("rows") > 0)
+        staged.withColumn("transaction_id", computed_once(F.col("transaction_id")))
+        .where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
         .agg(
-            F.sum("rows").alias("event_rows"),
+            F.count("*").alias("event_rows"),
             F.count_distinct("delivery_date").alias("deliveries"),
             F.count_distinct("client_id").alias("client_count"),
             F.min("delivery_date").alias("first_delivery"),

@@ -8,9 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.amounts import parse_money, percentage
+from shoptrail.functions.amounts import percentage
 from shoptrail.functions.event_names import is_monitored_purchase
-from shoptrail.functions.json_text import with_members
 from shoptrail.functions.timestamps import duration, wall_clock
 from shoptrail.sources.schemas import ALERT_HISTORY, METRIC_HISTORY
 
@@ -55,13 +54,9 @@ def order_tallies(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Tallies of parts of a load add up, and they hold all that ``load_totals`` needs. So one scan
     yields every metric, the count of repeated ids included.
     """
-    is_checkout, amount = is_monitored_purchase(F.col("event_name")), F.col("revenue_val")
-    # A usable total still counts as coverage where a broken revenue member hid it.
-    uncovered_payload = F.when(amount.isNull() & F.col("_is_checkout"), F.col("event_data"))
-    rows = with_members(
-        staged.withColumn("_is_checkout", is_checkout), "_fallback", uncovered_payload, ["total"]
-    )
-    has_amount = F.coalesce(amount, parse_money(F.col("_fallback.total"))).isNotNull()
+    amount = F.col("revenue_val")
+    has_amount = amount.isNotNull() | F.col("has_total")
+    rows = staged.withColumn("_is_checkout", is_monitored_purchase(F.col("event_name")))
     return rows.groupBy(*by, "transaction_id").agg(
         F.count("*").alias("total_events"),
         F.count_if(F.col("timestamp_parsed").isNull()).alias("bad_timestamps"),

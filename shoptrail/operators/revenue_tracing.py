@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import event_names
 from shoptrail.functions.json_text import member, opens_object, with_document
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.text import empty_as_null
 from shoptrail.operators.enrichment import classify_device, extract_payload, purchase_payloads_only
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.operators.transactions import TRANSACTION_KEY, purchase_events
 from shoptrail.sources.schemas import TRACKER_COLUMNS
 
-SUMMED_MONEY = "decimal(28,4)"
+
+def _monitored_revenue() -> Column:
+    return F.coalesce(F.sum("revenue_val"), F.lit(0)).cast("decimal(28,4)")
 
 
 def reconcile_revenue_definitions(raw: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def reconcile_revenue_definitions(raw: DataFrame) -> DataFrame:
         event_names.is_purchase(name).alias("in_transactions"),
         event_names.is_monitored_purchase(name).alias("in_monitoring"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("transaction_revenue"),
-        F.coalesce(F.sum("revenue_val"), F.lit(0)).cast(SUMMED_MONEY).alias("monitored_revenue"),
+        _monitored_revenue().alias("monitored_revenue"),
     )
 
 
@@ -54,8 +57,11 @@ def repeated_event_revenue_impact(raw: DataFrame) -> DataFrame:
 def null_revenue_causes(raw: DataFrame) -> DataFrame:
     """Why purchase events lack revenue, and how much of it other payload keys would recover."""
     text = F.col("event_data")
-    purchases = parse_staging_fields(classify_device(extract_payload(purchase_events(raw))))
-    unpriced = with_document(purchases, "document", F.when(F.col("revenue").isNull(), text))
+    unpriced = (
+        extract_payload(purchase_events(raw))
+        .withColumn("revenue", computed_once(F.col("revenue")))
+        .where(F.col("revenue").isNull())
+    )
     cause = (
         F.when(empty_as_null(text).isNull(), "no_payload")
         .when(F.col("document").isNull(), "malformed_payload")
@@ -63,14 +69,12 @@ def null_revenue_causes(raw: DataFrame) -> DataFrame:
         .when(member(F.col("document"), "revenue").isNull(), "no_revenue_member")
         .otherwise("not_a_number")
     )
-    # Counted conditionally, since a filter on revenue would parse each payload over again.
-    recovered = F.when(F.col("revenue").isNull(), F.col("revenue_val"))
     return (
-        unpriced.groupBy("delivery_date", "device_category", cause.alias("cause"))
+        with_document(parse_staging_fields(classify_device(unpriced)), "document", text)
+        .groupBy("delivery_date", "device_category", cause.alias("cause"))
         .agg(
-            F.count_if(F.col("revenue").isNull()).alias("event_count"),
-            F.count(recovered).alias("recoverable_events"),
-            F.coalesce(F.sum(recovered), F.lit(0)).cast(SUMMED_MONEY).alias("recoverable_revenue"),
+            F.count("*").alias("event_count"),
+            F.count("revenue_val").alias("recoverable_events"),
+            _monitored_revenue().alias("recoverable_revenue"),
         )
-        .where(F.col("event_count") > 0)
     )

@@ -126,7 +126,8 @@ def _with_numbered_slot(
     """Join every event to its slot's ``session_seq``, ``opens`` flag and aggregates."""
     slots = _number(linked_slots(events, aggregates, gap_minutes), "slot", F.col("opens"))
     slots = slots.select(*SLOT_KEY, "session_seq", "opens", *aggregates)
-    return join_null_safe(with_slot(events, gap_minutes), slots, SLOT_KEY)
+    # Both sides grow with the data, and well-compressed events can look small enough to broadcast.
+    return join_null_safe(with_slot(events, gap_minutes), slots.hint("merge"), SLOT_KEY)
 
 
 def assign_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

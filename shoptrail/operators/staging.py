@@ -34,13 +34,18 @@ def resolve_revenue(members: Column) -> Column:
 
 
 def parse_staging_fields(raw: DataFrame) -> DataFrame:
-    """Add the zone-less time, order id and amount, and a ``session_id`` left for others to fill."""
+    """Add the zone-less time, order id and amount, and a ``session_id`` left for others to fill.
+
+    ``has_total`` says whether the payload's total is an amount, even if a broken revenue member
+    hides it. With it, measuring a staged load never has to read the payloads again.
+    """
     members = F.col("_members")
     parsed = {
         "timestamp_parsed": parse_wall_clock(F.col("timestamp_str")),
         "transaction_id": resolve_transaction_id(members),
         "revenue_val": resolve_revenue(members),
         "session_id": F.lit(None).cast("string"),
+        "has_total": parse_money(members["total"]).isNotNull(),
     }
     with_payload = with_members(raw, "_members", F.col("event_data"), ORDER_ID_KEYS + AMOUNT_KEYS)
     return with_payload.withColumns(parsed).drop("_members")

@@ -97,7 +97,8 @@ def look_back(
         *(value.alias(name) for name, value in values.items()),
     )
     # Merging equal marks first bounds a block by the clock, however often an event was resent.
-    # Untimed marks are dropped after that: a filter before it would parse every time twice.
+    # Dropping untimed marks by their count keeps this one aggregate in both branches of the sweep,
+    # so they share its shuffle and the points are read and parsed once.
     marks = (
         anchors.select(*keys, window_ends(F.col(anchor_time), span))
         .unionByName(point_marks, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.attribution import LOOKBACK_DAYS
 from shoptrail.operators.sessions import GAP_MINUTES
-from shoptrail.operators.staging import STAGING_COLUMNS, parse_staging_fields
+from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans.curated import Model, derive_model
 from shoptrail.plans.views import publish_model_views
 from shoptrail.session import run_together
@@ -48,7 +48,7 @@ def load_staging(spark: SparkSession, path: str, target: str) -> Load:
     Fields are taken by position, whatever the headers say.
     """
     records = csv_files.parse_by_position(read_lines(spark, path))
-    staged = parse_staging_fields(records.where(~F.col("is_malformed"))).select(*STAGING_COLUMNS)
+    staged = parse_staging_fields(records.where(~F.col("is_malformed")).select(*TRACKER_COLUMNS))
     return _store(staged, records, f"{target}/events_staging")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.audit_report import scorecard
+from shoptrail.operators.staging import STAGING_COLUMNS
 from shoptrail.plans import audit, imports
 from shoptrail.session import work_folder
 from shoptrail.sources import csv_files, jsonl_files
@@ -60,7 +61,8 @@ def audit_jsonl_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring staging table after loading all tracker files by position."""
     target = work_folder(spark, "staging")
-    return imports.load_staging(spark, table_path(data_dir, "csv_lines"), target).staged
+    load = imports.load_staging(spark, table_path(data_dir, "csv_lines"), target)
+    return load.staged.select(*STAGING_COLUMNS)
 
 
 def import_and_transform(spark: SparkSession, data_dir: str) -> DataFrame:

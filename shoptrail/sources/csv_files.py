@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.text import literal_column
 from shoptrail.session import configure, materialize
 from shoptrail.sources.lines import read_lines
@@ -46,9 +47,9 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     skipped = text.startswith("\ufeff").cast("int")
     kept = F.length(text) - skipped - text.endswith("\r").cast("int")
     return (
-        lines.withColumn("line", text.substr(skipped + 1, kept))
+        lines.withColumn("line", computed_once(text.substr(skipped + 1, kept)))
         .withColumn("fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1))
-        .withColumn("fields", F.when(F.array_join(fields, ",") == line, fields))
+        .withColumn("fields", computed_once(F.when(F.array_join(fields, ",") == line, fields)))
     )
 
 
@@ -72,22 +73,26 @@ def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     # Stored first, so that Spark broadcasts the layouts if, and only if, they are small.
     body = lines.join(materialize(layouts), "file_name").where("line_no > header_line")
     found, width = F.array_size("fields"), F.col("width")
-    fits = found == width
     defect = (
         F.when(width.isNull(), "broken_header")
         .when(found.isNull(), "broken_quoting")
         .when(found < width, "too_few_fields")
         .when(found > width, "too_many_fields")
     )
-    values = [
-        F.when(fits, _unquote(F.get("fields", F.col("indexes")[place]))).alias(name)
+    picked = {
+        name: F.when(found == width, F.get("fields", F.col("indexes")[place]))
         for place, name in enumerate(TRACKER_COLUMNS)
-    ]
+    }
     return (
         _with_fields(body)
         .where(F.col("line") != "")
-        .select(*FILE_LINES.names, *values, defect.alias("defect"))
-        .withColumn("is_malformed", F.col("defect").isNotNull())
+        .withColumns({**picked, "defect": defect})
+        .select(
+            *FILE_LINES.names,
+            *(_unquote(F.col(name)).alias(name) for name in TRACKER_COLUMNS),
+            "defect",
+            F.col("defect").isNotNull().alias("is_malformed"),
+        )
     )
 
 
@@ -127,9 +132,9 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
 def summarize_defects(records: DataFrame) -> DataFrame:
     """How many lines of each file are malformed in each way, and where the first one is."""
     return (
-        records.groupBy("file_name", "defect")
-        .agg(F.count("defect").alias("rejected_lines"), F.min("line_no").alias("first_line_no"))
-        .where(F.col("rejected_lines") > 0)
+        records.where("is_malformed")
+        .groupBy("file_name", "defect")
+        .agg(F.count("*").alias("rejected_lines"), F.min("line_no").alias("first_line_no"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import json_text
-from shoptrail.functions.text import empty_as_null
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.schemas import EXPORT_COLUMNS
 
@@ -24,7 +24,8 @@ def _with_record(lines: DataFrame) -> DataFrame:
     objects = lines.where(text.rlike(r"\S")).withColumn(
         "object_text", F.when(json_text.opens_object(text), text)
     )
-    return json_text.with_document(objects, "record", F.col("object_text"))
+    parsed = json_text.with_document(objects, "record", F.col("object_text"))
+    return parsed.withColumn("record", computed_once(F.col("record")))
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
@@ -38,7 +39,7 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> D
     return _with_record(lines).select(
         "file_name",
         "line_no",
-        *(empty_as_null(json_text.member(record, field)).alias(field) for field in fields),
+        *(F.nullif(json_text.member(record, field), F.lit("")).alias(field) for field in fields),
         F.array_compact(F.array(*present)).alias("present_fields"),
         record.isNull().alias("is_malformed"),
     )

@@ -56,3 +56,20 @@ def test_unused_columns_are_not_read(plan, name, unread):
 @pytest.mark.parametrize("name", ["completeness_trend", "revenue_alert_check"])
 def test_lookbacks_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(transaction_time", plan(name))
+
+
+@pytest.mark.parametrize(
+    "name, scans",
+    [
+        ("assign_sessions", 2),
+        ("build_sessions", 2),
+        ("session_conversion_by_channel", 1),
+        ("attribute_transactions", 3),
+        ("guess_free_form_timestamps", 1),
+    ],
+)
+def test_branches_share_their_shuffles(spark, shop_dir, name, scans):
+    result = named_queries()[name](spark, shop_dir)
+    result.collect()
+    executed = result._jdf.queryExecution().executedPlan().toString()
+    assert executed.split("== Initial Plan ==")[0].count("FileScan") == scans
