@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.functions.timestamps import as_utc
 from shoptrail.operators import audit_report, revenue_alerts
 from shoptrail.operators.attribution import LOOKBACK_DAYS
 from shoptrail.operators.completeness import THRESHOLD_PCT
@@ -32,7 +33,11 @@ from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.attribution import start_attribution
 from shoptrail.streaming.audit import start_audit
 from shoptrail.streaming.completeness import start_completeness_alerts
-from shoptrail.streaming.deliveries import arriving_deliveries, start_delivery_monitor
+from shoptrail.streaming.deliveries import (
+    arriving_deliveries,
+    record_missed_deliveries,
+    start_delivery_monitor,
+)
 from shoptrail.streaming.events import start_dropping_repeats, start_enrichment
 from shoptrail.streaming.runner import arriving_files
 from shoptrail.streaming.sessions import start_sessions
@@ -178,8 +183,8 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Take expired deliveries and alerts out of the monitoring tables."""
-    store = MonitoringStore(spark, args.target)
-    _show(retention.purge_expired_rows(store, args.as_of.date(), args.event_days, args.alert_days))
+    store, today = MonitoringStore(spark, args.target), as_utc(args.as_of).date()
+    _show(retention.purge_expired_rows(store, today, args.event_days, args.alert_days))
     for folder in store.staged.unused_folders() + store.alerts.unused_folders():
         print("No longer used:", folder)
 
@@ -190,6 +195,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start(read(spark, args.source), args.target, interval=args.interval).awaitTermination()
 
 
+def _deadline(spark: SparkSession, args: Namespace) -> bool:
+    """Record the days up to today on which the delivery stream has seen no file."""
+    store, today = MonitoringStore(spark, args.target), as_utc(args.as_of).date()
+    record_missed_deliveries(store, through=today)
+    runs = store.recorded_runs()
+    return _show(runs.where(runs["run_date"] == today), "total_events = 0")
+
+
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]] = {
     "query": (_query, "name source --as-of --output"),
     "audit": (_audit, "source target --format --time-field --sample-size --full-output"),
@@ -204,6 +217,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]
     "daily": (_daily, "source target --first-day --last-day"),
     "purge": (_purge, "target --as-of --event-days --alert-days"),
     "stream": (_stream, "job source target --interval"),
+    "deadline": (_deadline, "target --as-of"),
 }
 
 

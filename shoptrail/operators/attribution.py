@@ -147,34 +147,25 @@ def touch_trace(
     )
 
 
-def linear_attribution(
-    transactions: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Share every transaction equally among its touches, and total the credit per channel.
+def _credit_per_touch(counted: DataFrame, touches: DataFrame, span: timedelta) -> DataFrame:
+    """The share of ``transactions`` and ``revenue`` that touches earn from all they led to.
 
     A transaction's share per touch is added where its window opens and taken off where it closes,
-    so a running sum gives each touch its credit from all the transactions it led to.
+    so a running sum along the timeline is the credit of a touch at that point.
     """
-    touches = materialize(
-        events.groupBy(*TOUCH_COLUMNS).agg(F.count("event_ts").alias("touches"))
-    ).dropna(subset=["client_id", "event_ts"])
-    counted = _over_touches(transactions, touches, lookback_days, totals={"n": F.col("touches")})
-    counted = materialize(counted.select("client_id", "transaction_time", "revenue", "n"))
-    n, side, revenue = F.col("n"), F.col("side"), F.coalesce("revenue", F.lit(0.0))
-
+    side = F.col("side")
+    share = F.when(side == timeline.OPENS, 1).otherwise(-1) / F.col("touch_count")
     # Decimals come off again without a residue that would blur the visitor's later credit. Absurd
     # amounts that don't fit one are carried apart, and count only while their windows are open.
-    sign = F.when(side == timeline.OPENS, 1).otherwise(-1)
-    exact_share = (sign * revenue / n).try_cast("decimal(32,20)")
+    revenue_share = (share * F.col("revenue")).try_cast("decimal(32,20)")
     steps = {
-        "transaction_share": (sign / n).cast("decimal(27,26)"),
-        "revenue_share": exact_share,
-        "outsized_share": F.when(exact_share.isNull(), sign * revenue / n),
-        "outsized_windows": F.when(exact_share.isNull(), sign),
+        "transactions": share.cast("decimal(27,26)"),
+        "revenue": revenue_share,
+        "outsized_revenue": F.when(revenue_share.isNull(), share * F.col("revenue")),
+        "outsized_windows": F.when(revenue_share.isNull(), F.signum(share)),
     }
     edges = (
-        counted.where(n > 0)
-        .select("*", timeline.window_ends(F.col("transaction_time"), _lookback(lookback_days)))
+        counted.select("*", timeline.window_ends(F.col("transaction_time"), span))
         .groupBy("client_id", "time", "side")
         .agg(*(F.sum(step).alias(name) for name, step in steps.items()))
     )
@@ -184,17 +175,33 @@ def linear_attribution(
         ["client_id"],
         forward={name: Measure(F.sum, F.col(name)) for name in steps},
     )
-    outsized = F.when(F.col("outsized_windows") > 0, F.col("outsized_share")).otherwise(0.0)
-    credits = swept.where((side == timeline.POINT) & (F.col("transaction_share") > 0)).select(
+    outsized = F.when(F.col("outsized_windows") > 0, F.col("outsized_revenue")).otherwise(0.0)
+    return swept.where((side == timeline.POINT) & (F.col("transactions") > 0)).select(
         "channel",
-        (F.col("touches") * F.col("transaction_share").cast("double")).alias("transactions"),
-        (F.col("touches") * (F.coalesce("revenue_share", F.lit(0.0)) + outsized)).alias("revenue"),
-    )
-    untouched = counted.where(n.isNull() | (n == 0)).select(
-        F.lit(1.0).alias("transactions"), revenue.alias("revenue")
+        (F.col("copies") * F.col("transactions").cast("double")).alias("transactions"),
+        (F.col("copies") * (F.coalesce("revenue", F.lit(0.0)) + outsized)).alias("revenue"),
     )
+
+
+def linear_attribution(
+    transactions: DataFrame, events: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Share every transaction equally among its touches, and total the credit per channel.
+
+    A transaction without touches goes wholly to the null channel.
+    """
+    touches = materialize(events.groupBy(*TOUCH_COLUMNS).agg(F.count("*").alias("copies")))
+    touches = touches.dropna(subset=["client_id", "event_ts"])
+    orders = transactions.select("client_id", "transaction_time", "revenue")
+    counted = materialize(
+        _over_touches(orders, touches, lookback_days, totals={"touch_count": F.col("copies")})
+    ).fillna(0, ["revenue", "touch_count"])
+
+    has_touches = F.col("touch_count") > 0
+    untouched = counted.where(~has_touches).select(F.lit(1.0).alias("transactions"), "revenue")
     return (
-        credits.unionByName(untouched, allowMissingColumns=True)
+        _credit_per_touch(counted.where(has_touches), touches, _lookback(lookback_days))
+        .unionByName(untouched, allowMissingColumns=True)
         .groupBy("channel")
         .agg(
             F.sum("transactions").alias("credited_transactions"),

@@ -14,7 +14,7 @@ from shoptrail.operators.periods import fill_gaps
 
 
 def volume_vs_history(raw: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
-    """Judge each day's delivery as a drop, a surge or normal against the days before it."""
+    """Rate each day's delivery as a drop, a surge or normal against the days before it."""
     size, mean = F.col("total_events"), F.col("baseline_mean")
     daily = raw.groupBy("delivery_date").agg(F.count("*").alias("total_events"))
     before = Window.orderBy("delivery_date").rowsBetween(-baseline_days, -1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -68,20 +68,13 @@ def latest_alerts(alerts: DataFrame, count: int = LATEST_ROWS) -> DataFrame:
     return top_rows(alerts, [F.desc("run_time"), F.desc("alert_id")], count)
 
 
-def metric_zscores(
-    metrics: DataFrame,
-    tracked: Sequence[str] = TRACKED_METRICS,
-    baseline_days: int = BASELINE_DAYS,
-) -> DataFrame:
-    """Score each metric of each run against all runs of the days before its own.
+def _baselines(readings: DataFrame, baseline_days: int) -> DataFrame:
+    """Per metric and day, the count, mean and deviation of its values on the days before.
 
-    Runs are reduced to moments per day, and a baseline is pooled from those, so a day with very
-    many reruns costs no more than another. A short or constant baseline gives no score.
+    Values are reduced to moments per day and the baseline is pooled from those, so a day with
+    very many reruns costs no more than another.
     """
     value = F.col("metric_value")
-    readings = metrics.withColumns({name: F.col(name).cast("double") for name in tracked}).unpivot(
-        ["run_date", "run_time"], list(tracked), "metric", "metric_value"
-    )
     moments = F.struct(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),
@@ -90,31 +83,41 @@ def metric_zscores(
         F.max(value).alias("greatest"),
     )
     by_day = Window.partitionBy("metric").orderBy(F.unix_date("run_date"))
-    before = by_day.rangeBetween(-baseline_days, -1)
-    n, day_mean = F.col("day.n"), F.col("day.mean")
-    pooled = (
+    earlier_days = F.collect_list("day").over(by_day.rangeBetween(-baseline_days, -1))
+    days, runs, mean = F.col("days"), F.col("baseline_runs"), F.col("baseline_mean")
+
+    def pooled(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(days, F.lit(0.0), lambda total, day: total + day["n"] * term(day))
+
+    squares = pooled(lambda day: day["variance"] + (day["mean"] - mean) ** 2)
+    varies = F.array_min(days["least"]) < F.array_max(days["greatest"])
+    std = F.when(varies, F.sqrt(squares / (runs - 1))).when(runs > 1, 0.0)
+    return (
         readings.groupBy("metric", "run_date")
         .agg(F.when(F.count(value) > 0, moments).alias("day"))
-        .select(
-            "metric",
-            "run_date",
-            F.coalesce(F.sum(n).over(before), F.lit(0)).alias("baseline_runs"),
-            (F.sum(n * day_mean).over(before) / F.sum(n).over(before)).alias("baseline_mean"),
-            (F.min("day.least").over(before) < F.max("day.greatest").over(before)).alias("varies"),
-            F.collect_list("day").over(before).alias("days"),
-        )
+        .withColumn("days", earlier_days)
+        .withColumn("baseline_runs", pooled(lambda day: F.lit(1)).cast("bigint"))
+        .withColumn("baseline_mean", F.try_divide(pooled(lambda day: day["mean"]), runs))
+        .select("metric", "run_date", runs, mean, std.alias("baseline_std"))
     )
 
-    runs, mean, std = F.col("baseline_runs"), F.col("baseline_mean"), F.col("baseline_std")
-    squares = F.aggregate(
-        "days",
-        F.lit(0.0),
-        lambda total, day: total + day["n"] * (day["variance"] + (day["mean"] - mean) ** 2),
-    )
-    spread = F.when(F.col("varies"), F.sqrt(squares / (runs - 1))).when(runs > 1, 0.0)
-    baselines = pooled.withColumn("baseline_std", spread).drop("days", "varies")
 
+def metric_zscores(
+    metrics: DataFrame,
+    tracked: Sequence[str] = TRACKED_METRICS,
+    baseline_days: int = BASELINE_DAYS,
+) -> DataFrame:
+    """Score each metric of each run against all runs of the days before its own.
+
+    A short or constant baseline gives no score.
+    """
+    readings = metrics.withColumns({name: F.col(name).cast("double") for name in tracked}).unpivot(
+        ["run_date", "run_time"], list(tracked), "metric", "metric_value"
+    )
+    value, runs = F.col("metric_value"), F.col("baseline_runs")
+    mean, std = F.col("baseline_mean"), F.col("baseline_std")
     z_score = F.when((runs >= MIN_BASELINE) & (std > 0), (value - mean) / std)
+    baselines = _baselines(readings, baseline_days)
     return join_null_safe(readings, baselines, ["metric", "run_date"]).select(
         "run_time",
         "metric",

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,8 +153,8 @@ def removal_effects(transitions: DataFrame, core_states: int = CORE_STATES) -> D
         tail_losses = _tail_losses(inside.where(source == target), entries, exits, states, core)
 
     base = F.lit(float(core[0, -1]))
-    core_losses = pd.DataFrame({"channel": states, "loss": core[0] / core.diagonal() * core[:, -1]})
-    losses = spark.createDataFrame(core_losses[1:-1], "channel string, loss double")
+    core_losses = pa.table({"channel": states, "loss": core[0] / core.diagonal() * core[:, -1]})
+    losses = spark.createDataFrame(core_losses[1:-1])
     if tail_losses is not None:
         losses = losses.union(materialize(tail_losses))
     loss = F.col("loss")

@@ -1,4 +1,4 @@
-"""The audit's checks that judge each row of a flat export by itself.
+"""The audit's checks that look at each row of a flat export by itself.
 
 Exports are all text, identified by a unique ``row_id``. Empty text means null, and a column that
 an export lacks acts as all null unless a check says otherwise.

@@ -41,31 +41,28 @@ def conversion_by_channel(events: DataFrame, gap_minutes: int = GAP_MINUTES) ->
     )
 
 
-def purchase_funnel(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Per device, the sessions that pass cart, checkout and purchase in this order.
-
-    A session completes the funnel if some checkout lies between its first cart event and its last
-    purchase. Those two are aggregates, so only the checkout events need a second look.
-    """
+def _slots_with_milestones(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Every slot with its whole session's device, first cart, last checkout and last purchase."""
     name, place = F.col("event_name"), F.struct("event_ts", "row_id")
-    is_checkout = is_named(name, CHECKOUT_STEP)
     steps = {
         "device": Rollup(F.max("device_category"), F.max),
         "first_cart": Rollup(F.min(F.when(is_named(name, CART_STEP), place)), F.min),
-        "last_checkout": Rollup(F.max(F.when(is_checkout, place)), F.max),
+        "last_checkout": Rollup(F.max(F.when(is_named(name, CHECKOUT_STEP), place)), F.max),
         "last_purchase": Rollup(F.max(F.when(is_purchase(name), place)), F.max),
     }
     slots = linked_slots(events, {step: r.per_slot for step, r in steps.items()}, gap_minutes)
     session = Window.partitionBy(*RUN_KEY)
-    slots = materialize(
-        slots.select(
-            *SLOT_KEY,
-            "run",
-            "opens",
-            *(rollup.merge(step).over(session).alias(step) for step, rollup in steps.items()),
-        )
-    )
+    milestones = (rollup.merge(step).over(session).alias(step) for step, rollup in steps.items())
+    return slots.select(*SLOT_KEY, "run", "opens", *milestones)
 
+
+def purchase_funnel(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Per device, the sessions that pass cart, checkout and purchase in this order.
+
+    A session completes the funnel if some checkout lies between its first cart event and its last
+    purchase. Those two are aggregates, so only the checkout events need a second look.
+    """
+    slots = materialize(_slots_with_milestones(events, gap_minutes))
     cart, purchase = F.col("first_cart"), F.col("last_purchase")
     reached = (
         slots.where(F.col("opens") == 1)
@@ -77,8 +74,10 @@ def purchase_funnel(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
             F.count(purchase).alias("buying_sessions"),
         )
     )
-    checkouts = with_slot(events.where(is_checkout), gap_minutes).select(
-        *SLOT_KEY, place.alias("checkout")
+    checkouts = (
+        with_slot(events, gap_minutes)
+        .where(is_named(F.col("event_name"), CHECKOUT_STEP))
+        .select(*SLOT_KEY, F.struct("event_ts", "row_id").alias("checkout"))
     )
     completed = (
         join_null_safe(checkouts, slots.where(cart < purchase), SLOT_KEY)

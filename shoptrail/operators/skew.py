@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.session import materialize
@@ -18,6 +18,8 @@ from shoptrail.session import materialize
 SALTS = 1024
 ROW_BLOCK_BITS = 20
 
+Direction = Callable[[str], Column]
+
 
 class Measure(NamedTuple):
     """A value per row and the aggregate that merges it: ``F.sum``, ``F.min`` or ``F.max``."""
@@ -88,31 +90,33 @@ def with_running(
     backward = backward or {}
     measures = {**(forward or {}), **backward}
 
-    def merged(partition: list[str], leading: list[Column], by: Sequence[str], last: int):
-        def frame(direction: Callable[[str], Column]):
-            ordered = Window.partitionBy(*partition).orderBy(*leading, *map(direction, by))
-            return ordered.rowsBetween(Window.unboundedPreceding, last)
-
+    def accumulated(frame: Callable[[Direction], WindowSpec]) -> dict[str, Column]:
         return {
             name: measure.merge(F.col(name)).over(frame(F.desc if name in backward else F.asc))
             for name, measure in measures.items()
         }
 
+    def across_blocks(direction: Direction) -> WindowSpec:
+        blocks = Window.partitionBy(*keys).orderBy(direction("_block"))
+        return blocks.rowsBetween(Window.unboundedPreceding, -1)
+
+    def within_block(direction: Direction) -> WindowSpec:
+        carry_first = [F.desc("_is_carry"), *map(direction, order)]
+        members = Window.partitionBy(*keys, "_block").orderBy(*carry_first)
+        return members.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+
     values = {name: measure.value for name, measure in measures.items()}
-    valued = rows.withColumns({"_stretch": block, "_is_carry": F.lit(False), **values})
+    valued = rows.withColumns({**values, "_block": block, "_is_carry": F.lit(False)})
     carries = (
-        valued.groupBy(*keys, "_stretch")
+        valued.groupBy(*keys, "_block")
         .agg(*(measure.merge(F.col(name)).alias(name) for name, measure in measures.items()))
-        .withColumns({**merged([*keys], [], ["_stretch"], -1), "_is_carry": F.lit(True)})
-    )
-    running = merged(
-        [*keys, "_stretch"], [F.desc("_is_carry")], order, 0 if include_current else -1
+        .withColumns({**accumulated(across_blocks), "_is_carry": F.lit(True)})
     )
     return (
         valued.unionByName(carries, allowMissingColumns=True)
-        .withColumns(running)
+        .withColumns(accumulated(within_block))
         .where(~F.col("_is_carry"))
-        .drop("_stretch", "_is_carry")
+        .drop("_block", "_is_carry")
     )
 
 

@@ -50,6 +50,38 @@ def window_ends(end: Column, span: timedelta) -> Column:
     )
 
 
+def _marks(
+    ends: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    labels: Mapping[str, Column],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """Window ends and points together, with those that agree in instant and labels merged.
+
+    The merging bounds a block by the clock, however often an event was resent.
+    """
+    values = {"side": F.lit(POINT), **labels, **amounts}
+    point_marks = points.select(*keys, "time", *(values[name].alias(name) for name in values))
+    # Dropping untimed marks by their count keeps this one aggregate in both branches of the sweep,
+    # so they share its shuffle and the points are read and parsed once.
+    return (
+        ends.unionByName(point_marks, allowMissingColumns=True)
+        .dropna(subset=[*keys, "side"])
+        .groupBy(*keys, "time", "side", *labels)
+        .agg(F.count("time").alias("timed"), *(F.sum(name).alias(name) for name in amounts))
+        .where(F.col("timed") > 0)
+    )
+
+
+def _with_time(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.struct("time", F.col(name).alias("value")))
+
+
+def _sum_at(side: int, name: str) -> Column:
+    return F.coalesce(F.max(F.when(F.col("side") == side, F.col(name))), F.lit(0))
+
+
 def look_back(
     anchors: DataFrame,
     anchor_time: str,
@@ -76,51 +108,35 @@ def look_back(
     """
     earliest, latest, totals, balances = earliest or {}, latest or {}, totals or {}, balances or {}
     time, side = F.col("time"), F.col("side")
-
-    def timed(merge, values: Mapping[str, Column]) -> dict[str, Measure]:
-        return {
-            name: Measure(
-                merge, F.when(F.col(name).isNotNull(), F.struct(time, F.col(name).alias("value")))
-            )
-            for name in values
-        }
-
-    backward = timed(F.min, earliest)
-    forward = timed(F.max, latest)
-    forward.update({name: Measure(F.sum, F.col(name)) for name in {**totals, **balances}})
-
-    values = {**earliest, **latest, **totals, **balances}
-    point_marks = points.select(
-        *keys,
-        F.col(point_time).alias("time"),
-        F.lit(POINT).alias("side"),
-        *(value.alias(name) for name, value in values.items()),
+    marks = _marks(
+        anchors.select(*keys, window_ends(F.col(anchor_time), span)),
+        points.withColumn("time", F.col(point_time)),
+        keys,
+        labels={**earliest, **latest},
+        amounts={**totals, **balances},
     )
-    # Merging equal marks first bounds a block by the clock, however often an event was resent.
-    # Dropping untimed marks by their count keeps this one aggregate in both branches of the sweep,
-    # so they share its shuffle and the points are read and parsed once.
-    marks = (
-        anchors.select(*keys, window_ends(F.col(anchor_time), span))
-        .unionByName(point_marks, allowMissingColumns=True)
-        .dropna(subset=[*keys, "side"])
-        .groupBy(*keys, "time", "side", *earliest, *latest)
-        .agg(F.count(time).alias("timed"), *(F.sum(n).alias(n) for n in {**totals, **balances}))
-        .where(F.col("timed") > 0)
+    swept = sweep(
+        marks,
+        keys,
+        forward={name: Measure(F.max, _with_time(name)) for name in latest}
+        | {name: Measure(F.sum, F.col(name)) for name in (*totals, *balances)},
+        backward={name: Measure(F.min, _with_time(name)) for name in earliest},
     )
 
+    # The opening mark has seen what follows it, and the closing mark what precedes it.
     start, end = time - duration(span), time + duration(span)
-    readings = {
-        **{n: F.when((side == OPENS) & (F.col(n)["time"] <= end), F.col(n)) for n in earliest},
-        **{n: F.when((side == CLOSES) & (F.col(n)["time"] >= start), F.col(n)) for n in latest},
-        **{n: F.when(side == CLOSES, F.coalesce(n, F.lit(0))) for n in balances},
-    }
+    readings = {}
+    for name in earliest:
+        readings[name] = F.max(F.when((side == OPENS) & (swept[name].time <= end), swept[name]))
+    for name in latest:
+        readings[name] = F.max(F.when((side == CLOSES) & (swept[name].time >= start), swept[name]))
+    for name in totals:
+        readings[name] = _sum_at(CLOSES, name) - _sum_at(OPENS, name)
+    for name in balances:
+        readings[name] = _sum_at(CLOSES, name)
     windows = (
-        sweep(marks, keys, forward=forward, backward=backward)
-        .where(side != POINT)
+        swept.where(side != POINT)
         .groupBy(*keys, F.when(side == OPENS, end).otherwise(time).alias(anchor_time))
-        .agg(
-            *(F.max(reading).alias(name) for name, reading in readings.items()),
-            *(F.sum(side * F.coalesce(name, F.lit(0))).alias(name) for name in totals),
-        )
+        .agg(*(reading.alias(name) for name, reading in readings.items()))
     )
     return join_null_safe(anchors, windows, [*keys, anchor_time], "left")

@@ -25,14 +25,10 @@ def _own(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_adopted", F.lit(False))
 
 
-def _history(table: StoredTable, schema: StructType) -> DataFrame:
-    if table.exists():
-        return table.read()
-    return _own(table.spark.createDataFrame([], schema).limit(0))
-
-
 def _recorded(table: StoredTable, schema: StructType) -> DataFrame:
-    return _history(table, schema).where(~F.col("is_adopted")).select(*schema.names)
+    if not table.exists():
+        return table.spark.createDataFrame([], schema).limit(0)
+    return table.read().where(~F.col("is_adopted")).select(*schema.names)
 
 
 def _other_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -102,17 +98,19 @@ class MonitoringStore:
         swap(self.metrics, runs)
 
     def run_log(self) -> DataFrame:
-        """The recorded runs with the alerts they raised and whether a notification was due."""
+        """The recorded runs with the alerts that each raised."""
         severity = F.col("severity")
-        raised = self.recorded_alerts().groupBy("run_time").agg(
-            F.count("*").alias("alerts_raised"),
-            F.bool_or(severity == "warning").alias("warning_alert"),
-            F.bool_or(severity == "critical").alias("critical_alert"),
+        raised = (
+            self.recorded_alerts()
+            .groupBy("run_time")
+            .agg(
+                F.count("*").alias("alerts_raised"),
+                F.bool_or(severity == "warning").alias("warning_alert"),
+                F.bool_or(severity == "critical").alias("critical_alert"),
+            )
         )
         quiet = {"alerts_raised": 0, "warning_alert": False, "critical_alert": False}
-        all_alerts = _history(self.alerts, ALERT_HISTORY)
-        runs = history.with_notifications(self.recorded_runs(), all_alerts)
-        return runs.join(raised, "run_time", "left").fillna(quiet)
+        return self.recorded_runs().join(raised, "run_time", "left").fillna(quiet)
 
 
 class MonitoredRun(NamedTuple):
@@ -175,4 +173,5 @@ def daily_load_and_monitor(
 
     store.staged.replace_partitions(parse_staging_fields(raw.where(is_pending)))
     monitor_deliveries(store.staged.read().where(is_pending), store, pending)
-    return store.run_log().join(_scheduled(days), "run_time", "left_semi")
+    runs = store.run_log().join(_scheduled(days), "run_time", "left_semi")
+    return history.with_notifications(runs, store.alerts.read())

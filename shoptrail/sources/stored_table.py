@@ -86,6 +86,7 @@ class StoredTable:
             self._commit(version, batch, schema=schema, folders=self._write(rows), changes=[])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add ``rows`` to the table, creating it if need be."""
         version = self._current()
         if not version.number:
             self.replace(rows, batch)
@@ -135,9 +136,12 @@ class StoredTable:
         """Folders of replaced, dropped or unfinished writes; reclaim them while no job runs."""
         version = self._current()
         used = {*version.folders, *version.changes}
-        writes = filesystem.list_names(self.spark, f"{self.path}/data")
-        stored = (folder for write in writes for folder in self._folders_of(write))
-        return [f"{self.path}/data/{folder}" for folder in stored if folder not in used]
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        unused = []
+        for write in filesystem.list_names(self.spark, f"{self.path}/data"):
+            folders = self._partitions_of(write) if write in partly_used else [write]
+            unused += [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
+        return unused
 
     def _current(self) -> _Version:
         names = filesystem.list_names(self.spark, f"{self.path}/versions")
@@ -160,11 +164,9 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        return self._folders_of(write)
+        return self._partitions_of(write) if self.partition_by else [write]
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
+    def _partitions_of(self, write: str) -> list[str]:
         partitions = filesystem.list_names(self.spark, f"{self.path}/data/{write}")
         return [f"{write}/{partition}" for partition in partitions]
 

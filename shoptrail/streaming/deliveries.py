@@ -60,8 +60,8 @@ def start_delivery_monitor(
 def record_missed_deliveries(store: MonitoringStore, through: date) -> None:
     """Record every day up to ``through`` that has no run yet as an empty, critical one.
 
-    A stream cannot notice that the latest file is missing, so call this at the daily deadline.
-    Should the file still come, the stream revises the run.
+    A stream cannot notice that the latest file is missing, so call this at the daily deadline,
+    once the stream has caught up. Should the file still come, the stream revises the run.
     """
     days = delivery_days(_recorded_days(store), last_day=through)
     store.record(load_health.missed_runs(days))

@@ -50,4 +50,7 @@ def test_jobs_on_a_table_of_raw_events(run, spark, tmp_path):
     assert run("stream sessions @/raw @/live")[0] == 0
     assert run("daily @/raw @/monitoring")[0] == 0
     assert run("daily @/raw @/monitoring --last-day 2025-03-03")[0] == NEEDS_ATTENTION
-    assert "delivery_date=2025-03-02" in run("purge @/monitoring --as-of 2025-06-01")[1]
+    (staged,) = (tmp_path / "monitoring").glob("staged_events/data/*/delivery_date=2025-03-02")
+    assert f"No longer used: {staged.parent}" in run("purge @/monitoring --as-of 2025-06-01")[1]
+    assert run("deadline @/monitoring --as-of 2025-03-02")[0] == 0
+    assert run("deadline @/monitoring --as-of 2025-03-04")[0] == NEEDS_ATTENTION

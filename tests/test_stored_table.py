@@ -61,6 +61,8 @@ def test_partitions_are_replaced_and_dropped_whole(spark, tmp_path, rows):
     table.drop_partitions(lambda key: key == "a=b/c")
     assert content(table) == [("01", 1), ("x", 2), ("x", 3)]
     assert table.read().where("key = 'x'").select(F.input_file_name()).distinct().count() == 1
+    unused = StoredTable(spark, tmp_path).unused_folders()
+    assert [Path(folder).name for folder in unused] == ["key=a%3Db%2Fc", "key=x"]
     table.drop_partitions(lambda key: True)
     assert content(table) == []
 
