@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.event_names import is_purchase
 from shoptrail.functions.text import contains_any
-from shoptrail.functions.timestamps import time_bucket
+from shoptrail.functions.timestamps import SECONDS_PER_DAY, time_bucket
 from shoptrail.operators.session_reports import holds_purchase
 from shoptrail.operators.sessions import roll_up_sessions
 from shoptrail.operators.transactions import build_transactions
@@ -39,7 +39,7 @@ def client_behaviour(events: DataFrame) -> DataFrame:
         events.where(F.col("client_id").isNotNull())
         .withColumn("agent", F.lower("user_agent"))
         .withColumn("is_buying", is_purchase(F.col("event_name")))
-        .groupBy("client_id", time_bucket(time, 86_400).alias("day"))
+        .groupBy("client_id", time_bucket(time, SECONDS_PER_DAY).alias("day"))
         .agg(hours_awake.alias("hours"), *(tally.alias(name) for name, tally in tallies.items()))
         .groupBy("client_id")
         .agg(

@@ -8,12 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.timestamps import parse_instant, seconds_between
+from shoptrail.functions.timestamps import SECONDS_PER_DAY, parse_instant, seconds_between
 from shoptrail.operators.row_checks import TIME_FIELD, field
 from shoptrail.operators.skew import Measure, row_block, with_running
 
 NEIGHBOUR_BITS = 6
-SECONDS_PER_DAY = 86_400
 
 LEADING_WEEKDAY = r"(?i)\A *(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
 

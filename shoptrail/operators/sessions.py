@@ -63,15 +63,20 @@ def _duration() -> Column:
     return seconds_between(F.col("session_start"), F.col("session_end"))
 
 
-def with_slot(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Add the ``block`` and ``slot`` that each event falls in."""
+def slot_seconds(gap_minutes: int) -> int:
+    """The length of a slot: its first and last whole minute are just not a pause apart."""
     if gap_minutes < 0:
         raise ValueError(f"gap_minutes must not be negative, got {gap_minutes}")
+    return (gap_minutes + 1) * 60
+
+
+def with_slot(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Add the ``block`` and ``slot`` that each event falls in."""
     time, row_id = F.col("event_ts"), F.col("row_id")
     return events.withColumns(
         {
             "block": F.when(time.isNull(), row_block(row_id)).otherwise(TIMED_BLOCK),
-            "slot": F.coalesce(time_bucket(time, (gap_minutes + 1) * 60), row_id),
+            "slot": F.coalesce(time_bucket(time, slot_seconds(gap_minutes)), row_id),
         }
     )
 
@@ -165,27 +170,42 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
 
 
 def build_sessions(
-    events: DataFrame, gap_minutes: int = GAP_MINUTES, approx_pages: bool = False
+    events: DataFrame,
+    gap_minutes: int = GAP_MINUTES,
+    approx_pages: bool = False,
+    first_row_id: bool = False,
 ) -> DataFrame:
     """One row per session, with its span, size, distinct pages, channel and device.
 
     Channel and device are the greatest values among the events, not the first in time. With
-    ``approx_pages`` the pages are counted by sketch, which saves shuffling every URL.
+    ``approx_pages`` the pages are counted by sketch, which saves shuffling every URL. With
+    ``first_row_id`` there is a column of that name, which ``renumber_sessions`` needs.
     """
     page = F.col("page_url")
+    extra = {"first_row_id": Rollup(F.min("row_id"), F.min)} if first_row_id else {}
     if approx_pages:
         # Hashed first because the sketch would skip an empty URL.
         sketch = F.hll_sketch_agg(F.when(page.isNotNull(), F.xxhash64(page)), PAGE_SKETCH_BITS)
-        rolled = roll_up_sessions(events, {"pages": Rollup(sketch, F.hll_union_agg)}, gap_minutes)
-        counted = rolled.withColumn("unique_pages", F.hll_sketch_estimate("pages")).drop("pages")
-        return number_sessions(counted).select(*SESSION_COLUMNS)
+        rollups = {**extra, "unique_pages": Rollup(sketch, F.hll_union_agg)}
+        rolled = roll_up_sessions(events, rollups, gap_minutes)
+        counted = rolled.withColumn("unique_pages", F.hll_sketch_estimate("unique_pages"))
+        return number_sessions(counted).select(*SESSION_COLUMNS, *extra)
     return (
         _with_numbered_slot(events, {}, gap_minutes)
         .groupBy(*SESSION_KEY)
         .agg(
-            *(rollup.per_slot.alias(name) for name, rollup in _summary().items()),
+            *(rollup.per_slot.alias(name) for name, rollup in (_summary() | extra).items()),
             F.count_distinct(page).alias("unique_pages"),
         )
         .withColumns({"session_id": _session_id(), "session_duration_seconds": _duration()})
-        .select(*SESSION_COLUMNS)
+        .select(*SESSION_COLUMNS, *extra)
+    )
+
+
+def renumber_sessions(sessions: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Number each visitor's sessions afresh, after some have been added, joined or removed."""
+    openings = sessions.withColumns(
+        {"event_ts": F.col("session_start"), "row_id": F.col("first_row_id")}
     )
+    numbered = _number(with_slot(openings, gap_minutes), "slot", F.lit(1))
+    return numbered.withColumn("session_id", _session_id()).select(*sessions.columns)

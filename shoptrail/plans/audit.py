@@ -192,4 +192,5 @@ def audit_each_file(
         "user_id", shopper
     )
     report = audit_report.build_report(checked, sources, time_field, sample_size, by_shopper)
-    return _write_report(checked, report, output_dir, partition_by=SOURCE)
+    foldered = report.withColumn("file", F.col("source"))
+    return _write_report(checked, foldered, output_dir, partition_by=["file"]).drop("file")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import attribution, sessions, transactions
+from shoptrail.operators import attribution, increments, sessions, transactions
 from shoptrail.operators.attribution import CLICK_COLUMNS, CREDITED_COLUMNS
 from shoptrail.operators.enrichment import enrich_events
-from shoptrail.operators.sessions import SESSION_COLUMNS, SESSION_KEY
+from shoptrail.operators.sessions import SESSION_KEY
 from shoptrail.operators.skew import join_null_safe
 from shoptrail.operators.transactions import TRANSACTION_COLUMNS, TRANSACTION_KEY
 from shoptrail.session import materialize, run_together
@@ -44,26 +44,26 @@ class IncrementalModel:
 
     def refresh_transactions(self, raw: DataFrame, load_id: str) -> DataFrame:
         """Merge a load's purchases in. Rows are ``inserted``, ``updated`` or ``kept``."""
-        if not self.transactions.has_batch(load_id):
+        if load_id not in self.transactions.batches():
             _upsert(self.transactions, self._transaction_changes(raw), load_id)
         return _after_load(self.transactions, load_id, untouched="kept")
 
     def refresh_sessions(self, raw: DataFrame, load_id: str) -> DataFrame:
-        """Rebuild the sessions of a load's visitors.
+        """Rebuild the sessions that a load's events are near, and add the new ones.
 
         Rows are ``inserted``, ``updated`` or ``kept``. A late event can join two sessions and so
         renumber all later ones; the numbers that fall away at the end are deleted.
         """
-        if not self.sessions.has_batch(load_id):
-            _upsert(self.sessions, self._session_changes(self._keep_events(raw, load_id)), load_id)
-        return _after_load(self.sessions, load_id, untouched="kept")
+        if load_id not in self.sessions.batches():
+            _upsert(self.sessions, self._session_changes(raw, load_id), load_id)
+        return _after_load(self.sessions, load_id, untouched="kept").drop("first_row_id")
 
     def refresh_attribution(self, raw: DataFrame, load_id: str) -> DataFrame:
         """Credit new transactions, and those whose window a load's events fall into.
 
         Rows are ``inserted``, ``recredited`` or have the ``same_credit``.
         """
-        if not self.attribution.has_batch(load_id):
+        if load_id not in self.attribution.batches():
             arrived, purchases = run_together(
                 self.spark,
                 lambda: self._keep_events(raw, load_id),
@@ -89,24 +89,27 @@ class IncrementalModel:
         action = F.when(F.count("*") > 1, "updated").otherwise("inserted")
         return transactions.merge_transactions(parts, action.alias(ACTION))
 
-    def _session_changes(self, arrived: DataFrame) -> DataFrame:
+    def _session_changes(self, raw: DataFrame, load_id: str) -> DataFrame:
+        arrived = self._keep_events(raw, load_id)
         if not self.sessions.exists():
-            built = sessions.build_sessions(self.events.read(), self.gap_minutes)
+            built = sessions.build_sessions(arrived, self.gap_minutes, first_row_id=True)
             return built.withColumn(ACTION, F.lit("inserted"))
-        visitors = materialize(arrived.select("client_id").distinct())
 
-        def of_visitors(table: StoredTable) -> DataFrame:
-            return join_null_safe(table.read(), visitors, ["client_id"], "left_semi")
+        visitors = arrived.select("client_id").distinct()
+        stored = materialize(
+            join_null_safe(self.sessions.read(), visitors, ["client_id"], "left_semi")
+        ).drop(ACTION, "load_id")
+        history = self.events.read().where(F.col("load_id").isin(self.sessions.batches()))
+        revised = increments.revise_sessions(stored, history, arrived, self.gap_minutes)
 
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            figures = [column for column in SESSION_COLUMNS if column not in SESSION_KEY]
-            return rows.select(*SESSION_KEY, F.struct(*figures).alias(name))
-
-        rebuilt = packed(sessions.build_sessions(of_visitors(self.events), self.gap_minutes), "new")
+        figures = F.struct(*(name for name in stored.columns if name not in SESSION_KEY))
+        after = revised.select(*SESSION_KEY, figures.alias("new"))
+        before = stored.select(*SESSION_KEY, figures.alias("old"))
         new, old = F.col("new"), F.col("old")
-        action = F.when(old.isNull(), "inserted").otherwise("updated")
+        looks_same = new.dropFields("first_row_id") == old.dropFields("first_row_id")
+        action = F.when(old.isNull(), "inserted").when(looks_same, "kept").otherwise("updated")
         return (
-            join_null_safe(rebuilt, packed(of_visitors(self.sessions), "old"), SESSION_KEY, "full")
+            join_null_safe(after, before, SESSION_KEY, "full")
             .where(~new.eqNullSafe(old))
             .select(*SESSION_KEY, "new.*", action.alias(ACTION), new.isNull().alias(DELETED))
         )
@@ -116,7 +119,7 @@ class IncrementalModel:
         if not self.attribution.exists():
             credited = attribution.attribute_transactions(purchases, history, self.lookback_days)
             return credited.withColumn(ACTION, F.lit("inserted"))
-        credited = attribution.recredit(
+        credited = increments.recredit(
             purchases.select(*CREDITED_COLUMNS, ACTION),
             F.col(ACTION) != "kept",
             history,

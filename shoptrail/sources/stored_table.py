@@ -59,8 +59,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def has_batch(self, batch: str) -> bool:
-        return batch in self._current().batches
+    def batches(self) -> list[str]:
+        """The names of the batches that the table has taken, oldest first."""
+        return self._current().batches
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators import attribution
 from shoptrail.operators.attribution import CLICK_COLUMNS, LOOKBACK_DAYS, TOUCH_COLUMNS
 from shoptrail.operators.enrichment import enrich_events
+from shoptrail.operators.increments import recredit
 from shoptrail.operators.transactions import purchase_events
 from shoptrail.session import run_together
 from shoptrail.sources.stored_table import StoredTable
@@ -44,7 +44,7 @@ def start_attribution(
             lambda: extended("touches", events.select(*TOUCH_COLUMNS)),
             lambda: extended("purchases", purchase_events(events).select(*PURCHASE_COLUMNS)),
         )
-        credited = attribution.recredit(
+        credited = recredit(
             purchases, is_new, touches, touches.where(is_new), lookback_days, time="event_ts"
         )
         credit_table(spark, target).upsert(credited.select(*PURCHASE_COLUMNS, *CLICK_COLUMNS), name)

@@ -169,8 +169,8 @@ def test_each_file_gets_its_own_document(spark, tmp_path, monkeypatch):
     first, second = json.dumps(event), json.dumps(other)
     contents = {"a.jsonl": first, "b.jsonl": f"{first}\n\n{second}"}
     audit.audit_each_file(spark, write_files(tmp_path / "in", contents), tmp_path)
-    good, bad = (document(tmp_path / "dq_summary" / f"source={name}") for name in contents)
-    assert good["summary"]["fail_reasons"] == []
+    good, bad = (document(tmp_path / "dq_summary" / f"file={name}") for name in contents)
+    assert (good["source"], good["summary"]["fail_reasons"]) == ("a.jsonl", [])
     assert bad["summary"]["fail_reasons"] == ["revenue_has_nulls", "negative_revenue"]
     assert bad["details"]["revenue_issues_sample"] == {"nan": [1], "zero": [], "negative": [3]}
     assert bad["details"]["currency_count"] == 2 and len(csv_rows(tmp_path / "dq_currencies")) == 3

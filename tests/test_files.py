@@ -111,7 +111,8 @@ def test_json_members_can_be_discovered(spark, tmp_path):
 
 
 def test_exports_read_back_unchanged(spark, tmp_path):
-    random, pieces = Random(8), [*'",\\\n\r \t#é😴', "\r\n", "null", "NA", '""']
+    random = Random(8)
+    pieces = [*'",\\\n\r \t#é😴\0\x1a\x85\u2028\ufeff', "\r\n", "null", "NA", '""']
     texts = ["".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(3000)]
     rows = [(text, n, texts[-n]) for n, text in enumerate([None, "x" * 60_000, *texts[2:]])]
     original = spark.createDataFrame(rows, "first string, n long, last string")

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from shoptrail.operators import session_reports, sessions
 from shoptrail.operators.enrichment import enrich_events
+from shoptrail.operators.increments import revise_sessions
 from shoptrail.queries import clickstream
+from shoptrail.session import materialize
 from tests.comparison import assert_same_table
 from tests.helpers import only_row, purchase, table, values, visit
 
@@ -58,6 +62,15 @@ def test_any_gap_equals_walking_through_the_events(spark, awkward_dir, gap_minut
         last[client] = minute, seq
 
 
+@pytest.mark.parametrize("gap_minutes", [0, 30, 1440])
+def test_revising_with_a_few_events_equals_a_rebuild(spark, awkward_dir, gap_minutes):
+    enriched = materialize(clickstream.enrich_events(spark, awkward_dir))
+    history, arrived = enriched.where("row_id % 9 != 0"), enriched.where("row_id % 9 = 0")
+    build = partial(sessions.build_sessions, gap_minutes=gap_minutes, first_row_id=True)
+    revised = revise_sessions(materialize(build(history)), history, arrived, gap_minutes)
+    assert_same_table(revised, build(enriched))
+
+
 def test_negative_gap_is_refused(spark):
     with pytest.raises(ValueError, match="gap_minutes"):
         sessions.build_sessions(events(spark), gap_minutes=-1)

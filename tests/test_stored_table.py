@@ -33,7 +33,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     with stopped_before_commit("table"):
         table.replace(rows(("b", 2)), "next")
     before = table.read()
-    assert content(table) == [("a", 1)] and not table.has_batch("next")
+    assert content(table) == [("a", 1)] and table.batches() == []
 
     table.replace(before.withColumn("n", F.col("n") + 1), "next")
     assert content(table) == [("a", 2)] and values(before, "n") == [1]
