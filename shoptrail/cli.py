@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -20,6 +21,7 @@ from shoptrail.functions.timestamps import as_utc
 from shoptrail.operators import audit_report, revenue_alerts
 from shoptrail.operators.attribution import LOOKBACK_DAYS
 from shoptrail.operators.completeness import THRESHOLD_PCT
+from shoptrail.operators.load_health import LOAD_FIGURES
 from shoptrail.operators.row_checks import TIME_FIELD
 from shoptrail.operators.sessions import GAP_MINUTES
 from shoptrail.plans import audit, cleaning, curated, imports, monitoring, retention
@@ -44,6 +46,7 @@ from shoptrail.streaming.sessions import start_sessions
 
 NEEDS_ATTENTION = 3
 SHOWN_ROWS = 50
+WIDEST_TABLE = 14
 
 _raw_files = partial(arriving_files, schema=schemas.RAW_EVENTS)
 _export_files = partial(arriving_files, schema=schemas.FLAT_EVENTS)
@@ -72,6 +75,11 @@ OPTIONS = {
     "--time-field": {"default": TIME_FIELD},
     "--sample-size": {"type": int, "default": audit_report.SAMPLE_SIZE},
     "--full-output": {"action": "store_true", "help": "also write every failing row"},
+    "--single-line": {
+        "action": "store_true",
+        "help": "no CSV field holds a line break, so large files can be read in parallel",
+    },
+    "--null-tokens": {"nargs": "+", "default": (), "help": "CSV texts that mean null, such as NA"},
     "--gap-minutes": {"type": int, "default": GAP_MINUTES},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS},
     "--lookback-hours": {"type": int, "default": revenue_alerts.LOOKBACK_HOURS},
@@ -93,10 +101,14 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
 
 def _show(rows: DataFrame, alarming: str | None = None) -> bool:
     """Print the first rows, and tell whether any row at all meets the ``alarming`` condition."""
-    rows.show(SHOWN_ROWS, truncate=False)
+    rows.show(SHOWN_ROWS, truncate=False, vertical=len(rows.columns) > WIDEST_TABLE)
     return alarming is not None and not rows.where(alarming).isEmpty()
 
 
+def _csv_options(args: Namespace) -> dict:
+    return {"multi_line": not args.single_line, "null_tokens": args.null_tokens}
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
     query = named_queries()[args.name]
@@ -111,7 +123,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Audit an export and write its summary and failing rows."""
     settings = (args.format, args.time_field, args.sample_size, args.full_output)
-    report = audit.audit_export(spark, args.source, args.target, *settings)
+    report = audit.audit_export(spark, args.source, args.target, *settings, **_csv_options(args))
     return _show(audit_report.scorecard(report), "failed")
 
 
@@ -124,7 +136,7 @@ def _audit_each(spark: SparkSession, args: Namespace) -> bool:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Split an export into clean rows and a quarantine."""
-    events, _ = audit.load_export(spark, args.source, args.format)
+    events, _ = audit.load_export(spark, args.source, args.format, **_csv_options(args))
     written = cleaning.write_cleaned_events(events, args.target, args.time_field)
     _show(written.quarantine.groupBy("outcome").count())
 
@@ -178,7 +190,8 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
     """Stage and measure each delivery day of a table of raw events."""
     raw, store = _read(spark, args.source), MonitoringStore(spark, args.target)
     runs = monitoring.daily_load_and_monitor(raw, store, args.first_day, args.last_day)
-    return _show(runs.orderBy("run_date", ascending=False), "notification_due")
+    shown = runs.select("run_date", *LOAD_FIGURES, "notification_due")
+    return _show(shown.orderBy("run_date", ascending=False), "notification_due")
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
@@ -203,11 +216,14 @@ def _deadline(spark: SparkSession, args: Namespace) -> bool:
     return _show(runs.where(runs["run_date"] == today), "total_events = 0")
 
 
+_EXPORT = "source target --format --single-line --null-tokens --time-field"
+
+# Each command with the names of its arguments in OPTIONS.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]] = {
     "query": (_query, "name source --as-of --output"),
-    "audit": (_audit, "source target --format --time-field --sample-size --full-output"),
+    "audit": (_audit, f"{_EXPORT} --sample-size --full-output"),
     "audit-each": (_audit_each, "source target --time-field --sample-size"),
-    "clean": (_clean, "source target --format --time-field"),
+    "clean": (_clean, _EXPORT),
     "import": (_import, "source target --gap-minutes --lookback-days"),
     "curate": (_curate, "source target --gap-minutes --lookback-days"),
     "refresh": (_refresh, "source target load_id --gap-minutes --lookback-days"),
@@ -234,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -244,4 +261,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"there is no query named {args.name}; see the list command")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    return NEEDS_ATTENTION if args.run(build_session(), args) else 0
+    try:
+        return NEEDS_ATTENTION if args.run(build_session(), args) else 0
+    except (FileNotFoundError, FileExistsError, ValueError, curated.ReconciliationError) as error:
+        print(f"{parser.prog}: {error}", file=sys.stderr)
+        return 1

@@ -26,6 +26,7 @@ CHECKOUT_STEP = "checkout_started"
 
 
 def is_named(name: Column, *names: str) -> Column:
+    """Whether the whole name, untrimmed, is one of these lower-case names."""
     return name.isNotNull() & F.lower(name).isin(*names)
 
 
@@ -35,10 +36,12 @@ def _mentions(name: Column, fragments: Sequence[str]) -> Column:
 
 
 def is_audit_cart(name: Column) -> Column:
+    """Whether the audit takes the event for putting something in a cart."""
     return is_named(name, *AUDIT_CART_NAMES)
 
 
 def is_audit_purchase(name: Column) -> Column:
+    """Whether the audit takes the event for a purchase."""
     return is_named(name, *AUDIT_PURCHASE_NAMES)
 
 

@@ -16,6 +16,7 @@ def literal_column(name: str) -> Column:
 
 
 def empty_as_null(text: Column) -> Column:
+    """Null for empty text. Text of spaces is a value."""
     return F.when(text != "", text)
 
 
@@ -25,4 +26,5 @@ def blank_as_null(text: Column) -> Column:
 
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:
+    """Whether any of the fragments occurs literally in the text."""
     return reduce(or_, (text.contains(fragment) for fragment in fragments))

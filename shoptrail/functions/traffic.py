@@ -30,6 +30,7 @@ def campaign_parameter(page_url: Column) -> Column:
 
 
 def parameter_value(parameter: Column) -> Column:
+    """What follows the first equals sign."""
     return F.substr(parameter, F.instr(parameter, "=") + 1)
 
 
@@ -45,6 +46,7 @@ def marketing_channel(utm_source: Column, lowered_referrer: Column) -> Column:
 
 
 def device_category(lowered_user_agent: Column) -> Column:
+    """Mobile, tablet or desktop. An agent that names both a phone and a tablet is mobile."""
     return (
         F.when(contains_any(lowered_user_agent, MOBILE_AGENTS), "mobile")
         .when(contains_any(lowered_user_agent, TABLET_AGENTS), "tablet")

@@ -42,12 +42,15 @@ def _prior_rows(feature: Row) -> float | None:
 
 @dataclass(frozen=True)
 class LogOddsModel:
+    """The overall rate, and a table of log-odds shifts for each feature that matters."""
+
     features: Mapping[str, Column]
     base_rate: float
     weights: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, rows: DataFrame, label: Column, features: Mapping[str, Column]) -> LogOddsModel:
+        """Learn how the boolean ``label`` depends on the features. Null is a value too."""
         hashes = {name: F.xxhash64(value) for name, value in features.items()}
         n, hits = F.col("n"), F.col("hits")
         counts = materialize(

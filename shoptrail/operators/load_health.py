@@ -148,6 +148,7 @@ def load_metrics(
 
 
 def daily_run_time(day: Column) -> Column:
+    """The ``run_time`` under which the day's delivery is recorded."""
     return day.cast("timestamp_ntz") + duration(DAILY_RUN_TIME)
 
 

@@ -17,6 +17,8 @@ LOOKBACK_HOURS = 24
 
 
 class AlertSetting(NamedTuple):
+    """The completeness that is required, and over how many recent hours."""
+
     threshold_pct: float = THRESHOLD_PCT
     lookback_hours: int = LOOKBACK_HOURS
 

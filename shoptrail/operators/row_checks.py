@@ -48,6 +48,7 @@ def event_time(events: DataFrame, time_field: str = TIME_FIELD) -> Column:
 
 
 def without_empty_text(events: DataFrame) -> DataFrame:
+    """The export with empty text turned into null in every text column."""
     texts = [name for name, kind in events.dtypes if kind == "string"]
     return events.withColumns({name: field(events, name) for name in texts})
 
@@ -148,6 +149,7 @@ def malformed_json(events: DataFrame, column: str = "event_properties") -> DataF
 
 
 def number_error_message(value: Column) -> Column:
+    """How the audit reports an amount that is no number."""
     return F.concat(F.lit('Cannot read "'), value, F.lit('" as a number'))
 
 

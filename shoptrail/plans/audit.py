@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.text import literal_column
 from shoptrail.operators import audit_report, row_checks
 from shoptrail.operators.audit_report import SAMPLE_SIZE, SOURCE
@@ -23,7 +24,7 @@ from shoptrail.operators.duplicates import rows_sharing_id
 from shoptrail.operators.row_checks import TIME_FIELD
 from shoptrail.operators.skew import number_across_parts
 from shoptrail.session import materialize, run_together
-from shoptrail.sources import csv_files, jsonl_files
+from shoptrail.sources import csv_files, filesystem, jsonl_files
 from shoptrail.sources.lines import read_lines, with_row_id
 
 FORMATS = ("csv", "jsonl")
@@ -34,6 +35,12 @@ def _check_format(file_format: str) -> None:
         raise ValueError(f"file_format must be one of {', '.join(FORMATS)}; got {file_format!r}")
 
 
+def _check_unused(spark: SparkSession, output_dir: str) -> None:
+    """Fail before any input is read, rather than at the first write."""
+    if any(name.startswith("dq_") for name in filesystem.list_names(spark, str(output_dir))):
+        raise FileExistsError(f"An audit already exists in {output_dir}; name a new folder")
+
+
 def gate_files(
     spark: SparkSession,
     path: str,
@@ -130,7 +137,8 @@ def write_summary(
         F.lit(row_checks.export_columns(checked)).alias("present_fields"),
         F.lit(rejected_lines).cast("bigint").alias("rejected_lines"),
     )
-    named = checked.withColumn("source", F.lit(source))
+    # Spark would fold a plain literal out of the report's windows and warn about each of them.
+    named = checked.withColumn("source", computed_once(F.lit(source)))
     report = audit_report.build_report(named, description, time_field, sample_size)
     return _write_report(named, report.coalesce(1), output_dir)
 
@@ -150,6 +158,7 @@ def audit_export(
     The files are parsed once. ``csv_options`` go to ``csv_files.read_export``. A missing column
     never stops the run.
     """
+    _check_unused(spark, output_dir)
     events, rejected = load_export(spark, path, file_format, **csv_options)
     checked = materialize(row_checks.with_row_checks(events, time_field))
     steps = [
@@ -173,6 +182,7 @@ def audit_each_file(
     All files go through one set of Spark jobs, keyed by file name, so neither very many files nor
     one very large file holds the run up. Samples in the reports are line numbers.
     """
+    _check_unused(spark, output_dir)
     fields = audit_report.audited_fields(time_field)
     lines = read_lines(spark, path)
     records = materialize(

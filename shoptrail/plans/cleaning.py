@@ -17,6 +17,8 @@ CLEAN = "clean"
 
 
 class CleanedEvents(NamedTuple):
+    """The typed clean rows, and the rows held back with their ``outcome``."""
+
     clean: DataFrame
     quarantine: DataFrame
 

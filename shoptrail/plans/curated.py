@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ class ReconciliationError(RuntimeError):
 
 
 class Model(NamedTuple):
+    """The four curated tables, under the names they are stored and published by."""
+
     events_enriched: DataFrame
     sessions: DataFrame
     transactions: DataFrame
@@ -67,12 +70,14 @@ def control_totals(model: Model) -> DataFrame:
 
 
 def check_sessions(raw: DataFrame, sessions: DataFrame) -> None:
+    """Raise unless the sessions account for every raw row."""
     counted = sessions.agg(F.coalesce(F.sum("events_count"), F.lit(0))).first()[0]
     if counted != (expected := raw.count()):
         raise ReconciliationError(f"Sessions hold {counted} events, but there are {expected}")
 
 
 def check_attribution(transactions: DataFrame, attribution: DataFrame) -> None:
+    """Raise unless attribution has exactly one row for each transaction, and no others."""
     sides = transactions.select(*TRANSACTION_KEY, F.lit(0).alias("credited")).union(
         attribution.select(*TRANSACTION_KEY, F.lit(1))
     )
@@ -87,22 +92,23 @@ def build_curated_tables(
 ) -> DataFrame:
     """Replace the four tables under ``target``, check them and return their control totals.
 
-    The text is parsed once: the other tables are built from the stored enriched events.
+    The text is parsed once: the other tables are built from the stored enriched events. A table
+    that fails its check is not published, so readers keep its previous version.
     """
     spark = raw.sparkSession
 
-    def stored(name: str, rows: DataFrame) -> DataFrame:
+    def stored(name: str, rows: DataFrame, verify: Callable | None = None) -> DataFrame:
         table = StoredTable(spark, f"{target}/{name}")
-        table.replace(rows)
+        table.replace(rows, verify=verify)
         return table.read()
 
     def store_sessions() -> None:
-        check_sessions(raw, stored("sessions", build_sessions(events, gap_minutes)))
+        stored("sessions", build_sessions(events, gap_minutes), partial(check_sessions, raw))
 
     def store_purchases() -> None:
         transactions = stored("transactions", build_transactions(events))
         attribution = attribute_transactions(transactions, events, lookback_days)
-        check_attribution(transactions, stored("attribution", attribution))
+        stored("attribution", attribution, partial(check_attribution, transactions))
 
     events = stored("events_enriched", enrich_events(raw))
     run_together(spark, store_sessions, store_purchases)

@@ -65,9 +65,11 @@ class MonitoringStore:
         )
 
     def recorded_runs(self) -> DataFrame:
+        """The metric rows that the jobs have written here, without adopted ones."""
         return _recorded(self.metrics, METRIC_HISTORY)
 
     def recorded_alerts(self) -> DataFrame:
+        """The alerts of ``recorded_runs``."""
         return _recorded(self.alerts, ALERT_HISTORY)
 
     def unrecorded(self, days: DataFrame) -> DataFrame:
@@ -114,6 +116,8 @@ class MonitoringStore:
 
 
 class MonitoredRun(NamedTuple):
+    """One run's rows in the two histories, and whether someone should be told."""
+
     metrics: DataFrame
     alerts: DataFrame
     notification_due: bool

@@ -68,6 +68,8 @@ def latest_revenue_issues(
 
 
 class RevenueReport(NamedTuple):
+    """The sections of the report, each a result of its own."""
+
     summary: DataFrame
     trend: DataFrame
     dimensions: DataFrame

@@ -15,6 +15,7 @@ _INCLUDE = re.compile(r"\$\{(\w+)(?::([^{}]*))?\}")
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can state the result of the named query."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

@@ -29,6 +29,7 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()

@@ -57,6 +57,7 @@ class StoredTable:
         self.partition_by = partition_by
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return self._current().number > 0
 
     def batches(self) -> list[str]:
@@ -79,12 +80,23 @@ class StoredTable:
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows`` the whole content of the table.
+
+        ``verify`` sees the written rows before readers do, and can hold them back by raising.
+        """
         version = self._current()
         if batch not in version.batches:
+            folders = self._write(rows)
+            if verify:
+                verify(self._scan(folders, rows.schema))
             schema = rows.schema.jsonValue()
-            self._commit(version, batch, schema=schema, folders=self._write(rows), changes=[])
+            self._commit(version, batch, schema=schema, folders=folders, changes=[])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""

@@ -9,6 +9,7 @@ from shoptrail.sources.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table lies, as a single file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -18,6 +18,7 @@ PURCHASE_COLUMNS = ("row_id", "transaction_id", "client_id", "event_ts", "revenu
 
 
 def credit_table(spark: SparkSession, target: str) -> StoredTable:
+    """The purchase events with their current first and last click."""
     return StoredTable(spark, f"{target}/credits", key=["row_id"])
 
 

@@ -14,10 +14,12 @@ from shoptrail.streaming.runner import start_batches
 
 
 def count_table(spark: SparkSession, target: str) -> StoredTable:
+    """The ``daily_defect_counts`` of all rows so far."""
     return StoredTable(spark, f"{target}/daily_counts")
 
 
 def quarantine_table(spark: SparkSession, target: str) -> StoredTable:
+    """The failing rows so far, with the outcome of each check."""
     return StoredTable(spark, f"{target}/quarantine")
 
 

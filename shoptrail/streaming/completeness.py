@@ -12,6 +12,7 @@ from shoptrail.streaming.runner import start_batches
 
 
 def alert_table(spark: SparkSession, target: str) -> StoredTable:
+    """The current alert of every window that holds a transaction."""
     return StoredTable(spark, f"{target}/alerts", key=["window_start"])
 
 

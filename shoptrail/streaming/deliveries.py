@@ -11,20 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators import load_health
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans.monitoring import MonitoringStore, delivery_days
+from shoptrail.sources.csv_files import EXPORT_OPTIONS
 from shoptrail.sources.schemas import TRACKER_FILE
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.runner import arriving_files, start_batches
 
 
 def arriving_deliveries(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, multi_line: bool = True
 ) -> DataFrame:
     """A stream of the rows of the tracker's CSV files anywhere under a folder.
 
     A file's ``delivery_date`` is the last date in its path, as in ``events_2025-03-02.csv`` or
-    ``2025-03-02/part-1.csv``, and otherwise the day it was written.
+    ``2025-03-02/part-1.csv``, and otherwise the day it was written. Turn ``multi_line`` off if no
+    field holds a line break, so that large files can be split between tasks.
+
+    Unlike ``load_staging`` this rejects no line: a broken one counts as an event with the fields
+    that could be read, and so mostly shows up among the bad timestamps.
     """
-    rows = arriving_files(spark, folder, TRACKER_FILE, "csv", files_per_batch)
+    options = {**EXPORT_OPTIONS, "multiLine": multi_line}
+    rows = arriving_files(spark, folder, TRACKER_FILE, "csv", files_per_batch, **options)
     named = F.regexp_extract("_metadata.file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
     written = F.to_date("_metadata.file_modification_time")
     return rows.withColumn("delivery_date", F.coalesce(named, written))

@@ -15,6 +15,7 @@ from shoptrail.streaming.runner import start_batches
 
 
 def event_table(spark: SparkSession, target: str) -> StoredTable:
+    """The events that the job at ``target`` has passed on."""
     return StoredTable(spark, f"{target}/events")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.session import configure
-from shoptrail.sources.csv_files import EXPORT_OPTIONS
 
 
 def arriving_files(
@@ -24,11 +23,10 @@ def arriving_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    **options,
 ) -> DataFrame:
     """A stream of the rows of the files that appear anywhere under a folder."""
-    reader = configure(spark).readStream.format(file_format).schema(schema)
-    if file_format == "csv":
-        reader = reader.options(**EXPORT_OPTIONS, multiLine=True)
+    reader = configure(spark).readStream.format(file_format).schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(str(folder), recursiveFileLookup=True)

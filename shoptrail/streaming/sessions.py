@@ -18,6 +18,7 @@ FIGURES = ("session_end", "events_count", "channel", "device", "session_duration
 
 
 def session_table(spark: SparkSession, target: str) -> StoredTable:
+    """The current sessions, keyed by visitor and start."""
     return StoredTable(spark, f"{target}/sessions", KEY)
 
 

@@ -7,7 +7,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from shoptrail.operators import audit_report, free_form_times, ordering, row_checks, volume
 from shoptrail.plans import audit, cleaning
@@ -147,7 +146,7 @@ def test_a_clean_export_passes_and_writes_no_issues(spark, tmp_path, body):
     assert (tmp_path / "dq_issues_sample").exists()
     assert not (tmp_path / "dq_full_issues").exists()
 
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         audit.audit_export(spark, folder, tmp_path)
 
 

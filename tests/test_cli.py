@@ -30,6 +30,7 @@ def test_a_failed_audit_sets_the_exit_status(run, tmp_path):
     write_files(tmp_path, {"in/a.csv": "event_name,event_timestamp,value\nrefund,2025-03-01,-1\n"})
     status, output = run("audit @/in @/report")
     assert status == NEEDS_ATTENTION and "negative_revenue" in output
+    assert run("audit @/in @/report")[0] == run("audit @/nowhere @/other")[0] == 1
     assert "bad_value" in run("clean @/in @/clean")[1]
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
+def test_rows_that_fail_verification_are_not_published(spark, tmp_path, rows):
+    def only_positive(written) -> None:
+        if not written.where("n <= 0").isEmpty():
+            raise ValueError("not positive")
+
+    table = StoredTable(spark, tmp_path)
+    table.replace(rows(("a", 1)), verify=only_positive)
+    with pytest.raises(ValueError, match="not positive"):
+        table.replace(rows(("a", -1)), verify=only_positive)
+    assert content(table) == [("a", 1)]
+
+
 @pytest.mark.parametrize("fold_after", [2, 32])
 def test_upserts_by_nullable_key(spark, tmp_path, rows, monkeypatch, fold_after):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", fold_after)
@@ -88,3 +101,9 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
 def test_intermediate_data_goes_to_the_shared_folder(spark, rows):
     (file,) = session.materialize(rows(("a", 1))).inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_cluster_gets_no_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
