@@ -75,10 +75,6 @@ OPTIONS = {
     "--time-field": {"default": TIME_FIELD},
     "--sample-size": {"type": int, "default": audit_report.SAMPLE_SIZE},
     "--full-output": {"action": "store_true", "help": "also write every failing row"},
-    "--single-line": {
-        "action": "store_true",
-        "help": "no CSV field holds a line break, so large files can be read in parallel",
-    },
     "--null-tokens": {"nargs": "+", "default": (), "help": "CSV texts that mean null, such as NA"},
     "--gap-minutes": {"type": int, "default": GAP_MINUTES},
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS},
@@ -105,10 +101,6 @@ def _show(rows: DataFrame, alarming: str | None = None) -> bool:
     return alarming is not None and not rows.where(alarming).isEmpty()
 
 
-def _csv_options(args: Namespace) -> dict:
-    return {"multi_line": not args.single_line, "null_tokens": args.null_tokens}
-
-
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
     query = named_queries()[args.name]
@@ -123,7 +115,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Audit an export and write its summary and failing rows."""
     settings = (args.format, args.time_field, args.sample_size, args.full_output)
-    report = audit.audit_export(spark, args.source, args.target, *settings, **_csv_options(args))
+    report = audit.audit_export(
+        spark, args.source, args.target, *settings, null_tokens=args.null_tokens
+    )
     return _show(audit_report.scorecard(report), "failed")
 
 
@@ -136,7 +130,7 @@ def _audit_each(spark: SparkSession, args: Namespace) -> bool:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Split an export into clean rows and a quarantine."""
-    events, _ = audit.load_export(spark, args.source, args.format, **_csv_options(args))
+    events, _ = audit.load_export(spark, args.source, args.format, null_tokens=args.null_tokens)
     written = cleaning.write_cleaned_events(events, args.target, args.time_field)
     _show(written.quarantine.groupBy("outcome").count())
 
@@ -216,7 +210,7 @@ def _deadline(spark: SparkSession, args: Namespace) -> bool:
     return _show(runs.where(runs["run_date"] == today), "total_events = 0")
 
 
-_EXPORT = "source target --format --single-line --null-tokens --time-field"
+_EXPORT = "source target --format --null-tokens --time-field"
 
 # Each command with the names of its arguments in OPTIONS.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]] = {

@@ -24,8 +24,8 @@ from shoptrail.operators.duplicates import rows_sharing_id
 from shoptrail.operators.row_checks import TIME_FIELD
 from shoptrail.operators.skew import number_across_parts
 from shoptrail.session import materialize, run_together
-from shoptrail.sources import csv_files, filesystem, jsonl_files
-from shoptrail.sources.lines import read_lines, with_row_id
+from shoptrail.sources import csv_exports, csv_files, filesystem, jsonl_files
+from shoptrail.sources.lines import read_lines
 
 FORMATS = ("csv", "jsonl")
 
@@ -66,13 +66,11 @@ def load_export(
     """An export as text columns with a ``row_id``, and how many JSON lines were no object.
 
     A ``row_id`` column in the export must hold unique whole numbers. Without one, the rows are
-    numbered from 1 in input order.
+    numbered in input order.
     """
     _check_format(file_format)
     if file_format == "csv":
-        events, rejected_lines = csv_files.read_export(spark, path, **csv_options), None
-        if "row_id" not in events.columns:
-            events = with_row_id(events)
+        events, rejected_lines = csv_exports.read_export(spark, path, **csv_options), None
     else:
         lines = read_lines(spark, path)
         records = jsonl_files.parse_records(lines, jsonl_files.discover_members(lines))
@@ -100,7 +98,7 @@ def write_issue_sample(
     """Write the first failing rows of ``with_row_checks`` as one CSV file and read it back."""
     alone, shared = _failing_rows(checked)
     sample = alone.union(shared).orderBy("row_id").limit(sample_size)
-    return csv_files.write_export(sample, f"{output_dir}/dq_issues_sample")
+    return csv_exports.write_export(sample, f"{output_dir}/dq_issues_sample")
 
 
 def write_full_issues(checked: DataFrame, output_dir: str) -> DataFrame:
@@ -108,7 +106,7 @@ def write_full_issues(checked: DataFrame, output_dir: str) -> DataFrame:
     alone, shared = _failing_rows(checked)
     if alone.isEmpty() and shared.isEmpty():
         return alone.limit(0)
-    return csv_files.write_export(alone.union(shared), f"{output_dir}/dq_full_issues")
+    return csv_exports.write_export(alone.union(shared), f"{output_dir}/dq_full_issues")
 
 
 def _write_report(
@@ -119,7 +117,8 @@ def _write_report(
     written = report.sparkSession.read.schema(report.schema).json(path).select(*report.columns)
     is_cut_short = F.col("details.currency_count") > F.size("details.unique_currencies")
     if not written.where(is_cut_short).isEmpty():
-        csv_files.write_export(distinct_currencies(checked, SOURCE), f"{output_dir}/dq_currencies")
+        currencies = distinct_currencies(checked, SOURCE)
+        csv_exports.write_export(currencies, f"{output_dir}/dq_currencies")
     return written
 
 
@@ -155,7 +154,7 @@ def audit_export(
 ) -> DataFrame:
     """Audit the files at ``path`` as one export and return its report row.
 
-    The files are parsed once. ``csv_options`` go to ``csv_files.read_export``. A missing column
+    The files are parsed once. ``csv_options`` go to ``csv_exports.read_export``. A missing column
     never stops the run.
     """
     _check_unused(spark, output_dir)

@@ -1,23 +1,16 @@
-"""CSV in its two roles here.
+"""The tracker's CSV deliveries, in which every file has its own header and some lines are broken.
 
-*Deliveries* come from outside: every file has its own header and some lines are broken. Spark's
-CSV reader applies one header to all files and silently repairs bad quoting, so deliveries are
-parsed line by line with a strict pattern instead. *Exports* have one layout and may hold line
-breaks within fields; Spark's own reader and writer handle those.
+Spark's CSV reader applies one header to all files and silently repairs bad quoting, so these files
+are parsed line by line with a strict pattern instead. No record spans lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoptrail.functions.reshaping import computed_once
-from shoptrail.functions.text import literal_column
-from shoptrail.session import configure, materialize
+from shoptrail.session import materialize
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.schemas import FILE_LINES, TRACKER_COLUMNS
 
@@ -27,19 +20,8 @@ HEADER_NAMES = {column: column for column in TRACKER_COLUMNS} | {"timestamp_str"
 # One field and its comma: wholly quoted with inner quotes doubled, or free of quotes.
 FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
-# Standard quoting, no trimming and times to the microsecond, so that exports read back unchanged.
-EXPORT_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``line`` without byte-order mark and carriage return, and its still quoted ``fields``.
 
     The pattern stops at the first break in the quoting; ``fields`` is null for such a line.
@@ -54,7 +36,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
     """A field's text, or null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
@@ -65,8 +47,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line"), F.min_by("line_text", "line_no").alias("line_text")
     )
-    names = F.transform("fields", _unquote).alias("names")
-    return _with_fields(first_lines).select("file_name", "header_line", names)
+    names = F.transform("fields", unquote).alias("names")
+    return with_fields(first_lines).select("file_name", "header_line", names)
 
 
 def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -85,12 +67,12 @@ def _records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         for place, name in enumerate(TRACKER_COLUMNS)
     }
     return (
-        _with_fields(body)
+        with_fields(body)
         .where(F.col("line") != "")
         .withColumns({**picked, "defect": defect})
         .select(
             *FILE_LINES.names,
-            *(_unquote(F.col(name)).alias(name) for name in TRACKER_COLUMNS),
+            *(unquote(F.col(name)).alias(name) for name in TRACKER_COLUMNS),
             "defect",
             F.col("defect").isNotNull().alias("is_malformed"),
         )
@@ -137,34 +119,3 @@ def summarize_defects(records: DataFrame) -> DataFrame:
         .groupBy("file_name", "defect")
         .agg(F.count("*").alias("rejected_lines"), F.min("line_no").alias("first_line_no"))
     )
-
-
-def read_export(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    multi_line: bool = True,
-    null_tokens: Sequence[str] = (),
-) -> DataFrame:
-    """Read CSV files that share one header; without a schema every column is text.
-
-    Files with line breaks inside fields cannot be split between tasks, so turn ``multi_line`` off
-    for large files known to have none. ``null_tokens`` are texts such as ``NA`` that mean null.
-    """
-    reader = configure(spark).read.options(**EXPORT_OPTIONS)
-    try:
-        rows = reader.csv(str(path), schema, multiLine=multi_line, enforceSchema=False)
-    except AnalysisException as error:
-        raise FileNotFoundError(f"Cannot read a CSV export at {path}: {error}") from error
-    if not null_tokens:
-        return rows
-    texts = {name: literal_column(name) for name, kind in rows.dtypes if kind == "string"}
-    return rows.withColumns(
-        {name: F.when(~text.isin(*null_tokens), text) for name, text in texts.items()}
-    )
-
-
-def write_export(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as CSV files to a new folder and return a reader of what was written."""
-    rows.write.options(**EXPORT_OPTIONS).csv(str(path))
-    return read_export(rows.sparkSession, path, rows.schema)

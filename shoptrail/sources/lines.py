@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     try:
         if path.rstrip("/").endswith(".parquet"):
             return spark.read.schema(FILE_LINES).parquet(path)
-        text = spark.read.text(path, lineSep="\n")
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         raise FileNotFoundError(f"Cannot read delivered files at {path}: {error}") from error
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.attribution import CLICK_COLUMNS, LOOKBACK_DAYS, TOUCH_COLUMNS
+from shoptrail.operators.attribution import CLICK_COLUMNS, LOOKBACK_DAYS, TOUCH_COLUMNS, with_clicks
 from shoptrail.operators.enrichment import enrich_events
 from shoptrail.operators.increments import recredit
 from shoptrail.operators.transactions import purchase_events
@@ -45,9 +45,12 @@ def start_attribution(
             lambda: extended("touches", events.select(*TOUCH_COLUMNS)),
             lambda: extended("purchases", purchase_events(events).select(*PURCHASE_COLUMNS)),
         )
-        credited = recredit(
-            purchases, is_new, touches, touches.where(is_new), lookback_days, time="event_ts"
-        )
-        credit_table(spark, target).upsert(credited.select(*PURCHASE_COLUMNS, *CLICK_COLUMNS), name)
+        table = credit_table(spark, target)
+        if table.exists():
+            arrived = touches.where(is_new)
+            credited = recredit(purchases, is_new, touches, arrived, lookback_days, "event_ts")
+        else:
+            credited = with_clicks(purchases, touches, lookback_days, "event_ts")
+        table.upsert(credited.select(*PURCHASE_COLUMNS, *CLICK_COLUMNS), name)
 
     return start_batches(raw, target, credit, interval)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators import load_health
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans.monitoring import MonitoringStore, delivery_days
-from shoptrail.sources.csv_files import EXPORT_OPTIONS
+from shoptrail.sources.csv_exports import EXPORT_OPTIONS
 from shoptrail.sources.schemas import TRACKER_FILE
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.runner import arriving_files, start_batches

@@ -11,7 +11,7 @@ import pytest
 from shoptrail.operators import audit_report, free_form_times, ordering, row_checks, volume
 from shoptrail.plans import audit, cleaning
 from shoptrail.queries import quality
-from shoptrail.sources.csv_files import write_export
+from shoptrail.sources.csv_exports import write_export
 from shoptrail.sources.tables import read_table
 from tests.comparison import assert_same_table
 from tests.helpers import only_row, table, utc, values, write_files

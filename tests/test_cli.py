@@ -27,7 +27,8 @@ def test_queries_are_listed_and_run_by_name(run, shop_dir):
 
 
 def test_a_failed_audit_sets_the_exit_status(run, tmp_path):
-    write_files(tmp_path, {"in/a.csv": "event_name,event_timestamp,value\nrefund,2025-03-01,-1\n"})
+    export = "event_name,event_timestamp,value\npurchase,2025-03-01,-1\n"
+    write_files(tmp_path, {"in/a.csv": export})
     status, output = run("audit @/in @/report")
     assert status == NEEDS_ATTENTION and "negative_revenue" in output
     assert run("audit @/in @/report")[0] == run("audit @/nowhere @/other")[0] == 1

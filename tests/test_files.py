@@ -11,7 +11,7 @@ import pytest
 
 from shoptrail.plans import audit, imports
 from shoptrail.queries import files
-from shoptrail.sources import csv_files, jsonl_files
+from shoptrail.sources import csv_exports, csv_files, jsonl_files
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.schemas import EXPORT_COLUMNS
 from shoptrail.sources.tables import read_table
@@ -110,20 +110,42 @@ def test_json_members_can_be_discovered(spark, tmp_path):
     }
 
 
-def test_exports_read_back_unchanged(spark, tmp_path):
+@pytest.fixture
+def awkward_texts(spark):
     random = Random(8)
     pieces = [*'",\\\n\r \t#é😴\0\x1a\x85\u2028\ufeff', "\r\n", "null", "NA", '""']
     texts = ["".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(3000)]
-    rows = [(text, n, texts[-n]) for n, text in enumerate([None, "x" * 60_000, *texts[2:]])]
-    original = spark.createDataFrame(rows, "first string, n long, last string")
-    assert_same_table(csv_files.write_export(original, tmp_path / "out"), original)
+    rows = [(str(n), text, texts[-n]) for n, text in enumerate([None, "x" * 60_000, *texts[2:]])]
+    return spark.createDataFrame(rows, "n string, first string, last string")
 
 
-def test_spreadsheet_exports_are_numbered_in_input_order(spark, tmp_path):
+def test_exports_read_back_unchanged(awkward_texts, tmp_path):
+    original = awkward_texts.selectExpr("first", "bigint(n)", "last")
+    assert_same_table(csv_exports.write_export(original, tmp_path / "out"), original)
+
+
+def test_large_exports_are_split_though_records_span_lines(spark, awkward_texts, tmp_path, caplog):
+    csv_exports.write_export(awkward_texts.coalesce(2), tmp_path / "out")
+    with settings(spark, SMALL_SPLITS):
+        export = csv_exports.read_export(spark, tmp_path / "out", split=True)
+    assert values(export, *awkward_texts.columns, by="row_id") == values(awkward_texts, "*")
+    assert "irregular" not in caplog.text
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_a_large_export_with_stray_quotes_is_read_in_one_piece(spark, tmp_path, caplog, strays):
+    folder = write_files(tmp_path, {"a.csv": "a,b\n" + '5" screen,x\n' * strays + '"y\nz",w\n'})
+    export = csv_exports.read_export(spark, folder, split=True)
+    assert values(export, "a", by="row_id") == ['5" screen'] * strays + ["y\nz"]
+    assert "irregular" in caplog.text
+
+
+@pytest.mark.parametrize("split", [True, None])
+def test_spreadsheet_exports_are_numbered_in_input_order(spark, tmp_path, split):
     header = "\ufeffa.b,c\r\n"
     contents = {"1.csv": header + "NA,x\r\n", "2.csv": header + '"y",null\r\nlast,row\r\n'}
-    folder = write_files(tmp_path, contents)
-    export, _ = audit.load_export(spark, folder, null_tokens=["NA", "null"])
+    options = {"null_tokens": ["NA", "null"], "split": split}
+    export, _ = audit.load_export(spark, write_files(tmp_path, contents), **options)
     assert export.columns == ["row_id", "a.b", "c"]
     assert values(export, "*", by="row_id") == [(1, None, "x"), (2, "y", None), (3, "last", "row")]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -49,4 +50,6 @@ def test_query(outcomes, name, tables):
 
 
 def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.replace('``', '`')} |" in listing

@@ -18,7 +18,7 @@ from shoptrail.sources.tables import read_table
 from shoptrail.streaming import attribution, audit, completeness, deliveries, events, sessions
 from shoptrail.streaming.runner import arriving_files
 from tests.comparison import assert_same_table
-from tests.helpers import stopped_before_commit, values, write_files
+from tests.helpers import stopped_before_commit, table, utc, values, write_files
 from tests.made_up_shop import HEADER
 
 
@@ -93,6 +93,19 @@ def test_completeness_alerts(spark, replay, target, window_hours):
     assert_same_table(completeness.alert_table(spark, target).read(), expected)
 
 
+@pytest.mark.parametrize("watermark, first_hour", [(None, 2), ("1 day", 1)])
+def test_only_a_watermark_drops_late_rows(spark, tmp_path, target, watermark, first_hour):
+    inbox = str(tmp_path / "inbox")
+    for days in (["2025-03-01", "2025-03-09"], ["2025-03-01"]):
+        feed = table(spark, "transaction_feed", [{"transaction_time": utc(day)} for day in days])
+        feed.write.parquet(inbox, mode="append")
+        stream = arriving_files(spark, inbox, feed.schema)
+        query = completeness.start_completeness_alerts(stream, target, watermark=watermark)
+        query.awaitTermination()
+    alerts = completeness.alert_table(spark, target).read()
+    assert values(alerts, "total_transactions", by="window_start") == [first_hour, 1]
+
+
 @pytest.mark.parametrize("stopped_at", ["alert_history", "metric_history"])
 def test_deliveries_are_revised_as_their_files_arrive(spark, tmp_path, target, stopped_at):
     store = MonitoringStore(spark, target)
