@@ -67,6 +67,7 @@ STREAMS = {
 OPTIONS = {
     "source": {"help": "input files, a Parquet folder or a table stored by another command"},
     "target": {"help": "the folder for the command's tables or reports"},
+    "table": {"help": "the folder of one stored table"},
     "name": {"help": "see the list command"},
     "job": {"choices": STREAMS},
     "load_id": {"help": "names the load; giving a name again changes nothing"},
@@ -196,6 +197,12 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
         print("No longer used:", folder)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a stored table no longer needs, one per line."""
+    for folder in StoredTable(spark, args.table).unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     start, read = STREAMS[args.job]
@@ -226,6 +233,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]
     "monitor": (_monitor, "source target --as-of --sessions"),
     "daily": (_daily, "source target --first-day --last-day"),
     "purge": (_purge, "target --as-of --event-days --alert-days"),
+    "unused": (_unused, "table"),
     "stream": (_stream, "job source target --interval"),
     "deadline": (_deadline, "target --as-of"),
 }

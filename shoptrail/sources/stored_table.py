@@ -148,6 +148,9 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or unfinished writes; reclaim them while no job runs."""
         version = self._current()
+        if not version.number:
+            # Whatever lies here is not known to be a table's, so none of it may be offered up.
+            return []
         used = {*version.folders, *version.changes}
         partly_used = {folder.split("/")[0] for folder in used} - used
         unused = []

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from shoptrail.cli import NEEDS_ATTENTION, main
+from shoptrail.sources.stored_table import StoredTable
 from tests.helpers import purchase, table, write_files
 from tests.made_up_shop import HEADER
 
@@ -56,3 +57,14 @@ def test_jobs_on_a_table_of_raw_events(run, spark, tmp_path):
     assert f"No longer used: {staged.parent}" in run("purge @/monitoring --as-of 2025-06-01")[1]
     assert run("deadline @/monitoring --as-of 2025-03-02")[0] == 0
     assert run("deadline @/monitoring --as-of 2025-03-04")[0] == NEEDS_ATTENTION
+
+
+def test_only_a_tables_replaced_folders_are_listed_as_unused(run, spark, tmp_path):
+    stored = StoredTable(spark, tmp_path / "table")
+    stored.replace(spark.range(1))
+    (replaced,) = (tmp_path / "table" / "data").iterdir()
+    stored.replace(spark.range(2))
+    assert run("unused @/table") == (0, f"{replaced}\n")
+
+    write_files(tmp_path, {"other/data/precious/a.csv": "x"})
+    assert run("unused @/other") == (0, "")
