@@ -2,83 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.graph import connected_components
 from shoptrail.operators.row_checks import field
 from shoptrail.operators.skew import Measure, with_group_totals
 from shoptrail.session import materialize
 
 
-def _local_roots(links: DataFrame, seed: int) -> DataFrame:
-    """Solve each partition's share of the graph: every node it holds gets a ``root`` there.
-
-    Rebalancing by node keeps a node's links together, in its *home* partition, but splits a node
-    with too many. Roots are picked by a fresh hash each time, so that chains halve whatever the
-    order of their names.
-    """
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        ends, names = pd.factorize(pd.concat(parts)[["node", "neighbour"]].to_numpy().ravel())
-        by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}"))
-        names, (node, neighbour) = names[by_hash], np.argsort(by_hash)[ends].reshape(-1, 2).T
-        root = np.arange(len(names))
-        while not np.array_equal(one := root[node], other := root[neighbour]):
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(root, grandparent := root[root]):
-                root = grandparent
-        is_away = np.bincount(node, minlength=len(names)) == 0
-        yield pd.DataFrame({"node": names, "root": names[root], "is_away": is_away})
-
-    return links.hint("rebalance", "node").mapInPandas(
-        solve, "node string, root string, is_away boolean"
-    )
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    one, other = map(F.col, pairs.columns)
-    directions = [
-        F.struct(start.alias("node"), end.alias("neighbour"))
-        for start, end in ((one, other), (other, one))
-    ]
-    return pairs.distinct().select(F.inline(F.array(*directions)))
-
-
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """Label every ``node`` of a two-column table of linked names with a ``component``.
-
-    The graph is contracted step by step. A node that got different roots in different partitions
-    links those roots, and these links are the next, smaller graph. The number of steps grows with
-    the logarithm of the longest chain, and a node has at most one root per partition.
-    """
-    levels: list[DataFrame] = []
-    while not (levels and pairs.isEmpty()):
-        level = materialize(
-            _local_roots(_both_ways(pairs), seed=len(levels))
-            .groupBy("node")
-            .agg(
-                F.min(F.struct("is_away", "root"))["root"].alias("parent"),
-                F.collect_set("root").alias("roots"),
-            )
-        )
-        levels.append(level)
-        pairs = level.select("parent", F.explode("roots").alias("root")).where("parent != root")
-
-    labels = levels.pop().select("node", F.col("parent").alias("component"))
-    for level in reversed(levels):
-        labels = level.join(labels.withColumnRenamed("node", "parent"), "parent", "left").select(
-            "node", F.coalesce("component", "parent").alias("component")
-        )
-    return materialize(labels) if levels else labels
-
-
 def stitch_identities(events: DataFrame) -> DataFrame:
     """One row per account and device, with the identity it belongs to and that identity's size.
 

@@ -83,7 +83,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "intermediate")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", compression="zstd")
     filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
