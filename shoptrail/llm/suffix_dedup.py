@@ -90,13 +90,14 @@ def _unpack(texts: Texts, packed: pa.ListArray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A row for each distinct anchor of a batch, and without an anchor the runs that repeat one."""
+    """A row for each distinct anchor of a batch, and without an anchor the runs that share one."""
     for batch in batches:
         texts, keys = Texts.of(batch["text"]), batch["key"].to_numpy()
         found = _segments(texts, window)
-        _, firsts = np.unique(found.hashes, return_index=True)
-        again = texts.merged(np.delete(found.starts, firsts), np.delete(found.stops, firsts))
-        firsts.sort()
+        # Anchors are numbered in the order in which they first occur.
+        numbers = pa.array(found.hashes).dictionary_encode().indices.to_numpy()
+        firsts, recurs = run_heads(np.maximum.accumulate(numbers)), np.bincount(numbers)[numbers] > 1
+        again = texts.merged(found.starts[recurs], found.stops[recurs])
         for anchors, starts, stops in (
             (found.hashes[firsts], found.starts[firsts], found.stops[firsts]),
             (pa.nulls(len(again[0]), pa.int64()), *again),
