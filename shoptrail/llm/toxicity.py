@@ -7,8 +7,9 @@ a text is scored by the difference of its log-likelihoods per word.
   count. Using it at every order keeps copies and chanted words from weighing more than once.
 - A class keeps that count, less a discount, only if the documents show that the classes really
   use the expression differently. Otherwise the whole count backs off to the next lower order.
-- What the two classes back off from single words is pooled into one shared distribution. So a
-  rare expression is equally likely in both classes and adds no noise, however long the text.
+  Order 0, below single words, is the word's stem, so that the forms of a word share evidence.
+- What the two classes back off at the bottom is pooled into shared counts. So a rare expression
+  is equally likely in both classes and adds no noise, however long the text.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import broadcast_model, per_text, store, text_bytes, with_fields
 from shoptrail.llm.logistic import minimise_logistic_loss, sigmoid
-from shoptrail.llm.text_arrays import NON_ALPHANUMERIC, Texts, mix, owners, run_sums
+from shoptrail.llm.text_arrays import NON_ALPHANUMERIC, PrefixHashes, Texts, mix, owners, run_sums
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
+STEM_BYTES = 6
+# Of n tested expressions, each needs a likelihood ratio of n to this power, so few pass by chance.
+EVIDENCE_POWER = 0.75
 # A distinctive expression is at least this many times as common in one class as in the other.
 MIN_RATE_RATIO = 2.0
 MIN_SPREAD = 1e-3
@@ -41,30 +45,34 @@ Lookup = tuple[np.ndarray, np.ndarray]
 class ToxicityModel:
     """Both classes' models, and the curve that turns their difference into a score.
 
-    For each order from 1, ``kept`` holds each class's own probability mass of the distinctive
-    expressions and ``backoffs`` the mass that their contexts pass down. ``shared`` is the pooled
-    distribution of words, in which a new word has the probability ``unseen``.
+    For each order from 0, ``kept`` holds each class's own probability mass of the distinctive
+    expressions and ``backoffs`` the mass that their contexts pass down. The ``shared`` counts are
+    what both classes back off: for each word, for each stem and all its words, and in total.
     """
 
     kept: list[Lookup]
     backoffs: list[Lookup]
-    shared: Lookup
-    unseen: float
+    shared_words: Lookup
+    shared_stems: Lookup
+    shared_total: float
     centre: float = 0.0
     spread: float = 1.0
     slope: float = 0.0
     intercept: float = 0.0
 
 
-def _expressions(texts: Texts, orders: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """For each order from 1, hashes of the expression that ends at each word and of its context.
+def _expressions(texts: Texts, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """For each order from 0, hashes of the expression that ends at each word and of its context.
 
-    Also returns the number of words in each text. The start of a text is the context 0.
+    Also returns the number of words in each text. The empty context and a text's start are 0.
     """
     words = texts.lowered().words(NON_ALPHANUMERIC)
-    hashes, heads = words.spellings.hashes(), words.offsets[:-1][words.counts > 0]
-    expressions, contexts = [hashes.view(np.int64)], [np.zeros(len(hashes), np.int64)]
-    for _ in range(1, orders):
+    spans, edges = PrefixHashes(words.spellings.data), words.spellings.offsets
+    stems = mix(spans.of(edges[:-1], np.minimum(edges[1:], edges[:-1] + STEM_BYTES)))
+    hashes, heads = mix(spans.of(edges[:-1], edges[1:])), words.offsets[:-1][words.counts > 0]
+    expressions = [stems.view(np.int64), hashes.view(np.int64)]
+    contexts = [np.zeros(len(hashes), np.int64)] * 2
+    for _ in range(1, order):
         contexts.append(np.roll(expressions[-1], 1))
         contexts[-1][heads] = 0
         expressions.append((mix(contexts[-1]) + hashes).view(np.int64))
@@ -72,14 +80,20 @@ def _expressions(texts: Texts, orders: int) -> tuple[list[np.ndarray], list[np.n
 
 
 def _list_expressions(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """The expressions of one order in each document, as ``extended`` by the word before them."""
+    """The expressions of one order in each document, also as ``extended`` by the word before."""
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).slices():
-            expressions, contexts, counts = _expressions(texts, order + 1)
-            source = batch.select(["content", "label"])[rows].take(owners(counts))
-            columns = [*source.columns, contexts[order - 1], *expressions[order - 1 :]]
-            names = [*source.schema.names, "context", "expression", "extended"]
-            yield pa.record_batch(columns, names=names)
+            expressions, contexts, counts = _expressions(texts, max(order, 1) + 1)
+            yield pa.record_batch(
+                {
+                    "content": batch["content"][rows].take(owners(counts)),
+                    "label": batch["label"][rows].take(owners(counts)),
+                    "stem": expressions[0],
+                    "context": contexts[order],
+                    "expression": expressions[order],
+                    "extended": expressions[-1],
+                }
+            )
 
 
 def _training_sample(
@@ -110,7 +124,10 @@ def _training_sample(
 
 def _continuation_counts(sample: DataFrame, order: int) -> DataFrame:
     """Each expression's count in both classes, and the ``*_sources`` documents that add to it."""
-    schema = "content bigint, label int, context bigint, expression bigint, extended bigint"
+    schema = (
+        "content bigint, label int, stem bigint, context bigint, expression bigint, extended bigint"
+    )
+    expression = ["stem", "context", "expression"]
     by_class = [
         total
         for label, name in enumerate(CLASSES)
@@ -121,17 +138,17 @@ def _continuation_counts(sample: DataFrame, order: int) -> DataFrame:
     ]
     return store(
         sample.mapInArrow(partial(_list_expressions, order=order), schema)
-        .groupBy("context", "expression", "label", "extended")
+        .groupBy(*expression, "label", "extended")
         .agg(F.min("content").alias("source"))
-        .groupBy("context", "expression", "label", "source")
+        .groupBy(*expression, "label", "source")
         .count()
-        .groupBy("context", "expression")
+        .groupBy(*expression)
         .agg(*by_class)
     )
 
 
 def _is_distinctive(counts: DataFrame) -> Column:
-    """A likelihood-ratio test, strict enough that fewer than one expression passes by chance."""
+    """Whether the documents that use an expression are too one-sided for chance."""
     sources = [F.col(f"{name}_sources") for name in CLASSES]
     both = sources[0] + sources[1]
     *totals, tested = counts.agg(*map(F.sum, sources), F.count_if(both > 2)).first()
@@ -143,7 +160,7 @@ def _is_distinctive(counts: DataFrame) -> Column:
     )
     rates = [seen / total for seen, total in zip(sources, totals)]
     differs_widely = F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates)
-    return differs_widely & (evidence > math.log(tested + 2))
+    return differs_widely & (evidence > EVIDENCE_POWER * math.log(tested + 2))
 
 
 def _as_lookup(rows: DataFrame) -> Lookup:
@@ -152,35 +169,40 @@ def _as_lookup(rows: DataFrame) -> Lookup:
     return keys[order], np.column_stack(values)[order]
 
 
-def _fit_language_models(sample: DataFrame, orders: int) -> ToxicityModel:
-    levels = []
-    for order in range(1, orders + 1):
-        counts = _continuation_counts(sample, order)
-        keeps = _is_distinctive(counts).cast("int")
-        own = {f"{name}_kept": keeps * F.greatest(F.col(name) - DISCOUNT, F.lit(0)) for name in CLASSES}
-        levels.append(counts.withColumns(own))
+def _discounted(counts: DataFrame) -> DataFrame:
+    """Add how much of each count its class keeps, as ``*_kept``."""
+    keeps = _is_distinctive(counts).cast("int")
+    return counts.withColumns(
+        {f"{name}_kept": keeps * F.greatest(F.col(name) - DISCOUNT, F.lit(0)) for name in CLASSES}
+    )
+
 
-    kept, backoffs = [], []
+def _masses(level: DataFrame) -> tuple[Lookup, Lookup]:
+    """Each class's probability mass kept for an expression, and that backed off from a context."""
     keeps_some = F.col("ordinary_kept") + F.col("toxic_kept") > 0
     masses = [F.col(f"{name}_kept") / F.greatest(f"{name}_total", F.lit(1)) for name in CLASSES]
-    for level in levels:
-        contexts = level.groupBy("context").agg(
-            *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
-            *(F.sum(f"{name}_kept").alias(f"{name}_kept") for name in CLASSES),
-        )
-        contexts = store(contexts.where(keeps_some))
-        totals = contexts.drop("ordinary_kept", "toxic_kept")
-        distinctive = level.where(keeps_some).join(totals, "context")
-        kept.append(_as_lookup(distinctive.select("expression", *masses)))
-        backoffs.append(_as_lookup(contexts.select("context", *(1 - mass for mass in masses))))
+    contexts = level.groupBy("context").agg(
+        *(F.sum(name).alias(f"{name}_total") for name in CLASSES),
+        *(F.sum(f"{name}_kept").alias(f"{name}_kept") for name in CLASSES),
+    )
+    contexts = store(contexts.where(keeps_some))
+    totals = contexts.drop("ordinary_kept", "toxic_kept")
+    kept = level.where(keeps_some).join(totals, "context").select("expression", *masses)
+    return _as_lookup(kept), _as_lookup(contexts.select("context", *(1 - mass for mass in masses)))
+
 
+def _fit_language_models(sample: DataFrame, order: int) -> ToxicityModel:
+    levels = [_discounted(_continuation_counts(sample, lower)) for lower in range(order + 1)]
+    kept, backoffs = map(list, zip(*map(_masses, levels)))
     backed_off = sum(F.col(name) - F.col(f"{name}_kept") for name in CLASSES)
-    words, pooled = _as_lookup(levels[0].select("expression", backed_off))
-    total = pooled.sum() + DISCOUNT
-    return ToxicityModel(kept, backoffs, (words, pooled / total), float(DISCOUNT / total))
+    stems, words = levels[:2]
+    from_words = words.groupBy("stem").agg(F.sum(backed_off))
+    shared_stems = _as_lookup(stems.select("stem", backed_off).join(from_words, "stem"))
+    shared_words = _as_lookup(words.select("expression", backed_off))
+    return ToxicityModel(kept, backoffs, shared_words, shared_stems, shared_stems[1][:, 0].sum())
 
 
-def _look_up(lookup: Lookup, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(lookup: Lookup, wanted: np.ndarray, default: float | list[float]) -> np.ndarray:
     keys, values = lookup
     if not len(keys):
         return np.full((len(wanted), values.shape[1]), default)
@@ -193,13 +215,18 @@ def _look_up(lookup: Lookup, wanted: np.ndarray, default: float) -> np.ndarray:
 
 def word_probabilities(texts: Texts, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability in both classes given the words before it, and the words per text."""
-    expressions, contexts, counts = _expressions(texts, len(model.kept))
-    probabilities = _look_up(model.shared, expressions[0], model.unseen)
-    for kept, backoffs, expression, context in zip(
-        model.kept, model.backoffs, expressions, contexts
-    ):
-        passed_down = _look_up(backoffs, context, 1.0)
-        probabilities = _look_up(kept, expression, 0.0) + passed_down * probabilities
+    expressions, contexts, counts = _expressions(texts, len(model.kept) - 1)
+
+    def interpolated(order: int, lower: np.ndarray) -> np.ndarray:
+        passed_down = _look_up(model.backoffs[order], contexts[order], 1.0)
+        return _look_up(model.kept[order], expressions[order], 0.0) + passed_down * lower
+
+    # A stem that was never seen counts as one discount, and so does a new word among a stem's.
+    stem, its_words = np.hsplit(_look_up(model.shared_stems, expressions[0], [DISCOUNT, 0]), 2)
+    given_stem = _look_up(model.shared_words, expressions[1], DISCOUNT) / (its_words + DISCOUNT)
+    probabilities = interpolated(0, stem / (model.shared_total + DISCOUNT)) * given_stem
+    for order in range(1, len(model.kept)):
+        probabilities = interpolated(order, probabilities)
     return probabilities, counts
 
 
@@ -216,11 +243,15 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     is_toxic = labels.ravel() == 1
     if is_toxic.all() or not is_toxic.any():
         return model
-    centre, high = np.quantile(ratios[~is_toxic], [0.5, 0.9])
-    model = replace(model, centre=float(centre), spread=max(float(high - centre), MIN_SPREAD))
+    typical, high = np.quantile(ratios[~is_toxic], [0.5, 0.9]).tolist()
+    # Merely lacking the marks of ordinary text must not count against a text.
+    unmarked = sum(np.diff(np.log(passed_down)).sum() for _, passed_down in model.backoffs[:2])
+    centre = max(typical, float(unmarked))
+    model = replace(model, centre=centre, spread=max(high - typical, MIN_SPREAD))
     rows = np.column_stack([_standardised(ratios, model), np.ones(len(ratios))])
     weights = 0.5 / np.where(is_toxic, is_toxic.mean(), 1 - is_toxic.mean())
-    slope, intercept = minimise_logistic_loss(rows * np.where(is_toxic, 1, -1)[:, None], 0.1, weights)
+    signed = rows * np.where(is_toxic, 1, -1)[:, None]
+    slope, intercept = minimise_logistic_loss(signed, penalty=0.1, weights=weights)
     return replace(model, slope=float(slope), intercept=float(intercept))
 
 
@@ -238,6 +269,8 @@ def fit_toxicity_model(
     teach nothing. Equal texts count once, as toxic if any of their labels says so. Unless both
     classes have examples, the model scores every text 0.5.
     """
+    if order < 1:
+        raise ValueError("order must be at least 1.")
     sample = _training_sample(docs, labels, max_documents, max_bytes)
     return _calibrated(_fit_language_models(sample, order), sample)
 
