@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.text import literal_column
 from shoptrail.llm.frames import store
 from shoptrail.llm.text_arrays import Texts, offsets_of, owners, ranges
 from shoptrail.llm.tokenizing import ID_TYPE, Encoder, WordEncoder, splits_at_spaces
@@ -150,7 +151,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.drop("sequence_id", "offset")
-    tie = F.xxhash64(*(pieces[name] for name, kind in pieces.dtypes if "map<" not in kind))
+    tie = F.xxhash64(*(literal_column(name) for name, kind in pieces.dtypes if "map<" not in kind))
     salted = store(
         pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint"), tie.alias("tie"))
     ).withColumn("salt", F.pmod("tie", F.lit(salts)))

@@ -80,7 +80,8 @@ def text_features(texts: Texts) -> np.ndarray:
 
     words, lines = texts.lowered().words(NON_ALPHANUMERIC), texts.words(b"\r\n")
     hashes, owner, lengths = words.spellings.hashes(), owners(words.counts), words.spellings.lengths
-    triples, in_one_text = mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:], owner[:-2] == owner[2:]
+    in_one_text = owner[:-2] == owner[2:]
+    triples = (mix(mix(hashes[:-2]) + hashes[1:-1]) + hashes[2:])[in_one_text]
     line_numbers = lines.spellings.to_arrow().dictionary_encode().indices.to_numpy()
 
     def per_word(values: np.ndarray) -> np.ndarray:
@@ -92,7 +93,7 @@ def text_features(texts: Texts) -> np.ndarray:
         "log_word_length": np.log1p(per_word(lengths)),
         "short_words": np.sqrt(per_word(lengths <= 3)),
         "repeated_words": _repeated_share(hashes, owner, size),
-        "repeated_word_triples": _repeated_share(triples[in_one_text], owner[2:][in_one_text], size),
+        "repeated_word_triples": _repeated_share(triples, owner[2:][in_one_text], size),
         "doubled_words": per_word(~run_heads(hashes, owner)),
         "repeated_lines": _repeated_share(mix(line_numbers), owners(lines.counts), size),
     }
@@ -101,7 +102,8 @@ def text_features(texts: Texts) -> np.ndarray:
 
 def _grades(labels: DataFrame) -> DataFrame:
     """One ``label`` for each document: the lowest that it was given."""
-    return labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
+    given = labels.select("doc_id", "label").dropna()
+    return given.groupBy("doc_id").agg(F.min("label").alias("label"))
 
 
 def preferences_from_labels(
