@@ -18,8 +18,6 @@ from shoptrail.operators.skew import row_block
 from shoptrail.operators.volume import with_sigma_test, with_spike_test
 
 SAMPLE_SIZE = 100
-# A report names this many of the most frequent currencies, beside the exact number of all.
-LISTED_CURRENCIES = 1000
 
 SOURCE = ("source",)
 
@@ -110,16 +108,10 @@ def _daily_figures(facts: DataFrame) -> DataFrame:
     )
 
 
-def _currencies(facts: DataFrame) -> list[DataFrame]:
+def _currencies(facts: DataFrame) -> DataFrame:
+    listed = F.sort_array(F.collect_list("currency")).alias("currencies")
     currencies = distinct_currencies(facts, SOURCE)
-    by_frequency = Window.partitionBy(*SOURCE).orderBy(F.desc("event_count"), "currency")
-    listed = currencies.withColumn("rank", F.row_number().over(by_frequency)).where(
-        F.col("rank") <= LISTED_CURRENCIES
-    )
-    return [
-        currencies.groupBy(*SOURCE).agg(F.count("*").alias("currency_count")),
-        listed.groupBy(*SOURCE).agg(F.sort_array(F.collect_list("currency")).alias("currencies")),
-    ]
+    return currencies.groupBy(*SOURCE).agg(F.count("*").alias("currency_count"), listed)
 
 
 def _side_by_side(parts: Sequence[DataFrame]) -> DataFrame:
@@ -209,7 +201,7 @@ def build_report(
             _first_bad_number(facts),
             _counts_and_samples(findings, sample_size),
             _daily_figures(facts),
-            *_currencies(facts),
+            _currencies(facts),
         ]
     )
     details = F.struct(*(figure.alias(name) for name, figure in _details(time_field).items()))

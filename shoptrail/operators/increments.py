@@ -1,12 +1,13 @@
 """Working out what new events change, without redoing a visitor's whole history.
 
 A robot or a regular customer is in every load. Only the sessions and transactions that lie near
-a new event in time are recomputed, from the stored events of just those stretches.
+a new event in time are recomputed, from the stored events of just those stretches. A
+``history`` of events is partitioned by ``event_date``, and only the days in question are read.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from shoptrail.operators.attribution import LOOKBACK_DAYS, with_clicks
 from shoptrail.operators.sessions import GAP_MINUTES, SESSION_KEY
 from shoptrail.operators.skew import join_null_safe
 from shoptrail.session import materialize
+from shoptrail.sources.stored_table import partition_values
 
 CELL = ("client_id", "period")
 
@@ -27,16 +29,25 @@ def _periods(start: Column, end: Column, seconds: int) -> Column:
     return F.explode(reached).alias("period")
 
 
+def days_reached(spans: DataFrame, start: Column, end: Column) -> list[date]:
+    """Every day that some span reaches into. Spans without a time reach none."""
+    ends = spans.select(F.to_date(start).alias("first"), F.to_date(end).alias("last")).distinct()
+    return partition_values(ends, F.explode(F.sequence("first", "last")))
+
+
+def days_to_recredit(arrived: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> list[date]:
+    """The days of the purchases whose windows may hold one of these events."""
+    time = F.col("event_ts")
+    return days_reached(arrived, time, time + duration(timedelta(days=lookback_days)))
+
+
 def _events_during(
     history: DataFrame, spans: DataFrame, start: Column, end: Column, seconds: int
 ) -> DataFrame:
     """The events in the periods that some span of their visitor reaches into."""
-    time = F.col("event_ts")
-    # At most one number per calendar day; as literals they keep other days out of the shuffle.
-    days = spans.select(_periods(start, end, SECONDS_PER_DAY)).distinct().collect()
-    is_candidate = time_bucket(time, SECONDS_PER_DAY).isin([row.period for row in days])
+    nearby = history.where(F.col("event_date").isin(days_reached(spans, start, end)))
     cells = spans.select("client_id", _periods(start, end, seconds)).distinct()
-    placed = history.where(is_candidate).withColumn("period", time_bucket(time, seconds))
+    placed = nearby.withColumn("period", time_bucket(F.col("event_ts"), seconds))
     return join_null_safe(placed, cells, CELL, "left_semi").drop("period")
 
 

@@ -5,7 +5,6 @@ An audit writes these folders into its output folder, and refuses to overwrite e
 * ``dq_summary``: the report as one JSON document per source.
 * ``dq_issues_sample``: the first failing rows as CSV.
 * ``dq_full_issues``: on request, all failing rows as CSV.
-* ``dq_currencies``: all currency values as CSV, only if they are too many for the document.
 """
 
 from __future__ import annotations
@@ -19,13 +18,12 @@ from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.text import literal_column
 from shoptrail.operators import audit_report, row_checks
 from shoptrail.operators.audit_report import SAMPLE_SIZE, SOURCE
-from shoptrail.operators.distributions import distinct_currencies
 from shoptrail.operators.duplicates import rows_sharing_id
 from shoptrail.operators.row_checks import TIME_FIELD
-from shoptrail.operators.skew import number_across_parts
 from shoptrail.session import materialize, run_together
 from shoptrail.sources import csv_exports, csv_files, filesystem, jsonl_files
 from shoptrail.sources.lines import read_lines
+from shoptrail.sources.schemas import EXPORT_COLUMNS
 
 FORMATS = ("csv", "jsonl")
 
@@ -61,25 +59,22 @@ def gate_files(
 
 
 def load_export(
-    spark: SparkSession, path: str, file_format: str = "csv", **csv_options
-) -> tuple[DataFrame, int | None]:
-    """An export as text columns with a ``row_id``, and how many JSON lines were no object.
+    spark: SparkSession,
+    path: str,
+    file_format: str = "csv",
+    time_field: str = TIME_FIELD,
+    null_tokens: Sequence[str] = (),
+) -> csv_exports.Export:
+    """An export as text columns with a ``row_id``, and how many of its lines were rejected.
 
-    A ``row_id`` column in the export must hold unique whole numbers. Without one, the rows are
-    numbered in input order.
+    A ``row_id`` column in the export must be unique. Without one, the rows are numbered in input
+    order. ``null_tokens`` are CSV texts such as ``NA`` that mean null.
     """
     _check_format(file_format)
+    fields = list(dict.fromkeys([*EXPORT_COLUMNS, time_field]))
     if file_format == "csv":
-        events, rejected_lines = csv_exports.read_export(spark, path, **csv_options), None
-    else:
-        lines = read_lines(spark, path)
-        records = jsonl_files.parse_records(lines, jsonl_files.discover_members(lines))
-        if "row_id" not in records.columns:
-            records = number_across_parts(records, ["file_name"], "line_no", "row_id")
-        rejected_lines = records.where("is_malformed").count()
-        events = records.where(~F.col("is_malformed")).drop(*jsonl_files.RECORD_COLUMNS)
-    texts = [literal_column(name) for name in events.columns if name != "row_id"]
-    return events.select(F.col("row_id").cast("bigint"), *texts), rejected_lines
+        return csv_exports.read_export(spark, path, null_tokens, fields, row_checks.CHECK_COLUMNS)
+    return jsonl_files.read_export(spark, path, fields)
 
 
 def _failing_rows(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,17 +104,10 @@ def write_full_issues(checked: DataFrame, output_dir: str) -> DataFrame:
     return csv_exports.write_export(alone.union(shared), f"{output_dir}/dq_full_issues")
 
 
-def _write_report(
-    checked: DataFrame, report: DataFrame, output_dir: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def _write_report(report: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{output_dir}/dq_summary"
     report.write.partitionBy(*partition_by).json(path, ignoreNullFields=False)
-    written = report.sparkSession.read.schema(report.schema).json(path).select(*report.columns)
-    is_cut_short = F.col("details.currency_count") > F.size("details.unique_currencies")
-    if not written.where(is_cut_short).isEmpty():
-        currencies = distinct_currencies(checked, SOURCE)
-        csv_exports.write_export(currencies, f"{output_dir}/dq_currencies")
-    return written
+    return report.sparkSession.read.schema(report.schema).json(path).select(*report.columns)
 
 
 def write_summary(
@@ -139,7 +127,7 @@ def write_summary(
     # Spark would fold a plain literal out of the report's windows and warn about each of them.
     named = checked.withColumn("source", computed_once(F.lit(source)))
     report = audit_report.build_report(named, description, time_field, sample_size)
-    return _write_report(named, report.coalesce(1), output_dir)
+    return _write_report(report.coalesce(1), output_dir)
 
 
 def audit_export(
@@ -150,15 +138,15 @@ def audit_export(
     time_field: str = TIME_FIELD,
     sample_size: int = SAMPLE_SIZE,
     full_output: bool = False,
-    **csv_options,
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Audit the files at ``path`` as one export and return its report row.
 
-    The files are parsed once. ``csv_options`` go to ``csv_exports.read_export``. A missing column
-    never stops the run.
+    The files are parsed once. A missing column never stops the run, and neither does a broken
+    line: it is counted among the ``rejected_lines``, and all other lines are audited.
     """
     _check_unused(spark, output_dir)
-    events, rejected = load_export(spark, path, file_format, **csv_options)
+    events, rejected = load_export(spark, path, file_format, time_field, null_tokens)
     checked = materialize(row_checks.with_row_checks(events, time_field))
     steps = [
         lambda: write_summary(checked, output_dir, time_field, sample_size, str(path), rejected),
@@ -202,4 +190,4 @@ def audit_each_file(
     )
     report = audit_report.build_report(checked, sources, time_field, sample_size, by_shopper)
     foldered = report.withColumn("file", F.col("source"))
-    return _write_report(checked, foldered, output_dir, partition_by=["file"]).drop("file")
+    return _write_report(foldered, output_dir, partition_by=["file"]).drop("file")

@@ -16,7 +16,7 @@ from shoptrail.operators.periods import calendar_days
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.session import materialize, run_together
 from shoptrail.sources.schemas import ALERT_HISTORY, METRIC_HISTORY
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.stored_table import StoredTable, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,13 @@ def _recorded(table: StoredTable, schema: StructType) -> DataFrame:
     return table.read().where(~F.col("is_adopted")).select(*schema.names)
 
 
+def _extend(table: StoredTable, rows: DataFrame, batch: str | None = None) -> None:
+    """Add rows to a history. It has a few rows a day, so it is simply written anew."""
+    if table.exists():
+        rows = table.read().unionByName(rows)
+    table.replace(rows.hint("rebalance"), batch)
+
+
 def _other_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return rows.join(runs, "run_time", "left_anti").select(*rows.columns)
 
@@ -56,7 +63,7 @@ class MonitoringStore:
         """Take over existing histories, once."""
 
         def copy(table: StoredTable, rows: DataFrame) -> None:
-            table.append(rows.withColumn("is_adopted", F.lit(True)), batch="adopted")
+            _extend(table, rows.withColumn("is_adopted", F.lit(True)), batch="adopted")
 
         run_together(
             self.spark,
@@ -83,8 +90,9 @@ class MonitoringStore:
         stops in between is completed by the next attempt.
         """
         new = materialize(_other_runs(runs, self.recorded_runs()))
-        self.alerts.append(_own(_other_runs(load_health.raise_alerts(new), self.recorded_alerts())))
-        self.metrics.append(_own(new))
+        raised = _other_runs(load_health.raise_alerts(new), self.recorded_alerts())
+        _extend(self.alerts, _own(raised))
+        _extend(self.metrics, _own(new))
 
     def revise(self, runs: DataFrame) -> None:
         """Record the runs in place of their earlier figures, withdrawing alerts that lapsed."""
@@ -173,9 +181,9 @@ def daily_load_and_monitor(
     days = delivery_days(raw, first_day, last_day)
     pending = store.unrecorded(days)
     # One date per day; as literals they prune the partitions of the source and of staging.
-    is_pending = day.isin([row.delivery_date for row in pending.collect()])
+    dates = partition_values(pending, day)
 
-    store.staged.replace_partitions(parse_staging_fields(raw.where(is_pending)))
-    monitor_deliveries(store.staged.read().where(is_pending), store, pending)
+    store.staged.replace_partitions(parse_staging_fields(raw.where(day.isin(dates))), dates)
+    monitor_deliveries(store.staged.read(dates), store, pending)
     runs = store.run_log().join(_scheduled(days), "run_time", "left_semi")
     return history.with_notifications(runs, store.alerts.read())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +13,34 @@ from shoptrail.operators.attribution import CLICK_COLUMNS, CREDITED_COLUMNS
 from shoptrail.operators.enrichment import enrich_events
 from shoptrail.operators.sessions import SESSION_KEY
 from shoptrail.operators.skew import join_null_safe
-from shoptrail.operators.transactions import TRANSACTION_COLUMNS, TRANSACTION_KEY
-from shoptrail.session import materialize, run_together
-from shoptrail.sources.stored_table import DELETED, StoredTable
+from shoptrail.operators.transactions import TRANSACTION_KEY
+from shoptrail.session import materialize, run_together, scratch_scope
+from shoptrail.sources.growing_table import GrowingTable
+from shoptrail.sources.keyed_table import KeyedTable
+from shoptrail.sources.stored_table import BUCKETS, bucket_of, partition_values
 
 ACTION = "refresh_action"
 KEPT_EVENT_COLUMNS = ("row_id", "client_id", "event_ts", "page_url", "channel", "device_category")
 
 
+class _Revision(NamedTuple):
+    """Rows to write, and stored rows that go even if no new row in their partition has their key."""
+
+    rows: DataFrame
+    superseded: DataFrame | None = None
+
+
 class IncrementalModel:
     """Tables that always equal a full rebuild over all the loads they have been given.
 
     Each refresh takes the raw events of one load and a ``load_id`` that names it. It recomputes
-    only what the load can affect and writes only those rows. A load that a table has already
-    taken is skipped, so a replay or a restart after a stop does no harm. A table must be given
-    every load, and ``row_id`` must be unique across loads.
+    only what the load can affect, and rewrites only the partitions that hold such rows. A load
+    that a table has already taken is skipped, so a replay or a restart after a stop does no harm.
+    A table must be given every load, and ``row_id`` must be unique across loads.
+
+    Events, transactions and attribution are partitioned by day. Sessions are numbered through a
+    visitor's whole history and an order can get another line at any time, so sessions and the
+    loads' parts of orders are found by hash ``buckets``, a number that must stay the same.
 
     The returned tables have a ``refresh_action`` that says what the load did to each row.
     """
@@ -35,18 +51,20 @@ class IncrementalModel:
         folder: str,
         gap_minutes: int = sessions.GAP_MINUTES,
         lookback_days: int = attribution.LOOKBACK_DAYS,
+        buckets: int = BUCKETS,
     ) -> None:
         self.spark, self.gap_minutes, self.lookback_days = spark, gap_minutes, lookback_days
-        self.events = StoredTable(spark, f"{folder}/events", partition_by="load_id")
-        self.transactions = StoredTable(spark, f"{folder}/transactions", TRANSACTION_KEY)
-        self.sessions = StoredTable(spark, f"{folder}/sessions", SESSION_KEY)
-        self.attribution = StoredTable(spark, f"{folder}/attribution", TRANSACTION_KEY)
+        day, visitor_bucket = F.to_date("transaction_time"), bucket_of(["client_id"], buckets)
+        self.order_bucket = bucket_of(TRANSACTION_KEY, buckets)
+        self.events = GrowingTable(spark, f"{folder}/events", partition_by="event_date")
+        self.order_parts = GrowingTable(spark, f"{folder}/order_parts", partition_by="bucket")
+        self.transactions = KeyedTable(spark, f"{folder}/transactions", TRANSACTION_KEY, day)
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", SESSION_KEY, visitor_bucket)
+        self.attribution = KeyedTable(spark, f"{folder}/attribution", TRANSACTION_KEY, day)
 
     def refresh_transactions(self, raw: DataFrame, load_id: str) -> DataFrame:
         """Merge a load's purchases in. Rows are ``inserted``, ``updated`` or ``kept``."""
-        if load_id not in self.transactions.batches():
-            _upsert(self.transactions, self._transaction_changes(raw), load_id)
-        return _after_load(self.transactions, load_id, untouched="kept")
+        return self._refresh(self.transactions, self._revise_transactions, raw, load_id, "kept")
 
     def refresh_sessions(self, raw: DataFrame, load_id: str) -> DataFrame:
         """Rebuild the sessions that a load's events are near, and add the new ones.
@@ -54,90 +72,99 @@ class IncrementalModel:
         Rows are ``inserted``, ``updated`` or ``kept``. A late event can join two sessions and so
         renumber all later ones; the numbers that fall away at the end are deleted.
         """
-        if load_id not in self.sessions.batches():
-            _upsert(self.sessions, self._session_changes(raw, load_id), load_id)
-        return _after_load(self.sessions, load_id, untouched="kept").drop("first_row_id")
+        refreshed = self._refresh(self.sessions, self._revise_sessions, raw, load_id, "kept")
+        return refreshed.drop("first_row_id")
 
     def refresh_attribution(self, raw: DataFrame, load_id: str) -> DataFrame:
         """Credit new transactions, and those whose window a load's events fall into.
 
         Rows are ``inserted``, ``recredited`` or have the ``same_credit``.
         """
-        if load_id not in self.attribution.batches():
-            arrived, purchases = run_together(
-                self.spark,
-                lambda: self._keep_events(raw, load_id),
-                lambda: self.refresh_transactions(raw, load_id),
-            )
-            _upsert(self.attribution, self._credit_changes(purchases, arrived), load_id)
-        return _after_load(self.attribution, load_id, untouched="same_credit")
+        return self._refresh(self.attribution, self._revise_credits, raw, load_id, "same_credit")
+
+    def _refresh(
+        self,
+        table: KeyedTable,
+        revise: Callable[[DataFrame, str], _Revision],
+        raw: DataFrame,
+        load_id: str,
+        untouched: str,
+    ) -> DataFrame:
+        if not table.has_taken(load_id):
+            with scratch_scope(self.spark):
+                rows, superseded = revise(raw, load_id)
+                table.upsert(rows.withColumn("load_id", F.lit(load_id)), load_id, superseded)
+        action = F.when(F.col("load_id") == load_id, F.col(ACTION)).otherwise(untouched)
+        return table.read().withColumn(ACTION, action).drop("load_id")
 
     def _keep_events(self, raw: DataFrame, load_id: str) -> DataFrame:
         """Store what later loads need to know of this one's events, and return that."""
-        events = enrich_events(raw).select(*KEPT_EVENT_COLUMNS, F.lit(load_id).alias("load_id"))
-        self.events.append(events, batch=load_id)
-        return self.events.read().where(F.col("load_id") == load_id)
+        events = enrich_events(raw).select(*KEPT_EVENT_COLUMNS)
+        origin = {"load_id": F.lit(load_id), "event_date": F.to_date("event_ts")}
+        self.events.append(events.withColumns(origin), load_id)
+        return self.events.read_batch(load_id)
+
+    def _parts_of_orders(self, load_id: str) -> DataFrame:
+        """What every load so far has brought of the transactions that this one adds to.
 
-    def _transaction_changes(self, raw: DataFrame) -> DataFrame:
+        A transaction's time is that of one of its parts, so they also tell where it was stored.
+        """
+        new = self.order_parts.read_batch(load_id)
+        nearby = self.order_parts.read(partition_values(new, "bucket"))
+        keys = new.select(*TRANSACTION_KEY)
+        return materialize(join_null_safe(nearby, keys, TRANSACTION_KEY, "left_semi"))
+
+    def _revise_transactions(self, raw: DataFrame, load_id: str) -> _Revision:
         new = transactions.build_transactions(enrich_events(raw))
-        if not self.transactions.exists():
-            return new.withColumn(ACTION, F.lit("inserted"))
-        # With its size known, a small load is broadcast and the stored table is only scanned.
-        new = materialize(new)
-        stored = self.transactions.read().select(*TRANSACTION_COLUMNS)
-        parts = new.unionByName(join_null_safe(stored, new, TRANSACTION_KEY, "left_semi"))
+        self.order_parts.append(new.withColumn("bucket", self.order_bucket), load_id)
+        parts = self._parts_of_orders(load_id)
         action = F.when(F.count("*") > 1, "updated").otherwise("inserted")
-        return transactions.merge_transactions(parts, action.alias(ACTION))
+        return _Revision(transactions.merge_transactions(parts, action.alias(ACTION)), parts)
 
-    def _session_changes(self, raw: DataFrame, load_id: str) -> DataFrame:
+    def _revise_sessions(self, raw: DataFrame, load_id: str) -> _Revision:
         arrived = self._keep_events(raw, load_id)
         if not self.sessions.exists():
             built = sessions.build_sessions(arrived, self.gap_minutes, first_row_id=True)
-            return built.withColumn(ACTION, F.lit("inserted"))
+            return _Revision(built.withColumn(ACTION, F.lit("inserted")))
 
         visitors = arrived.select("client_id").distinct()
-        stored = materialize(
-            join_null_safe(self.sessions.read(), visitors, ["client_id"], "left_semi")
-        ).drop(ACTION, "load_id")
-        history = self.events.read().where(F.col("load_id").isin(self.sessions.batches()))
+        nearby = self.sessions.read(self.sessions.partitions_of(arrived)).drop(ACTION, "load_id")
+        stored = materialize(join_null_safe(nearby, visitors, ["client_id"], "left_semi"))
+        pending = [load for load in self.events.batches() if not self.sessions.has_taken(load)]
+        history = self.events.read().where(~F.col("load_id").isin(pending))
         revised = increments.revise_sessions(stored, history, arrived, self.gap_minutes)
 
-        figures = F.struct(*(name for name in stored.columns if name not in SESSION_KEY))
-        after = revised.select(*SESSION_KEY, figures.alias("new"))
+        figures, old = F.struct(*sessions.SESSION_COLUMNS), F.col("old")
         before = stored.select(*SESSION_KEY, figures.alias("old"))
-        new, old = F.col("new"), F.col("old")
-        looks_same = new.dropFields("first_row_id") == old.dropFields("first_row_id")
-        action = F.when(old.isNull(), "inserted").when(looks_same, "kept").otherwise("updated")
-        return (
-            join_null_safe(after, before, SESSION_KEY, "full")
-            .where(~new.eqNullSafe(old))
-            .select(*SESSION_KEY, "new.*", action.alias(ACTION), new.isNull().alias(DELETED))
+        action = F.when(old.isNull(), "inserted").when(old == figures, "kept").otherwise("updated")
+        compared = join_null_safe(revised, before, SESSION_KEY, "left")
+        return _Revision(compared.select(*stored.columns, action.alias(ACTION)), stored)
+
+    def _revise_credits(self, raw: DataFrame, load_id: str) -> _Revision:
+        arrived, purchases = run_together(
+            self.spark,
+            lambda: self._keep_events(raw, load_id),
+            lambda: self.refresh_transactions(raw, load_id),
         )
-
-    def _credit_changes(self, purchases: DataFrame, arrived: DataFrame) -> DataFrame:
         history = self.events.read()
         if not self.attribution.exists():
             credited = attribution.attribute_transactions(purchases, history, self.lookback_days)
-            return credited.withColumn(ACTION, F.lit("inserted"))
+            return _Revision(credited.withColumn(ACTION, F.lit("inserted")))
+
+        parts = self._parts_of_orders(load_id)
+        days = increments.days_to_recredit(arrived, self.lookback_days)
+        days += self.transactions.partitions_of(parts)
         credited = increments.recredit(
-            purchases.select(*CREDITED_COLUMNS, ACTION),
-            F.col(ACTION) != "kept",
+            self.transactions.read(days).select(*CREDITED_COLUMNS, "load_id"),
+            F.col("load_id") == load_id,
             history,
             arrived,
             self.lookback_days,
         )
         clicks, old = F.struct(*CLICK_COLUMNS), F.col("old")
-        earlier = self.attribution.read().select(*TRANSACTION_KEY, clicks.alias("old"))
+        earlier = self.attribution.read(days).select(*TRANSACTION_KEY, clicks.alias("old"))
         action = F.when(old.isNull(), "inserted").when(old == clicks, "same_credit")
-        return join_null_safe(credited, earlier, TRANSACTION_KEY, "left").select(
+        compared = join_null_safe(credited, earlier, TRANSACTION_KEY, "left").select(
             *CREDITED_COLUMNS, *CLICK_COLUMNS, action.otherwise("recredited").alias(ACTION)
         )
-
-
-def _upsert(table: StoredTable, changes: DataFrame, load_id: str) -> None:
-    table.upsert(changes.withColumn("load_id", F.lit(load_id)), batch=load_id)
-
-
-def _after_load(table: StoredTable, load_id: str, untouched: str) -> DataFrame:
-    action = F.when(F.col("load_id") == load_id, F.col(ACTION)).otherwise(untouched)
-    return table.read().withColumn(ACTION, action).drop("load_id")
+        return _Revision(compared, parts)

@@ -15,32 +15,26 @@ EVENT_RETENTION_DAYS = 30
 ALERT_RETENTION_DAYS = 365
 
 
-def _outcome(name: str, before: DataFrame, after: DataFrame, day: Column) -> DataFrame:
-    both = before.select(F.lit(False).alias("is_after")).unionByName(
-        after.select(F.lit(True).alias("is_after"), day.alias("day")), allowMissingColumns=True
-    )
-    held, kept = F.count_if(~F.col("is_after")), F.count_if("is_after")
-    return both.agg(
+def _purge(name: str, table: StoredTable, day: Column, oldest_kept: date) -> DataFrame:
+    """Take a table's expired rows out, delete what this run wrote of them, and count the rest."""
+    before, is_expired = table.read(), day < oldest_kept
+    held, expired = before.agg(F.count("*"), F.count_if(is_expired)).first()
+    if table.partition_by:
+        table.drop_partitions(lambda value: value < oldest_kept.isoformat())
+    elif expired:
+        table.replace(before.where(day.isNull() | ~is_expired))
+    table.reclaim()
+    on_disk = table.read_unused().where(is_expired).count()
+    return table.read().agg(
         F.lit(name).alias("table_name"),
-        held.alias("rows_before"),
-        (held - kept).alias("rows_removed"),
-        kept.alias("rows_kept"),
-        F.min("day").alias("oldest_kept"),
+        F.lit(held).cast("bigint").alias("rows_before"),
+        (held - F.count("*")).alias("rows_removed"),
+        F.count("*").alias("rows_kept"),
+        F.min(day).alias("oldest_kept"),
+        F.lit(on_disk).cast("bigint").alias("rows_only_detached"),
     )
 
 
-def _purge_deliveries(table: StoredTable, oldest_kept: date) -> DataFrame:
-    before = table.read()
-    table.drop_partitions(lambda delivery_date: delivery_date < oldest_kept.isoformat())
-    return _outcome("raw_events", before, table.read(), F.col("delivery_date"))
-
-
-def _purge_alerts(table: StoredTable, oldest_kept: date) -> DataFrame:
-    before, day = table.read(), F.to_date("run_time")
-    table.replace(before.where(day.isNull() | (day >= oldest_kept)))
-    return _outcome("alert_history", before, table.read(), day)
-
-
 def purge_expired_rows(
     store: MonitoringStore,
     today: date,
@@ -50,16 +44,21 @@ def purge_expired_rows(
     """Take old deliveries and old alerts out of their tables and report what each table kept.
 
     Deliveries leave as whole partitions, so no event is rewritten. Alerts without a time stay.
-    Each table changes in one step, so a stop loses nothing. The freed folders are then among the
-    tables' ``unused_folders``.
+    Each table changes in one step, so a stop loses nothing. Files that ``store`` wrote itself are
+    then deleted. Those of earlier runs are left for their owner, as the tables' ``unused_folders``;
+    ``rows_only_detached`` counts the expired rows that can still be read there.
     """
     if min(event_days, alert_days) < 0:
         raise ValueError("Retention periods must not be negative")
-    outcomes = []
-    if store.staged.exists():
-        outcomes.append(_purge_deliveries(store.staged, today - timedelta(days=event_days)))
-    if store.alerts.exists():
-        outcomes.append(_purge_alerts(store.alerts, today - timedelta(days=alert_days)))
+    rules = (
+        ("raw_events", store.staged, F.col("delivery_date"), event_days),
+        ("alert_history", store.alerts, F.to_date("run_time"), alert_days),
+    )
+    outcomes = [
+        _purge(name, table, day, today - timedelta(days=days))
+        for name, table, day, days in rules
+        if table.exists()
+    ]
     if not outcomes:
         raise FileNotFoundError(f"There are no monitoring tables at {store.folder}")
     return reduce(DataFrame.union, outcomes)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The intermediate folders made inside the innermost ``scratch_scope``, if there is one.
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that are unset, to a session.
@@ -79,17 +84,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy survives the loss of any executor and cuts the lineage. Being Parquet, it also lets
     readers skip columns and tells Spark its true size, which decides whether it is broadcast.
-    It lasts until the application ends.
+    It lasts until the enclosing ``scratch_scope`` or else the application ends.
     """
-    spark = rows.sparkSession
+    spark, scope = rows.sparkSession, _scoped_folders.get()
     path = work_folder(spark, "intermediate")
     rows.write.parquet(path, mode="errorifexists", compression="zstd")
-    filesystem.remove_at_exit(spark, path)
+    if scope is None:
+        filesystem.remove_at_exit(spark, path)
+    else:
+        scope.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, so long jobs don't pile it up."""
+    folders: list[str] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            filesystem.remove(spark, folder)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

@@ -1,23 +1,18 @@
-"""CSV exports: files that share one header, and whose fields may hold line breaks."""
+"""CSV exports: files with a header, whose fields may hold line breaks."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shoptrail.functions.text import literal_column
-from shoptrail.operators.skew import number_across_parts, with_position
-from shoptrail.session import configure, materialize
-from shoptrail.sources.csv_files import unquote, with_fields
-from shoptrail.sources.lines import read_lines, with_row_id
-from shoptrail.sources.schemas import FILE_LINES
-
-log = logging.getLogger(__name__)
+from shoptrail.operators.skew import number_across_parts
+from shoptrail.session import materialize
+from shoptrail.sources.csv_files import read_headers, unquote, with_fields
+from shoptrail.sources.csv_records import join_records
+from shoptrail.sources.lines import read_lines
 
 # Standard quoting, no trimming and times to the microsecond, so that exports read back unchanged.
 EXPORT_OPTIONS = {
@@ -30,94 +25,97 @@ EXPORT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Reading in splits takes about this many times the work of Spark's own reader, so it pays only
-# for a file that is large and would keep one core busy long after the others have finished.
-SPLITTING_COST = 12
-SMALL_FILE_BYTES = 2**30
-# A quote that stays open for longer than this is taken for a stray one.
-MAX_RECORD_LINES = 10_000
 
+class Export(NamedTuple):
+    """The rows of an export, a ``row_id`` and text columns, and how many lines gave no row."""
 
-def _scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Spark's own reader, which has to give each file to one task to follow its quoting."""
-    reader = configure(spark).read.options(**EXPORT_OPTIONS, recursiveFileLookup=True)
-    try:
-        return reader.csv(str(path), schema, multiLine=True, enforceSchema=False)
-    except AnalysisException as error:
-        raise FileNotFoundError(f"Cannot read a CSV export at {path}: {error}") from error
+    rows: DataFrame
+    rejected_lines: int
 
 
-def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record back together, under its first line number.
+def numbered_export(records: DataFrame, has_own_ids: bool) -> Export:
+    """Give each of the ``records`` a ``row_id``, and count those that cannot be used.
 
-    With sound quoting, exactly the first and the last line of such a record hold an odd number
-    of quotes. So those few lines pair up in order, and no other line needs to know its place.
+    A record has a ``file_name``, a ``line_no``, its ``own_id`` as text and its ``row``, a struct
+    that is null if it is malformed. Own ids must be whole numbers. Otherwise the id is the line's
+    place in the sorted files, which does not depend on how they were split between tasks.
     """
-    text = F.col("line_text")
-    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-    ends = with_position(lines.where(is_odd).drop("line_text"), ["line_no"], ["file_name"])
-    first, last = F.col("first"), F.col("last")
-    members = materialize(
-        ends.groupBy("file_name", F.ceil(F.col("position") / 2))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where(last - first < MAX_RECORD_LINES)
-        .select("file_name", first, F.explode(F.sequence(first, last)).alias("line_no"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    rejoined = (
-        lines.join(members, ["file_name", "line_no"])
-        .groupBy("file_name", first)
-        .agg(F.array_join(in_order["line_text"], "\n"))
-        .toDF(*FILE_LINES.names)
-    )
-    return lines.join(members, ["file_name", "line_no"], "left_anti").unionByName(rejoined)
-
-
-def _scan_in_splits(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
-    """The rows with a ``row_id``, or None if the quoting is unsound or the headers differ."""
-    parsed = with_fields(_rejoin_records(read_lines(spark, path)))
-    records = materialize(parsed.where("line != '' OR line_no = 1").drop("line_text", "line"))
-    headers = records.where(F.col("line_no") == 1).select("fields").distinct()
-    if headers.count() != 1 or not records.where(F.col("fields").isNull()).isEmpty():
-        return None
-    body = records.where(F.col("line_no") > 1)
-    values = [unquote(F.get("fields", place)).alias(name) for place, name in enumerate(columns)]
-    if "row_id" in columns:
-        return body.select(*values)
-    return number_across_parts(body, ["file_name"], "line_no", "row_id").select(*values, "row_id")
-
-
-def _splitting_pays(spark: SparkSession, path: str) -> bool:
-    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
-    largest, total = files.agg(F.max("length"), F.sum("length")).fillna(0).first()
-    per_core = total / spark.sparkContext.defaultParallelism
-    return largest > max(SMALL_FILE_BYTES, SPLITTING_COST * per_core)
+    if has_own_ids:
+        records = materialize(records).withColumn("row_id", F.col("own_id").try_cast("bigint"))
+    else:
+        records = number_across_parts(records, ["file_name"], "line_no", "row_id")
+    is_usable = F.col("row").isNotNull() & F.col("row_id").isNotNull()
+    rows = records.where(is_usable).select("row_id", "row.*")
+    return Export(rows, records.where(~is_usable).count())
+
+
+def _column_names(headers: Iterable[str], exact: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """The headers, lengthened where Spark, which ignores case, would confuse them with another."""
+    used, names = {name.lower() for name in (*exact, *taken, "row_id")}, []
+    for name in headers:
+        if name not in exact:
+            while name.lower() in used:
+                name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def _all_headers(files: DataFrame) -> list[str]:
+    """The names in any file's header, in the order in which they first appear."""
+    named = files.select("file_name", F.posexplode("names").alias("place", "name")).dropna()
+    firsts = named.groupBy("name").agg(F.min(F.struct("file_name", "place")))
+    return [name for name, _ in sorted(firsts.collect(), key=lambda row: row[1])]
 
 
 def read_export(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = (), split: bool | None = None
-) -> DataFrame:
-    """Read an export as text columns, adding a ``row_id`` in input order unless it has one.
-
-    ``null_tokens`` are texts such as ``NA`` that mean null. With ``split``, each file is shared
-    between tasks, provided its quoting is sound. By default the files' sizes decide.
+    spark: SparkSession,
+    path: str,
+    null_tokens: Sequence[str] = (),
+    exact_names: Sequence[str] = (),
+    taken_names: Sequence[str] = (),
+) -> Export:
+    """Read each file by its own header, in parallel splits, with every column as text.
+
+    A line is rejected if its quoting is broken or its width is not its header's; the lines after
+    it are read as usual. A file's rows are null in the columns that only other files have.
+    ``null_tokens`` are texts such as ``NA`` that mean null. A ``row_id`` column is used if every
+    file has one.
+
+    A header gets underscores added if it is one of ``taken_names``, or differs only in case from
+    one of ``exact_names`` or from an earlier header. If a file repeats a name, the first counts.
     """
-    scan, rows = _scan(spark, path), None
-    if split is None:
-        split = _splitting_pays(spark, path)
-    if split:
-        rows = _scan_in_splits(spark, path, scan.columns)
-        if rows is None:
-            log.warning("Quotes or headers in %s are irregular; reading file by file", path)
-    if rows is None:
-        rows = scan if "row_id" in scan.columns else with_row_id(scan)
-    texts = {name: literal_column(name) for name in scan.columns if null_tokens}
-    return rows.withColumns(
-        {name: F.when(~text.isin(*null_tokens), text) for name, text in texts.items()}
+    lines = read_lines(spark, path)
+    files = materialize(read_headers(lines).withColumn("width", F.array_size("names")))
+    has_own_ids = files.where(F.array_position("names", "row_id") == 0).isEmpty()
+    headers = [name for name in _all_headers(files) if name != "row_id" or not has_own_ids]
+
+    def value(place: int) -> Column:
+        text = unquote(F.get("fields", F.get("places", place)))
+        return F.when(~text.isin(*null_tokens), text) if null_tokens else text
+
+    places = [F.array_position("names", name).cast("int") - 1 for name in ("row_id", *headers)]
+    names = _column_names(headers, exact_names, taken_names) or ["unnamed"]
+    row = F.struct(*(value(place).alias(name) for place, name in enumerate(names, start=1)))
+    body = join_records(lines, files).join(files.withColumn("places", F.array(*places)), "file_name")
+    records = (
+        with_fields(body.where("line_no > header_line"))
+        .where(F.col("line") != "")
+        .select(
+            "file_name",
+            "line_no",
+            value(0).alias("own_id"),
+            F.when(F.array_size("fields") == F.col("width"), row).alias("row"),
+        )
     )
+    return numbered_export(records, has_own_ids)
 
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as CSV files to a new folder and return a reader of what was written."""
+    """Write rows as CSV files to a new folder and return a reader of what was written.
+
+    Each file holds one task's rows and is soundly quoted, so Spark's own reader will do here.
+    """
     rows.write.options(**EXPORT_OPTIONS).csv(str(path))
-    return _scan(rows.sparkSession, path, rows.schema)
+    reader = rows.sparkSession.read.options(**EXPORT_OPTIONS)
+    return reader.csv(str(path), rows.schema, multiLine=True, enforceSchema=False)

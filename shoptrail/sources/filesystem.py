@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible entries of a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -22,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run created under a name of its own making."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have Hadoop remove a folder that this run created when the application ends."""
     system, location = _locate(spark, folder)
@@ -35,11 +47,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name in one step. The name must not be in use."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job in the meantime")
+
+
+def draft_beside(path: str) -> str:
+    """An unused path in the same folder, which readers do not see."""
+    return f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. It must not exist yet."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = draft_beside(path)
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job in the meantime")
+    publish(spark, draft, path)

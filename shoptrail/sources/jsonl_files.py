@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import json_text
 from shoptrail.functions.reshaping import computed_once
+from shoptrail.session import materialize
+from shoptrail.sources.csv_exports import Export, numbered_export
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.schemas import EXPORT_COLUMNS
 
-MAX_DISCOVERED_MEMBERS = 1000
-
-# What parse_records gives beside the members.
-RECORD_COLUMNS = ("file_name", "line_no", "present_fields", "is_malformed")
-
 
 def _with_record(lines: DataFrame) -> DataFrame:
     """The lines that are not blank, with their ``record``: null unless it is a JSON object."""
@@ -28,30 +25,54 @@ def _with_record(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("record", computed_once(F.col("record")))
 
 
+def _text_of(field: str) -> Column:
+    return F.nullif(json_text.member(F.col("record"), field), F.lit("")).alias(field)
+
+
+def _present(fields: Sequence[str]) -> Column:
+    present = [F.when(json_text.has_member(F.col("record"), field), field) for field in fields]
+    return F.array_compact(F.array(*present)).alias("present_fields")
+
+
 def parse_records(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """One row per line that is not blank, with the named members as text.
 
     Absent members, JSON nulls and empty strings are null; ``present_fields`` lists those of the
     fields that the line has a key for. A line that is not one JSON object ``is_malformed``.
     """
-    record = F.col("record")
-    present = [F.when(json_text.has_member(record, field), field) for field in fields]
+    is_malformed = F.col("record").isNull().alias("is_malformed")
     return _with_record(lines).select(
-        "file_name",
-        "line_no",
-        *(F.nullif(json_text.member(record, field), F.lit("")).alias(field) for field in fields),
-        F.array_compact(F.array(*present)).alias("present_fields"),
-        record.isNull().alias("is_malformed"),
+        "file_name", "line_no", *map(_text_of, fields), _present(fields), is_malformed
     )
 
 
-def discover_members(lines: DataFrame) -> list[str]:
-    """All top-level keys of the records, sorted. Too many to be columns is an error."""
-    keys = F.explode(F.map_keys(json_text.all_members(F.col("record")))).alias("key")
-    found = _with_record(lines).select(keys).distinct().take(MAX_DISCOVERED_MEMBERS + 1)
-    if len(found) > MAX_DISCOVERED_MEMBERS:
-        raise ValueError(f"Over {MAX_DISCOVERED_MEMBERS} different members; name the ones to read")
-    return sorted(row["key"] for row in found)
+def read_export(spark: SparkSession, path: str, fields: Sequence[str] = EXPORT_COLUMNS) -> Export:
+    """Read the files as one export, with those of ``fields`` that any record has as its columns.
+
+    Other members, however many, stay in each row's ``raw_line``. A line that is not one JSON object
+    is rejected. The member ``row_id`` is used as the id if every record has one.
+    """
+    row = F.struct(*map(_text_of, fields), F.col("line_text").alias("raw_line"))
+    records = materialize(
+        _with_record(read_lines(spark, path)).select(
+            "file_name",
+            "line_no",
+            _text_of("row_id").alias("own_id"),
+            _present([*fields, "row_id"]),
+            F.when(F.col("record").isNotNull(), row).alias("row"),
+        )
+    )
+    has_own_ids, *are_present = (
+        records.where(F.col("row").isNotNull())
+        .agg(
+            F.bool_and(F.array_contains("present_fields", "row_id")),
+            *(F.bool_or(F.array_contains("present_fields", field)) for field in fields),
+        )
+        .first()
+    )
+    rows, rejected_lines = numbered_export(records.drop("present_fields"), bool(has_own_ids))
+    absent = [field for field, is_present in zip(fields, are_present) if not is_present]
+    return Export(rows.drop(*absent), rejected_lines)
 
 
 def describe_files(lines: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -75,7 +96,10 @@ def describe_files(lines: DataFrame, records: DataFrame, fields: Sequence[str])
 def read_events_jsonl(
     spark: SparkSession, path: str, fields: Sequence[str] | None = EXPORT_COLUMNS
 ) -> DataFrame:
-    """Read exports with the given members as columns, or with all members if ``fields`` is None."""
+    """Read exports with the given members as columns, or if None with a map of all ``members``."""
     lines = read_lines(spark, path)
-    records = parse_records(lines, discover_members(lines) if fields is None else fields)
-    return records.drop("line_no", "present_fields")
+    if fields is not None:
+        return parse_records(lines, fields).drop("line_no", "present_fields")
+    record = F.col("record")
+    members = json_text.all_members(record).cast("map<string, string>").alias("members")
+    return _with_record(lines).select("file_name", members, record.isNull().alias("is_malformed"))

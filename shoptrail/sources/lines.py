@@ -31,23 +31,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     folders = [posixpath.dirname(urlparse(file).path) for file in text.inputFiles()]
     root = posixpath.commonpath(folders or ["/"]).rstrip("/") + "/"
-    relative = F.substr("_file", F.instr("_file", root) + len(root))
+    relative = F.substr("file_name", F.instr("file_name", root) + len(root))
     file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    numbered = number_across_parts(_with_split(text), ["_split"], "_index", "line_no", ["_file"])
-    return numbered.select(file_name, "line_no", "value").toDF(*FILE_LINES.names)
+    return number_lines(with_origin(text)).withColumn("file_name", file_name)
 
 
-def with_row_id(scan: DataFrame) -> DataFrame:
-    """Number the rows of a file scan from 1, in the order of the files and within them."""
-    numbered = number_across_parts(_with_split(scan), ["_file", "_split"], "_index", "row_id")
-    return numbered.drop("_file", "_split", "_index")
+def with_origin(text: DataFrame) -> DataFrame:
+    """Add to a scan or stream of text files the ``file_name`` and ``split`` of each line."""
+    file = text.metadataColumn("_metadata")
+    return text.withColumns({"file_name": file["file_path"], "split": file["file_block_start"]})
 
 
-def _with_split(scan: DataFrame) -> DataFrame:
-    """Note where each row was read, so that large files can be numbered in parallel splits."""
-    return scan.select(
-        "*",
-        scan.metadataColumn("_metadata")["file_path"].alias("_file"),
-        scan.metadataColumn("_metadata")["file_block_start"].alias("_split"),
-        F.monotonically_increasing_id().alias("_index"),
-    )
+def number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines of ``with_origin``, which are still in order, in parallel splits."""
+    indexed = text.select("file_name", "split", "value", F.monotonically_increasing_id().alias("at"))
+    numbered = number_across_parts(indexed, ["split"], "at", "line_no", ["file_name"])
+    return numbered.select("file_name", "line_no", "value").toDF(*FILE_LINES.names)

@@ -53,7 +53,7 @@ def _text(names: Iterable[str]) -> dict[str, DataType]:
 
 RAW_EVENTS = _schema(row_id=LongType(), **_text(TRACKER_COLUMNS), delivery_date=DateType())
 
-TRACKER_FILE = _schema(**_text(TRACKER_COLUMNS))
+TEXT_FILE = _schema(value=StringType())
 
 FLAT_EVENTS = _schema(row_id=LongType(), **_text(EXPORT_COLUMNS))
 
@@ -68,6 +68,8 @@ TRANSACTION_FEED = _schema(
     received_at=TimestampType(),
 )
 
+PARTNER_EVENTS = _schema(row_id=LongType(), **_text(["sender", "event_name", "event_timestamp"]))
+
 FILE_LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
 PRODUCT_CATALOG = _schema(
@@ -105,6 +107,8 @@ ALERT_HISTORY = _schema(
 
 TABLES = {
     "raw_events": RAW_EVENTS,
+    "unfiltered_events": RAW_EVENTS,
+    "partner_events": PARTNER_EVENTS,
     "flat_events": FLAT_EVENTS,
     "transaction_feed": TRANSACTION_FEED,
     "csv_lines": FILE_LINES,

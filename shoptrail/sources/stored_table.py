@@ -1,84 +1,95 @@
-"""Parquet tables that a job can update without ever leaving them half written."""
+"""Parquet tables whose content or partitions a job can swap without leaving them half written."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from urllib.parse import unquote
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.text import literal_column
-from shoptrail.operators.skew import join_null_safe
 from shoptrail.session import configure
 from shoptrail.sources import filesystem
 
-# Set this column to true on a row passed to ``upsert`` to remove the row's key instead.
-DELETED = "_deleted"
-MAX_CHANGE_FOLDERS = 32
+# Raise this for large tables, so that a bucket holds a few gigabytes at most.
+BUCKETS = 16
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+PartitionValue = date | int | str | None
 
-@dataclass(frozen=True)
-class _Version:
+
+def bucket_of(columns: Sequence[str], buckets: int = BUCKETS) -> Column:
+    """A partition number that spreads the values of some columns evenly."""
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
+def partition_values(rows: DataFrame, partition: Column | str) -> list[PartitionValue]:
+    """The distinct days or buckets of some rows. The calendar or the bucket count bounds them."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+def _value_of(folder: str) -> str:
+    if "/" not in folder:
+        raise ValueError("The table is not partitioned")
+    return unquote(folder.rsplit("=", 1)[1])
+
+
+def _as_texts(partitions: Iterable[PartitionValue]) -> set[str]:
+    return {NULL_PARTITION if value is None else str(value) for value in partitions}
+
+
+class _Version(NamedTuple):
     number: int = 0
     schema: dict | None = None
-    key: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    batches: list[str] = field(default_factory=list)
+    folders: Sequence[str] = ()
+    batch: str | None = None
 
 
 class StoredTable:
-    """A table that is the sum of the folders listed in its newest version file.
-
-    Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode
-    doubles rows when a step is retried. Here every write goes to a new folder and counts only
-    once the next version file names it. A write may carry a ``batch`` name and is then skipped
-    if the table has already taken that batch, which makes replays harmless.
+    """A table that consists of the folders, one per partition, that its newest version file names.
 
-    No file is ever deleted: ``unused_folders`` tells what can be reclaimed. One job at a time may
-    write to a table.
+    Spark's overwrite mode deletes the old rows before the new ones exist. Here every write goes
+    to a new folder and counts only once the next version file names it. A write may carry a
+    ``batch`` name and is then skipped if the table has already taken that batch, which makes
+    replays harmless. One job at a time may write to a table. ``file_options`` go to Spark's
+    reader and writer, and may name another ``format``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
+        self, spark: SparkSession, path: str, partition_by: str | None = None, **file_options
     ) -> None:
         self.spark = configure(spark)
         self.path = str(path).rstrip("/")
-        self.key = tuple(key)
         self.partition_by = partition_by
+        self.file_options = {"format": "parquet", **file_options}
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._current().number > 0
+        return filesystem.exists(self.spark, self._version_file(1))
 
-    def batches(self) -> list[str]:
-        """The names of the batches that the table has taken, oldest first."""
-        return self._current().batches
+    def has_taken(self, batch: str | None) -> bool:
+        """Whether a write under this batch name has been completed."""
+        if batch is None:
+            return False
+        return filesystem.exists(self.spark, self._receipt(batch)) or batch == self._current().batch
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not affect the returned DataFrame."""
+    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
+        """The rows as of now, or only those of some partitions. Later writes don't affect them."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows = self._scan(version.folders, StructType.fromJson(version.schema))
-        if not version.changes:
-            return rows
-        logged = StructType.fromJson(version.schema).add(DELETED, "boolean").add("_order", "long")
-        changes = self._scan(version.changes, logged)
-        untouched = join_null_safe(rows, changes.select(*version.key), version.key, "left_anti")
-        if len(version.changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_order")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(*rows.columns))
+        if partitions is None:
+            return self._scan(version.folders, version.schema)
+        wanted = _as_texts(partitions)
+        return self._scan([f for f in version.folders if _value_of(f) in wanted], version.schema)
 
     def replace(
         self,
@@ -90,110 +101,112 @@ class StoredTable:
 
         ``verify`` sees the written rows before readers do, and can hold them back by raising.
         """
-        version = self._current()
-        if batch not in version.batches:
-            folders = self._write(rows)
+        if not self.has_taken(batch):
+            version, folders, schema = self._current(), self._write(rows), rows.schema.jsonValue()
             if verify:
-                verify(self._scan(folders, rows.schema))
-            schema = rows.schema.jsonValue()
-            self._commit(version, batch, schema=schema, folders=folders, changes=[])
-
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        version = self._current()
-        if not version.number:
-            self.replace(rows, batch)
-        elif batch not in version.batches:
-            self._check_columns(version, rows)
-            self._commit(version, batch, folders=version.folders + self._write(rows))
-
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Insert, update or delete by key. ``rows`` must not hold a key twice.
+                verify(self._scan(folders, schema))
+            self._commit(version, schema, folders, batch)
 
-        Only the given rows are written; readers lay them over the older ones. They are folded in
-        for good once ``MAX_CHANGE_FOLDERS`` such writes have piled up.
-        """
-        if not self.key:
-            raise ValueError(f"The table at {self.path} needs a key to be upserted into")
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        version = self._current()
-        if not version.number:
-            self.replace(rows.where(~F.col(DELETED)).drop(DELETED), batch)
-        elif batch not in version.batches:
-            self._check_columns(version, rows.drop(DELETED))
-            ordered = rows.withColumn("_order", F.lit(version.number).cast("long"))
-            changes = version.changes + self._write(ordered)
-            self._commit(version, batch, key=list(self.key), changes=changes)
-            if len(changes) >= MAX_CHANGE_FOLDERS:
-                self.replace(self.read())
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and keep the others."""
-        version = self._current()
-        if version.folders:
-            self._check_columns(version, rows)
-        written = self._write(rows)
-        values = set(map(_partition_value, written))
-        kept = [folder for folder in version.folders if _partition_value(folder) not in values]
-        self._commit(version, None, schema=rows.schema.jsonValue(), folders=kept + written)
+    def replace_partitions(
+        self, rows: DataFrame, emptied: Iterable[PartitionValue] = (), batch: str | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` has rows for, and those to be ``emptied`` if not."""
+        if not self.has_taken(batch):
+            version = self._current()
+            if version.folders:
+                self._check_columns(version, rows)
+            written = self._write(rows)
+            swapped = _as_texts(emptied).union(map(_value_of, written))
+            kept = [folder for folder in version.folders if _value_of(folder) not in swapped]
+            self._commit(version, rows.schema.jsonValue(), kept + written, batch)
 
     def drop_partitions(self, is_dropped: Callable[[str], bool]) -> None:
         """Take partitions out of the table by their value as text. No row is rewritten."""
         version = self._current()
-        kept = [folder for folder in version.folders if not is_dropped(_partition_value(folder))]
-        if kept != version.folders:
-            self._commit(version, None, folders=kept)
+        kept = [folder for folder in version.folders if not is_dropped(_value_of(folder))]
+        if len(kept) < len(version.folders):
+            self._commit(version, version.schema, kept)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced, dropped or unfinished writes; reclaim them while no job runs."""
+        """Folders of replaced, dropped or unfinished writes; delete them while no job runs."""
+        return [f"{self.path}/data/{folder}" for folder in self._unused()]
+
+    def read_unused(self) -> DataFrame:
+        """The rows that still lie in ``unused_folders``."""
+        return self._scan(self._unused(), self._current().schema)
+
+    def reclaim(self) -> None:
+        """Delete the unused folders that this very object wrote, and no others.
+
+        DataFrames that were read before those folders were swapped out stop working.
+        """
+        used = set(self._current().folders)
+        partly_used = {folder.split("/")[0] for folder in used}
+        for folder in self._own_folders - used - partly_used:
+            filesystem.remove(self.spark, f"{self.path}/data/{folder}")
+            self._own_folders.remove(folder)
+
+    def _unused(self) -> list[str]:
         version = self._current()
         if not version.number:
             # Whatever lies here is not known to be a table's, so none of it may be offered up.
             return []
-        used = {*version.folders, *version.changes}
+        used = set(version.folders)
         partly_used = {folder.split("/")[0] for folder in used} - used
         unused = []
         for write in filesystem.list_names(self.spark, f"{self.path}/data"):
-            folders = self._partitions_of(write) if write in partly_used else [write]
-            unused += [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
+            folders = self._partitions_in(write) if write in partly_used else [write]
+            unused += [folder for folder in folders if folder not in used]
         return unused
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _receipt(self, batch: str) -> str:
+        return f"{self.path}/taken/batch={quote(batch, safe='')}"
+
     def _current(self) -> _Version:
-        names = filesystem.list_names(self.spark, f"{self.path}/versions")
-        if not names:
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._version_file(number))
+
+        # Versions have no gaps, so a binary search finds the newest without listing them.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if not newest:
             return _Version()
-        text = filesystem.read_text(self.spark, f"{self.path}/versions/{names[-1]}")
-        return _Version(**json.loads(text))
+        return _Version(**json.loads(filesystem.read_text(self.spark, self._version_file(newest))))
 
     def _check_columns(self, version: _Version, rows: DataFrame) -> None:
         stored = {c.name: c.dataType.simpleString() for c in StructType.fromJson(version.schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
 
-    def _commit(self, previous: _Version, batch: str | None, **updates) -> None:
-        batches = previous.batches if batch is None else [*previous.batches, batch]
-        version = replace(previous, number=previous.number + 1, batches=batches, **updates)
-        path = f"{self.path}/versions/{version.number:010d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(version)))
+    def _commit(
+        self, previous: _Version, schema: dict, folders: list[str], batch: str | None = None
+    ) -> None:
+        # A version names only its own batch. That of the outgoing one is noted in an empty file.
+        if previous.batch and not filesystem.exists(self.spark, self._receipt(previous.batch)):
+            filesystem.publish_text(self.spark, self._receipt(previous.batch), "")
+        version = _Version(previous.number + 1, schema, folders, batch)
+        text = json.dumps(version._asdict())
+        filesystem.publish_text(self.spark, self._version_file(version.number), text)
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        return self._partitions_of(write) if self.partition_by else [write]
+        path = f"{self.path}/data/{write}"
+        rows.write.save(path, partitionBy=self.partition_by, **self.file_options)
+        folders = self._partitions_in(write) if self.partition_by else [write]
+        self._own_folders.update([write, *folders])
+        return folders
 
-    def _partitions_of(self, write: str) -> list[str]:
+    def _partitions_in(self, write: str) -> list[str]:
         partitions = filesystem.list_names(self.spark, f"{self.path}/data/{write}")
         return [f"{write}/{partition}" for partition in partitions]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(
-            *map(literal_column, schema.names)
-        )
-
-
-def _partition_value(folder: str) -> str:
-    if "/" not in folder:
-        raise ValueError("The table is not partitioned")
-    return unquote(folder.rsplit("=", 1)[1])
+    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
+        return reader.load(paths, **self.file_options).select(*map(literal_column, columns.names))

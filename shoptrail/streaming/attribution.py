@@ -8,18 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.attribution import CLICK_COLUMNS, LOOKBACK_DAYS, TOUCH_COLUMNS, with_clicks
 from shoptrail.operators.enrichment import enrich_events
-from shoptrail.operators.increments import recredit
+from shoptrail.operators.increments import days_to_recredit, recredit
 from shoptrail.operators.transactions import purchase_events
 from shoptrail.session import run_together
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.growing_table import GrowingTable
+from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.streaming.runner import start_batches
 
 PURCHASE_COLUMNS = ("row_id", "transaction_id", "client_id", "event_ts", "revenue")
 
 
-def credit_table(spark: SparkSession, target: str) -> StoredTable:
-    """The purchase events with their current first and last click."""
-    return StoredTable(spark, f"{target}/credits", key=["row_id"])
+def credit_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The purchase events with their current first and last click, partitioned by day."""
+    return KeyedTable(spark, f"{target}/credits", ["row_id"], F.to_date("event_ts"))
 
 
 def start_attribution(
@@ -29,28 +30,25 @@ def start_attribution(
 
     A touch may come any time after its purchase, so touches and purchases are kept in narrow
     stored tables rather than in streaming state, where a robot's would pile up under one key.
+    All three tables are partitioned by day, and a batch reads only the days near its events.
     """
+    spark, table = raw.sparkSession, credit_table(raw.sparkSession, target)
+    touches = GrowingTable(spark, f"{target}/touches", partition_by="event_date")
+    purchases = GrowingTable(spark, f"{target}/purchases", partition_by="event_date")
 
     def credit(batch: DataFrame, name: str) -> None:
-        spark, is_new = batch.sparkSession, F.col("batch") == name
-
-        def extended(table_name: str, rows: DataFrame) -> DataFrame:
-            table = StoredTable(spark, f"{target}/{table_name}", partition_by="batch")
-            table.append(rows.withColumn("batch", F.lit(name)), name)
-            return table.read().dropna(subset=["client_id", "event_ts"])
-
-        events = enrich_events(batch)
-        touches, purchases = run_together(
+        events = enrich_events(batch.dropna(subset="client_id"))
+        events = events.withColumn("event_date", F.to_date("event_ts"))
+        bought = purchase_events(events).select(*PURCHASE_COLUMNS, "event_date")
+        run_together(
             spark,
-            lambda: extended("touches", events.select(*TOUCH_COLUMNS)),
-            lambda: extended("purchases", purchase_events(events).select(*PURCHASE_COLUMNS)),
+            lambda: touches.append(events.select(*TOUCH_COLUMNS, "event_date"), name),
+            lambda: purchases.append(bought, name),
         )
-        table = credit_table(spark, target)
-        if table.exists():
-            arrived = touches.where(is_new)
-            credited = recredit(purchases, is_new, touches, arrived, lookback_days, "event_ts")
-        else:
-            credited = with_clicks(purchases, touches, lookback_days, "event_ts")
+        # A purchase is one of its own touches, so the new ones are always within reach.
+        arrived = touches.read_batch(name)
+        nearby = purchases.read(days_to_recredit(arrived, lookback_days))
+        credited = recredit(nearby, F.lit(False), touches.read(), arrived, lookback_days, "event_ts")
         table.upsert(credited.select(*PURCHASE_COLUMNS, *CLICK_COLUMNS), name)
 
-    return start_batches(raw, target, credit, interval)
+    return start_batches(raw, target, credit, interval, rewrites=[table])

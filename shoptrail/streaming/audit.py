@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators import row_checks
 from shoptrail.operators.row_checks import TIME_FIELD, VALUE_ISSUES, field
 from shoptrail.session import run_together
+from shoptrail.sources.growing_table import GrowingTable
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.streaming.runner import start_batches
 
@@ -18,9 +19,9 @@ def count_table(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, f"{target}/daily_counts")
 
 
-def quarantine_table(spark: SparkSession, target: str) -> StoredTable:
+def quarantine_table(spark: SparkSession, target: str) -> GrowingTable:
     """The failing rows so far, with the outcome of each check."""
-    return StoredTable(spark, f"{target}/quarantine")
+    return GrowingTable(spark, f"{target}/quarantine")
 
 
 def daily_defect_counts(checked: DataFrame) -> DataFrame:
@@ -43,11 +44,12 @@ def start_audit(
     events: DataFrame, target: str, time_field: str = TIME_FIELD, interval: str | None = None
 ) -> StreamingQuery:
     """Keep daily defect counts in ``count_table`` and set failing rows aside, each once."""
+    table = count_table(events.sparkSession, target)
 
     def record(batch: DataFrame, name: str) -> None:
         spark = batch.sparkSession
         checked = row_checks.with_row_checks(batch, time_field)
-        table, counts = count_table(spark, target), daily_defect_counts(checked)
+        counts = daily_defect_counts(checked)
         if table.exists():
             sums = (F.sum(column).alias(column) for column in counts.columns[1:])
             counts = counts.unionByName(table.read()).groupBy("event_date").agg(*sums)
@@ -58,4 +60,4 @@ def start_audit(
             lambda: quarantine_table(spark, target).append(failing, name),
         )
 
-    return start_batches(events, target, record, interval)
+    return start_batches(events, target, record, interval, rewrites=[table])

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.completeness import THRESHOLD_PCT
 from shoptrail.operators.revenue_alerts import windowed_completeness_alerts
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.streaming.runner import start_batches
 
 
-def alert_table(spark: SparkSession, target: str) -> StoredTable:
-    """The current alert of every window that holds a transaction."""
-    return StoredTable(spark, f"{target}/alerts", key=["window_start"])
+def alert_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The current alert of every window that holds a transaction, partitioned by month."""
+    return KeyedTable(spark, f"{target}/alerts", ["window_start"], F.trunc("window_start", "month"))
 
 
 def start_completeness_alerts(
@@ -28,11 +29,12 @@ def start_completeness_alerts(
 
     Windows start at every full hour, so ``window_hours=24`` gives the rolling daily check.
     """
+    table = alert_table(transactions.sparkSession, target)
 
     def upsert(revised: DataFrame, name: str) -> None:
         # Passed without the batch name: the rows are whole counts, so repeating them is harmless,
         # and Spark commits a repeated batch's state only if the rows are consumed.
-        alert_table(revised.sparkSession, target).upsert(revised)
+        table.upsert(revised)
 
     alerts = windowed_completeness_alerts(transactions, window_hours, threshold_pct, watermark)
-    return start_batches(alerts, target, upsert, interval, output_mode="update")
+    return start_batches(alerts, target, upsert, interval, output_mode="update", rewrites=[table])

@@ -11,29 +11,40 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators import load_health
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans.monitoring import MonitoringStore, delivery_days
-from shoptrail.sources.csv_exports import EXPORT_OPTIONS
-from shoptrail.sources.schemas import TRACKER_FILE
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.session import materialize
+from shoptrail.sources.csv_files import parse_by_position
+from shoptrail.sources.csv_records import join_records
+from shoptrail.sources.growing_table import GrowingTable
+from shoptrail.sources.lines import number_lines, with_origin
+from shoptrail.sources.schemas import TEXT_FILE, TRACKER_COLUMNS
+from shoptrail.sources.stored_table import partition_values
 from shoptrail.streaming.runner import arriving_files, start_batches
 
 
 def arriving_deliveries(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, multi_line: bool = True
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the rows of the tracker's CSV files anywhere under a folder.
+    """A stream of the lines of the tracker's CSV files anywhere under a folder.
 
     A file's ``delivery_date`` is the last date in its path, as in ``events_2025-03-02.csv`` or
-    ``2025-03-02/part-1.csv``, and otherwise the day it was written. Turn ``multi_line`` off if no
-    field holds a line break, so that large files can be split between tasks.
-
-    Unlike ``load_staging`` this rejects no line: a broken one counts as an event with the fields
-    that could be read, and so mostly shows up among the bad timestamps.
+    ``2025-03-02/part-1.csv``, and otherwise the day it was written. Large files are split.
     """
-    options = {**EXPORT_OPTIONS, "multiLine": multi_line}
-    rows = arriving_files(spark, folder, TRACKER_FILE, "csv", files_per_batch, **options)
+    text = arriving_files(spark, folder, TEXT_FILE, "text", files_per_batch, lineSep="\n")
     named = F.regexp_extract("_metadata.file_path", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
     written = F.to_date("_metadata.file_modification_time")
-    return rows.withColumn("delivery_date", F.coalesce(named, written))
+    return with_origin(text.withColumn("delivery_date", F.coalesce(named, written)))
+
+
+def delivered_events(text: DataFrame) -> DataFrame:
+    """The tracker's columns, by position, for one batch of ``arriving_deliveries``.
+
+    Unlike ``load_staging`` this leaves out no line. A broken one counts as an event without any
+    field, and so shows up among the bad timestamps; it never hides the lines after it.
+    """
+    width = F.lit(len(TRACKER_COLUMNS)).alias("width")
+    files = materialize(text.select("file_name", "delivery_date", width).distinct())
+    records = parse_by_position(join_records(number_lines(text), files))
+    return records.join(files, "file_name").select(*TRACKER_COLUMNS, "delivery_date")
 
 
 def start_delivery_monitor(
@@ -44,23 +55,22 @@ def start_delivery_monitor(
     A delivery may span batches. Its tallies per order id are therefore kept, and its run is
     revised with each further file. A day that later deliveries have skipped is recorded as empty.
     """
+    spark, day = deliveries.sparkSession, F.col("delivery_date")
+    tallies = GrowingTable(spark, f"{target}/order_tallies", partition_by="delivery_date")
+    store = MonitoringStore(spark, target)
 
     def measure(batch: DataFrame, name: str) -> None:
-        spark, day = batch.sparkSession, F.col("delivery_date")
-        table = StoredTable(spark, f"{target}/order_tallies", partition_by="batch")
-        new = load_health.order_tallies(parse_staging_fields(batch), ["delivery_date"])
-        table.append(new.withColumn("batch", F.lit(name)), name)
-
-        tallies, store = table.read(), MonitoringStore(spark, target)
-        # One date per delivery; as literals they let the scan skip the tallies of other days.
-        dates = tallies.where(F.col("batch") == name).select(day).distinct()
-        is_touched = day.isin([row.delivery_date for row in dates.collect()])
-        days = delivery_days(dates.union(_recorded_days(store)))
-        due = days.where(is_touched).union(store.unrecorded(days.where(~is_touched)))
-        store.revise(load_health.daily_metrics(tallies.where(is_touched), due))
-
-    needed = deliveries.select("timestamp_str", "event_name", "event_data", "delivery_date")
-    return start_batches(needed, target, measure, interval)
+        staged = parse_staging_fields(delivered_events(batch))
+        tallies.append(load_health.order_tallies(staged, ["delivery_date"]), name)
+
+        arrived = tallies.read_batch(name).select(day)
+        dates = partition_values(arrived, day)
+        days = delivery_days(arrived.union(_recorded_days(store)))
+        due = days.where(day.isin(dates)).union(store.unrecorded(days.where(~day.isin(dates))))
+        store.revise(load_health.daily_metrics(tallies.read(dates), due))
+
+    histories = [store.metrics, store.alerts]
+    return start_batches(deliveries, target, measure, interval, rewrites=histories)
 
 
 def record_missed_deliveries(store: MonitoringStore, through: date) -> None:

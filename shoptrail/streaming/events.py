@@ -10,13 +10,14 @@ from shoptrail.operators.duplicates import first_arrivals
 from shoptrail.operators.enrichment import enrich_events
 from shoptrail.operators.row_checks import without_empty_text
 from shoptrail.session import materialize
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.growing_table import GrowingTable
+from shoptrail.sources.stored_table import BUCKETS, bucket_of, partition_values
 from shoptrail.streaming.runner import start_batches
 
 
-def event_table(spark: SparkSession, target: str) -> StoredTable:
+def event_table(spark: SparkSession, target: str) -> GrowingTable:
     """The events that the job at ``target`` has passed on."""
-    return StoredTable(spark, f"{target}/events")
+    return GrowingTable(spark, f"{target}/events")
 
 
 def start_enrichment(raw: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
@@ -30,22 +31,28 @@ def start_enrichment(raw: DataFrame, target: str, interval: str | None = None) -
 
 
 def start_dropping_repeats(
-    events: DataFrame, target: str, interval: str | None = None
+    events: DataFrame, target: str, interval: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Append the first arrival of each event id, and all rows without one, to ``event_table``.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch and hold every id in its state
-    forever. Here the table's own id column is the memory. It is narrowed to the batch's ids
-    before anything else, so with a batch small enough to broadcast it is scanned, not shuffled.
+    forever. Here the ids alone are kept in a table of hash ``buckets``, a number that must stay the
+    same for a target. A batch reads only the buckets of its own ids and rewrites none.
     """
 
     def append_new(batch: DataFrame, name: str) -> None:
         table = event_table(batch.sparkSession, target)
-        new = first_arrivals(batch)
-        if table.exists():
-            ids = materialize(new.select("event_id"))
-            seen = table.read().select("event_id").join(ids, "event_id", "left_semi")
-            new = new.join(seen, "event_id", "left_anti")
+        if table.has_taken(name):
+            return
+        memory = GrowingTable(batch.sparkSession, f"{target}/event_ids", partition_by="bucket")
+        ids = batch.select("event_id", bucket_of(["event_id"], buckets).alias("bucket"))
+        ids = ids.dropna().distinct()
+        if memory.exists():
+            ids = materialize(ids)
+            known = memory.read(partition_values(ids, "bucket")).select("event_id")
+            ids = ids.join(known.join(ids, "event_id", "left_semi"), "event_id", "left_anti")
+        memory.append(ids, name)
+        new = first_arrivals(batch).join(memory.read_batch(name), "event_id", "left_semi")
         table.append(batch.where(F.col("event_id").isNull()).unionByName(new), name)
 
     return start_batches(without_empty_text(events), target, append_new, interval)

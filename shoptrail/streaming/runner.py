@@ -8,13 +8,14 @@ keep it running. No job has a watermark by default, so a row counts however late
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptrail.session import configure
+from shoptrail.session import configure, scratch_scope
+from shoptrail.sources.stored_table import StoredTable
 
 
 def arriving_files(
@@ -38,17 +39,28 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
     output_mode: str = "append",
+    rewrites: Sequence[StoredTable] = (),
 ) -> StreamingQuery:
     """Call ``handle`` with the rows and the name of every micro-batch.
 
     After a failure Spark repeats a batch under the same name, and stored tables skip a name they
     have taken. Together that makes each batch count exactly once.
+
+    A batch's intermediate data goes when the batch ends. The folders that it supersedes in the
+    tables that the job ``rewrites`` stay for their readers until the next batch begins.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        for table in rewrites:
+            table.reclaim()
+        with scratch_scope(rows.sparkSession):
+            handle(rows, f"batch-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
+        .foreachBatch(run_batch)
         .start()
     )

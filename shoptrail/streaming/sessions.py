@@ -2,38 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.timestamps import duration
 from shoptrail.operators.enrichment import enrich_events
+from shoptrail.operators.increments import days_reached
 from shoptrail.operators.sessions import GAP_MINUTES, merge_sessions, roll_up_sessions
 from shoptrail.operators.skew import join_null_safe
 from shoptrail.session import materialize
-from shoptrail.sources.stored_table import DELETED, StoredTable
+from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.streaming.runner import start_batches
 
 KEY = ("client_id", "session_start")
 FIGURES = ("session_end", "events_count", "channel", "device", "session_duration_seconds")
 
+# Longer sessions are rare and could reach into any day, so they have a partition of their own.
+USUAL_LENGTH = timedelta(hours=6)
+
 
-def session_table(spark: SparkSession, target: str) -> StoredTable:
-    """The current sessions, keyed by visitor and start."""
-    return StoredTable(spark, f"{target}/sessions", KEY)
+def session_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The current sessions, keyed by visitor and start, and partitioned by the day they start."""
+    is_usual = F.col("session_duration_seconds") < USUAL_LENGTH.total_seconds()
+    day = F.when(is_usual, F.to_date("session_start"))
+    return KeyedTable(spark, f"{target}/sessions", KEY, day)
 
 
-def _changes(stored: DataFrame, pieces: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that ``pieces`` create or extend, and deletions of the ones they swallow."""
+def _within_reach(table: KeyedTable, pieces: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions of the pieces' visitors, from the days on which the two could meet."""
+    pause = timedelta(minutes=gap_minutes + 1)
+    earliest = F.col("session_start") - duration(pause + USUAL_LENGTH)
+    days = days_reached(pieces, earliest, F.col("session_end") + duration(pause))
     visitors = pieces.select("client_id").distinct()
-    stored = join_null_safe(stored, visitors, ["client_id"], "left_semi")
-    merged = merge_sessions(stored.unionByName(pieces), gap_minutes).select(*KEY, *FIGURES)
-    # A session can only change by gaining events.
-    size, size_before = F.col("events_count"), F.col("size_before")
-    return (
-        join_null_safe(merged, stored.select(*KEY, size.alias("size_before")), KEY, "full")
-        .where(~size.eqNullSafe(size_before))
-        .select(*KEY, *FIGURES, size.isNull().alias(DELETED))
-    )
+    return join_null_safe(table.read([*days, None]), visitors, ["client_id"], "left_semi")
 
 
 def start_sessions(
@@ -43,16 +47,19 @@ def start_sessions(
 
     Spark's ``session_window`` must either drop late rows or rewrite every session in every batch.
     Here a batch is sessionized by itself and merged into its visitors' stored sessions instead,
-    which needs none of the earlier events.
+    which needs none of the earlier events and only the days near its own.
     """
+    table = session_table(raw.sparkSession, target)
 
     def merge(batch: DataFrame, name: str) -> None:
-        table = session_table(batch.sparkSession, target)
         pieces = roll_up_sessions(batch.dropna(subset=["event_ts"]), gap_minutes=gap_minutes)
-        pieces = pieces.select(*KEY, *FIGURES)
+        pieces, stored = pieces.select(*KEY, *FIGURES), None
         if table.exists():
-            pieces = _changes(table.read(), materialize(pieces), gap_minutes)
-        table.upsert(pieces, name)
+            pieces = materialize(pieces)
+            stored = materialize(_within_reach(table, pieces, gap_minutes))
+            pieces = merge_sessions(stored.unionByName(pieces), gap_minutes).select(*KEY, *FIGURES)
+        table.upsert(pieces, name, superseded=stored)
 
     needed = ("row_id", "client_id", "event_ts", "channel", "device_category")
-    return start_batches(enrich_events(raw).select(*needed), target, merge, interval)
+    events = enrich_events(raw).select(*needed)
+    return start_batches(events, target, merge, interval, rewrites=[table])

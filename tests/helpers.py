@@ -72,13 +72,13 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 @contextmanager
 def stopped_before_commit(table_folder: str) -> Iterator[None]:
     """Expect a job to die after it wrote a table's rows and before it made them visible."""
-    publish = filesystem.publish_text
+    publish = filesystem.publish
 
-    def die(spark: SparkSession, path: str, text: str) -> None:
-        if f"/{table_folder}/versions/" in path:
+    def die(spark: SparkSession, draft: str, path: str) -> None:
+        if f"/{table_folder}/versions/" in path or f"/{table_folder}/batch=" in path:
             raise OSError("simulated stop")
-        publish(spark, path, text)
+        publish(spark, draft, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(filesystem, "publish_text", die)
+        patch.setattr(filesystem, "publish", die)
         yield

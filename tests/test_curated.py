@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.operators import increments
 from shoptrail.plans import curated, views
 from shoptrail.plans.refresh import ACTION, IncrementalModel
 from shoptrail.queries.defaults import AS_OF
@@ -63,6 +67,24 @@ def test_late_events_join_renumber_and_recredit(spark, tmp_path):
     ]
 
 
+def test_a_small_load_reads_and_rewrites_only_its_own_days(spark, tmp_path, capsys):
+    days = ["2025-01-01", "2025-02-01", "2025-03-01"]
+    rows = [*(purchase(day, order=day) for day in days), purchase("2025-01-31", order=days[1])]
+    raw, model = table(spark, "raw_events", rows), IncrementalModel(spark, tmp_path)
+    model.refresh_attribution(raw.where("row_id < 3"), "first")
+    untouched = [set(t.read(days[::2]).inputFiles()) for t in (model.transactions, model.attribution)]
+    credited = model.refresh_attribution(raw.where("row_id = 3"), "earlier line")
+    assert values(credited, "revenue", by="transaction_time") == [10, 20, 10]
+    for stored, files in zip((model.transactions, model.attribution), untouched):
+        assert len(files) == 2 and files < set(stored.read().inputFiles())
+
+    history, arrived = model.events.read(), model.events.read_batch("earlier line")
+    recredited = increments.recredit(model.transactions.read(), F.lit(False), history, arrived)
+    recredited.explain("formatted")
+    scans = re.findall(r"Location: .*/events\]\n(.*)", capsys.readouterr().out)
+    assert scans and all(re.match(r"PartitionFilters: \[event_date.*2025-01-24", s) for s in scans)
+
+
 def test_loads_with_stops_and_replays_equal_a_full_build(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "raw_events")
     loads = {f"load {n}": raw.where(f"pmod(row_id, 3) = {n}") for n in range(3)}

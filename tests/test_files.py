@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -98,16 +99,16 @@ def test_json_lines_equal_parsing_each_line(spark, request, tables):
     assert Counter((name, *map(as_value, texts), bad) for name, *texts, bad in rows) == expected
 
 
-def test_json_members_can_be_discovered(spark, tmp_path):
-    lines = ['{"a.b": 1, "ts": "x", "it\'s \\"?\\"": 2}', '{"ts": null, "n": {"k": [true]}}']
-    folder = write_files(tmp_path, {"a.jsonl": "\n".join([*lines, "junk"])})
+def test_any_number_of_json_members_can_be_read(spark, tmp_path):
+    many = {f"key{n}": str(n) for n in range(1001)}
+    lines = ['{"a.b": 1, "ts": null, "it\'s \\"?\\"": {"k": [true]}}', json.dumps(many), "junk"]
+    folder = write_files(tmp_path, {"a.jsonl": "\n".join(lines)})
     events = jsonl_files.read_events_jsonl(spark, folder, fields=None)
-    assert events.columns == ["file_name", "a.b", 'it\'s "?"', "n", "ts", "is_malformed"]
-    assert set(values(events.drop("file_name"), "*")) == {
-        ("1", "2", None, "x", False),
-        (None, None, '{"k":[true]}', None, False),
-        (None, None, None, None, True),
-    }
+    assert [members and dict(members) for members in values(events, "members")] == [
+        {"a.b": "1", "ts": None, 'it\'s "?"': '{"k":[true]}'},
+        many,
+        None,
+    ]
 
 
 @pytest.fixture
@@ -124,28 +125,47 @@ def test_exports_read_back_unchanged(awkward_texts, tmp_path):
     assert_same_table(csv_exports.write_export(original, tmp_path / "out"), original)
 
 
-def test_large_exports_are_split_though_records_span_lines(spark, awkward_texts, tmp_path, caplog):
+def test_exports_are_split_though_records_span_lines(spark, awkward_texts, tmp_path):
     csv_exports.write_export(awkward_texts.coalesce(2), tmp_path / "out")
     with settings(spark, SMALL_SPLITS):
-        export = csv_exports.read_export(spark, tmp_path / "out", split=True)
+        export, rejected_lines = csv_exports.read_export(spark, tmp_path / "out")
     assert values(export, *awkward_texts.columns, by="row_id") == values(awkward_texts, "*")
-    assert "irregular" not in caplog.text
-
-
-@pytest.mark.parametrize("strays", [1, 2])
-def test_a_large_export_with_stray_quotes_is_read_in_one_piece(spark, tmp_path, caplog, strays):
-    folder = write_files(tmp_path, {"a.csv": "a,b\n" + '5" screen,x\n' * strays + '"y\nz",w\n'})
-    export = csv_exports.read_export(spark, folder, split=True)
-    assert values(export, "a", by="row_id") == ['5" screen'] * strays + ["y\nz"]
-    assert "irregular" in caplog.text
+    assert rejected_lines == 0
+    assert_same_table(csv_exports.read_export(spark, tmp_path / "out").rows, export)
+
+
+def read_in_order(lines: list[str]) -> tuple[list[tuple], int]:
+    """Take a record of two fields wherever one starts, and otherwise reject just that line."""
+    field = r'("(?:[^"]|"")*"|[^",\n]*)'
+    rows, rejected, first = [], 0, 0
+    while first < len(lines):
+        ends = range(first + 1, len(lines) + 1)
+        end = next((end for end in ends if "".join(lines[first:end]).count('"') % 2 == 0), first)
+        if record := re.fullmatch(f"{field},{field}", "\n".join(lines[first:end])):
+            texts = (f[1:-1].replace('""', '"') if '"' in f else f for f in record.groups())
+            rows.append((first + 1, *(text or None for text in texts)))
+            first = end
+        else:
+            rejected += bool(lines[first])
+            first += 1
+    return rows, rejected
+
+
+def test_broken_lines_are_rejected_as_by_a_reader_that_goes_in_order(spark, tmp_path):
+    random = Random(5)
+    pieces = ['"', '"', ",", "x", '""', 'x,"', '",x', '","']
+    lines = ["x,y", *("".join(random.choices(pieces, k=random.randint(0, 2))) for _ in range(3000))]
+    folder = write_files(tmp_path, {"a.csv": "\n".join(["a,b", *lines])})
+    with settings(spark, SMALL_SPLITS):
+        export, rejected_lines = csv_exports.read_export(spark, folder)
+    assert (values(export, "*", by="row_id"), rejected_lines) == read_in_order(lines)
 
 
-@pytest.mark.parametrize("split", [True, None])
-def test_spreadsheet_exports_are_numbered_in_input_order(spark, tmp_path, split):
+def test_spreadsheet_exports_are_numbered_in_input_order(spark, tmp_path):
     header = "\ufeffa.b,c\r\n"
     contents = {"1.csv": header + "NA,x\r\n", "2.csv": header + '"y",null\r\nlast,row\r\n'}
-    options = {"null_tokens": ["NA", "null"], "split": split}
-    export, _ = audit.load_export(spark, write_files(tmp_path, contents), **options)
+    folder = write_files(tmp_path, contents)
+    export, _ = audit.load_export(spark, folder, null_tokens=["NA", "null"])
     assert export.columns == ["row_id", "a.b", "c"]
     assert values(export, "*", by="row_id") == [(1, None, "x"), (2, "y", None), (3, "last", "row")]
 

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import session
-from shoptrail.sources import filesystem, stored_table
-from shoptrail.sources.stored_table import DELETED, StoredTable
+from shoptrail.sources import filesystem
+from shoptrail.sources.growing_table import GrowingTable
+from shoptrail.sources.keyed_table import KeyedTable
+from shoptrail.sources.stored_table import StoredTable
 from tests.helpers import stopped_before_commit, values
 
 
@@ -17,15 +19,28 @@ def rows(spark):
     return lambda *pairs: spark.createDataFrame(pairs, "key string, n int").coalesce(1)
 
 
-def content(table: StoredTable) -> list:
+def content(table: StoredTable | GrowingTable) -> list:
     return values(table.read(), "key", "n", by=["key", "n"])
 
 
 def test_a_batch_is_taken_once(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path)
-    for batch, n in [("first", 1), ("second", 2), ("first", 3)]:
-        table.append(rows(("a", n)), batch)
-    assert content(table) == [("a", 1), ("a", 2)]
+    growing, swapped = GrowingTable(spark, tmp_path / "grows"), StoredTable(spark, tmp_path / "b")
+    with stopped_before_commit("grows"):
+        growing.append(rows(("a", 0)), "first/1")
+    for batch, n in [("first/1", 1), ("second", 2), ("first/1", 3), ("second", 4)]:
+        growing.append(rows(("a", n)), batch)
+        swapped.replace(rows(("a", n)), batch)
+    assert content(growing) == [("a", 1), ("a", 2)] and content(swapped) == [("a", 2)]
+    assert growing.batches() == ["first/1", "second"]
+    assert values(spark.read.parquet(growing.path), "n", by="n") == [1, 2]
+
+
+def test_version_files_do_not_grow_with_the_batches(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, partition_by="key")
+    for n in range(9):
+        table.replace_partitions(rows(("a", n)), batch=f"batch-{n}")
+        assert content(table) == [("a", n)]
+    assert len({file.stat().st_size for file in (tmp_path / "versions").glob("*.json")}) == 1
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
@@ -34,7 +49,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     with stopped_before_commit("table"):
         table.replace(rows(("b", 2)), "next")
     before = table.read()
-    assert content(table) == [("a", 1)] and table.batches() == []
+    assert content(table) == [("a", 1)] and not table.has_taken("next")
 
     table.replace(before.withColumn("n", F.col("n") + 1), "next")
     assert content(table) == [("a", 2)] and values(before, "n") == [1]
@@ -53,18 +68,24 @@ def test_rows_that_fail_verification_are_not_published(spark, tmp_path, rows):
     assert content(table) == [("a", 1)]
 
 
-@pytest.mark.parametrize("fold_after", [2, 32])
-def test_upserts_by_nullable_key(spark, tmp_path, rows, monkeypatch, fold_after):
-    monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", fold_after)
-    table = StoredTable(spark, tmp_path, key=["key"])
-    for changes in (
-        rows((None, 1), ("", 1), ("a", 1), ("b", 1)),
-        rows((None, 2), ("a", None), ("b", None)),
-        rows(("a", 3), ("c", 3)),
-        rows(("c", 4)),
-    ):
-        table.upsert(changes.withColumn(DELETED, F.isnull("n")))
-    assert content(StoredTable(spark, tmp_path)) == [(None, 2), ("", 1), ("a", 3), ("c", 4)]
+def test_upserts_by_nullable_key_rewrite_only_their_partitions(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path, ["key"], F.expr("n div 10"))
+    table.upsert(rows((None, 1), ("", 1), ("moves", None), ("goes", 21), ("far", 91)))
+    far_files = table.read([9]).inputFiles()
+    superseded = rows(("moves", None), ("goes", 21))
+    table.upsert(rows((None, 2), ("moves", 31), ("new", 3)), superseded=superseded)
+    assert content(table) == [(None, 2), ("", 1), ("far", 91), ("moves", 31), ("new", 3)]
+    assert table.read([9]).inputFiles() == far_files
+
+
+def test_only_a_tables_own_writes_are_reclaimed(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path, partition_by="key").replace(rows(("a", 1)))
+    table = StoredTable(spark, tmp_path, partition_by="key")
+    table.replace(rows(("a", 2), ("b", 2)))
+    table.replace_partitions(rows(("b", 3)))
+    table.reclaim()
+    assert content(table) == [("a", 2), ("b", 3)]
+    assert values(table.read_unused(), "*") == [("a", 1)]
 
 
 def test_partitions_are_replaced_and_dropped_whole(spark, tmp_path, rows):
@@ -81,14 +102,14 @@ def test_partitions_are_replaced_and_dropped_whole(spark, tmp_path, rows):
 
 
 def test_misuse_is_reported(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path)
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    with pytest.raises(ValueError, match="key"):
-        table.upsert(rows(("a", 1)))
-    table.append(rows(("a", 1)))
-    with pytest.raises(ValueError, match="columns"):
-        table.append(rows(("a", 1)).withColumn("n", F.lit("text")))
+    stored = StoredTable(spark, tmp_path / "stored", partition_by="key")
+    growing = GrowingTable(spark, tmp_path / "growing")
+    for table, write in ((stored, stored.replace_partitions), (growing, growing.append)):
+        with pytest.raises(FileNotFoundError):
+            table.read()
+        write(rows(("a", 1)), batch="first")
+        with pytest.raises(ValueError, match="columns"):
+            write(rows(("a", 1)).withColumn("n", F.lit("text")), batch="second")
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
