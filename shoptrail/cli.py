@@ -24,7 +24,16 @@ from shoptrail.operators.completeness import THRESHOLD_PCT
 from shoptrail.operators.load_health import LOAD_FIGURES
 from shoptrail.operators.row_checks import TIME_FIELD
 from shoptrail.operators.sessions import GAP_MINUTES
-from shoptrail.plans import audit, cleaning, curated, imports, monitoring, retention
+from shoptrail.plans import (
+    audit,
+    cleaning,
+    curated,
+    imports,
+    issue_exports,
+    monitoring,
+    retention,
+    visitors,
+)
 from shoptrail.plans.monitoring import MonitoringStore
 from shoptrail.plans.refresh import IncrementalModel
 from shoptrail.plans.revenue_report import revenue_report
@@ -74,6 +83,7 @@ OPTIONS = {
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--format": {"choices": audit.FORMATS, "default": "csv"},
     "--time-field": {"default": TIME_FIELD},
+    "--time-column": {"help": "default: timestamp_str, or else timestamp"},
     "--sample-size": {"type": int, "default": audit_report.SAMPLE_SIZE},
     "--full-output": {"action": "store_true", "help": "also write every failing row"},
     "--null-tokens": {"nargs": "+", "default": (), "help": "CSV texts that mean null, such as NA"},
@@ -96,6 +106,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
+def _read_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    export = audit.load_export(spark, args.source, args.format, args.time_field, args.null_tokens)
+    print("Rejected lines:", export.rejected_lines)
+    return export.rows
+
+
 def _show(rows: DataFrame, alarming: str | None = None) -> bool:
     """Print the first rows, and tell whether any row at all meets the ``alarming`` condition."""
     rows.show(SHOWN_ROWS, truncate=False, vertical=len(rows.columns) > WIDEST_TABLE)
@@ -131,11 +147,19 @@ def _audit_each(spark: SparkSession, args: Namespace) -> bool:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Split an export into clean rows and a quarantine."""
-    events, _ = audit.load_export(spark, args.source, args.format, null_tokens=args.null_tokens)
+    events = _read_export(spark, args)
     written = cleaning.write_cleaned_events(events, args.target, args.time_field)
     _show(written.quarantine.groupBy("outcome").count())
 
 
+def _issues(spark: SparkSession, args: Namespace) -> None:
+    """Write the failing rows of each audit check apart, in full and as a sample."""
+    events = _read_export(spark, args)
+    settings = (args.time_field, args.sample_size)
+    written = issue_exports.write_issues_by_check(events, args.target, *settings)
+    _show(written.full.groupBy("check_name").count())
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Import the tracker's CSV files and build the curated tables from them."""
     load, _ = imports.import_and_transform(spark, args.source, args.target)
@@ -149,6 +173,12 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
     _show(curated.build_curated_tables(raw, args.target, args.gap_minutes, args.lookback_days))
 
 
+def _visitors(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the table of visitor profiles from a staging table, which needs no row key."""
+    staging, settings = _read(spark, args.source), (args.gap_minutes, args.lookback_days)
+    _show(visitors.build_visitor_profiles(staging, args.time_column, args.target, *settings))
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of raw events into stored sessions, transactions and attribution."""
     model = IncrementalModel(spark, args.target, args.gap_minutes, args.lookback_days)
@@ -225,8 +255,10 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool | None], str]
     "audit": (_audit, f"{_EXPORT} --sample-size --full-output"),
     "audit-each": (_audit_each, "source target --time-field --sample-size"),
     "clean": (_clean, _EXPORT),
+    "issues": (_issues, f"{_EXPORT} --sample-size"),
     "import": (_import, "source target --gap-minutes --lookback-days"),
     "curate": (_curate, "source target --gap-minutes --lookback-days"),
+    "visitors": (_visitors, "source target --time-column --gap-minutes --lookback-days"),
     "refresh": (_refresh, "source target load_id --gap-minutes --lookback-days"),
     "report": (_report, "source --as-of --threshold-pct"),
     "alert": (_alert, "source --as-of --threshold-pct --lookback-hours"),

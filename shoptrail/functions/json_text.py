@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import contains_any
 
+# The whole numbers that the parser would respell: minus zero, and those too long for a decimal.
+_FRAGILE_INTEGER = r"(?:-0|-?[1-9]\d{38,}+)(?=\s*[,}])"
+_UP_TO_FRAGILE_MEMBER = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*{_FRAGILE_INTEGER}))*+:\s*)({_FRAGILE_INTEGER})'
+)
+
+
+def _with_fragile_integers_quoted(text: Column) -> Column:
+    """The text with such members written as strings, which read back digit for digit."""
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_MEMBER, '$1"$2"')
+    return F.when(text.rlike(rf":\s*{_FRAGILE_INTEGER}"), quoted).otherwise(text)
+
 
 def _parse_sealed(text: Column) -> Column:
     seal = F.xxhash64(text).cast("string")
@@ -54,7 +66,7 @@ def with_members(rows: DataFrame, name: str, text: Column, keys: Sequence[str])
     Most events carry none of the keys, so text is parsed only if it spells one out or holds an
     escape that could. Each step is a column of its own so that Spark evaluates it only once.
     """
-    candidate = F.when(contains_any(text, [*keys, "\\u"]), text)
+    candidate = F.when(contains_any(text, [*keys, "\\u"]), _with_fragile_integers_quoted(text))
     document = F.col("_document")
     texts = {key: f"_member_{index}" for index, key in enumerate(keys)}
 

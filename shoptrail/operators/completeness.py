@@ -64,7 +64,7 @@ def _total_revenue() -> Column:
     return F.sum(F.coalesce("revenue", F.lit(0.0))).alias("total_revenue")
 
 
-def _grade(levels: Sequence[tuple[int, str]], otherwise: str) -> Column:
+def _grade(levels: Sequence[tuple[int, str | Column]], otherwise: str) -> Column:
     """The label of the first level that the completeness reaches."""
     pct = F.col("revenue_completeness_pct")
     return F.coalesce(*(F.when(pct >= level, label) for level, label in levels), F.lit(otherwise))
@@ -215,6 +215,35 @@ def completeness_by_dimension(transactions: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_local_time(transactions: DataFrame) -> DataFrame:
+    """Completeness and revenue by the date, hour and weekday of each transaction's ``local_time``.
+
+    ``shifted_transactions`` counts those that fall elsewhere in UTC. Days get no ``WARNING``.
+    """
+    local, utc = F.col("local_time"), F.col("transaction_time")
+    layouts = {"DATE": "yyyy-MM-dd", "HOUR_OF_DAY": "H", "DAY_OF_WEEK": "EEEE"}
+    readings = {
+        name: F.array(F.date_format(local, layout), F.date_format(utc, layout))
+        for name, layout in layouts.items()
+    }
+    as_local, as_utc_time = F.col("readings")[0], F.col("readings")[1]
+    nearly = F.when(F.col("dimension_type") == "DATE", "ACCEPTABLE").otherwise("WARNING")
+    status = _grade([(STRICT_PCT, "ACCEPTABLE"), (THRESHOLD_PCT, nearly)], "BELOW_THRESHOLD")
+    return (
+        transactions.select(stacked(readings, "dimension_type", "readings"), "revenue")
+        .groupBy("dimension_type", as_local.alias("dimension_value"))
+        .agg(*_counts(), _total_revenue(), F.count_if(as_local != as_utc_time).alias("shifted"))
+        .select(
+            "dimension_type",
+            "dimension_value",
+            *COUNT_COLUMNS,
+            status.alias("dimension_status"),
+            "total_revenue",
+            F.col("shifted").alias("shifted_transactions"),
+        )
+    )
+
+
 def completeness_by_client(transactions: DataFrame, as_of: datetime) -> DataFrame:
     """The buyers who have a transaction without revenue, with their totals, status and recency."""
     by_share = _grade(

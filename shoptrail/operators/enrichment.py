@@ -11,6 +11,7 @@ from shoptrail.functions import traffic
 from shoptrail.functions.amounts import parse_number
 from shoptrail.functions.event_names import is_purchase
 from shoptrail.functions.json_text import with_members
+from shoptrail.functions.text import literal_column
 from shoptrail.functions.timestamps import parse_instant
 
 PAYLOAD_COLUMNS = ("transaction_id", "revenue", "product_id")
@@ -27,9 +28,13 @@ ENRICHED_COLUMNS = (
 )
 
 
-def with_event_ts(raw: DataFrame) -> DataFrame:
-    """Add ``event_ts``, the instant of ``timestamp_str``, or null where that is unreadable."""
-    return raw.withColumn("event_ts", parse_instant(F.col("timestamp_str")))
+def with_event_ts(raw: DataFrame, time_column: str | None = None) -> DataFrame:
+    """Add ``event_ts``, the instant of the time text, or null where that is unreadable.
+
+    Unless named, the column is ``timestamp_str`` or, as in the tracker's files, ``timestamp``.
+    """
+    usual = "timestamp_str" if "timestamp_str" in raw.columns else "timestamp"
+    return raw.withColumn("event_ts", parse_instant(literal_column(time_column or usual)))
 
 
 def extract_payload(raw: DataFrame) -> DataFrame:
@@ -74,12 +79,14 @@ def classify_device(raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def enrich_events(
+    raw: DataFrame, keep: Sequence[str] = (), time_column: str | None = None
+) -> DataFrame:
     """The typed events that sessions, transactions and attribution read, one per raw row.
 
     ``row_id`` is passed through if the input has it, and so are the columns in ``keep``.
     Works on streams too. Spark skips the parsing of any column that a consumer does not use.
     """
-    enriched = classify_device(classify_channel(extract_payload(with_event_ts(raw))))
+    enriched = classify_device(classify_channel(extract_payload(with_event_ts(raw, time_column))))
     identity = ["row_id"] if "row_id" in raw.columns else []
     return enriched.select(*identity, *ENRICHED_COLUMNS, *keep)

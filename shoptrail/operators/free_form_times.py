@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.timestamps import SECONDS_PER_DAY, parse_instant, seconds_between
 from shoptrail.operators.row_checks import TIME_FIELD, field
-from shoptrail.operators.skew import Measure, row_block, with_running
+from shoptrail.operators.skew import Measure, row_block, with_group_totals, with_running
+from shoptrail.session import materialize
 
 NEIGHBOUR_BITS = 6
 
 LEADING_WEEKDAY = r"(?i)\A *(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*"
 
-# What may follow a date: its shape, and Spark's patterns for 24-hour and 12-hour clocks.
-ANY_CLOCK = r"(?:[ T]\d\d?:\d\d.*)?"
-CLOCKS = ("[[ ]['T']H:mm[:ss[.SSSSSS]][[ ]XXX][[ ]XX][ z]]", " h:mm[:ss] a")
+# What may follow a date: hour, minute, seconds up to microseconds, half of the day and zone.
+CLOCK = (
+    r"[ T](\d\d?):(\d\d)(?::([0-5]\d(?:\.\d{1,6}|(?!\d)))\d*)?"
+    r" ?([AP]M)? ?([A-Z]{1,4}|[+-]\d\d:?\d\d)?\z"
+)
 
 
 class Layout(NamedTuple):
@@ -34,26 +37,46 @@ LAYOUTS = (
     Layout("day_first", r"\d\d?[/.-]\d\d?[/.-]\d{4}", ("d/M/yyyy", "d.M.yyyy", "d-M-yyyy")),
     Layout("month_first", r"\d\d?[/-]\d\d?[/-]\d{4}", ("M/d/yyyy", "M-d-yyyy")),
     Layout("year_first", r"\d{4}[/.-]\d\d?[/.-]\d\d?", ("yyyy/M/d", "yyyy.M.d", "yyyy-M-d")),
-    Layout("month_name", r"\d\d? [A-Za-z]+ \d{4}", ("d MMM yyyy", "d MMMM yyyy")),
-    Layout("month_name", r"[A-Za-z]+ \d\d? \d{4}", ("MMM d yyyy", "MMMM d yyyy")),
+    Layout("month_name", r"\d\d?[ -][A-Z]+[ -]\d{4}", ("d MMM yyyy", "d MMMM yyyy", "d-MMM-yyyy")),
+    Layout("month_name", r"[A-Z]+ \d\d? \d{4}", ("MMM d yyyy", "MMMM d yyyy")),
+    Layout("compact", r"\d{8}", ("yyyyMMdd",)),
 )
 
 # Digits of a present-day Unix time in each unit, and the microseconds in that unit.
 EPOCH_UNITS = {"epoch_seconds": (10, 10**6), "epoch_millis": (13, 10**3), "epoch_micros": (16, 1)}
 
 
-def _readings(text: Column, neighbour: Column) -> Column:
-    """An array with the ``time`` and ``layout`` of every way in which the text can be read."""
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """Add the ``tidy`` form of each ``text``, its ``date`` text and its UTC ``clock`` on 1970-01-01."""
+    plain = F.regexp_replace(F.regexp_replace("text", LEADING_WEEKDAY, ""), r"[,\s]+", " ")
+    hour, minute, seconds, half, zone = (
+        F.nullif(F.regexp_extract("tidy", CLOCK, group), F.lit("")) for group in range(1, 6)
+    )
+    hour, minute = (F.coalesce(part.cast("int"), F.lit(0)) for part in (hour, minute))
+    afternoon = F.when(half == "PM", 12).otherwise(0)
+    hour = F.when(half.isNull(), hour).when(hour.between(1, 12), hour % 12 + afternoon)
+    seconds, zone = F.coalesce(seconds.cast("decimal(8,6)"), F.lit(0)), F.coalesce(zone, F.lit("Z"))
+    clock = F.try_make_timestamp(*map(F.lit, (1970, 1, 1)), hour, minute, seconds, zone)
+    tidied = rows.withColumn("tidy", computed_once(F.upper(F.trim(plain))))
+    return tidied.withColumns({"date": F.regexp_replace("tidy", CLOCK, ""), "clock": clock})
+
+
+def _readings(neighbour: Column) -> Column:
+    """The ``time`` and ``layout`` of every way in which a row of ``_with_parts`` can be read."""
+    text, date = F.col("tidy"), F.col("date")
 
-    def parsed(*patterns: str) -> Column:
+    def parsed(*patterns: str, text: Column = text) -> Column:
         return F.coalesce(*(F.try_to_timestamp(text, F.lit(pattern)) for pattern in patterns))
 
-    def reading(layout: str, shape: str, time: Column) -> Column:
+    def reading(layout: str, shape: str, time: Column, text: Column = text) -> Column:
         fitting = F.when(text.rlike(rf"\A{shape}\z"), time)
         return F.struct(fitting.alias("time"), F.lit(layout).alias("layout"))
 
+    def at_clock(midnight: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(midnight) + F.unix_micros("clock"))
+
     dated = (
-        reading(name, shape + ANY_CLOCK, parsed(*map("".join, product(dates, CLOCKS))))
+        reading(name, shape, at_clock(parsed(*dates, text=date)), date)
         for name, shape, dates in LAYOUTS
     )
     epochs = (
@@ -66,7 +89,7 @@ def _readings(text: Column, neighbour: Column) -> Column:
     tried = F.array(
         *dated,
         *epochs,
-        reading("compact", r"\d{8}(?:T?\d{6}Z?)?", parsed("yyyyMMdd[['T']HHmmss[X]]")),
+        reading("compact", r"\d{8}T?\d{6}Z?", parsed("yyyyMMdd[['T']HHmmss[X]]")),
         reading("clock_only", r"\d\d?:\d\d(?::\d\d)?", on_nearest_day),
         reading("year_only", r"(?:19|20)\d\d", parsed("yyyy")),
     )
@@ -110,7 +133,6 @@ def guess_free_form_timestamps(events: DataFrame, time_field: str = TIME_FIELD)
     unreadable = _with_neighbour_time(
         events.select("row_id", text.alias("text"), parse_instant(text).alias("time"))
     )
-    tidy = F.trim(F.regexp_replace(F.regexp_replace("text", LEADING_WEEKDAY, ""), r"[,\s]+", " "))
 
     def rated(reading: Column, preference: Column) -> Column:
         distance = F.abs(seconds_between(neighbour, reading["time"]))
@@ -120,8 +142,8 @@ def guess_free_form_timestamps(events: DataFrame, time_field: str = TIME_FIELD)
     is_partial = best["layout"].isin("clock_only", "year_only")
     has_rivals = F.array_size(F.array_distinct(readings["time"])) > 1
     return (
-        unreadable.withColumn("tidy", tidy)
-        .withColumn("readings", _readings(F.col("tidy"), neighbour))
+        _with_parts(unreadable)
+        .withColumn("readings", _readings(neighbour))
         .select(
             "row_id",
             F.col("text").alias(time_field),
@@ -130,3 +152,31 @@ def guess_free_form_timestamps(events: DataFrame, time_field: str = TIME_FIELD)
             F.coalesce(has_rivals | is_partial, F.lit(False)).alias("is_ambiguous"),
         )
     )
+
+
+def read_times_by_sender(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
+    """Each event's ``parsed_ts`` and its ``layout``, where every ``sender`` has habits of its own.
+
+    Whether 02/03/2025 is in February or March follows from the majority of that sender's dates
+    that can be read only one way. Where there is no majority the day comes first, and the time
+    ``is_ambiguous``. A clock or a year alone names no instant and is ``unrecognized``, like junk.
+    """
+    text, readings, lead = field(events, time_field), F.col("readings"), F.col("month_first_lead")
+    standard = F.struct(F.col("time"), F.lit("standard").alias("layout"))
+    whole = F.filter(_readings(F.lit(None)), lambda reading: reading["layout"] != "year_only")
+    rows = events.select("row_id", "sender", text.alias("text"), parse_instant(text).alias("time"))
+    found = F.when(F.col("time").isNull(), whole).otherwise(F.array(standard)).alias("readings")
+    read = materialize(_with_parts(rows).select("row_id", "sender", found))
+
+    layouts = readings["layout"]
+    vote = F.when(layouts == F.lit(["month_first"]), 1).when(layouts == F.lit(["day_first"]), -1)
+    voted = with_group_totals(read, ["sender"], {"month_first_lead": Measure(F.sum, vote)})
+    chosen = F.try_element_at(readings, F.when(lead > 0, -1).otherwise(1))
+    has_rivals = F.array_size(F.array_distinct(readings["time"])) > 1
+    return voted.select(
+        "row_id",
+        "sender",
+        chosen["time"].alias("parsed_ts"),
+        F.coalesce(chosen["layout"], F.lit("unrecognized")).alias("layout"),
+        (has_rivals & (F.coalesce(lead, F.lit(0)) == 0)).alias("is_ambiguous"),
+    )

@@ -45,9 +45,13 @@ def infer_missing_users(events: DataFrame) -> DataFrame:
         "identity_id", F.col("id_value").alias("inferred_user_id")
     )
     devices = ids.where(~is_account).withColumnRenamed("id_value", "client_id")
+    anonymous = events.where(field(events, "user_id").isNull()).select(
+        "row_id", field(events, "client_id").alias("client_id")
+    )
+    # Rows without a device pass the join by, or they would all meet in one task.
     return (
-        events.where(field(events, "user_id").isNull())
-        .select("row_id", field(events, "client_id").alias("client_id"))
+        anonymous.dropna(subset="client_id")
         .join(devices.join(sole_accounts, "identity_id", "left"), "client_id", "left")
+        .unionByName(anonymous.where(F.col("client_id").isNull()), allowMissingColumns=True)
         .select("row_id", "client_id", "identity_id", "inferred_user_id")
     )

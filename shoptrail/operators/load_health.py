@@ -78,13 +78,12 @@ def load_totals(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _summed(orders.withColumn("duplicate_tx_count", is_repeated.cast("int")), by)
 
 
-def reconcile_sessions(raw: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One row that compares the raw row count with the events accounted for by sessions."""
-    counted = raw.select(F.lit(1).alias("raw_row")).unionByName(
-        sessions.select("events_count"), allowMissingColumns=True
-    )
-    raw_count, in_sessions = F.count("raw_row"), F.coalesce(F.sum("events_count"), F.lit(0))
-    return counted.agg(
+def reconcile_sessions(totals: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add to a load's row of ``load_totals`` how many of its events the sessions account for."""
+    both = totals.unionByName(sessions.select("events_count"), allowMissingColumns=True)
+    raw_count, in_sessions = F.max("total_events"), F.coalesce(F.sum("events_count"), F.lit(0))
+    return both.agg(
+        *(F.max(name).alias(name) for name in totals.columns),
         raw_count.alias("session_raw_count"),
         in_sessions.alias("session_events_sum"),
         F.try_divide(F.abs(in_sessions - raw_count), raw_count).alias("session_mismatch_pct"),
@@ -142,8 +141,7 @@ def load_metrics(
     """The history row of one staged load. The session columns stay null without ``sessions``."""
     totals = load_totals(order_tallies(staged))
     if sessions is not None:
-        both = totals.unionByName(reconcile_sessions(staged, sessions), allowMissingColumns=True)
-        totals = both.agg(*(F.max(name).alias(name) for name in both.columns))
+        totals = reconcile_sessions(totals, sessions)
     return grade_runs(totals, wall_clock(run_time))
 
 

@@ -1,21 +1,18 @@
 """Attribution by removal effect in a first-order Markov chain over the channels of sessions.
 
-Let N[i, j] be the expected visits to state j from state i, and h[i] the chance of converting from
-i. A walk from the start reaches channel c with chance N[start, c] / N[c, c], so removing c costs
-that times h[c]. One matrix inverse therefore gives every channel's effect.
-
-Channels come from URLs and can be arbitrarily many, so only a *core* of the busiest states is
-solved as a dense matrix. Walks through the sparse *tail* of rare channels are summed with joins
-and folded into the core's transitions, and the tail's own figures follow from the core's solution.
+Removing a channel is a walk of its own: belief flows from the start along the observed transitions
+and vanishes where it enters that channel, until all of it has converted or been lost. The walks
+are independent, so they are dealt out to tasks and run side by side in blocks. Channels come from
+URLs and can be very many, so the chain stays a sparse list of its distinct transitions throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +22,12 @@ from shoptrail.session import materialize
 
 # Channels are lower-case, so these names cannot clash with one.
 START, CONVERSION, LOSS = "START", "CONVERSION", "LOSS"
-CORE_STATES = 500
-NEGLIGIBLE = 1e-15
+
+# A walk ends when the belief still under way is this small a share of what has converted.
+TOLERANCE = 1e-13
+NEGLIGIBLE = 1e-25
+# Transitions times walks in one block, which is sized for the processor's cache.
+BLOCK_CELLS = 1 << 18
 
 
 def channel_transitions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -54,116 +55,59 @@ def channel_transitions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> Da
     )
 
 
-def _chained(first: DataFrame, then: DataFrame) -> DataFrame:
-    """The terms of the product of two sparse matrices with columns source, target and weight."""
-    return (
-        first.toDF("source", "via", "before")
-        .join(then.toDF("via", "target", "after"), "via")
-        .select("source", "target", (F.col("before") * F.col("after")).alias("weight"))
-    )
-
-
-def _added(terms: DataFrame) -> DataFrame:
-    return materialize(terms.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-
-def _tail_visits(tail: DataFrame, steps: DataFrame) -> DataFrame:
-    """Expected visits between tail states on walks that stay in the tail.
-
-    Each pass doubles the length of the walks covered, until longer ones no longer matter.
-    """
-    visits = tail.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight"))
-    while not steps.isEmpty():
-        visits = _added(visits.union(_chained(visits, steps)))
-        steps = _added(_chained(steps, steps)).where(F.col("weight") > NEGLIGIBLE)
-    return visits
-
-
-def _solve_core(steps: DataFrame, states: pd.Index) -> np.ndarray:
-    """The matrix N of the core, whose first state is the start and whose last is conversion."""
-    known = steps.toPandas()
-    matrix = np.eye(len(states))
-    cells = states.get_indexer(known["source"]), states.get_indexer(known["target"])
-    matrix[cells] -= known["weight"]
-    return np.linalg.inv(matrix)
-
-
-def _tail_losses(
-    returns: DataFrame, entries: DataFrame, exits: DataFrame, states: pd.Index, core: np.ndarray
-) -> DataFrame:
-    """The conversion chance lost without each tail channel, from its links to and from the core."""
-    shared = returns.sparkSession.sparkContext.broadcast(core)
-
-    def gathered(links: DataFrame, channel: str, state: str, name: str) -> DataFrame:
-        return links.groupBy(F.col(channel).alias("channel")).agg(
-            F.map_from_entries(F.collect_list(F.struct(state, "weight"))).alias(name)
-        )
-
-    def loss(row) -> float:
-        visits = shared.value
-        sources, targets = (states.get_indexer(list(links or {})) for links in (row.into, row.out))
-        into, out = (np.array(list((links or {}).values())) for links in (row.into, row.out))
-        returning = row.weight + out @ visits[np.ix_(targets, sources)] @ into
-        return (visits[0, sources] @ into) / returning * (out @ visits[targets, -1])
-
-    def losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["channel"]].assign(loss=[loss(row) for row in batch.itertuples()])
+def _chances(steps: DataFrame) -> DataFrame:
+    """For each ``channel``, the ``base`` chance of conversion and the chance ``without`` it."""
+    count, states = steps.agg(F.count("*"), F.count_distinct("source")).first()
+    blocks = math.ceil(count * states / BLOCK_CELLS)
+    tasks = max(1, min(blocks, steps.sparkSession.sparkContext.defaultParallelism))
+
+    def walk_share(chain: pa.Table) -> pa.Table:
+        names = pa.array([START, CONVERSION, LOSS], chain["source"].type)
+        names = pa.chunked_array([names, *chain["source"].sort().chunks]).unique()
+        own = np.arange(3 + chain["task"][0].as_py(), len(names), tasks)
+        chain = chain.sort_by([("target", "ascending"), ("source", "ascending")])
+        source, target = (pc.index_in(chain[end], names).to_numpy() for end in ("source", "target"))
+        heads, weight = np.flatnonzero(np.diff(target, prepend=-1)), chain["weight"].to_numpy()
+
+        def walk(removed: np.ndarray) -> np.ndarray:
+            belief, converted = np.zeros((len(removed), len(names))), np.zeros(len(removed))
+            belief[:, 0] = 1
+            while np.any(belief.sum(axis=1) > TOLERANCE * converted + NEGLIGIBLE):
+                arriving = np.add.reduceat(belief.take(source, axis=1) * weight, heads, axis=1)
+                belief[:, target[heads]] = arriving
+                converted += belief[:, 1]
+                belief[:, :3] = belief[np.arange(len(removed)), removed] = 0
+            return converted
+
+        # No transition leads back to the start, so removing it removes nothing.
+        base = np.repeat(walk(np.zeros(1, int)), len(own))
+        in_blocks = np.array_split(own, max(1, min(len(own), blocks // tasks)))
+        without = np.concatenate([walk(block) for block in in_blocks])
+        return pa.table({"channel": names.take(own), "base": base, "without": without})
 
     return (
-        returns.select(F.col("source").alias("channel"), "weight")
-        .join(gathered(entries, "target", "source", "into"), "channel", "left")
-        .join(gathered(exits, "source", "target", "out"), "channel", "left")
-        .mapInPandas(losses, "channel string, loss double")
+        steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .repartitionByRange(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(walk_share, "channel string, base double, without double")
     )
 
 
-def removal_effects(transitions: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
-    """Per channel, how far the chance of conversion falls without it, and its share of credit.
-
-    ``core_states`` only divides the work, and bounds what is collected; the result is the same.
-    """
-    spark = transitions.sparkSession
-    source, target = F.col("source"), F.col("target")
+def removal_effects(transitions: DataFrame) -> DataFrame:
+    """Per channel, how far the chance of conversion falls without it, and its share of credit."""
     # A step from a state to itself delays a walk but does not change where it ends.
-    moves = materialize(transitions.where(source != target))
-    leaving = moves.groupBy("source").agg(F.sum("transitions").alias("leaving"))
-    steps = (
-        moves.join(leaving, "source")
-        .where(target != LOSS)
-        .select("source", "target", (F.col("transitions") / F.col("leaving")).alias("weight"))
-    )
+    moves = transitions.where(F.col("source") != F.col("target"))
+    weight = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("source"))
+    steps = materialize(moves.select("source", "target", weight.alias("weight")))
 
-    channels = leaving.where(source != START)
-    busiest = channels.orderBy(F.desc("leaving"), source).take(core_states + 1)
-    states = pd.Index([START, *(row.source for row in busiest[:core_states]), CONVERSION])
-    from_core, to_core = source.isin(*states), target.isin(*states)
-
-    tail_losses = None
-    if len(busiest) <= core_states:
-        core = _solve_core(steps, states)
-    else:
-        steps = materialize(steps)
-        inside = _tail_visits(channels.where(~from_core), steps.where(~from_core & ~to_core))
-        entering = steps.where(from_core & ~to_core)
-        exits = _added(_chained(inside, steps.where(~from_core & to_core)))
-        folded = _added(steps.where(from_core & to_core).union(_chained(entering, exits)))
-        core = _solve_core(folded, states)
-        entries = _added(_chained(entering, inside))
-        tail_losses = _tail_losses(inside.where(source == target), entries, exits, states, core)
-
-    base = F.lit(float(core[0, -1]))
-    core_losses = pa.table({"channel": states, "loss": core[0] / core.diagonal() * core[:, -1]})
-    losses = spark.createDataFrame(core_losses[1:-1])
-    if tail_losses is not None:
-        losses = losses.union(materialize(tail_losses))
-    loss = F.col("loss")
-    return losses.select(
+    chances, base = materialize(_chances(steps)), F.col("base")
+    loss = F.greatest(base - F.col("without"), F.lit(0.0))
+    return chances.select(
         "channel",
         base.alias("base_probability"),
-        F.greatest(base - loss, F.lit(0.0)).alias("probability_without"),
+        (base - loss).alias("probability_without"),
         F.try_divide(loss, base).alias("removal_effect"),
-        F.try_divide(loss, losses.agg(F.sum(loss)).scalar()).alias("credit_share"),
+        F.try_divide(loss, chances.agg(F.sum(loss)).scalar()).alias("credit_share"),
     )
 
 

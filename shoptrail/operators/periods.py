@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PERIODS = ("hour", "day", "week", "month")
+# One wrong clock can open a gap of millions of hours, so no array holds more periods than this.
+STRIDE = 4096
 
 
 def period_start(time: Column, period: str) -> Column:
@@ -33,13 +35,18 @@ def fill_gaps(
 
     Their numbers are 0 and their other columns null. Rows without a ``start`` are left out.
     """
-    step = F.expr(f"INTERVAL 1 {period}")
+    step, stride = (F.expr(f"INTERVAL {count} {period}") for count in (1, STRIDE))
     following = F.lead(start).over(Window.partitionBy(*by).orderBy(start))
     figures = [name for name in series.columns if name not in (*by, start)]
-    until_next = F.sequence(F.col(start), F.coalesce(following - step, F.col(start)), step)
+    first, last = F.col("_first"), F.col("_last")
+    strides = F.sequence(F.col(start), last, stride)
+    within_stride = F.sequence(first, F.least(last, first + stride - step), step)
+    is_given = F.col("_period") == F.col(start)
+    given = (F.when(is_given, F.col(name)).alias(name) for name in figures)
     return (
-        series.withColumn("_periods", until_next)
-        .select(*by, *figures, F.posexplode("_periods").alias("_offset", start))
-        .select(*by, start, *(F.when(F.col("_offset") == 0, F.col(n)).alias(n) for n in figures))
+        series.withColumn("_last", F.coalesce(following - step, F.col(start)))
+        .withColumn("_first", F.explode(strides))
+        .withColumn("_period", F.explode(within_stride))
+        .select(*by, F.col("_period").alias(start), *given)
         .fillna(0, figures)
     )

@@ -184,9 +184,13 @@ def product_reference_issues(events: DataFrame, catalog: DataFrame) -> DataFrame
     """Cart and purchase events that name no product, or one that the catalog does not hold."""
     name, product = field(events, "event_name"), field(events, "product_id")
     issue = F.when(F.col("product_id").isNull(), "missing_product").otherwise("unknown_product")
+    sales = events.where(is_audit_cart(name) | is_audit_purchase(name)).select(
+        "row_id", name.alias("event_name"), product.alias("product_id")
+    )
+    # Rows without a product pass the join by, or they would all meet in one task.
     return (
-        events.where(is_audit_cart(name) | is_audit_purchase(name))
-        .select("row_id", name.alias("event_name"), product.alias("product_id"))
+        sales.dropna(subset="product_id")
         .join(catalog, "product_id", "left_anti")
+        .unionByName(sales.where(F.col("product_id").isNull()))
         .select("row_id", "event_name", "product_id", issue.alias("issue"))
     )

@@ -2,7 +2,8 @@
 
 A pause is long if the two times, each cut to the whole minute, lie more than ``gap_minutes``
 apart. Null clients form one visitor. An event without a readable time is a session of its own,
-and a visitor's untimed sessions are numbered before the timed ones, in ``row_id`` order.
+and a visitor's untimed sessions are numbered before the timed ones, in ``row_id`` order. A table
+without that column is taken in the order in which it is read.
 
 No window here runs over a visitor's events. They are first aggregated into *slots*, stretches of
 the clock too short to hold a pause, so a robot contributes under fifty rows a day however busy it
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.timestamps import seconds_between, time_bucket
 from shoptrail.operators.skew import Measure, join_null_safe, row_block, with_running
+from shoptrail.session import materialize
 
 GAP_MINUTES = 30
 PAGE_SKETCH_BITS = 14
@@ -70,6 +72,22 @@ def slot_seconds(gap_minutes: int) -> int:
     return (gap_minutes + 1) * 60
 
 
+def _with_row_ids(events: DataFrame) -> DataFrame:
+    """Give a keyless table ids. They are stored, so that a repeated task sees the same ones."""
+    if "row_id" in events.columns:
+        return events
+    return materialize(events.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _with_untimed_ids(events: DataFrame) -> DataFrame:
+    """Whole sessions need ids only for the few events without a time."""
+    if "row_id" in events.columns:
+        return events
+    is_timed = F.col("event_ts").isNotNull()
+    untimed = _with_row_ids(events.where(~is_timed))
+    return events.where(is_timed).unionByName(untimed, allowMissingColumns=True)
+
+
 def with_slot(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Add the ``block`` and ``slot`` that each event falls in."""
     time, row_id = F.col("event_ts"), F.col("row_id")
@@ -126,13 +144,13 @@ def linked_slots(
 
 
 def _with_numbered_slot(
-    events: DataFrame, aggregates: Mapping[str, Column], gap_minutes: int
+    rows: DataFrame, events: DataFrame, aggregates: Mapping[str, Column], gap_minutes: int
 ) -> DataFrame:
-    """Join every event to its slot's ``session_seq``, ``opens`` flag and aggregates."""
+    """Join rows that name a slot of the events to its ``session_seq``, ``opens`` and aggregates."""
     slots = _number(linked_slots(events, aggregates, gap_minutes), "slot", F.col("opens"))
     slots = slots.select(*SLOT_KEY, "session_seq", "opens", *aggregates)
     # Both sides grow with the data, and well-compressed events can look small enough to broadcast.
-    return join_null_safe(with_slot(events, gap_minutes), slots.hint("merge"), SLOT_KEY)
+    return join_null_safe(rows, slots.hint("merge"), SLOT_KEY)
 
 
 def assign_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -141,7 +159,8 @@ def assign_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     # With the start taken from the same aggregate, all users of the slots share one shuffle.
     first = {"first_place": F.min(place), "session_start": F.min(place)["event_ts"]}
     flag = F.when(place == F.col("first_place"), F.col("opens")).otherwise(0)
-    return _with_numbered_slot(events, first, gap_minutes).select(
+    keyed = _with_row_ids(events)
+    return _with_numbered_slot(with_slot(keyed, gap_minutes), keyed, first, gap_minutes).select(
         *events.columns,
         flag.alias("new_session_flag"),
         "session_seq",
@@ -155,7 +174,7 @@ def roll_up_sessions(
     """One unnumbered row per session, from aggregates alone: the events are never shuffled."""
     rollups = {**_summary(), **(extra or {})}
     per_slot = {name: rollup.per_slot for name, rollup in rollups.items()}
-    return _merge_runs(linked_slots(events, per_slot, gap_minutes), rollups)
+    return _merge_runs(linked_slots(_with_untimed_ids(events), per_slot, gap_minutes), rollups)
 
 
 def number_sessions(sessions: DataFrame) -> DataFrame:
@@ -178,7 +197,7 @@ def build_sessions(
     """One row per session, with its span, size, distinct pages, channel and device.
 
     Channel and device are the greatest values among the events, not the first in time. With
-    ``approx_pages`` the pages are counted by sketch, which saves shuffling every URL. With
+    ``approx_pages`` the pages are counted by sketch, which saves a digest of each. With
     ``first_row_id`` there is a column of that name, which ``renumber_sessions`` needs.
     """
     page = F.col("page_url")
@@ -190,12 +209,20 @@ def build_sessions(
         rolled = roll_up_sessions(events, rollups, gap_minutes)
         counted = rolled.withColumn("unique_pages", F.hll_sketch_estimate("unique_pages"))
         return number_sessions(counted).select(*SESSION_COLUMNS, *extra)
+
+    # A slot's visits to one page become a single narrow row before they are shuffled.
+    events, extremes = _with_untimed_ids(events), _summary() | extra
+    del extremes["events_count"]
+    digest = F.unhex(F.sha2(page, 256)).alias("page")
+    visits = with_slot(events, gap_minutes).groupBy(*SLOT_KEY, digest).count()
+    per_slot = {name: rollup.per_slot for name, rollup in extremes.items()}
     return (
-        _with_numbered_slot(events, {}, gap_minutes)
+        _with_numbered_slot(visits, events, per_slot, gap_minutes)
         .groupBy(*SESSION_KEY)
         .agg(
-            *(rollup.per_slot.alias(name) for name, rollup in (_summary() | extra).items()),
-            F.count_distinct(page).alias("unique_pages"),
+            *(rollup.merge(name).alias(name) for name, rollup in extremes.items()),
+            F.sum("count").alias("events_count"),
+            F.count_distinct("page").alias("unique_pages"),
         )
         .withColumns({"session_id": _session_id(), "session_duration_seconds": _duration()})
         .select(*SESSION_COLUMNS, *extra)

@@ -7,12 +7,14 @@ Running aggregates along that timeline, read off at the ends, describe the windo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.timestamps import duration, time_bucket
 from shoptrail.operators.skew import Measure, join_null_safe, with_running
 
@@ -50,6 +52,18 @@ def window_ends(end: Column, span: timedelta) -> Column:
     )
 
 
+def _near_windows(
+    points: DataFrame, ends: DataFrame, keys: Sequence[str], span: timedelta
+) -> DataFrame:
+    """The points in a stretch of the length ``span`` that holds a window end of their key.
+
+    Most visitors never buy, and this keeps their events out of the sweep.
+    """
+    stretch = time_bucket(F.col("time"), max(1, math.ceil(span.total_seconds()))).alias("_stretch")
+    wanted = ends.select(*keys, stretch).distinct()
+    return points.select("*", stretch).join(wanted, [*keys, "_stretch"], "left_semi")
+
+
 def _marks(
     ends: DataFrame,
     points: DataFrame,
@@ -108,13 +122,11 @@ def look_back(
     """
     earliest, latest, totals, balances = earliest or {}, latest or {}, totals or {}, balances or {}
     time, side = F.col("time"), F.col("side")
-    marks = _marks(
-        anchors.select(*keys, window_ends(F.col(anchor_time), span)),
-        points.withColumn("time", F.col(point_time)),
-        keys,
-        labels={**earliest, **latest},
-        amounts={**totals, **balances},
-    )
+    ends = anchors.select(*keys, window_ends(F.col(anchor_time), span))
+    points = points.withColumn("time", computed_once(F.col(point_time)))
+    if not balances:
+        points = _near_windows(points, ends, keys, span)
+    marks = _marks(ends, points, keys, {**earliest, **latest}, {**totals, **balances})
     swept = sweep(
         marks,
         keys,

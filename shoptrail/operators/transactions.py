@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.event_names import is_purchase
+from shoptrail.functions.timestamps import parse_wall_clock
 
 TRANSACTION_KEY = ("transaction_id", "client_id")
 TRANSACTION_COLUMNS = (*TRANSACTION_KEY, "transaction_time", "revenue", "channel", "device")
@@ -37,3 +38,14 @@ def build_transactions(events: DataFrame, *extra: Column) -> DataFrame:
     """
     renames = {"event_ts": "transaction_time", "device_category": "device"}
     return merge_transactions(purchase_events(events).withColumnsRenamed(renames), *extra)
+
+
+def transactions_in_local_time(events: DataFrame, time_column: str = "timestamp_str") -> DataFrame:
+    """The transactions with the ``local_time`` that the buyer's clock showed at each one's start.
+
+    The events must still have their time text. If several open a transaction at the same instant,
+    the one with the lowest offset counts.
+    """
+    stamp = F.struct("transaction_time", parse_wall_clock(F.col(time_column)).alias("clock"))
+    first = F.min(F.when(F.col("transaction_time").isNotNull(), stamp))
+    return build_transactions(events, first["clock"].alias("local_time"))

@@ -39,10 +39,13 @@ def with_outcome(events: DataFrame, time_field: str = TIME_FIELD) -> DataFrame:
     checked = with_row_checks(events, time_field).withColumns(
         {"_defect": defect, "_id": field(events, "event_id")}
     )
-    sound_row = F.when(F.col("_id").isNotNull() & F.col("_defect").isNull(), F.col("row_id"))
-    is_repeat = F.col("row_id") > F.col("_first")
-    outcome = F.coalesce("_defect", F.when(is_repeat, "repeat"), F.lit(CLEAN))
-    return with_group_totals(checked, ["_id"], {"_first": Measure(F.min, sound_row)}).select(
+    # Repeats are found on ids alone, and stored so that Spark broadcasts them if they are few.
+    sound = checked.where(F.col("_id").isNotNull() & F.col("_defect").isNull())
+    first = {"_first": Measure(F.min, F.col("row_id"))}
+    copies = with_group_totals(sound.select("row_id", "_id"), ["_id"], first)
+    repeats = copies.where("row_id > _first").select("row_id", F.lit("repeat").alias("_repeat"))
+    outcome = F.coalesce("_defect", "_repeat", F.lit(CLEAN))
+    return checked.join(materialize(repeats), "row_id", "left").select(
         *map(literal_column, events.columns),
         "parsed_ts",
         F.col("parsed_value").alias("amount"),

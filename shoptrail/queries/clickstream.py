@@ -17,10 +17,11 @@ from shoptrail.operators import (
     sketches,
     transactions,
 )
-from shoptrail.plans import curated, views
+from shoptrail.plans import curated, views, visitors
 from shoptrail.plans.refresh import IncrementalModel
 from shoptrail.queries.defaults import AS_OF, FIRST_LOAD_THROUGH
 from shoptrail.session import work_folder
+from shoptrail.sources.schemas import TRACKER_COLUMNS
 from shoptrail.sources.tables import read_table
 
 
@@ -123,6 +124,13 @@ def build_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.build_curated_tables(_raw(spark, data_dir), work_folder(spark, "curated"))
 
 
+def build_visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's activity, value and acquisition channel, from the tracker's columns alone."""
+    staging, target = _raw(spark, data_dir).select(*TRACKER_COLUMNS), work_folder(spark, "visitors")
+    renamed = staging.withColumnRenamed("timestamp_str", "timestamp")
+    return visitors.build_visitor_profiles(renamed, "timestamp", target)
+
+
 def publish_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the nine analysis views in the session and list how many rows each returns."""
     names = views.publish_views(curated.derive_model(_raw(spark, data_dir)), as_of)

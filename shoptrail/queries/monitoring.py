@@ -56,15 +56,14 @@ def monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings and critical alerts of all daily loads, as stored."""
     staged, store = _staged(spark, data_dir), MonitoringStore(spark, work_folder(spark, "alerts"))
     monitoring.monitor_deliveries(staged, store, monitoring.delivery_days(staged))
-    alerts = store.recorded_alerts()
-    return alerts.withColumn("alert_id", alerts["alert_id"].cast("string"))
+    return store.recorded_alerts()
 
 
 def purge_expired_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What the retention rules remove from stored copies of the events and the alerts."""
     store = _store_with_history(spark, data_dir)
     store.staged.replace(_raw(spark, data_dir))
-    return retention.purge_expired_rows(store, as_of.date())
+    return retention.purge_expired_rows(store, as_of.date()).drop("rows_only_detached")
 
 
 def duplicate_ids_across_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from shoptrail.operators import (
     sketches,
     volume,
 )
-from shoptrail.plans import audit, cleaning
+from shoptrail.plans import audit, cleaning, issue_exports
 from shoptrail.queries.defaults import AS_OF, TRACKING_START
 from shoptrail.session import work_folder
 from shoptrail.sources.tables import read_table
@@ -58,6 +58,11 @@ def guess_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_form_times.guess_free_form_timestamps(_export(spark, data_dir))
 
 
+def read_partner_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instant of each event in ``partner_events``, read in the way its sender writes dates."""
+    return free_form_times.read_times_by_sender(read_table(spark, data_dir, "partner_events"))
+
+
 def malformed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose properties are not valid JSON."""
     return row_checks.malformed_json(_export(spark, data_dir))
@@ -168,6 +173,14 @@ def export_full_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.write_full_issues(checked, work_folder(spark, "audit"))
 
 
+def export_issues_by_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event under each check that it fails, as read back from that check's CSV files."""
+    exports = issue_exports.write_issues_by_check(
+        _export(spark, data_dir), work_folder(spark, "issues")
+    )
+    return issue_exports.list_issues(exports)
+
+
 def write_cleaned_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's outcome, as read back from the clean table and the quarantine."""
     written = cleaning.write_cleaned_events(_export(spark, data_dir), work_folder(spark, "cleaned"))

@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import completeness, revenue_alerts, revenue_tracing, sketches
+from shoptrail.operators.enrichment import enrich_events
 from shoptrail.operators.revenue_alerts import AlertSetting
+from shoptrail.operators.transactions import transactions_in_local_time
 from shoptrail.plans import revenue_report
 from shoptrail.queries.clickstream import build_transactions
 from shoptrail.queries.defaults import AS_OF
@@ -60,6 +62,12 @@ def completeness_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.completeness_by_dimension(_feed(spark, data_dir))
 
 
+def local_time_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, revenue and completeness by the buyer's own date, hour and weekday."""
+    events = enrich_events(read_table(spark, data_dir, "raw_events"), keep=["timestamp_str"])
+    return completeness.completeness_by_local_time(transactions_in_local_time(events))
+
+
 def dimensions_below_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels, devices, hours and weekdays under 95 percent, worst first."""
     return revenue_report.dimensions_below_threshold(_feed(spark, data_dir))

@@ -6,7 +6,7 @@ WITH runs AS (
     FROM ${daily_runs}
 )
 SELECT
-    epoch_us(run_time) || '1' AS alert_id,
+    epoch_us(run_time) * 10 + 1 AS alert_id,
     run_time,
     'warning' AS severity,
     'Data QC issues' AS alert_name,
@@ -15,7 +15,7 @@ FROM runs
 WHERE overall_status = 'warning'
 UNION ALL
 SELECT
-    epoch_us(run_time) || '2',
+    epoch_us(run_time) * 10 + 2,
     run_time,
     'critical',
     'Severe pipeline problem',

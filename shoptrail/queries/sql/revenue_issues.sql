@@ -1,7 +1,8 @@
 SELECT
     COLUMNS(lambda name: name <> 'received_at'),
-    CASE sign(revenue) WHEN 0 THEN 'ZERO' WHEN -1 THEN 'NEGATIVE' ELSE 'NULL' END || '_REVENUE'
-        AS revenue_issue_type,
+    CASE sign(revenue)
+        WHEN 0 THEN 'ZERO_REVENUE' WHEN -1 THEN 'NEGATIVE_REVENUE' ELSE 'NULL_REVENUE'
+    END AS revenue_issue_type,
     CASE sign(revenue) WHEN 0 THEN 'MEDIUM' WHEN -1 THEN 'CRITICAL' ELSE 'HIGH' END
         AS issue_severity,
     CASE

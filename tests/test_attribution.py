@@ -105,8 +105,9 @@ def test_markov_attribution_equals_solving_once_per_channel(spark, request, tabl
     assert_removal_effects(clickstream.markov_attribution(spark, folder), transitions)
 
 
-@pytest.mark.parametrize("core_states", [0, 4, 11])
-def test_the_size_of_the_core_does_not_change_the_effects(spark, core_states):
+@pytest.mark.parametrize("block_cells", [1, 500, 1 << 18])
+def test_the_size_of_the_blocks_does_not_change_the_effects(spark, monkeypatch, block_cells):
+    monkeypatch.setattr(markov, "BLOCK_CELLS", block_cells)
     random, channels = Random(2), ["", *"abcdefghijk"]
     paths = [
         [START, *random.choices(channels, range(1, 13), k=random.randint(1, 4)), end]
@@ -116,7 +117,24 @@ def test_the_size_of_the_core_does_not_change_the_effects(spark, core_states):
     transitions = Counter(step for path in paths for step in pairwise(path))
     rows = [(*step, count) for step, count in transitions.items()]
     counted = spark.createDataFrame(rows, "source string, target string, transitions long")
-    assert_removal_effects(markov.removal_effects(counted, core_states), transitions)
+    assert_removal_effects(markov.removal_effects(counted), transitions)
+
+
+def test_two_thousand_connected_channels_agree_with_a_direct_solve(spark):
+    random, size = Random(3), 2000
+    names, counts = [*map(str, range(size)), START, CONVERSION, LOSS], np.zeros((size + 3,) * 2)
+    for channel in range(size):
+        counts[size, channel] = random.randint(1, 3)
+        for target in ((channel + 1) % size, random.randrange(size), size + 1, size + 2):
+            counts[channel, target] += random.randint(1, 5)
+    rows = [(names[a], names[b], int(counts[a, b])) for a, b in zip(*counts.nonzero())]
+    counted = spark.createDataFrame(rows, "source string, target string, transitions long")
+    found = dict(values(markov.removal_effects(counted), "channel", "removal_effect"))
+
+    steps = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    visits = np.linalg.inv(np.eye(len(steps)) - steps)
+    effects = visits[size] / visits.diagonal() * visits[:, size + 1] / visits[size, size + 1]
+    assert found == pytest.approx(dict(zip(names[:size], effects)), abs=1e-10)
 
 
 def test_without_conversions_there_is_no_effect(spark):

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.operators import audit_report, free_form_times, ordering, row_checks, volume
-from shoptrail.plans import audit, cleaning
+from shoptrail.plans import audit, cleaning, issue_exports
 from shoptrail.queries import quality
 from shoptrail.sources.csv_exports import write_export
 from shoptrail.sources.tables import read_table
@@ -93,6 +93,33 @@ def test_free_form_times(spark):
     }
 
 
+def test_each_sender_settles_its_own_ambiguous_dates(spark):
+    cases = [
+        ("us", "12/31/2024 12:05AM utc", "2024-12-31 00:05", False),
+        ("us", " 02/03/2025  1:00:00.1234567 pm -0500", "2025-02-03 18:00:00.123456", False),
+        ("eu", "31/12/2024", "2024-12-31", False),
+        ("eu", "02/03/2025", "2025-03-02", False),
+        ("new", "02/03/2025", "2025-03-02", True),
+        (None, "monday, 3-mar-2025 05:30+05:30", "2025-03-03", False),
+        (None, "20250301 5:33 PM +01:00", "2025-03-01 16:33", False),
+        (None, "2025-03-01T10:00:00Z", "2025-03-01 10:00", False),
+        *(("us", text, None, False) for text in ("2025", "10:00", "1/2/2025 13:00 PM", None)),
+    ]
+    rows = [{"sender": sender, "event_timestamp": text} for sender, text, *_ in cases]
+    read = free_form_times.read_times_by_sender(table(spark, "partner_events", rows))
+    assert values(read, "parsed_ts", "is_ambiguous", by="row_id") == [
+        (time and utc(time), is_ambiguous) for *_, time, is_ambiguous in cases
+    ]
+
+
+def test_partner_times_come_out_in_the_order_of_arrival(spark, data_root):
+    read = quality.read_partner_times(spark, str(data_root / "sf0.1"))
+    times = values(read, "parsed_ts", by="row_id")
+    known = list(filter(None, times))
+    jumps = sum(abs(later - earlier).days > 3 for earlier, later in zip(known, known[1:]))
+    assert len(known) > 0.93 * len(times) and jumps < 0.03 * len(known)
+
+
 def test_rewritten_times_are_recovered(spark, shop_dir):
     events = row_checks.normalize_timestamps(read_table(spark, shop_dir, "flat_events"))
     rewritten = events.dropna(subset="parsed_ts").selectExpr(
@@ -158,11 +185,60 @@ def test_absent_columns_fail_the_audit_but_not_the_run(spark, tmp_path):
     assert card["rejected_lines"] == 1
     assert card["bad_timestamp_rows"] is None and card["nan_values"] is None
     first = csv_rows(tmp_path / "dq_issues_sample")[0]
-    assert (first["amount"], first["source"]) == ("own", "app")
+    assert first["raw_line"] == lines.split("\n")[0]
+
+
+def audited(spark, tmp_path, files: dict[str, str]) -> dict:
+    """The scorecard of files whose damage is made up for the test."""
+    file_format = next(iter(files)).split(".")[-1]
+    report = audit.audit_export(spark, write_files(tmp_path / "in", files), tmp_path, file_format)
+    return only_row(audit_report.scorecard(report))
 
 
-def test_each_file_gets_its_own_document(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(audit_report, "LISTED_CURRENCIES", 1)
+def test_a_cut_line_does_not_hide_the_rows_after_it(spark, tmp_path):
+    cut = 'event_name,event_timestamp,value,event_properties\npurchase,2025-03-01,5,"{""a\n'
+    card = audited(spark, tmp_path, {"a.csv": cut + "purchase,2025-03-01,-5,\n" * 100})
+    assert (card["total_rows"], card["rejected_lines"], card["failed"]) == (100, 1, True)
+    assert card["negative_values"] == 100
+
+
+def test_each_file_is_read_by_its_own_header_and_junk_ids_are_rejected(spark, tmp_path):
+    files = {
+        "a.csv": "row_id,value,event_name,Value,parsed_ts\n7,-1,purchase,5,own\njunk,1,x,y,z\n",
+        "b.csv": "event_name,row_id\nview,9\n<html>\n",
+    }
+    card = audited(spark, tmp_path, files)
+    assert (card["total_rows"], card["rejected_lines"]) == (2, 2)
+    assert (card["negative_values"], card["nan_values"]) == (1, 1)
+    first = csv_rows(tmp_path / "dq_issues_sample")[0]
+    assert (first["row_id"], first["Value_"], first["parsed_ts_"]) == ("7", "5", "own")
+
+
+def test_any_members_and_any_number_of_currencies_are_audited(spark, tmp_path):
+    records = [
+        {"value": -1, "Value": 1, "file_name": "x", f"key{n}": n, "currency": f"C{n:04d}"}
+        for n in range(1001)
+    ]
+    card = audited(spark, tmp_path, {"a.jsonl": "\n".join(map(json.dumps, records))})
+    assert (card["negative_values"], card["currencies"]) == (1001, 1001)
+    listed = document(tmp_path / "dq_summary")["details"]["unique_currencies"]
+    assert listed == [record["currency"] for record in records]
+
+
+def test_a_rerun_replaces_the_exports_of_every_check(spark, tmp_path):
+    events = export(spark, value=["0", "-1", "-2", "-3"], event_timestamp=["junk", "", "", ""])
+    written = issue_exports.write_issues_by_check(events.repartition(3), tmp_path, sample_size=2)
+    assert written.full.count() == 5
+    (folder,) = tmp_path.glob("data/*/export=negative_values_sample")
+    assert [(row["check_name"], row["value"]) for row in csv_rows(folder)] == [
+        ("negative_values", "-1"),
+        ("negative_values", "-2"),
+    ]
+    again = issue_exports.write_issues_by_check(export(spark, value=["0", "1"]), tmp_path)
+    assert [values(rows, "check_name") for rows in again] == [["zero_values"]] * 2
+
+
+def test_each_file_gets_its_own_document(spark, tmp_path):
     event = {"event_name": "x", "event_timestamp": None, "transaction_id": "T", "currency": "USD"}
     other = {**event, "transaction_id": "U", "currency": "EUR", "value": -1}
     first, second = json.dumps(event), json.dumps(other)
@@ -172,7 +248,7 @@ def test_each_file_gets_its_own_document(spark, tmp_path, monkeypatch):
     assert (good["source"], good["summary"]["fail_reasons"]) == ("a.jsonl", [])
     assert bad["summary"]["fail_reasons"] == ["revenue_has_nulls", "negative_revenue"]
     assert bad["details"]["revenue_issues_sample"] == {"nan": [1], "zero": [], "negative": [3]}
-    assert bad["details"]["currency_count"] == 2 and len(csv_rows(tmp_path / "dq_currencies")) == 3
+    assert bad["details"]["unique_currencies"] == ["EUR", "USD"]
 
 
 def test_cleaning_again_replaces_both_outputs(spark, awkward_dir, tmp_path):

@@ -64,7 +64,7 @@ def test_lookbacks_reach_the_scan(plan, name):
         ("assign_sessions", 2),
         ("build_sessions", 2),
         ("session_conversion_by_channel", 1),
-        ("attribute_transactions", 3),
+        ("attribute_transactions", 4),
         ("guess_free_form_timestamps", 1),
     ],
 )
