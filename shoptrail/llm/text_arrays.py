@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 
 # Work arrays take some tens of bytes for each byte of text. This much text keeps them in cache.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 17
+# The C allocator keeps freed memory for reuse only up to the largest block it has seen freed.
+RETAINED_BYTES = 31 << 20
 
 SPACE = 0x20
 WHITESPACE = b" \t\n\x0b\x0c\r"
@@ -46,8 +48,10 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def run_heads(*keys: np.ndarray) -> np.ndarray:
     """Marks the first element and each one that differs from its predecessor in any key."""
-    heads = np.ones(len(keys[0]), bool)
-    heads[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    heads = np.zeros(len(keys[0]), bool)
+    heads[:1] = True
+    for key in keys:
+        heads[1:] |= key[1:] != key[:-1]
     return heads
 
 
@@ -85,7 +89,9 @@ class PrefixHashes:
 
     def __init__(self, data: np.ndarray, base: int = 0x9E3779B97F4A7C15):
         def powers(factor: int) -> np.ndarray:
-            return np.cumprod(np.full(len(data) + 1, factor, np.uint64))
+            low = np.cumprod(np.full(1024, factor, np.uint64))
+            high = np.cumprod(np.full(len(data) // len(low) + 1, low[-1]))
+            return np.outer(high, low).ravel()[: len(data) + 1]
 
         terms = powers(base)
         terms[0] = 0
@@ -142,6 +148,8 @@ class Texts:
 
     def slices(self, size: int = SLICE_BYTES) -> Iterator[tuple[slice, Texts]]:
         """Runs of whole texts of about ``size`` bytes, each with the rows that it covers."""
+        # Freed at once and never touched; it spares every slice from faulting in fresh pages.
+        np.empty(RETAINED_BYTES, np.uint8)
         heads = np.flatnonzero(run_heads(self.offsets[1:] // size)).tolist()
         for first, end in pairwise([*heads, len(self)]):
             yield slice(first, end), self.rows(first, end)
