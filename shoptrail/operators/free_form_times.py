@@ -47,7 +47,7 @@ EPOCH_UNITS = {"epoch_seconds": (10, 10**6), "epoch_millis": (13, 10**3), "epoch
 
 
 def _with_parts(rows: DataFrame) -> DataFrame:
-    """Add the ``tidy`` form of each ``text``, its ``date`` text and its UTC ``clock`` on 1970-01-01."""
+    """Add each ``text`` made ``tidy``, its ``date`` part and its ``clock`` on 1970-01-01."""
     plain = F.regexp_replace(F.regexp_replace("text", LEADING_WEEKDAY, ""), r"[,\s]+", " ")
     hour, minute, seconds, half, zone = (
         F.nullif(F.regexp_extract("tidy", CLOCK, group), F.lit("")) for group in range(1, 6)

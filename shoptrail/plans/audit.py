@@ -104,7 +104,9 @@ def write_full_issues(checked: DataFrame, output_dir: str) -> DataFrame:
     return csv_exports.write_export(alone.union(shared), f"{output_dir}/dq_full_issues")
 
 
-def _write_report(report: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_report(
+    report: DataFrame, output_dir: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     path = f"{output_dir}/dq_summary"
     report.write.partitionBy(*partition_by).json(path, ignoreNullFields=False)
     return report.sparkSession.read.schema(report.schema).json(path).select(*report.columns)

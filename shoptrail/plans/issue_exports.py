@@ -55,7 +55,8 @@ def failing_rows_by_check(events: DataFrame, time_field: str = TIME_FIELD) -> Da
             ("purchases_without_cart", purchases_without_cart(events, time_field)),
         )
     )
-    among_others = without_empty_text(events).join(materialize(duplicates.union(cartless)), "row_id")
+    flagged = materialize(duplicates.union(cartless))
+    among_others = without_empty_text(events).join(flagged, "row_id")
     return by_themselves.dropna(subset="check_name").union(named(among_others, F.col("_check")))
 
 
@@ -90,7 +91,7 @@ def write_issues_by_check(
 
 def list_issues(exports: IssueExports, time_field: str = TIME_FIELD) -> DataFrame:
     """Per check and failing row: who did what, the text that was judged, and if it was sampled."""
-    full = exports.full
+    full, failed = exports.full, F.col("check_name")
     judged = {
         "bad_timestamps": time_field,
         "duplicate_transactions": "transaction_id",
@@ -98,7 +99,7 @@ def list_issues(exports: IssueExports, time_field: str = TIME_FIELD) -> DataFram
         "malformed_json": "event_properties",
         **{f"{issue}_values": "value" for issue in VALUE_ISSUES},
     }
-    texts = (F.when(F.col("check_name") == check, field(full, name)) for check, name in judged.items())
+    texts = (F.when(failed == check, field(full, name)) for check, name in judged.items())
     sampled = exports.samples.select("check_name", "row_id", F.lit(True).alias("in_sample"))
     return full.join(sampled, ["check_name", "row_id"], "left").select(
         "check_name",

@@ -24,7 +24,7 @@ KEPT_EVENT_COLUMNS = ("row_id", "client_id", "event_ts", "page_url", "channel",
 
 
 class _Revision(NamedTuple):
-    """Rows to write, and stored rows that go even if no new row in their partition has their key."""
+    """Rows to write, and the stored rows that go even if none of those takes their place."""
 
     rows: DataFrame
     superseded: DataFrame | None = None

@@ -6,7 +6,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.models import automation, conversion, forecast, missing_revenue, null_revenue
+from shoptrail.models import (
+    automation,
+    conversion,
+    forecast,
+    missing_revenue,
+    null_revenue,
+    posing_scripts,
+)
 from shoptrail.operators.enrichment import enrich_events, purchase_payloads_only
 from shoptrail.queries.defaults import BEHAVIOUR_CUTOFF, FORECAST_START, RISK_CUTOFF, TRACKING_START
 from shoptrail.sources.tables import read_table
@@ -57,3 +64,9 @@ def automated_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the sessions, conversions and revenue is owed to robots and test accounts."""
     raw = purchase_payloads_only(read_table(spark, data_dir, "raw_events"))
     return automation.automated_traffic_impact(enrich_events(raw))
+
+
+def detect_posing_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor of ``unfiltered_events`` as a person, a declared script or a posing one."""
+    raw = read_table(spark, data_dir, "unfiltered_events")
+    return posing_scripts.detect_posing_scripts(enrich_events(raw))

@@ -97,7 +97,8 @@ def read_export(
     places = [F.array_position("names", name).cast("int") - 1 for name in ("row_id", *headers)]
     names = _column_names(headers, exact_names, taken_names) or ["unnamed"]
     row = F.struct(*(value(place).alias(name) for place, name in enumerate(names, start=1)))
-    body = join_records(lines, files).join(files.withColumn("places", F.array(*places)), "file_name")
+    layouts = files.withColumn("places", F.array(*places))
+    body = join_records(lines, files).join(layouts, "file_name")
     records = (
         with_fields(body.where("line_no > header_line"))
         .where(F.col("line") != "")

@@ -42,7 +42,7 @@ def _with_commas(lines: DataFrame, opens: Column, closes: Column) -> DataFrame:
 
 
 def _spans(lines: DataFrame) -> DataFrame:
-    """Neighbouring odd lines of which the ``first`` can open a record and the ``last`` close one."""
+    """Neighbouring odd lines whose ``first`` can open a record and whose ``last`` can close it."""
     text, line_no, opens = F.col("line_text"), F.col("line_no"), F.col("opens")
     is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))) % 2 == 1
     ends = with_position(lines.where(is_odd & (line_no > 1)), ["line_no"], ["file_name"])

@@ -44,6 +44,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of ``with_origin``, which are still in order, in parallel splits."""
-    indexed = text.select("file_name", "split", "value", F.monotonically_increasing_id().alias("at"))
+    index = F.monotonically_increasing_id().alias("at")
+    indexed = text.select("file_name", "split", "value", index)
     numbered = number_across_parts(indexed, ["split"], "at", "line_no", ["file_name"])
     return numbered.select("file_name", "line_no", "value").toDF(*FILE_LINES.names)

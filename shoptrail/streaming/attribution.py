@@ -46,9 +46,9 @@ def start_attribution(
             lambda: purchases.append(bought, name),
         )
         # A purchase is one of its own touches, so the new ones are always within reach.
-        arrived = touches.read_batch(name)
+        history, arrived = touches.read(), touches.read_batch(name)
         nearby = purchases.read(days_to_recredit(arrived, lookback_days))
-        credited = recredit(nearby, F.lit(False), touches.read(), arrived, lookback_days, "event_ts")
+        credited = recredit(nearby, F.lit(False), history, arrived, lookback_days, "event_ts")
         table.upsert(credited.select(*PURCHASE_COLUMNS, *CLICK_COLUMNS), name)
 
     return start_batches(raw, target, credit, interval, rewrites=[table])

@@ -195,6 +195,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "product_catalog": [{"product_id": "P1"}, {"product_id": "P2"}, {"product_id": ""}],
         "metric_history": numbered(_run, 80),
         "alert_history": numbered(_alert, 120, "alert_id"),
+        "unfiltered_events": numbered(_raw_event, 300),
+        "partner_events": numbered(_flat_event, 300),
     }
 
 

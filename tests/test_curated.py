@@ -72,10 +72,11 @@ def test_a_small_load_reads_and_rewrites_only_its_own_days(spark, tmp_path, caps
     rows = [*(purchase(day, order=day) for day in days), purchase("2025-01-31", order=days[1])]
     raw, model = table(spark, "raw_events", rows), IncrementalModel(spark, tmp_path)
     model.refresh_attribution(raw.where("row_id < 3"), "first")
-    untouched = [set(t.read(days[::2]).inputFiles()) for t in (model.transactions, model.attribution)]
+    by_day = (model.transactions, model.attribution)
+    untouched = [set(stored.read(days[::2]).inputFiles()) for stored in by_day]
     credited = model.refresh_attribution(raw.where("row_id = 3"), "earlier line")
     assert values(credited, "revenue", by="transaction_time") == [10, 20, 10]
-    for stored, files in zip((model.transactions, model.attribution), untouched):
+    for stored, files in zip(by_day, untouched):
         assert len(files) == 2 and files < set(stored.read().inputFiles())
 
     history, arrived = model.events.read(), model.events.read_batch("earlier line")

@@ -17,6 +17,7 @@ from shoptrail.models.conversion import score_session_conversion
 from shoptrail.models.forecast import forecast_hourly_volume
 from shoptrail.models.missing_revenue import estimate_missing_revenue
 from shoptrail.models.null_revenue import score_null_revenue_risk
+from shoptrail.models.posing_scripts import detect_posing_scripts
 from shoptrail.operators.enrichment import enrich_events
 from shoptrail.queries import clickstream, predictions
 from shoptrail.queries.defaults import BEHAVIOUR_CUTOFF, FORECAST_START, RISK_CUTOFF
@@ -171,3 +172,14 @@ def test_the_impact_of_automation_splits_the_sessions_and_transactions(spark, re
     assert {name: row for name, *row in impact} == {
         name: pytest.approx(list(row)) for name, row in expected.items()
     }
+
+
+def test_scripts_are_still_found_when_their_names_are_hidden(spark, data_root):
+    events = enrich_events(read_table(spark, str(data_root / "sf0.1"), "unfiltered_events"))
+    is_chosen = F.pmod(F.xxhash64("client_id"), F.lit(10)) == 0
+    declared = set(values(detect_posing_scripts(events).where("is_declared"), "client_id"))
+    hidden = events.withColumn("user_agent", F.when(~is_chosen, F.col("user_agent")))
+    kinds = values(detect_posing_scripts(hidden).where(is_chosen), "client_id", "visitor_kind")
+    scripts = [kind == "posing_script" for client, kind in kinds if client in declared]
+    others = [kind == "posing_script" for client, kind in kinds if client not in declared]
+    assert np.mean(scripts) > 0.6 and np.mean(others) < 0.2

@@ -8,6 +8,7 @@ from shoptrail.operators import load_health
 from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans import monitoring, retention
 from shoptrail.plans.monitoring import MonitoringStore
+from shoptrail.session import materialize
 from shoptrail.sources.tables import read_table
 from tests.comparison import assert_same_table
 from tests.helpers import only_row, purchase, stopped_before_commit, table, values, visit
@@ -104,7 +105,7 @@ def test_the_daily_job_completes_the_missing_days(spark, store):
 def test_purging_keeps_the_rest_and_survives_a_stop(spark, store, awkward_dir):
     raw = read_table(spark, awkward_dir, "raw_events")
     store.staged.replace(raw)
-    alerts, files = store.alerts.read(), set(store.staged.read().inputFiles())
+    alerts, files = materialize(store.alerts.read()), set(store.staged.read().inputFiles())
     settings = {"today": date(2025, 4, 1), "event_days": 16, "alert_days": 14}
     with stopped_before_commit("alert_history"):
         retention.purge_expired_rows(store, **settings)
@@ -115,3 +116,11 @@ def test_purging_keeps_the_rest_and_survives_a_stop(spark, store, awkward_dir):
     assert_same_table(store.alerts.read(), kept_alerts)
     assert set(store.staged.read().inputFiles()) < files
     assert values(retention.purge_expired_rows(store, **settings), "rows_removed") == [0, 0]
+    for stored in (store.staged, store.alerts):
+        assert spark.read.parquet(f"{stored.path}/data").count() == stored.read().count()
+
+
+def test_rows_written_by_an_earlier_run_are_reported_as_only_detached(spark, tmp_path):
+    MonitoringStore(spark, tmp_path).staged.replace(table(spark, "raw_events", [visit(DAY)] * 3))
+    outcome = retention.purge_expired_rows(MonitoringStore(spark, tmp_path), date(2026, 1, 1))
+    assert values(outcome, "rows_removed", "rows_kept", "rows_only_detached") == [(3, 0, 3)]

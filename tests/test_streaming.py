@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -14,11 +15,13 @@ from shoptrail.operators.enrichment import enrich_events
 from shoptrail.operators.sessions import build_sessions
 from shoptrail.operators.transactions import purchase_events
 from shoptrail.plans.monitoring import MonitoringStore
+from shoptrail.session import materialize, run_together, shared_folder
+from shoptrail.sources import filesystem
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import attribution, audit, completeness, deliveries, events, sessions
-from shoptrail.streaming.runner import arriving_files
+from shoptrail.streaming.runner import arriving_files, start_batches
 from tests.comparison import assert_same_table
-from tests.helpers import stopped_before_commit, table, utc, values, write_files
+from tests.helpers import stopped_before_commit, table, utc, values, visit, write_files
 from tests.made_up_shop import HEADER
 
 
@@ -93,6 +96,95 @@ def test_completeness_alerts(spark, replay, target, window_hours):
     assert_same_table(completeness.alert_table(spark, target).read(), expected)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path, target):
+    """Stream some rows as one more batch."""
+
+    def run(name: str, start, rows: list[dict]) -> None:
+        arriving, inbox = table(spark, name, rows), str(tmp_path / "inbox")
+        arriving.write.parquet(inbox, mode="append")
+        start(arriving_files(spark, inbox, arriving.schema), target).awaitTermination()
+
+    return run
+
+
+def sale(time: str | None, revenue: float | None) -> dict:
+    return {"transaction_time": time and utc(time), "revenue": revenue}
+
+
+def test_a_late_sale_lifts_its_hour_to_exactly_the_threshold(spark, deliver, target):
+    start = completeness.start_completeness_alerts
+    ten, eleven = "2025-03-01 10:00", "2025-03-01 11:00"
+    first = [*[sale(ten, 0.0)] * 18, sale(ten, None), sale(eleven, None), sale(None, None)]
+    deliver("transaction_feed", start, [*first, *[sale(eleven, -1.0)] * 2])
+    deliver("transaction_feed", start, [sale("2025-03-01 10:59:59.999999", 5.0)])
+    alerts = completeness.alert_table(spark, target).read().drop("window_end", "alert_type")
+    assert values(alerts, "*", by="window_start") == [
+        (utc(ten), 20, 19, 1, 95, "INFO", None),
+        (utc(eleven), 3, 2, 1, Decimal("66.67"), "CRITICAL", Decimal("28.33")),
+    ]
+
+
+def test_two_sales_share_one_rolling_window(spark, deliver, target):
+    start = partial(completeness.start_completeness_alerts, window_hours=24)
+    deliver("transaction_feed", start, [sale("2025-03-01 00:00", None)])
+    deliver("transaction_feed", start, [sale("2025-03-01 23:59", 5.0)])
+    alerts = completeness.alert_table(spark, target).read()
+    assert values(alerts, "current_completeness_pct", by="window_start") == (
+        [0] * 23 + [50] + [100] * 23
+    )
+    assert min(values(alerts, "window_start")) == utc("2025-02-28 01:00")
+
+
+def test_a_row_with_several_defects_fails_once(spark, deliver, target):
+    good = {"event_timestamp": "2025-03-02T01:00:00+02:00", "value": "1", "user_id": "u"}
+    bad = {"event_timestamp": "junk", "event_properties": "{", "value": "-1", "client_id": "c"}
+    deliver("flat_events", audit.start_audit, [good, bad, {"value": "1"}])
+    deliver("flat_events", audit.start_audit, [{**good, "value": "0"}, {**good, "value": ""}])
+    assert values(audit.count_table(spark, target).read(), "*", by="event_date") == [
+        (None, 2, 1, 1, 0, 0, 1, 2, 1, 1),
+        (date(2025, 3, 1), 3, 0, 0, 1, 1, 0, 0, 3, 2),
+    ]
+
+
+def test_a_session_of_days_is_extended_at_its_end(spark, deliver, target):
+    times = [utc("2025-03-01") + timedelta(minutes=20 * step) for step in range(300)]
+    for part in (times[:-1], times[-1:]):
+        deliver("raw_events", sessions.start_sessions, [visit(time.isoformat()) for time in part])
+    assert values(sessions.session_table(spark, target).read(), "events_count") == [300]
+
+
+def test_batches_leave_no_intermediate_folders_behind(spark, tmp_path, target):
+    rows, inbox, seen = spark.range(10, numPartitions=10), str(tmp_path / "inbox"), []
+    rows.write.parquet(inbox)
+    folders = partial(filesystem.list_names, spark, f"{shared_folder(spark)}/shoptrail")
+    before = folders()
+
+    def handle(batch, _) -> None:
+        run_together(spark, lambda: materialize(batch))
+        seen.append(len(folders()) - len(before))
+
+    stream = arriving_files(spark, inbox, rows.schema, files_per_batch=1)
+    start_batches(stream, target, handle).awaitTermination()
+    assert seen == [1] * 10 and folders() == before
+
+
+def test_every_delivered_line_is_accounted_for(spark, shop_dir, tmp_path, target):
+    archive = read_table(spark, shop_dir, "csv_lines")
+    name = values(archive.groupBy("file_name").count(), "file_name", by=["count", "file_name"])[-1]
+    given = values(archive.where(F.col("file_name") == name), "line_text", by="line_no")
+    # The cut line is made up for the test.
+    cut, good = 'c,,,2025-03-01,view,"{""a', "c,,,2025-03-01,view,,"
+    made_up = [HEADER, cut, *[good] * 100, 'c,,,2025-03-01,purchase,"{\n""total"":\n5}",']
+    files = {"2025-03-01.csv": "\n".join(given), "2025-03-02.csv": "\n".join(made_up)}
+    stream = deliveries.arriving_deliveries(spark, write_files(tmp_path / "inbox", files))
+    deliveries.start_delivery_monitor(stream, target).awaitTermination()
+    runs = MonitoringStore(spark, target).run_log()
+    first, second = values(runs, "total_events", "bad_timestamps", "total_revenue", by="run_date")
+    assert first[0] == sum(line not in ("", "\r") for line in given[1:])
+    assert second == (102, 1, 5)
+
+
 @pytest.mark.parametrize("watermark, first_hour", [(None, 2), ("1 day", 1)])
 def test_only_a_watermark_drops_late_rows(spark, tmp_path, target, watermark, first_hour):
     inbox = str(tmp_path / "inbox")
