@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import literal_column
 from shoptrail.llm.frames import store
 from shoptrail.llm.text_arrays import Texts, offsets_of, owners, ranges
-from shoptrail.llm.tokenizing import ID_TYPE, Encoder, WordEncoder, splits_at_spaces
+from shoptrail.llm.tokenizing import ID_TYPE, Encoder, WordEncoder, splits_words
 
-ENCODED_AT_ONCE = 1 << 22
+ENCODED_AT_ONCE = 1 << 18
 
 
 class CapacityTree:
@@ -108,12 +108,15 @@ def cut_pieces(
     null or repeated. Other columns are left out, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    make_encoder = WordEncoder if splits_at_spaces(definition) else Encoder
-    shared_definition = docs.sparkSession.sparkContext.broadcast(definition)
+    make_encoder = WordEncoder if splits_words(definition) else Encoder
+    # A worker keeps a broadcast value from task to task, and with it the words its encoder knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = make_encoder(shared_definition.value)
+        if "encoder" not in per_worker.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            per_worker.value["encoder"] = make_encoder(per_worker.value["definition"])
+        encoder = per_worker.value["encoder"]
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).slices(ENCODED_AT_ONCE):
                 encoded = encoder.encode(texts)
@@ -170,7 +173,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     within_salt = F.row_number().over(Window.partitionBy("length", "salt").orderBy("tie"))
     rank, turn = F.col("rank"), F.col("rank") - F.col("first_rank")
     return (
-        salted.join(shifts, ["length", "salt"])
+        salted.join(shifts.hint("shuffle_hash"), ["length", "salt"])
         .withColumn("rank", F.col("through") - within_salt)
         .join(F.broadcast(plan), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))

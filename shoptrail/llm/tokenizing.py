@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shoptrail.llm.text_arrays import SPACE, Texts, offsets_of
+from shoptrail.llm.text_arrays import SPACE, Texts, mix, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_BYTES = 1 << 27
-ENTRY_OVERHEAD_BYTES = 120
-WORDS_PER_CALL = 256
+LINE_FEED = 0x0A
+# Latin, Greek and Cyrillic letters after at most one space, which byte-level splitting keeps whole.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+$"
+WORDS_PER_CALL = 128
+MEMORY_SLOTS = 1 << 22
+REMEMBERED_BYTES = 1 << 25
 
 
-def splits_at_spaces(definition: str) -> bool:
-    """Whether a tokenizer spells out every byte and treats each space-led word on its own."""
+def splits_words(definition: str) -> bool:
+    """Whether a tokenizer spells out every byte and treats each word on its own."""
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     return (
@@ -29,77 +36,144 @@ def splits_at_spaces(definition: str) -> bool:
             parts["model"].get(option)
             for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
         )
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in parts.get("added_tokens", [])
-        )
     )
 
 
+def _ids_of(tokenizer: Tokenizer, strings: list[str]) -> Texts:
+    """Each string's ids as bytes. Encodings are bulky, so only one is held at a time."""
+    encode = tokenizer.encode_batch_fast
+    ids = [encode([string], add_special_tokens=False)[0].ids for string in strings]
+    offsets = offsets_of(np.fromiter(map(len, ids), np.int64)) * ID_TYPE.itemsize
+    return Texts(np.fromiter(chain.from_iterable(ids), ID_TYPE).view(np.uint8), offsets)
+
+
+def _strings(texts: Texts) -> pa.Array:
+    return texts.to_arrow().view(pa.large_string())
+
+
 class Encoder:
-    """Turns texts into ids, each as four little-endian bytes. One task uses one encoder."""
+    """Turns texts into ids, each as four little-endian bytes."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def ids_of(self, text: bytes) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
     def encode(self, texts: Texts) -> Texts:
-        return Texts.of([self.ids_of(text).tobytes() for text in texts.to_arrow().to_pylist()])
+        return _ids_of(self.tokenizer, _strings(texts).to_pylist())
+
+
+def _word_borders(texts: Texts) -> np.ndarray:
+    """Places where byte-level splitting cuts whatever stands further off.
+
+    Only ASCII and two-byte letters are known not to be white space, so other text is cut less.
+    """
+    data = np.pad(texts.data, (2, 1))
+    visible, opens_pair = (data > SPACE) & (data < 0x7F), (data >= 0xC3) & (data <= 0xDF)
+    letter, line_feed = (data | 0x20) - np.uint8(ord("a")) < 26, data == LINE_FEED
+    is_border = (visible[1:-1] | opens_pair[:-2]) & ((data[2:] == SPACE) | line_feed[2:])
+    # The two-byte characters from 0xC3 are letters, apart from the signs for times and divide.
+    after_accented = (data[:-2] == 0xC3) & (data[1:-1] | 0x20 != 0xB7)
+    is_border |= (letter[1:-1] | after_accented) & visible[2:] & ~letter[2:]
+    is_border |= visible[:-2] & line_feed[1:-1] & (visible[2:] | opens_pair[2:])
+    is_border[texts.offsets] = True
+    return np.flatnonzero(is_border)
+
+
+def _slots_of(words: Texts) -> np.ndarray:
+    """Where to look for each word, from its length and its first and last eight bytes."""
+    padded = np.pad(words.data, 8)
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    lengths = words.lengths.view(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    first, last = eights[words.offsets[:-1] + 8] << beyond, eights[words.offsets[1:]] >> beyond
+    return mix(mix(first) + last + lengths).view(np.int64) & MEMORY_SLOTS - 1
+
+
+class _Shelf:
+    """Texts that can be added to without being copied each time. The first is the empty one."""
+
+    def __init__(self) -> None:
+        self.data, self.offsets, self.count = np.zeros(0, np.uint8), np.zeros(2, np.int64), 1
+
+    def add(self, texts: Texts) -> None:
+        ends = self.offsets[self.count] + texts.offsets
+        if ends[-1] > len(self.data):
+            self.data = np.pad(self.data, (0, ends[-1]))
+        if self.count + len(ends) > len(self.offsets):
+            self.offsets = np.pad(self.offsets, (0, self.count + len(ends)))
+        self.data[ends[0] : ends[-1]] = texts.data
+        self.offsets[self.count : self.count + len(ends)] = ends
+        self.count += len(texts)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return Texts(self.data, self.offsets[: self.count + 1]).to_arrow().take(numbers)
 
 
 class WordEncoder(Encoder):
-    """Gives the same ids several times faster, for a tokenizer that ``splits_at_spaces``."""
+    """Gives the same ids several times faster, for a tokenizer that ``splits_words``."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
-        for number, token in self.tokenizer.get_added_tokens_decoder().items():
-            sizes[number] = len(token.content.encode())
-        self.token_bytes = np.zeros(max(sizes) + 1, np.int64)
-        self.token_bytes[list(sizes)] = list(sizes.values())
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Tokenize words that keep their borders when joined, and deal the ids out by length."""
-        ids = self.ids_of(b"".join(words))
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64))
-        cuts = np.searchsorted(offsets_of(self.token_bytes[ids]), word_ends) * ID_TYPE.itemsize
-        data, cuts = ids.tobytes(), cuts.tolist()
-        self.known.update(zip(words, [data[start:stop] for start, stop in zip(cuts, cuts[1:])]))
-        self.known_bytes += int(word_ends[-1]) + len(data) + ENTRY_OVERHEAD_BYTES * len(words)
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added_tokens = "|".join(re.escape(token.content) for token in added)
+        self.model_only = Tokenizer(self.tokenizer.model)
+        # The model spells a visible Latin-1 byte as itself, and the others from U+0100 on.
+        hidden = [code for code in range(256) if code == SPACE or not chr(code).isprintable()]
+        letters = (256 + hidden.index(code) if code in hidden else code for code in range(256))
+        self.alphabet = "".join(map(chr, letters))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.numbers = _Shelf(), _Shelf(), np.zeros(MEMORY_SLOTS, np.int32)
+
+    def _encode_plain(self, words: Texts) -> Texts:
+        """Hand the model many plain words in one string, and deal the ids out by their lengths."""
+        needs_gap = words.data[words.offsets[:-1]] != SPACE
+        data = np.insert(words.data, words.offsets[:-1][needs_gap], LINE_FEED)
+        starts = (words.offsets + offsets_of(needs_gap))[:-1]
+        calls = np.split(data, starts[WORDS_PER_CALL::WORDS_PER_CALL])
+        spelled = [codecs.charmap_decode(call, "strict", self.alphabet)[0] for call in calls]
+        ids = _ids_of(self.model_only, spelled).data
+
+        edges = np.append(np.column_stack([starts, starts + needs_gap]), len(data))
+        token_edges = offsets_of(self.token_bytes[ids.view(ID_TYPE)])
+        cuts = np.searchsorted(token_edges, edges)
+        if not np.array_equal(token_edges.take(cuts, mode="clip"), edges):
+            # This vocabulary has tokens that reach across words.
+            return super().encode(words)
+        return Texts.of(Texts(ids, cuts * ID_TYPE.itemsize).to_arrow()[1::2])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Tokenize and remember distinct words, and return their numbers."""
+        is_plain = np.asarray(pc.match_substring_regex(words.view(pa.large_string()), PLAIN_WORD))
+        numbers = np.zeros(len(words), np.int32)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, super().encode)):
+            new = Texts.of(words.filter(chosen))
+            numbers[chosen] = self.numbers[_slots_of(new)] = self.words.count + np.arange(len(new))
+            self.words.add(new)
+            self.ids.add(encode(new))
+        return numbers
+
+    def _encode_by_words(self, texts: Texts) -> Texts:
+        if len(self.words.data) > REMEMBERED_BYTES:
+            self._forget()
+        words = Texts(texts.data, _word_borders(texts))
+        numbers, spellings = self.numbers[_slots_of(words)], words.to_arrow()
+        is_new = pc.not_equal(self.words.take(numbers), spellings)
+        new = spellings.filter(is_new).dictionary_encode()
+        numbers[np.asarray(is_new)] = self._learn(new.dictionary)[new.indices.to_numpy()]
+        ids = Texts.of(self.ids.take(numbers))
+        return Texts(ids.data, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def encode(self, texts: Texts) -> Texts:
-        # A cut is safe before a space that follows visible ASCII or a two-byte letter.
-        data = texts.data
-        ends_visibly = np.zeros(len(data) + 1, bool)
-        ends_visibly[1:] = (data > SPACE) & (data < 0x7F)
-        ends_visibly[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_cut = ends_visibly & np.append(data == SPACE, True)
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        numbered = Texts(data, cuts).to_arrow().dictionary_encode()
-        words = numbered.dictionary.to_pylist()
-        joinable = np.zeros(len(words), bool)
-        joinable[numbered.indices.to_numpy()] = (data[cuts[:-1]] == SPACE) & ends_visibly[cuts[1:]]
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        together = []
-        for word, can_join in zip(words, joinable.tolist()):
-            if word not in self.known:
-                if can_join:
-                    together.append(word)
-                else:
-                    self._learn([word])
-        for first in range(0, len(together), WORDS_PER_CALL):
-            self._learn(together[first : first + WORDS_PER_CALL])
-
-        spelled = pa.array(list(map(self.known.get, words)), pa.large_binary())
-        ids = Texts.of(spelled.take(numbered.indices))
-        return Texts(ids.data, ids.offsets[np.searchsorted(cuts, texts.offsets)])
+        # The rare text that spells out a special token is left to the tokenizer as a whole.
+        is_special = pc.match_substring_regex(_strings(texts), self.added_tokens)
+        if not (self.added_tokens and is_special.true_count):
+            return self._encode_by_words(texts)
+        ordinary = self._encode_by_words(Texts.of(pc.if_else(is_special, None, texts.to_arrow())))
+        special = super().encode(Texts.of(texts.to_arrow().filter(is_special)))
+        return Texts.of(pc.replace_with_mask(ordinary.to_arrow(), is_special, special.to_arrow()))

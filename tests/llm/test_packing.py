@@ -18,7 +18,7 @@ from shoptrail.llm.tokenizing import WordEncoder
 from tests.helpers import values
 from tests.llm import corpus
 
-FRAGMENTS = [*" \n\t'.1aé\u00a0\u0085\u2003\x1c語😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'.1aé×жǅ\u00a0\u0085\u2003\x1c語😀", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +58,9 @@ def gapless_fills(places: list[tuple[int, int, int]]) -> list[int]:
 @given(st.lists(st.integers(1, 16), max_size=80), st.integers(16, 33))
 def test_the_plan_equals_best_fit_piece_by_piece(lengths, capacity):
     places = [
-        (run.first_bin + turn // run.per_bin, run.filled + turn % run.per_bin * run.length, run.length)
+        (run.first_bin + n // run.per_bin, run.filled + n % run.per_bin * run.length, run.length)
         for run in plan_best_fit(Counter(lengths), capacity)
-        for turn in range(run.end_rank - run.first_rank)
+        for n in range(run.end_rank - run.first_rank)
     ]
     assert gapless_fills(places) == fills_by_trying_every_bin(lengths, capacity)
 
@@ -108,7 +108,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, name):
         for sequence in corpus.records(assemble_sequences(packed))
         for part in sequence["pieces"]
     ]
-    read_back, expected, tokenizer = defaultdict(list), defaultdict(list), Tokenizer.from_file(str(file))
+    read_back, expected = defaultdict(list), defaultdict(list)
+    tokenizer = Tokenizer.from_file(str(file))
     for _, doc_id, ids in sorted(found, key=lambda part: part[0]):
         read_back[doc_id] += np.frombuffer(ids, "<u4").tolist()
     for doc_id, text in rows:
