@@ -53,7 +53,7 @@ def _decisions(grams: DataFrame) -> DataFrame:
 
 
 def _levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
-    """The nodes of each depth from 0, with their bit counts and the ``weight`` of their estimate."""
+    """The nodes of each depth from 0, with their bit counts and their estimate's ``weight``."""
     own, children = F.col("own"), F.col("children")
     estimate = _log_estimate(F.col("zeros"), F.col("ones"))
     leaves = decisions.groupBy("node").agg(

@@ -99,6 +99,10 @@ def digest(text: str | Column = "text", width: int = 32, min_points: int = 8) ->
     return per_text(compute, "digest binary", text_bytes(text))["digest"]
 
 
+def _filters_of(chain: bytes) -> np.ndarray:
+    return np.frombuffer(chain, np.uint64).reshape(-1, FILTER_BYTES // 8)
+
+
 def _bits_set(filters: np.ndarray) -> np.ndarray:
     return np.bitwise_count(filters).sum(axis=-1, dtype=np.float64)
 
@@ -111,7 +115,7 @@ def compare_digests(one: bytes, other: bytes) -> float:
     """
     if one == other or not (one and other):
         return float(one == other)
-    ours, theirs = (np.frombuffer(x, np.uint64).reshape(-1, FILTER_BYTES // 8) for x in (one, other))
+    ours, theirs = _filters_of(one), _filters_of(other)
     their_bits, explained = _bits_set(theirs), 0.0
     their_best, their_fill = np.zeros(len(theirs)), their_bits / FILTER_BITS
     step = max(1, FILTER_PAIRS_AT_ONCE // len(theirs))

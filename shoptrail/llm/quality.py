@@ -221,7 +221,7 @@ def rank_documents(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
 
 
 def classify_quality(ranked: DataFrame, cut: QualityCut, threshold: float = 0.3) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that is ``threshold`` at the cut, and ``predicted``: 1 from there.
+    """Add a ``score`` from 0 to 1 that is ``threshold`` at the cut, where ``predicted`` turns 1.
 
     Null and empty texts are scored like any text without words, and long texts are read whole. Each
     row is judged by its text alone, so null and repeated ids do not matter, and keeps its columns,

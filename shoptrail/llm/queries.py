@@ -67,7 +67,8 @@ def learn_quality(
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"), default_tokenizer())
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.cut_pieces(docs, default_tokenizer())
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -48,10 +48,10 @@ class SuffixAutomaton:
 
     def _exact_successor(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` and ``word``, split off if need be."""
-        target = self.moves[state][word]
-        if self.longest[target] == self.longest[state] + 1:
+        target, length = self.moves[state][word], self.longest[state] + 1
+        if self.longest[target] == length:
             return target
-        twin = self._add_state(dict(self.moves[target]), self.links[target], self.longest[state] + 1)
+        twin = self._add_state(dict(self.moves[target]), self.links[target], length)
         self.links[target] = twin
         while state >= ROOT and self.moves[state].get(word) == target:
             self.moves[state][word] = twin
@@ -81,7 +81,7 @@ class SuffixAutomaton:
                     holders.append(number)
 
     def matches(self, words: Iterable[int], least: int) -> Iterator[tuple[int, int, int]]:
-        """Stream words, giving the end, length and state of each longest match of ``least`` or more."""
+        """The end, length and state of the longest match at each word, if ``least`` or longer."""
         moves, links, longest = self.moves, self.links, self.longest
         state = length = ROOT
         for end, word in enumerate(words, start=1):

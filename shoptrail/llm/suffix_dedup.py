@@ -96,7 +96,8 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         found = _segments(texts, window)
         # Anchors are numbered in the order in which they first occur.
         numbers = pa.array(found.hashes).dictionary_encode().indices.to_numpy()
-        firsts, recurs = run_heads(np.maximum.accumulate(numbers)), np.bincount(numbers)[numbers] > 1
+        firsts = run_heads(np.maximum.accumulate(numbers))
+        recurs = np.bincount(numbers)[numbers] > 1
         again = texts.merged(found.starts[recurs], found.stops[recurs])
         for anchors, starts, stops in (
             (found.hashes[firsts], found.starts[firsts], found.stops[firsts]),

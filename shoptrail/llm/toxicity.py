@@ -99,7 +99,7 @@ def _list_expressions(batches: Iterator[pa.RecordBatch], order: int) -> Iterator
 def _training_sample(
     docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> DataFrame:
-    """Distinct labelled texts within both bounds for each class, chosen by their ``content`` hash."""
+    """Distinct labelled texts within both bounds for each class, chosen by ``content`` hash."""
     texts = docs.select("doc_id", text_bytes().alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
     given = labels.select("doc_id", (F.col("label") > 0).cast("int").alias("label")).dropna()

@@ -54,7 +54,7 @@ def test_hits_equal_those_of_a_list_of_all_windows(spark, min_words, coverage, p
 
     items = [(number, babble(random.randint(3, 18))) for number in range(40)]
     items += [(40, items[0][1]), (1, "x y"), (41, None), (42, "?!"), items[2]]
-    texts = [babble(20) + "new " + text[: random.randint(5, 60)] + babble(9) for _, text in items[:40]]
+    texts = [f"{babble(20)}new {text[: random.randint(5, 60)]}{babble(9)}" for _, text in items[:40]]
     texts += ["x", "y", "x y", *corpus.ODD_TEXTS]
     docs = corpus.numbered(spark, texts)
     found = find_contamination(docs, benchmark(spark, items), min_words, coverage, part_bytes)
@@ -78,9 +78,11 @@ def test_the_query_equals_a_list_of_all_windows(spark, data_root):
 
 def test_spans_and_longest_matches_in_odd_rows(spark):
     long = corpus.prose(Random(1), 300_000)
-    rows = [(1, "É: One, two three four! five"), (None, "nameless"), *[(2, f"{long} two three")] * 2]
+    rows = [(1, "É: One, two three four! five"), (None, "nameless")]
+    rows += [(2, f"{long} two three")] * 2
     docs = corpus.with_clashes(corpus.documents(spark, rows), "n_hit", "item_ids")
-    items = benchmark(spark, [(10, "zero one two three four"), (9, "three four"), (None, "nameless")])
+    questions = [(10, "zero one two three four"), (9, "three four"), (None, "nameless")]
+    items = benchmark(spark, questions)
     nameless, short, *twins = corpus.records(find_contamination(docs, items, 2).orderBy("doc_id"))
     corpus.assert_clashes_survive([nameless, short, *twins])
     assert (nameless["n_hit"], nameless["item_ids"], nameless["clean_text"]) == (1, [], "")
@@ -101,5 +103,6 @@ def test_removal_cuts_hits_and_drops_documents_that_are_mostly_hits(spark):
 
 def test_empty_tables(spark):
     some_docs, no_docs = corpus.numbered(spark, ["a b"]), corpus.numbered(spark, [])
-    assert values(find_contamination(some_docs, benchmark(spark, [])), "n_words", "n_hit") == [(2, 0)]
+    found = find_contamination(some_docs, benchmark(spark, []))
+    assert values(found, "n_words", "n_hit") == [(2, 0)]
     assert corpus.records(find_contamination(no_docs, benchmark(spark, [(1, "a")]))) == []

@@ -40,8 +40,8 @@ def likenesses(spark, pairs: list[tuple]) -> list[float]:
 
 def test_digests_equal_those_made_window_by_window(spark):
     random = Random(1)
-    texts = [*corpus.ODD_TEXTS, "a" * 31, "a" * 32, "a" * 33, "ho " * 200, corpus.prose(random, 2000)]
-    texts += [corpus.prose(random, words) for words in range(1, 40)]
+    texts = [*corpus.ODD_TEXTS, "a" * 31, "a" * 32, "a" * 33, "ho " * 200]
+    texts += [corpus.prose(random, words) for words in (2000, *range(1, 40))]
     rows = [(None, text) for text in texts] + [(1, texts[-1])] * 2
     docs = corpus.with_clashes(corpus.documents(spark, rows), "digest")
     found = corpus.records(with_digests(docs))

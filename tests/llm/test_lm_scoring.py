@@ -69,13 +69,13 @@ def test_the_query_equals_counted_unigrams_and_compresses_held_out_text(spark, d
         for doc_id, text in values(docs, "doc_id", "text", by="doc_id")
     ]
     counts = Counter(token for held_out, its in rows if not held_out for token in its)
-    total = counts.total()
+    total, smoothed = counts.total(), counts.total() + len(counts) + 1
     scored = corpus.records(queries.language_model_scores(spark, tables).orderBy("doc_id"))
     assert [(r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in scored] == [
         (held_out, len(its), sum(token in counts for token in its), total) for held_out, its in rows
     ]
     assert [row["base_score"] for row in scored] == pytest.approx(
-        [sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in its) for _, its in rows]
+        [sum(math.log10((counts[t] + 1) / smoothed) for t in its) for _, its in rows]
     )
     unseen = [row["bits_per_byte"] for row in scored if row["held_out"]]
     assert 1 < sum(unseen) / len(unseen) < 2.6

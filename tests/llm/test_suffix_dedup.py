@@ -37,7 +37,7 @@ def test_suffixes_sort_like_their_bytes(text, depth, group_size):
     starts = np.arange(len(text) - depth + 1)
     data = np.frombuffer(text.encode(), np.uint8)
     order, _ = sort_suffixes(data, starts, starts // group_size, depth)
-    assert order.tolist() == sorted(starts, key=lambda at: (at // group_size, text[at : at + depth]))
+    assert order.tolist() == sorted(starts, key=lambda at: (at // group_size, text[at:][:depth]))
 
 
 def test_a_hash_collision_is_noticed_and_the_sort_repeated():

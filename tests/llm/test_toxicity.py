@@ -58,7 +58,8 @@ def test_both_models_are_probability_distributions(model, context):
 
 def test_phrases_new_word_forms_and_odd_rows(spark, model):
     random = Random(2)
-    toxic = [f"{chatter(random, 20)} {abuse}" for abuse in (PHRASE.upper(), "grumbla!", "grumblest")]
+    abuses = (PHRASE.upper(), "grumbla!", "grumblest")
+    toxic = [f"{chatter(random, 20)} {abuse}" for abuse in abuses]
     toxic.append(f"{chatter(random, 100_000)} {f'{chatter(random, 5)} {PHRASE} ' * 20_000}")
     clean = [f"turnip {chatter(random, 9)} rotten", chatter(random, 200_000), *corpus.ODD_TEXTS]
     rows = [(None, text) for text in toxic * 2] + [(1, text) for text in clean]
@@ -79,5 +80,6 @@ def test_the_sample_bounds_the_model(spark):
 def test_empty_tables(spark):
     no_docs = corpus.numbered(spark, [])
     blank = fit_toxicity_model(no_docs, corpus.labels(spark, []))
-    assert values(score_toxicity(corpus.numbered(spark, ["a b", None]), blank), "score") == [0.5] * 2
+    scored = score_toxicity(corpus.numbered(spark, ["a b", None]), blank)
+    assert values(scored, "score") == [0.5, 0.5]
     assert corpus.records(score_toxicity(no_docs, blank)) == []

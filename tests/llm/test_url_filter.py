@@ -22,7 +22,7 @@ def pages(spark, urls: list[str | None]):
 
 def test_variants_of_a_url_have_one_spelling(spark):
     spellings = {
-        "HTTPS://someone@WWW.Site.test.:443/a//b/./?z=1&utm_source=x&a=2#top": "site.test/a/b?a=2&z=1",
+        "HTTPS://me@WWW.Site.test.:443/a//b/./?z=1&utm_source=x&a=2#top": "site.test/a/b?a=2&z=1",
         "http://site.test:80/A/?ref=x": "site.test/A",
         "http://site.test:8080?refs=1": "site.test:8080?refs=1",
         "http://site.test/#a?b=1": "site.test",
