@@ -255,24 +255,40 @@ def _first_occurrences(suspected: DataFrame, window: int, bucket_size: int) -> D
     )
 
 
+def _to_whole_characters(
+    texts: Texts, starts: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Widen spans that begin or end inside a character, which has up to three further bytes."""
+    is_inside = np.append(texts.data & 0xC0 == 0x80, False)
+    is_inside[texts.offsets] = False
+    for _ in range(3):
+        starts, stops = starts - is_inside[starts], stops + is_inside[stops]
+    return texts.merged(starts, stops)
+
+
 def _cut_repeats(
-    texts: Texts, suspects: pa.ListArray, firsts: pa.ListArray, window: int
+    texts: Texts, suspects: pa.ListArray, firsts: pa.ListArray, window: int, whole_characters: bool
 ) -> tuple[pa.Array, pa.Array]:
     """What remains of each text, and the spans that its repeated windows cover."""
     # First occurrences lie within the suspects, so the edges of both open and close the rest.
     edges = np.sort(np.concatenate([*_unpack(texts, suspects), *_unpack(texts, firsts)]))
     starts, stops = edges[0::2], edges[1::2]
     spans = texts.merged(starts[starts < stops], stops[starts < stops] + window - 1)
+    if whole_characters:
+        spans = _to_whole_characters(texts, *spans)
     return texts.without(*spans).to_arrow(), texts.span_lists(*spans)
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 1024) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, min_bytes: int = 100, bucket_size: int = 1024, whole_characters: bool = False
+) -> DataFrame:
     """Add to each document the ``removed_spans`` that repeat earlier text, and the ``kept_bytes``.
 
     A byte is removed if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts earlier:
     in a document with a smaller ``doc_id``, or earlier in the same one. Occurrences may overlap,
     never cross documents, and are judged on the input. Spans are maximal, half-open and counted
-    in bytes. ``bucket_size`` bounds the segments that are sorted together, not the result.
+    in bytes. With ``whole_characters`` they are widened so as not to split a character.
+    ``bucket_size`` bounds the segments that are sorted together and does not change the result.
 
     Every row is returned with its columns, less any with the two names above. A null text is
     empty, and texts of any length are searched whole. Null ids come last, and documents that
@@ -287,7 +303,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 1024)
 
     text, schema = text_bytes("row.text"), f"kept_bytes binary, removed_spans {SPANS}"
     runs = F.col("suspects"), F.coalesce("firsts", F.array())
-    cut = per_text(partial(_cut_repeats, window=min_bytes), schema, text, *runs)
+    compute = partial(_cut_repeats, window=min_bytes, whole_characters=whole_characters)
+    cut = per_text(compute, schema, text, *runs)
     whole = F.struct(text.alias("kept_bytes"), F.array().cast(SPANS).alias("removed_spans"))
     return (
         suspected.join(firsts, ["id", "key"], "left")
@@ -298,19 +315,6 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 1024)
     )
 
 
-def _without_broken_characters(kept: Texts, spans: pa.ListArray) -> tuple[list[str]]:
-    """Decode each stretch between two cuts by itself, dropping the characters that a cut split."""
-    decoded = []
-    for data, removed in zip(kept.to_arrow().to_pylist(), spans.to_pylist()):
-        seams, gone = [0], 0
-        for span in removed:
-            seams.append(span["start"] - gone)
-            gone += span["stop"] - span["start"]
-        stretches = (data[start:stop] for start, stop in zip(seams, [*seams[1:], len(data)]))
-        decoded.append("".join(stretch.decode(errors="ignore") for stretch in stretches))
-    return (decoded,)
-
-
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """The documents with the spans of ``find_repeats`` cut from their texts.
 
@@ -318,13 +322,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     Documents without a repeat, null and empty ones included, pass unchanged.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
-    found = find_repeats(docs.select("doc_id", "text", others), min_bytes)
-    is_cut = F.size("removed_spans") > 0
-    remains = F.when(is_cut, F.col("kept_bytes")), F.col("removed_spans")
-    repaired = per_text(_without_broken_characters, "text string", *remains)["text"]
+    found = find_repeats(docs.select("doc_id", "text", others), min_bytes, whole_characters=True)
+    is_cut, kept = F.size("removed_spans") > 0, F.col("kept_bytes")
+    text = F.when(is_cut, kept.cast("string")).otherwise(F.col("text"))
     return (
-        found.withColumn("text", F.when(is_cut, repaired).otherwise(F.col("text")))
-        .where(~is_cut | (F.col("text") != ""))
-        .select(F.col("others").withField("text", F.col("text")).alias("row"))
+        found.where(~is_cut | (F.length(kept) > 0))
+        .select(F.col("others").withField("text", text).alias("row"))
         .select("row.*")
     )
