@@ -1,8 +1,8 @@
 """Working out what new events change, without redoing a visitor's whole history.
 
 A robot or a regular customer is in every load. Only the sessions and transactions that lie near
-a new event in time are recomputed, from the stored events of just those stretches. A
-``history`` of events is partitioned by ``event_date``, and only the days in question are read.
+a new event in time are recomputed, from the stored events of just those stretches. Of a
+``history`` that is partitioned by ``event_date``, only the days in question are read.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def _events_during(
     history: DataFrame, spans: DataFrame, start: Column, end: Column, seconds: int
 ) -> DataFrame:
     """The events in the periods that some span of their visitor reaches into."""
-    nearby = history.where(F.col("event_date").isin(days_reached(spans, start, end)))
+    day = F.col("event_date") if "event_date" in history.columns else F.to_date("event_ts")
+    nearby = history.where(day.isin(days_reached(spans, start, end)))
     cells = spans.select("client_id", _periods(start, end, seconds)).distinct()
     placed = nearby.withColumn("period", time_bucket(F.col("event_ts"), seconds))
     return join_null_safe(placed, cells, CELL, "left_semi").drop("period")

@@ -211,17 +211,17 @@ def build_sessions(
         return number_sessions(counted).select(*SESSION_COLUMNS, *extra)
 
     # A slot's visits to one page become a single narrow row before they are shuffled.
-    events, extremes = _with_untimed_ids(events), _summary() | extra
-    del extremes["events_count"]
-    digest = F.unhex(F.sha2(page, 256)).alias("page")
-    visits = with_slot(events, gap_minutes).groupBy(*SLOT_KEY, digest).count()
-    per_slot = {name: rollup.per_slot for name, rollup in extremes.items()}
+    events, rollups = _with_untimed_ids(events), _summary() | extra
+    visits = (
+        with_slot(events, gap_minutes)
+        .groupBy(*SLOT_KEY, F.unhex(F.sha2(page, 256)).alias("page"))
+        .agg(*(rollup.per_slot.alias(name) for name, rollup in rollups.items()))
+    )
     return (
-        _with_numbered_slot(visits, events, per_slot, gap_minutes)
+        _with_numbered_slot(visits, events, {}, gap_minutes)
         .groupBy(*SESSION_KEY)
         .agg(
-            *(rollup.merge(name).alias(name) for name, rollup in extremes.items()),
-            F.sum("count").alias("events_count"),
+            *(rollup.merge(name).alias(name) for name, rollup in rollups.items()),
             F.count_distinct("page").alias("unique_pages"),
         )
         .withColumns({"session_id": _session_id(), "session_duration_seconds": _duration()})

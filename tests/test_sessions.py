@@ -35,6 +35,15 @@ def test_pauses_are_counted_in_whole_minutes(spark):
     ]
 
 
+def test_a_keyless_table_with_a_timestamp_column_is_sessionized(spark):
+    rows = [visit(None), visit(None), visit("2025-03-01"), visit("2025-03-01")]
+    keyless = table(spark, "raw_events", rows).drop("row_id", "delivery_date")
+    enriched = enrich_events(keyless.withColumnRenamed("timestamp_str", "timestamp"))
+    assert values(sessions.build_sessions(enriched), "events_count", by="session_seq") == [1, 1, 2]
+    assigned = sessions.assign_sessions(enriched)
+    assert sorted(values(assigned, "new_session_flag")) == [0, 1, 1, 1]
+
+
 def test_untimed_events_come_first_and_null_clients_form_one_visitor(spark):
     rows = [visit("2025-03-01", None), visit("junk", None), visit(None, None), visit(None, "")]
     assigned = sessions.assign_sessions(events(spark, *rows))
