@@ -54,7 +54,8 @@ def test_hits_equal_those_of_a_list_of_all_windows(spark, min_words, coverage, p
 
     items = [(number, babble(random.randint(3, 18))) for number in range(40)]
     items += [(40, items[0][1]), (1, "x y"), (41, None), (42, "?!"), items[2]]
-    texts = [f"{babble(20)}new {text[: random.randint(5, 60)]}{babble(9)}" for _, text in items[:40]]
+    quotes = [text[: random.randint(5, 60)] for _, text in items[:40]]
+    texts = [f"{babble(20)}new {quote}{babble(9)}" for quote in quotes]
     texts += ["x", "y", "x y", *corpus.ODD_TEXTS]
     docs = corpus.numbered(spark, texts)
     found = find_contamination(docs, benchmark(spark, items), min_words, coverage, part_bytes)
