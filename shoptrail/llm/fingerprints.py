@@ -11,13 +11,13 @@ Digests depend on nothing but the text, so those of different corpora and runs c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import per_text, text_bytes
 from shoptrail.llm.text_arrays import Texts, mix, offsets_of, ranges, run_heads, sliding_argmin
@@ -62,9 +62,9 @@ def _selected_windows(texts: Texts, width: int, min_points: int) -> np.ndarray:
     return winners[heads[np.diff(heads, append=len(winners)) >= min_points]] - (width - 1)
 
 
-def _digests(texts: Texts, width: int, min_points: int) -> tuple[pa.Array]:
+def _digests(texts: Texts, width: int, min_points: int) -> pa.Array:
     if not len(texts.data):
-        return (texts.to_arrow(),)
+        return texts.to_arrow()
     missing = np.where(texts.lengths > 0, np.maximum(width - texts.lengths, 0), 0)
     padded = np.insert(texts.data, np.repeat(texts.offsets[1:], missing), 0)
     texts = Texts(padded, texts.offsets + offsets_of(missing))
@@ -83,7 +83,13 @@ def _digests(texts: Texts, width: int, min_points: int) -> tuple[pa.Array]:
     bits = np.zeros((chains[-1], FILTER_BITS), bool)
     for probe in range(PROBES):
         bits[filter_of, hashes.view(np.int64) >> probe * SLOT_BITS & FILTER_BITS - 1] = True
-    return (Texts(np.packbits(bits), chains * FILTER_BYTES).to_arrow(),)
+    return Texts(np.packbits(bits), chains * FILTER_BYTES).to_arrow()
+
+
+def _digester(width: int, min_points: int) -> Callable[[Texts], pa.Array]:
+    if width % 8 or not 1 <= min_points <= width <= 256:
+        raise ValueError("width must be a multiple of 8 up to 256, and min_points 1 to width.")
+    return partial(_digests, width=width, min_points=min_points)
 
 
 def digest(text: str | Column = "text", width: int = 32, min_points: int = 8) -> Column:
@@ -93,10 +99,8 @@ def digest(text: str | Column = "text", width: int = 32, min_points: int = 8) ->
     least one feature, which is the text itself if it is shorter than ``width``. Between equally
     rare windows the earlier wins, and a repeated feature is entered once.
     """
-    if width % 8 or not 1 <= min_points <= width <= 256:
-        raise ValueError("width must be a multiple of 8 up to 256, and min_points 1 to width.")
-    compute = partial(_digests, width=width, min_points=min_points)
-    return per_text(compute, "digest binary", text_bytes(text))["digest"]
+    digests_of = _digester(width, min_points)
+    return per_text(lambda texts: [digests_of(texts)], "digest binary", text_bytes(text))["digest"]
 
 
 def _filters_of(chain: bytes) -> np.ndarray:
@@ -143,6 +147,23 @@ def likeness(one: Column, other: Column) -> Column:
     return per_text(compare, "likeness double", one, text_bytes(other))["likeness"]
 
 
+def compare_texts(
+    text: str | Column, *others: str | Column, width: int = 32, min_points: int = 8
+) -> Column:
+    """A struct of all these texts' ``digests`` and the first one's ``likenesses`` to the rest.
+
+    It gives what ``digest`` and ``likeness`` would, but needs one Python worker instead of a chain.
+    """
+    digests_of = _digester(width, min_points)
+
+    def compare(texts: Texts, *rest: pa.Array) -> tuple[list, list]:
+        rows = list(zip(*(digests_of(each).to_pylist() for each in (texts, *map(Texts.of, rest)))))
+        return rows, [[compare_digests(own, other) for other in theirs] for own, *theirs in rows]
+
+    schema = "digests array<binary>, likenesses array<double>"
+    return per_text(compare, schema, *map(text_bytes, (text, *others)))
+
+
 def with_digests(docs: DataFrame, width: int = 32, min_points: int = 8) -> DataFrame:
     """Add each text's ``digest``, in place of any column of that name. Nothing is shuffled.
 

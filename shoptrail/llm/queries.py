@@ -24,6 +24,9 @@ from shoptrail.sources.tables import table_path
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
+# Texts wait in memory on both sides while their batch is in Python; Spark's default is 64 MB.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "16m"
+
 # Each model holds out the documents whose id has this checksum remainder: (modulus, remainder).
 TOXICITY_FOLD = (3, 1)
 LANGUAGE_MODEL_FOLD = (7, 2)
@@ -33,6 +36,7 @@ QUALITY_FOLD = (5, 0)
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark`` or ``pages`` with all the columns it has."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
     return configure(spark).read.parquet(table_path(data_dir, name))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm.fingerprints import ENTROPY_SCALE, digest, likeness, with_digests
+from shoptrail.llm.fingerprints import ENTROPY_SCALE, compare_texts, digest, likeness, with_digests
 from shoptrail.llm.text_arrays import mix
 from tests.helpers import values
 from tests.llm import corpus
@@ -35,7 +35,9 @@ def digest_window_by_window(text: str | None) -> bytes:
 
 def likenesses(spark, pairs: list[tuple]) -> list[float]:
     rows = corpus.frame(spark, pairs, one=pa.string(), other=pa.string())
-    return values(rows.select(likeness(digest("one"), digest("other"))), "*")
+    found = values(rows.select(likeness(digest("one"), digest("other"))), "*")
+    assert values(rows.select(compare_texts("one", "other")["likenesses"][0]), "*") == found
+    return found
 
 
 def test_digests_equal_those_made_window_by_window(spark):
