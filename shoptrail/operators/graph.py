@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,10 @@ def _local_roots(links: DataFrame, seed: int, tasks: int, piece_links: int) -> D
     """
 
     def solve(piece: list[pd.DataFrame]) -> pd.DataFrame:
-        ends, names = pd.factorize(pd.concat(piece)[["node", "neighbour"]].to_numpy().ravel())
+        # pandas would number two names alike if they agree up to a NUL character.
+        linked = pd.concat(piece)[["node", "neighbour"]].to_numpy().ravel()
+        numbered = pa.array(linked, pa.large_string()).dictionary_encode()
+        ends, names = np.asarray(numbered.indices), np.asarray(numbered.dictionary)
         by_hash = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}"))
         names, (node, neighbour) = names[by_hash], np.argsort(by_hash)[ends].reshape(-1, 2).T
         root = np.arange(len(names))
