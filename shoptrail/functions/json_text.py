@@ -23,9 +23,9 @@ _UP_TO_FRAGILE_MEMBER = (
 
 
 def _with_fragile_integers_quoted(text: Column) -> Column:
-    """The text with such members written as strings, which read back digit for digit."""
+    """The text with such members as strings, which read back digit for digit; null without any."""
     quoted = F.regexp_replace(text, _UP_TO_FRAGILE_MEMBER, '$1"$2"')
-    return F.when(text.rlike(rf":\s*{_FRAGILE_INTEGER}"), quoted).otherwise(text)
+    return F.when(text.rlike(rf":\s*{_FRAGILE_INTEGER}"), quoted)
 
 
 def _parse_sealed(text: Column) -> Column:
@@ -66,7 +66,8 @@ def with_members(rows: DataFrame, name: str, text: Column, keys: Sequence[str])
     Most events carry none of the keys, so text is parsed only if it spells one out or holds an
     escape that could. Each step is a column of its own so that Spark evaluates it only once.
     """
-    candidate = F.when(contains_any(text, [*keys, "\\u"]), _with_fragile_integers_quoted(text))
+    exact_text = F.coalesce(_with_fragile_integers_quoted(text), text)
+    candidate = F.when(contains_any(text, [*keys, "\\u"]), exact_text)
     document = F.col("_document")
     texts = {key: f"_member_{index}" for index, key in enumerate(keys)}
 
@@ -89,6 +90,18 @@ def member(document: Column, key: str) -> Column:
     return _member_as(document, key, "string")
 
 
+def integer_spellings(text: Column) -> Column:
+    """A second document for ``exact_member``; null, at no cost of parsing, for nearly all texts."""
+    return _parse_sealed(_with_fragile_integers_quoted(text))
+
+
+def exact_member(document: Column, spellings: Column, key: str) -> Column:
+    """Like ``member``, but one that is a whole number keeps its sign and all its digits."""
+    value = member(document, key)
+    is_nested = value.startswith("{") | value.startswith("[")
+    return F.when(spellings.isNotNull() & ~is_nested, member(spellings, key)).otherwise(value)
+
+
 def has_member(document: Column, key: str) -> Column:
     """Whether the object has the top-level key, even with a JSON null under it."""
     return _member_as(document, key, "variant").isNotNull()

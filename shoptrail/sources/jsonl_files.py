@@ -22,11 +22,15 @@ def _with_record(lines: DataFrame) -> DataFrame:
         "object_text", F.when(json_text.opens_object(text), text)
     )
     parsed = json_text.with_document(objects, "record", F.col("object_text"))
-    return parsed.withColumn("record", computed_once(F.col("record")))
+    spellings = json_text.integer_spellings(F.col("object_text"))
+    return parsed.withColumns(
+        {"record": computed_once(F.col("record")), "spellings": computed_once(spellings)}
+    )
 
 
 def _text_of(field: str) -> Column:
-    return F.nullif(json_text.member(F.col("record"), field), F.lit("")).alias(field)
+    text = json_text.exact_member(F.col("record"), F.col("spellings"), field)
+    return F.nullif(text, F.lit("")).alias(field)
 
 
 def _present(fields: Sequence[str]) -> Column:

@@ -99,6 +99,20 @@ def test_json_lines_equal_parsing_each_line(spark, request, tables):
     assert Counter((name, *map(as_value, texts), bad) for name, *texts, bad in rows) == expected
 
 
+def test_whole_numbers_in_json_lines_keep_their_spelling(spark, tmp_path):
+    one, other = "1" * 40, "1" * 39 + "2"
+    lines = [
+        f'{{"transaction_id": {one}, "value": -0, "event_properties": {{"n": -0}}}}',
+        f'{{"value": 0, "event_properties": "a: -0, b", "transaction_id":{other}}}',
+        f'{{"transaction_id": {one}, "value": -0}} junk',
+    ]
+    folder = write_files(tmp_path, {"a.jsonl": "\n".join(lines)})
+    events = jsonl_files.read_events_jsonl(spark, folder)
+    first, second, third = values(events, "transaction_id", "value", "event_properties")
+    assert (*first[:2], json.loads(first[2])) == (one, "-0", {"n": 0})
+    assert (second, third) == ((other, "0", "a: -0, b"), (None, None, None))
+
+
 def test_any_number_of_json_members_can_be_read(spark, tmp_path):
     many = {f"key{n}": str(n) for n in range(1001)}
     lines = ['{"a.b": 1, "ts": null, "it\'s \\"?\\"": {"k": [true]}}', json.dumps(many), "junk"]
