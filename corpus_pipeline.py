@@ -41,8 +41,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is judged as an empty one, and copies share their fate. Unless the labels show both
     good and bad documents, all are kept.
     """
-    ranker, cut = learn_quality(docs.select("doc_id", "text"), sf_dir)
-    return docs.where(quality.strength(ranker) >= cut.strength)
+    learned = learn_quality(docs.select("doc_id", "text"), sf_dir)
+    # Scoring the texts again costs less than shuffling them to their stored strengths.
+    return docs.where(quality.strength(learned.ranker) >= learned.cut.strength)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -206,9 +206,10 @@ def cut_by_labels(ranked: DataFrame, labels: DataFrame) -> QualityCut:
     """The quantile of all ``strength`` values that best parts label 0 from the higher labels.
 
     Use it when the share of bad documents is not known. Every labelled document counts; without
-    one that is labelled 0, nothing is rejected.
+    one that is labelled 0, nothing is rejected. ``ranked`` is read twice, so a large corpus should
+    come from ``stored_strengths``.
     """
-    strengths = store(ranked.select("doc_id", "strength"))
+    strengths = ranked.select("doc_id", "strength")
     below = _by_grid_step(strengths, F.lit(1))
     labelled = strengths.distinct().join(_grades(labels), "doc_id")
     gain = _by_grid_step(labelled, F.when(F.col("label") > 0, -1).otherwise(1))
@@ -220,6 +221,14 @@ def rank_documents(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
     return docs.withColumn("strength", strength(ranker))
 
 
+def stored_strengths(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
+    """The ``doc_id`` and ``strength`` of every row, computed once and kept in the shared folder.
+
+    They are a tiny part of the texts' size, so they are gathered into few files first.
+    """
+    return store(rank_documents(docs, ranker).select("doc_id", "strength").hint("rebalance"))
+
+
 def classify_quality(ranked: DataFrame, cut: QualityCut, threshold: float = 0.3) -> DataFrame:
     """Add a ``score`` from 0 to 1 that is ``threshold`` at the cut, where ``predicted`` turns 1.
 

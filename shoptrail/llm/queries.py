@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +60,21 @@ def _training_labels(
     return labels.select("doc_id", F.col(column).alias("label"))
 
 
-def learn_quality(
-    docs: DataFrame, data_dir: str
-) -> tuple[quality.QualityRanker, quality.QualityCut]:
-    """A ranker from the quality labels outside the held-out fold, and its cut for ``docs``."""
+class LearnedQuality(NamedTuple):
+    """A ranker, the ``strengths`` that it gives a corpus, and the ``cut`` drawn through them."""
+
+    ranker: quality.QualityRanker
+    strengths: DataFrame
+    cut: quality.QualityCut
+
+
+def learn_quality(docs: DataFrame, data_dir: str) -> LearnedQuality:
+    """Fit a ranker to the quality labels outside the held-out fold, and apply it to ``docs``."""
     labels = _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_FOLD)
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     ranker = quality.fit_quality_ranker(docs, quality.preferences_from_labels(present))
-    return ranker, quality.cut_by_labels(quality.rank_documents(docs, ranker), labels)
+    strengths = quality.stored_strengths(docs, ranker)
+    return LearnedQuality(ranker, strengths, quality.cut_by_labels(strengths, labels))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +143,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, learned from four fifths of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    ranker, cut = learn_quality(docs, data_dir)
-    judged = quality.classify_quality(quality.rank_documents(docs, ranker), cut)
+    learned = learn_quality(docs, data_dir)
+    judged = quality.classify_quality(learned.strengths, learned.cut)
     held_out = is_held_out(QUALITY_FOLD).alias("held_out")
     return judged.select("doc_id", held_out, "score", "predicted", "strength")
 

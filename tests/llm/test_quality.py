@@ -33,6 +33,14 @@ def test_held_out_labels_are_predicted(spark, data_root):
         assert sum(outcomes) / len(outcomes) > 0.9
 
 
+def test_scores_come_from_the_strengths_that_the_cut_was_drawn_through(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    docs = queries.read_corpus_table(spark, tables, "documents")
+    judged = queries.quality_scores(spark, tables)
+    assert len(judged.inputFiles()) == 1 and judged.inputFiles() != docs.inputFiles()
+    assert sorted(values(judged, "doc_id")) == sorted(values(docs, "doc_id"))
+
+
 def test_three_wins_in_four_give_odds_of_three_to_one():
     differences = np.array([[1.0], [1.0], [1.0], [-1.0]])
     assert minimise_logistic_loss(differences, penalty=1e-9) == pytest.approx([np.log(3)], abs=1e-4)
