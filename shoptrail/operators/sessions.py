@@ -13,7 +13,7 @@ those are processed in *blocks* of row ids, with all timed slots forming one las
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -116,13 +116,16 @@ def _merge_runs(spans: DataFrame, rollups: Mapping[str, Rollup]) -> DataFrame:
     return merged.withColumn("session_duration_seconds", _duration())
 
 
-def _number(rows: DataFrame, order: str, opens: Column) -> DataFrame:
+def _number(
+    rows: DataFrame, order: str, opens: Column, aggregates: Iterable[str] = ()
+) -> DataFrame:
     return with_running(
         rows,
         ["client_id"],
         block=F.col("block"),
         order=[order],
         forward={"session_seq": Measure(F.sum, opens)},
+        aggregates=aggregates,
     )
 
 
@@ -143,11 +146,8 @@ def linked_slots(
     return _link(slots, "slot", gap_minutes)
 
 
-def _with_numbered_slot(
-    rows: DataFrame, events: DataFrame, aggregates: Mapping[str, Column], gap_minutes: int
-) -> DataFrame:
-    """Join rows that name a slot of the events to its ``session_seq``, ``opens`` and aggregates."""
-    slots = _number(linked_slots(events, aggregates, gap_minutes), "slot", F.col("opens"))
+def _with_numbered_slot(rows: DataFrame, slots: DataFrame, aggregates: Iterable[str]) -> DataFrame:
+    """Join rows that name a numbered slot to its ``session_seq``, ``opens`` and aggregates."""
     slots = slots.select(*SLOT_KEY, "session_seq", "opens", *aggregates)
     # Both sides grow with the data, and well-compressed events can look small enough to broadcast.
     return join_null_safe(rows, slots.hint("merge"), SLOT_KEY)
@@ -160,7 +160,8 @@ def assign_sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFr
     first = {"first_place": F.min(place), "session_start": F.min(place)["event_ts"]}
     flag = F.when(place == F.col("first_place"), F.col("opens")).otherwise(0)
     keyed = _with_row_ids(events)
-    return _with_numbered_slot(with_slot(keyed, gap_minutes), keyed, first, gap_minutes).select(
+    slots = _number(linked_slots(keyed, first, gap_minutes), "slot", F.col("opens"))
+    return _with_numbered_slot(with_slot(keyed, gap_minutes), slots, first).select(
         *events.columns,
         flag.alias("new_session_flag"),
         "session_seq",
@@ -188,6 +189,24 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFra
     return _merge_runs(_link(spans, "session_start", gap_minutes), _summary())
 
 
+def _page_counts(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Each slot's distinct ``pages``, counted by the ``previous_slot`` in which they were seen.
+
+    A visitor's views of one page are shuffled once, as a list of slots that the calendar bounds.
+    An untimed slot shares its session with no other, so it stays out of those lists.
+    """
+    return (
+        with_slot(events, gap_minutes)
+        .withColumn("page", F.unhex(F.sha2("page_url", 256)))
+        .withColumn("untimed_slot", F.when(F.col("event_ts").isNull(), F.col("slot")))
+        .groupBy("client_id", "block", "untimed_slot", "page")
+        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+        .select("*", F.posexplode_outer("slots").alias("place", "slot"))
+        .groupBy(*SLOT_KEY, F.get("slots", F.col("place") - 1).alias("previous_slot"))
+        .agg(F.count("page").alias("pages"))
+    )
+
+
 def build_sessions(
     events: DataFrame,
     gap_minutes: int = GAP_MINUTES,
@@ -210,19 +229,22 @@ def build_sessions(
         counted = rolled.withColumn("unique_pages", F.hll_sketch_estimate("unique_pages"))
         return number_sessions(counted).select(*SESSION_COLUMNS, *extra)
 
-    # A slot's visits to one page become a single narrow row before they are shuffled.
-    events, rollups = _with_untimed_ids(events), _summary() | extra
-    visits = (
-        with_slot(events, gap_minutes)
-        .groupBy(*SLOT_KEY, F.unhex(F.sha2(page, 256)).alias("page"))
-        .agg(*(rollup.per_slot.alias(name) for name, rollup in rollups.items()))
+    events = _with_untimed_ids(events)
+    rollups = {**_summary(), **extra, "first_slot": Rollup(F.min("slot"), F.min)}
+    per_slot = {name: rollup.per_slot for name, rollup in rollups.items()}
+    session = Window.partitionBy(*RUN_KEY)
+    slots = linked_slots(events, per_slot, gap_minutes).withColumns(
+        {name: rollup.merge(name).over(session) for name, rollup in rollups.items()}
     )
+    numbered = _number(slots, "slot", F.col("opens"), aggregates=rollups)
+    # A page counts in the first of the session's slots that has it.
+    is_repeat = F.col("previous_slot") >= F.col("first_slot")
     return (
-        _with_numbered_slot(visits, events, {}, gap_minutes)
+        _with_numbered_slot(_page_counts(events, gap_minutes), numbered, rollups)
         .groupBy(*SESSION_KEY)
         .agg(
-            *(rollup.merge(name).alias(name) for name, rollup in rollups.items()),
-            F.count_distinct("page").alias("unique_pages"),
+            *(F.any_value(name).alias(name) for name in rollups),
+            F.sum(F.when(is_repeat, 0).otherwise(F.col("pages"))).alias("unique_pages"),
         )
         .withColumns({"session_id": _session_id(), "session_duration_seconds": _duration()})
         .select(*SESSION_COLUMNS, *extra)

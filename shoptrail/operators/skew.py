@@ -7,7 +7,7 @@ key's rows, merges small partial results across the pieces and hands the outcome
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -80,12 +80,16 @@ def with_running(
     forward: Mapping[str, Measure] | None = None,
     backward: Mapping[str, Measure] | None = None,
     include_current: bool = True,
+    aggregates: Iterable[str] = (),
 ) -> DataFrame:
     """Add running aggregates over each key's rows: ``forward`` up to a row, ``backward`` from it.
 
     ``block`` cuts a key's rows into consecutive stretches, which are ordered by ``order`` and
     processed apart. Each is led by one extra row that carries in the aggregate of all blocks
     before it (or after it), so the only per-key window runs over one row per block.
+
+    If ``rows`` come from an aggregation, name its ``aggregates``. The extra rows then hold them
+    too, so that both kinds of row come from one scan and shuffle instead of one each.
     """
     backward = backward or {}
     measures = {**(forward or {}), **backward}
@@ -109,7 +113,10 @@ def with_running(
     valued = rows.withColumns({**values, "_block": block, "_is_carry": F.lit(False)})
     carries = (
         valued.groupBy(*keys, "_block")
-        .agg(*(measure.merge(F.col(name)).alias(name) for name, measure in measures.items()))
+        .agg(
+            *(measure.merge(F.col(name)).alias(name) for name, measure in measures.items()),
+            *(F.any_value(name).alias(name) for name in aggregates),
+        )
         .withColumns({**accumulated(across_blocks), "_is_carry": F.lit(True)})
     )
     return (

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -57,6 +58,37 @@ def test_summary_takes_the_greatest_channel_and_whole_seconds(spark):
     assert (session["channel"], session["session_duration_seconds"]) == ("direct", 1)
 
 
+def test_a_page_counts_once_in_each_session_that_has_it(spark):
+    pages = {"10:00": "/a", "10:25": "/b", "10:50": None, "11:15": "/a", "11:40": "", "11:41": "/b"}
+    pages |= {"12:12": "/a", "12:40": "/b", "13:05": "/a", "18:00": None}
+    timed = [visit(f"2025-03-01 {time}:00", None, page_url=page) for time, page in pages.items()]
+    untimed = [visit(None, None, page_url=page) for page in ("/a", "/a", None)]
+    repeated_ids = [
+        visit(None, page_url=page, row_id=row_id)
+        for row_id in (99, 2**40)
+        for page in ("/a", "/a", "/b")
+    ]
+    built = sessions.build_sessions(events(spark, *timed, *untimed, *repeated_ids))
+    assert values(built, "session_id", "events_count", "unique_pages", by="session_id") == [
+        ("_1", 1, 1),
+        ("_2", 1, 1),
+        ("_3", 1, 0),
+        ("_4", 6, 3),
+        ("_5", 3, 2),
+        ("_6", 1, 0),
+        ("c_1", 3, 2),
+        ("c_2", 3, 2),
+    ]
+    assert sessions.build_sessions(events(spark)).isEmpty()
+
+
+def test_pages_are_shuffled_once_and_without_the_session_figures(spark, capsys):
+    sessions.build_sessions(events(spark, visit("2025-03-01"), visit(None))).explain("formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out)
+    (with_pages,) = (columns for columns in shuffled if re.search(r"page(_url)?#", columns))
+    assert not re.search(r"min#|max#|channel#|session_start#", with_pages)
+
+
 @pytest.mark.parametrize("gap_minutes", [0, 1, 45, 1440])
 def test_any_gap_equals_walking_through_the_events(spark, awkward_dir, gap_minutes):
     enriched = clickstream.enrich_events(spark, awkward_dir)
