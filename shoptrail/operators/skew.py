stream_delivery_monitor: stop rescanning each batch of lines

Symptom: stream_delivery_monitor read 15.2 million rows to measure deliveries of 1.5 million events.
Evidence: Each batch was passed over seven times: the files were read a second time just to list them, and the stored lines twice for open quotes and once more for header lines.
Fix: Keep what numbering the lines already learns: files and headers come from its list of splits, and a stored flag lets Parquet skip stretches without an open quote.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 773 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 4.27 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3655 -> 3280 s, shuffle 0.24 -> 0.24 GB, spill 3.50 -> 3.03 GB, read 50.72 -> 25.65 GB, longest task 68 -> 72 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1012 -> 921 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 4.31 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -28,6 +28,13 @@ class Measure(NamedTuple):
     value: Column
 
 
+class Numbered(NamedTuple):
+    """Numbered rows, and a small stored table that names each of their parts once."""
+
+    rows: DataFrame
+    parts: DataFrame
+
+
 def row_block(row_id: Column) -> Column:
     """Consecutive stretches of unique row ids, each holding about a million rows at most."""
     return F.shiftright(row_id, ROW_BLOCK_BITS)
@@ -129,7 +136,7 @@ def with_running(
 
 def number_across_parts(
     rows: DataFrame, part: Sequence[str], index: str, name: str, keys: Sequence[str] = ()
-) -> DataFrame:
+) -> Numbered:
     """Continue an ``index`` that counts within each part into a number from 1 for each key.
 
     The rows are stored first, which fixes an index that Spark handed out. Every part is then
@@ -143,8 +150,10 @@ def number_across_parts(
         .select(*keys, *part, (through_part - F.col("last")).alias("_shift"))
     )
     # Stored too, so that Spark broadcasts the shifts if, and only if, they are small.
-    shifted = join_null_safe(stored, materialize(shifts), [*keys, *part], "left")
-    return shifted.withColumn(name, index_of + F.col("_shift")).drop("_shift")
+    shifts = materialize(shifts)
+    shifted = join_null_safe(stored, shifts, [*keys, *part], "left")
+    numbered = shifted.withColumn(name, index_of + F.col("_shift"))
+    return Numbered(numbered.drop("_shift"), shifts.drop("_shift"))
 
 
 def with_position(
@@ -157,7 +166,7 @@ def with_position(
     ranged = rows.orderBy(*keys, *order).withColumns(
         {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
     )
-    numbered = number_across_parts(ranged, ["_range"], "_index", "position", keys)
+    numbered = number_across_parts(ranged, ["_range"], "_index", "position", keys).rows
     return numbered.select("position", *rows.columns)
 
 

@@ -43,7 +43,7 @@ def numbered_export(records: DataFrame, has_own_ids: bool) -> Export:
     if has_own_ids:
         records = materialize(records).withColumn("row_id", F.col("own_id").try_cast("bigint"))
     else:
-        records = number_across_parts(records, ["file_name"], "line_no", "row_id")
+        records = number_across_parts(records, ["file_name"], "line_no", "row_id").rows
     is_usable = F.col("row").isNotNull() & F.col("row_id").isNotNull()
     rows = records.where(is_usable).select("row_id", "row.*")
     return Export(rows, records.where(~is_usable).count())

@@ -95,14 +95,15 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
     return _records(lines, layouts)
 
 
-def parse_by_position(lines: DataFrame) -> DataFrame:
-    """Like ``parse_by_header``, but expecting the tracker's usual order whatever a header says."""
+def parse_by_position(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Like ``parse_by_header``, but expecting the tracker's usual order whatever a header says.
+
+    Giving ``headers``, each ``file_name`` with its ``header_line``, saves a pass over the lines.
+    """
+    if headers is None:
+        headers = lines.groupBy("file_name").agg(F.min("line_no").alias("header_line"))
     width = len(TRACKER_COLUMNS)
-    layouts = (
-        lines.groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line"))
-        .withColumns({"width": F.lit(width), "indexes": F.lit(list(range(width)))})
-    )
+    layouts = headers.withColumns({"width": F.lit(width), "indexes": F.lit(list(range(width)))})
     return _records(lines, layouts)
 
 

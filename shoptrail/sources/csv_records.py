@@ -27,6 +27,11 @@ BLOCK_BITS = 5
 SPAN = ["file_name", "first", "last"]
 
 
+def has_odd_quotes(text: Column) -> Column:
+    """Whether a line holds an odd number of quotes."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))) % 2 == 1
+
+
 def _with_commas(lines: DataFrame, opens: Column, closes: Column) -> DataFrame:
     """Add how many ``commas`` part a line's fields, or null if its quoting is broken.
 
@@ -41,11 +46,10 @@ def _with_commas(lines: DataFrame, opens: Column, closes: Column) -> DataFrame:
     return counted.select(*lines.columns, (F.array_size("fields") - 1).alias("commas"))
 
 
-def _spans(lines: DataFrame) -> DataFrame:
+def _spans(odd_lines: DataFrame) -> DataFrame:
     """Neighbouring odd lines whose ``first`` can open a record and whose ``last`` can close it."""
-    text, line_no, opens = F.col("line_text"), F.col("line_no"), F.col("opens")
-    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))) % 2 == 1
-    ends = with_position(lines.where(is_odd & (line_no > 1)), ["line_no"], ["file_name"])
+    line_no, opens = F.col("line_no"), F.col("opens")
+    ends = with_position(odd_lines, ["line_no"], ["file_name"])
     return (
         _with_commas(ends.withColumn("opens", F.explode(F.lit([True, False]))), opens, ~opens)
         .groupBy("file_name", F.col("position") + opens.cast("int"))
@@ -89,9 +93,16 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
 def join_records(lines: DataFrame, widths: DataFrame) -> DataFrame:
     """The lines with those of each multi-line record put together, under its first line number.
 
-    ``widths`` has each file's ``file_name`` and ``width``. Line 1 of a file is its header.
+    ``widths`` has each file's ``file_name`` and ``width``. Line 1 of a file is its header. If the
+    lines were stored with ``has_odd_quotes`` as ``is_odd``, stretches without one are not searched.
     """
-    members = materialize(_members(lines, _spans(lines)))
+    is_odd = F.col("is_odd") if "is_odd" in lines.columns else has_odd_quotes(F.col("line_text"))
+    # Stored first, because sorting them reads them twice.
+    odd_lines = materialize(lines.where(is_odd & (F.col("line_no") > 1)).drop("is_odd"))
+    lines = lines.drop("is_odd")
+    if odd_lines.isEmpty():
+        return lines
+    members = materialize(_members(lines, _spans(odd_lines)))
     if members.isEmpty():
         return lines
     is_sound = F.count("commas") == F.count("*")

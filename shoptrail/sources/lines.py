@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import number_across_parts
+from shoptrail.operators.skew import Numbered, number_across_parts
 from shoptrail.session import configure
 from shoptrail.sources.schemas import FILE_LINES
 
@@ -33,7 +34,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     root = posixpath.commonpath(folders or ["/"]).rstrip("/") + "/"
     relative = F.substr("file_name", F.instr("file_name", root) + len(root))
     file_name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    return number_lines(with_origin(text)).withColumn("file_name", file_name)
+    return number_lines(with_origin(text)).rows.withColumn("file_name", file_name)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -42,9 +43,15 @@ def with_origin(text: DataFrame) -> DataFrame:
     return text.withColumns({"file_name": file["file_path"], "split": file["file_block_start"]})
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of ``with_origin``, which are still in order, in parallel splits."""
-    index = F.monotonically_increasing_id().alias("at")
-    indexed = text.select("file_name", "split", "value", index)
-    numbered = number_across_parts(indexed, ["split"], "at", "line_no", ["file_name"])
-    return numbered.select("file_name", "line_no", "value").toDF(*FILE_LINES.names)
+def number_lines(
+    text: DataFrame, per_file: Sequence[str] = (), per_line: Sequence[str] = ()
+) -> Numbered:
+    """Number the lines of ``with_origin``, which are still in order, in parallel splits.
+
+    The columns ``per_line`` stay with the lines. Those ``per_file`` must be the same throughout a
+    file, and come with the list of splits.
+    """
+    index, keys = F.monotonically_increasing_id().alias("at"), ["file_name", *per_file]
+    indexed = text.select(*keys, "split", F.col("value").alias("line_text"), *per_line, index)
+    lines, splits = number_across_parts(indexed, ["split"], "at", "line_no", keys)
+    return Numbered(lines.select(*FILE_LINES.names, *per_line), splits)

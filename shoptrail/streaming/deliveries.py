@@ -13,7 +13,7 @@ from shoptrail.operators.staging import parse_staging_fields
 from shoptrail.plans.monitoring import MonitoringStore, delivery_days
 from shoptrail.session import materialize
 from shoptrail.sources.csv_files import parse_by_position
-from shoptrail.sources.csv_records import join_records
+from shoptrail.sources.csv_records import has_odd_quotes, join_records
 from shoptrail.sources.growing_table import GrowingTable
 from shoptrail.sources.lines import number_lines, with_origin
 from shoptrail.sources.schemas import TEXT_FILE, TRACKER_COLUMNS
@@ -41,9 +41,12 @@ def delivered_events(text: DataFrame) -> DataFrame:
     Unlike ``load_staging`` this leaves out no line. A broken one counts as an event without any
     field, and so shows up among the bad timestamps; it never hides the lines after it.
     """
+    marked = text.withColumn("is_odd", has_odd_quotes(F.col("value")))
+    lines, splits = number_lines(marked, per_file=["delivery_date"], per_line=["is_odd"])
     width = F.lit(len(TRACKER_COLUMNS)).alias("width")
-    files = materialize(text.select("file_name", "delivery_date", width).distinct())
-    records = parse_by_position(join_records(number_lines(text), files))
+    files = materialize(splits.select("file_name", "delivery_date", width).distinct())
+    headers = files.select("file_name", F.lit(1).alias("header_line"))
+    records = parse_by_position(join_records(lines, files), headers)
     return records.join(files, "file_name").select(*TRACKER_COLUMNS, "delivery_date")
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail.sources import filesystem
 from tests.made_up_shop import as_arrow
@@ -69,6 +70,21 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_scans() -> Iterator[list[str]]:
+    """List the columns of each scan in the plans of what the block writes."""
+    scans, create = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scans.extend(re.findall(r"\b(?:Relation|LogicalRDD) \[(.*)\]", plan))
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield scans
+
+
 @contextmanager
 def stopped_before_commit(table_folder: str) -> Iterator[None]:
     """Expect a job to die after it wrote a table's rows and before it made them visible."""

@@ -21,7 +21,16 @@ from shoptrail.sources.tables import read_table
 from shoptrail.streaming import attribution, audit, completeness, deliveries, events, sessions
 from shoptrail.streaming.runner import arriving_files, start_batches
 from tests.comparison import assert_same_table
-from tests.helpers import stopped_before_commit, table, utc, values, visit, write_files
+from tests.helpers import (
+    recorded_scans,
+    settings,
+    stopped_before_commit,
+    table,
+    utc,
+    values,
+    visit,
+    write_files,
+)
 from tests.made_up_shop import HEADER
 
 
@@ -185,6 +194,25 @@ def test_every_delivered_line_is_accounted_for(spark, shop_dir, tmp_path, target
     assert second == (102, 1, 5)
 
 
+def test_split_deliveries_are_read_once_and_lose_only_their_headers(spark, tmp_path, target):
+    # The repeated orders, the empty fields and the cut header are made up for the test.
+    order = 'c,,,2025-03-01,purchase,"{""order_id"":7,""total"":1}",'
+    files = {
+        "2025-03-01.csv": "\n".join([HEADER, *[order] * 60, "", ",,,,,,"]),
+        "2025-03-02.csv": HEADER,
+        "2025-03-03.csv": "",
+        "2025-03-04.csv": f'"cut\n{order}',
+    }
+    stream = deliveries.arriving_deliveries(spark, write_files(tmp_path / "inbox", files))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}), recorded_scans() as scans:
+        deliveries.start_delivery_monitor(stream, target).awaitTermination()
+    runs = MonitoringStore(spark, target).run_log()
+    figures = values(runs, "total_events", "bad_timestamps", "duplicate_tx_count", by="run_date")
+    assert figures == [(61, 1, 1), (0, 0, 0), (0, 0, 0), (1, 0, 0)]
+    assert sum(scan.startswith("value#") for scan in scans) == 1
+    assert sum(",at#" in scan for scan in scans) == 3
+
+
 @pytest.mark.parametrize("watermark, first_hour", [(None, 2), ("1 day", 1)])
 def test_only_a_watermark_drops_late_rows(spark, tmp_path, target, watermark, first_hour):
     inbox = str(tmp_path / "inbox")
