audit_csv_export: share passes between the audit's checks and outputs

Symptom: audit_csv_export read 14.5 million rows to audit an export of 600,000.
Evidence: The summary, the sample and the full list each searched for shared transaction ids anew, every summary figure had its own scan, and the parsed rows were stored, counted and stored again.
Fix: Check rows as they are parsed and store them once; find headers with the open quotes, duplicates once among the sales, and totals in one tally; read only up to the sample's last row for the sample.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 891 -> 808 s, shuffle 0.27 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.09 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 185 -> 187 MB; at 6 GB of input CPU 2551 -> 2213 s, shuffle 1.62 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 12.46 GB, longest task 55 -> 79 s, peak JVM execution memory of a task 906 -> 151 MB; with hot keys, at 1 GB of input CPU 806 -> 769 s, shuffle 0.26 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.10 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 185 -> 178 MB.

@@ -10,10 +10,12 @@ An audit writes these folders into its output folder, and refuses to overwrite e
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.event_names import is_audit_cart, is_audit_purchase
 from shoptrail.functions.reshaping import computed_once
 from shoptrail.functions.text import literal_column
 from shoptrail.operators import audit_report, row_checks
@@ -64,41 +66,59 @@ def load_export(
     file_format: str = "csv",
     time_field: str = TIME_FIELD,
     null_tokens: Sequence[str] = (),
+    prepare: csv_exports.Prepare | None = None,
 ) -> csv_exports.Export:
     """An export as text columns with a ``row_id``, and how many of its lines were rejected.
 
     A ``row_id`` column in the export must be unique. Without one, the rows are numbered in input
-    order. ``null_tokens`` are CSV texts such as ``NA`` that mean null.
+    order. ``null_tokens`` are CSV texts such as ``NA`` that mean null. The columns that
+    ``prepare`` adds to each row are computed once and stored with it.
     """
     _check_format(file_format)
     fields = list(dict.fromkeys([*EXPORT_COLUMNS, time_field]))
     if file_format == "csv":
-        return csv_exports.read_export(spark, path, null_tokens, fields, row_checks.CHECK_COLUMNS)
-    return jsonl_files.read_export(spark, path, fields)
+        taken = row_checks.CHECK_COLUMNS
+        return csv_exports.read_export(spark, path, null_tokens, fields, taken, prepare)
+    return jsonl_files.read_export(spark, path, fields, prepare)
 
 
-def _failing_rows(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sales(checked: DataFrame) -> DataFrame:
+    """The only rows that checks compare with others: carts, purchases and transactions."""
+    name = row_checks.field(checked, "event_name")
+    has_id = row_checks.field(checked, "transaction_id").isNotNull()
+    return checked.where(has_id | is_audit_cart(name) | is_audit_purchase(name))
+
+
+def _failing_rows(checked: DataFrame, duplicates: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The rows that fail by themselves, and those whose only fault is a shared transaction id.
 
-    Only the second and far smaller part has to be shuffled.
+    Only the second and far smaller part has to be shuffled, and not even that if the caller has
+    the ``duplicates`` of ``rows_sharing_id`` already.
     """
+    if duplicates is None:
+        duplicates = rows_sharing_id(checked)
     shown = [*map(literal_column, row_checks.export_columns(checked)), "parsed_ts"]
     fails = F.col("fails_row_check")
-    return checked.where(fails).select(shown), rows_sharing_id(checked).where(~fails).select(shown)
+    return checked.where(fails).select(shown), duplicates.where(~fails).select(shown)
 
 
 def write_issue_sample(
-    checked: DataFrame, output_dir: str, sample_size: int = SAMPLE_SIZE
+    checked: DataFrame,
+    output_dir: str,
+    sample_size: int = SAMPLE_SIZE,
+    duplicates: DataFrame | None = None,
 ) -> DataFrame:
     """Write the first failing rows of ``with_row_checks`` as one CSV file and read it back."""
-    alone, shared = _failing_rows(checked)
+    alone, shared = _failing_rows(checked, duplicates)
     sample = alone.union(shared).orderBy("row_id").limit(sample_size)
     return csv_exports.write_export(sample, f"{output_dir}/dq_issues_sample")
 
 
-def write_full_issues(checked: DataFrame, output_dir: str) -> DataFrame:
+def write_full_issues(
+    checked: DataFrame, output_dir: str, duplicates: DataFrame | None = None
+) -> DataFrame:
     """Write all failing rows as CSV files and read them back. A clean export writes nothing."""
-    alone, shared = _failing_rows(checked)
+    alone, shared = _failing_rows(checked, duplicates)
     if alone.isEmpty() and shared.isEmpty():
         return alone.limit(0)
     return csv_exports.write_export(alone.union(shared), f"{output_dir}/dq_full_issues")
@@ -119,16 +139,27 @@ def write_summary(
     sample_size: int = SAMPLE_SIZE,
     source: str = "export",
     rejected_lines: int | None = None,
+    sales: DataFrame | None = None,
+    duplicates: DataFrame | None = None,
 ) -> DataFrame:
-    """Write the report on the rows of ``with_row_checks`` as one JSON document and read it back."""
+    """Write the report on the rows of ``with_row_checks`` as one JSON document and read it back.
+
+    Two stored parts of those rows save passes over them: ``sales``, with all carts and purchases,
+    and the ``duplicates`` of ``rows_sharing_id``.
+    """
+
+    def named(rows: DataFrame | None) -> DataFrame | None:
+        # Spark would fold a plain literal out of the report's windows and warn about each of them.
+        return None if rows is None else rows.withColumn("source", computed_once(F.lit(source)))
+
     description = checked.sparkSession.range(1, numPartitions=1).select(
         F.lit(source).alias("source"),
         F.lit(row_checks.export_columns(checked)).alias("present_fields"),
         F.lit(rejected_lines).cast("bigint").alias("rejected_lines"),
     )
-    # Spark would fold a plain literal out of the report's windows and warn about each of them.
-    named = checked.withColumn("source", computed_once(F.lit(source)))
-    report = audit_report.build_report(named, description, time_field, sample_size)
+    report = audit_report.build_report(
+        named(checked), description, time_field, sample_size, named(sales), named(duplicates)
+    )
     return _write_report(report.coalesce(1), output_dir)
 
 
@@ -148,14 +179,22 @@ def audit_export(
     line: it is counted among the ``rejected_lines``, and all other lines are audited.
     """
     _check_unused(spark, output_dir)
-    events, rejected = load_export(spark, path, file_format, time_field, null_tokens)
-    checked = materialize(row_checks.with_row_checks(events, time_field))
-    steps = [
-        lambda: write_summary(checked, output_dir, time_field, sample_size, str(path), rejected),
-        lambda: write_issue_sample(checked, output_dir, sample_size),
-    ]
+    check_rows = partial(row_checks.with_row_checks, time_field=time_field)
+    checked, rejected = load_export(spark, path, file_format, time_field, null_tokens, check_rows)
+    sales = materialize(_sales(checked))
+    duplicates = materialize(rows_sharing_id(sales))
+
+    def write_summary_and_sample() -> DataFrame:
+        report = write_summary(
+            checked, output_dir, time_field, sample_size, str(path), rejected, sales, duplicates
+        )
+        is_early = F.col("row_id") <= audit_report.last_sampled_id(report, sample_size)
+        write_issue_sample(checked.where(is_early), output_dir, sample_size, duplicates)
+        return report
+
+    steps = [write_summary_and_sample]
     if full_output:
-        steps.append(lambda: write_full_issues(checked, output_dir))
+        steps.append(lambda: write_full_issues(checked, output_dir, duplicates))
     return run_together(spark, *steps)[0]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import number_across_parts
 from shoptrail.session import materialize
 from shoptrail.sources.csv_files import read_headers, unquote, with_fields
-from shoptrail.sources.csv_records import join_records
-from shoptrail.sources.lines import read_lines
+from shoptrail.sources.csv_records import has_odd_quotes, join_records
+from shoptrail.sources.lines import is_archive, read_lines
 
 # Standard quoting, no trimming and times to the microsecond, so that exports read back unchanged.
 EXPORT_OPTIONS = {
@@ -25,6 +25,9 @@ EXPORT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# A step that adds columns to each row of an export before the rows are stored.
+Prepare = Callable[[DataFrame], DataFrame]
+
 
 class Export(NamedTuple):
     """The rows of an export, a ``row_id`` and text columns, and how many lines gave no row."""
@@ -33,7 +36,9 @@ class Export(NamedTuple):
     rejected_lines: int
 
 
-def numbered_export(records: DataFrame, has_own_ids: bool) -> Export:
+def numbered_export(
+    records: DataFrame, has_own_ids: bool, prepare: Prepare | None = None
+) -> Export:
     """Give each of the ``records`` a ``row_id``, and count those that cannot be used.
 
     A record has a ``file_name``, a ``line_no``, its ``own_id`` as text and its ``row``, a struct
@@ -41,12 +46,17 @@ def numbered_export(records: DataFrame, has_own_ids: bool) -> Export:
     place in the sorted files, which does not depend on how they were split between tasks.
     """
     if has_own_ids:
-        records = materialize(records).withColumn("row_id", F.col("own_id").try_cast("bigint"))
+        records = records.withColumn("row_id", F.col("own_id").try_cast("bigint"))
     else:
         records = number_across_parts(records, ["file_name"], "line_no", "row_id").rows
-    is_usable = F.col("row").isNotNull() & F.col("row_id").isNotNull()
-    rows = records.where(is_usable).select("row_id", "row.*")
-    return Export(rows, records.where(~is_usable).count())
+    # Unusable records are left without an id, so Parquet's null counts tell where they are.
+    row_id = F.col("row_id")
+    rows = records.select(F.when(F.col("row").isNotNull(), row_id).alias("row_id"), "row.*")
+    if prepare:
+        rows = materialize(prepare(rows))
+    elif has_own_ids:
+        rows = materialize(rows)
+    return Export(rows.where(row_id.isNotNull()), rows.where(row_id.isNull()).count())
 
 
 def _column_names(headers: Iterable[str], exact: Sequence[str], taken: Sequence[str]) -> list[str]:
@@ -74,6 +84,7 @@ def read_export(
     null_tokens: Sequence[str] = (),
     exact_names: Sequence[str] = (),
     taken_names: Sequence[str] = (),
+    prepare: Prepare | None = None,
 ) -> Export:
     """Read each file by its own header, in parallel splits, with every column as text.
 
@@ -86,7 +97,10 @@ def read_export(
     one of ``exact_names`` or from an earlier header. If a file repeats a name, the first counts.
     """
     lines = read_lines(spark, path)
-    files = materialize(read_headers(lines).withColumn("width", F.array_size("names")))
+    # One pass finds both the headers and the lines that may open or close a longer record.
+    is_landmark = (F.col("line_no") == 1) | has_odd_quotes(F.col("line_text"))
+    landmarks = lines if is_archive(path) else materialize(lines.where(is_landmark))
+    files = materialize(read_headers(landmarks).withColumn("width", F.array_size("names")))
     has_own_ids = files.where(F.array_position("names", "row_id") == 0).isEmpty()
     headers = [name for name in _all_headers(files) if name != "row_id" or not has_own_ids]
 
@@ -98,7 +112,7 @@ def read_export(
     names = _column_names(headers, exact_names, taken_names) or ["unnamed"]
     row = F.struct(*(value(place).alias(name) for place, name in enumerate(names, start=1)))
     layouts = files.withColumn("places", F.array(*places))
-    body = join_records(lines, files).join(layouts, "file_name")
+    body = join_records(lines, files, among=landmarks).join(layouts, "file_name")
     records = (
         with_fields(body.where("line_no > header_line"))
         .where(F.col("line") != "")
@@ -109,7 +123,7 @@ def read_export(
             F.when(F.array_size("fields") == F.col("width"), row).alias("row"),
         )
     )
-    return numbered_export(records, has_own_ids)
+    return numbered_export(records, has_own_ids, prepare)
 
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:

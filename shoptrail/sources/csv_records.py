@@ -90,15 +90,17 @@ def _without_overlaps(spans: DataFrame) -> DataFrame:
     return chained.where((F.col("number") - F.col("leader")) % 2 == 0).select(SPAN)
 
 
-def join_records(lines: DataFrame, widths: DataFrame) -> DataFrame:
+def join_records(lines: DataFrame, widths: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """The lines with those of each multi-line record put together, under its first line number.
 
     ``widths`` has each file's ``file_name`` and ``width``. Line 1 of a file is its header. If the
     lines were stored with ``has_odd_quotes`` as ``is_odd``, stretches without one are not searched.
+    ``among`` narrows that search to a part of the lines that holds all the odd ones.
     """
     is_odd = F.col("is_odd") if "is_odd" in lines.columns else has_odd_quotes(F.col("line_text"))
+    searched = lines if among is None else among
     # Stored first, because sorting them reads them twice.
-    odd_lines = materialize(lines.where(is_odd & (F.col("line_no") > 1)).drop("is_odd"))
+    odd_lines = materialize(searched.where(is_odd & (F.col("line_no") > 1)).drop("is_odd"))
     lines = lines.drop("is_odd")
     if odd_lines.isEmpty():
         return lines

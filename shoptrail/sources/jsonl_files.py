@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import json_text
 from shoptrail.functions.reshaping import computed_once
 from shoptrail.session import materialize
-from shoptrail.sources.csv_exports import Export, numbered_export
+from shoptrail.sources.csv_exports import Export, Prepare, numbered_export
 from shoptrail.sources.lines import read_lines
 from shoptrail.sources.schemas import EXPORT_COLUMNS
 
@@ -50,7 +50,12 @@ def parse_records(lines: DataFrame, fields: Sequence[str] = EXPORT_COLUMNS) -> D
     )
 
 
-def read_export(spark: SparkSession, path: str, fields: Sequence[str] = EXPORT_COLUMNS) -> Export:
+def read_export(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[str] = EXPORT_COLUMNS,
+    prepare: Prepare | None = None,
+) -> Export:
     """Read the files as one export, with those of ``fields`` that any record has as its columns.
 
     Other members, however many, stay in each row's ``raw_line``. A line that is not one JSON object
@@ -74,9 +79,10 @@ def read_export(spark: SparkSession, path: str, fields: Sequence[str] = EXPORT_C
         )
         .first()
     )
-    rows, rejected_lines = numbered_export(records.drop("present_fields"), bool(has_own_ids))
-    absent = [field for field, is_present in zip(fields, are_present) if not is_present]
-    return Export(rows.drop(*absent), rejected_lines)
+    present = [field for field, is_present in zip(fields, are_present) if is_present]
+    kept = F.struct(*(F.col("row")[name].alias(name) for name in (*present, "raw_line")))
+    records = records.drop("present_fields").withColumn("row", F.when(F.isnotnull("row"), kept))
+    return numbered_export(records, bool(has_own_ids), prepare)
 
 
 def describe_files(lines: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:

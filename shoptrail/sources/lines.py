@@ -15,6 +15,11 @@ from shoptrail.session import configure
 from shoptrail.sources.schemas import FILE_LINES
 
 
+def is_archive(path: str) -> bool:
+    """Whether a path names a table of lines, which brings its own numbers, instead of files."""
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of the UTF-8 files at a path or glob.
 
@@ -24,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     configure(spark)
     path = str(path)
     try:
-        if path.rstrip("/").endswith(".parquet"):
+        if is_archive(path):
             return spark.read.schema(FILE_LINES).parquet(path)
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:

@@ -14,7 +14,7 @@ from shoptrail.queries import quality
 from shoptrail.sources.csv_exports import write_export
 from shoptrail.sources.tables import read_table
 from tests.comparison import assert_same_table
-from tests.helpers import only_row, table, utc, values, write_files
+from tests.helpers import only_row, recorded_scans, table, utc, values, write_files
 
 
 def export(spark, **columns: list):
@@ -161,6 +161,35 @@ def test_the_report_agrees_with_the_single_checks(spark, awkward_dir, tmp_path):
     assert sorted(int(row["row_id"]) for row in full) == failing
 
 
+def test_the_outputs_share_their_passes_over_an_odd_export(spark, tmp_path):
+    lines = [
+        "row_id,event_name,event_timestamp,user_id,transaction_id,value,currency,event_properties",
+        '9,purchase,2025-03-01,u,,abc,EUR,"{\n""a"":1\n}"',
+        "7,view,2025-03-01,,,xyz,,",
+        "1,purchase,2025-03-01,u,U,5,USD,",
+        *["2,,2025-03-01,,T,5,USD,"] * 2,
+        "junk,purchase,2025-03-01,u,U,-5,GBP,",
+        "",
+        "8,,,,,,,",
+        "3,too,short",
+    ]
+    folder = write_files(tmp_path / "in", {"a.csv": "\n".join(lines), "empty.csv": ""})
+    with recorded_scans() as scans:
+        audit.audit_export(spark, folder, tmp_path, sample_size=3, full_output=True)
+    report = document(tmp_path / "dq_summary")
+    summary, details = report["summary"], report["details"]
+    assert (summary["total_rows"], summary["rejected_lines"]) == (6, 2)
+    assert (details["null_counts"]["user_id"], details["null_counts"]["value"]) == (4, 1)
+    assert details["type_issues"][0]["message"] == 'Cannot read "xyz" as a number'
+    assert details["unique_currencies"] == ["EUR", "USD"]
+    assert details["duplicate_transaction_sample"] == [2, 2]
+    assert details["event_sequence_issues_sample"] == [1, 9]
+    assert [row["row_id"] for row in csv_rows(tmp_path / "dq_issues_sample")] == [*"227"]
+    assert sorted(row["row_id"] for row in csv_rows(tmp_path / "dq_full_issues")) == [*"22789"]
+    # The checked rows five times and once up to the sample's end, and their sales four times.
+    assert sum("fails_row_check#" in scan and "occurrences#" not in scan for scan in scans) == 10
+
+
 @pytest.mark.parametrize("body", ["", "purchase,2025-03-01,5\n"])
 def test_a_clean_export_passes_and_writes_no_issues(spark, tmp_path, body):
     folder = write_files(tmp_path / "in", {"a.csv": "event_name,at,value\n" + body})
